@@ -1,0 +1,33 @@
+"""Stock as it stood at a position in the change log."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.operators.ordered import last_known, running
+from forecourt.sources.scratch import materialize
+
+
+def with_stock_as_of(events: DataFrame, opening: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the stock that each event's ``inventory_id`` had just before the event's ``log_pos``.
+
+    ``opening`` is the inventory table before all ``changes``, which are its ``row_changes``. The new columns
+    are ``in_stock_table``, false if the row didn't exist then, and ``inv_quantity``.
+
+    Events and stock levels are sorted into one timeline, so a busy stock row costs the sum of its events
+    and changes, where a range join would cost their product.
+    """
+    levels = opening.select("id", "quantity", F.lit(False).alias("deleted")).unionByName(
+        changes.select("id", "quantity", "deleted", "log_pos").distinct(), allowMissingColumns=True
+    )
+    timeline = events.unionByName(
+        levels.select(F.col("id").alias("inventory_id"), "log_pos", F.struct("quantity", "deleted").alias("_level")),
+        allowMissingColumns=True,
+    )
+    is_level = F.col("_level").isNotNull()
+    order = ["log_pos", is_level, F.xxhash64(*events.columns)]
+    filled = running(materialize(timeline), ["inventory_id"], order, _stock=last_known("_level"))
+
+    exists = F.col("_stock.deleted").eqNullSafe(False)
+    return filled.where(~is_level).select(
+        *events.columns, exists.alias("in_stock_table"), F.when(exists, F.col("_stock.quantity")).alias("inv_quantity")
+    )
