@@ -1,54 +1,69 @@
 """Audits of the six tables: broken rules, missing ids and column profiles."""
 
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.changes import INSERT, decode_changes
+from forecourt.functions.json_rows import json_row, row_fields
+from forecourt.operators.changes import INSERT, changes_of
 from forecourt.operators.ordered import previous, running
-from forecourt.schemas import FOREIGN_KEYS, SHOP_TABLES, TEXT, ShopTable
+from forecourt.schemas import BIGINT, FOREIGN_KEYS, INT, SHOP_TABLES, TEXT, ShopTable, columns
 from forecourt.sources.exports import open_shop, read_change_log
 from forecourt.sources.scratch import materialize
 
+# The columns, of any table, that some rule looks at.
+_CHECKED = columns(
+    id=BIGINT, inventory_id=BIGINT, product_id=BIGINT, order_id=BIGINT, user_id=BIGINT, payment=TEXT, total=INT
+)
+
 # A sketch of 2^14 registers has a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
 
-def constraint_violations(tables: dict[ShopTable, DataFrame]) -> DataFrame:
+def constraint_violations(rows: DataFrame) -> DataFrame:
     """Duplicate keys, missing required values and orphan references, counted per offending id.
 
-    A null reference is no orphan. Unknown references are found among the distinct ones and only then traced
-    back to their rows, so a much-used parent is looked up once.
+    ``rows`` holds all six tables, told apart by ``table_name``. Keys and references are tallied in one
+    aggregation, so a much-used parent costs one row per task. A null reference is no orphan.
     """
-    findings = []
-    for table, rows in tables.items():
-        holders = rows.dropna(subset="id").groupBy("id").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-        findings.append(_finding(holders, table, "duplicate_key", F.lit("id"), F.col("holders")))
-        missing = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in table.required)))
-        incomplete = rows.where(reduce(or_, (F.col(name).isNull() for name in table.required)))
-        findings.append(_finding(incomplete, table, "null_value", F.explode(missing), F.lit(1)))
-
-    for key in FOREIGN_KEYS:
-        children, parents = tables[key.table], tables[key.parent].select(F.col("id").alias(key.column))
-        unknown = children.select(key.column).dropna().groupBy(key.column).count().join(parents, key.column, "left_anti")
-        orphans = children.join(unknown, key.column, "left_semi")
-        findings.append(_finding(orphans, key.table, "orphan", F.lit(key.column), F.lit(1)))
-
-    return (
-        reduce(DataFrame.union, findings)
-        .groupBy("table_name", "rule_name", "column_name", "row_id")
-        .agg(F.sum("row_count").alias("row_count"))
+    table_name = F.col("table_name")
+    declared = (
+        F.when(
+            (table_name == key.table.name) & F.col(key.column).isNotNull(),
+            F.struct(F.lit(key.parent.name).alias("owner"), F.col(key.column).alias("key"), F.lit(key.column).alias("column_name")),
+        )
+        for key in FOREIGN_KEYS
     )
+    own_key = F.struct(table_name.alias("owner"), F.col("id").alias("key"), F.lit("id").alias("column_name"))
+    mentions = rows.select("table_name", "id", F.inline(F.array(own_key, *declared))).dropna(subset="key")
+    holders = mentions.groupBy("owner", "key").agg(F.count_if(F.col("column_name") == "id").alias("holders"))
+    bad_keys = materialize(holders.where(F.col("holders") != 1))
+
+    duplicates = bad_keys.where(F.col("holders") > 1).select("owner", F.lit("duplicate_key"), F.lit("id"), "key", "holders")
+    references = mentions.where(F.col("column_name") != "id")
+    orphans = references.join(bad_keys.where(F.col("holders") == 0), ["owner", "key"], "left_semi")
+    missing = [F.when((table_name == table.name) & F.col(name).isNull(), name) for table in SHOP_TABLES for name in table.required]
+    nulls = rows.where(F.coalesce(*missing).isNotNull()).withColumn("column_name", F.explode(F.array_compact(F.array(*missing))))
+
+    def counted(offenders: DataFrame, rule: str) -> DataFrame:
+        per_id = offenders.groupBy("table_name", F.lit(rule).alias("rule_name"), "column_name", F.col("id").alias("row_id"))
+        return per_id.agg(F.count("*").alias("row_count"))
+
+    return counted(nulls, "null_value").union(counted(orphans, "orphan")).union(duplicates)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``constraint_violations`` that the tables would have if every captured insert were appended."""
-    shop, inserts = open_shop(spark, data_dir), read_change_log(spark, data_dir).where(F.col("op") == INSERT)
-    return constraint_violations(
-        {table: shop.read(table).union(decode_changes(inserts, table).select(*table.schema.names)) for table in SHOP_TABLES}
-    )
+    shop = open_shop(spark, data_dir)
+    inserts = changes_of(read_change_log(spark, data_dir), *SHOP_TABLES).where(F.col("op") == INSERT)
+    table_name = F.coalesce(*(F.when(F.col("source_table") == table.source_name, table.name) for table in SHOP_TABLES))
+    pending = inserts.select(table_name.alias("table_name"), json_row(F.col("after_row"), _CHECKED).alias("row"))
+
+    rows = materialize(pending.select("table_name", *row_fields("row", _CHECKED)))
+    for table in SHOP_TABLES:
+        rows = rows.unionByName(shop.read(table).to(_CHECKED).withColumn("table_name", F.lit(table.name)))
+    return constraint_violations(rows)
 
 
 def lake_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +115,3 @@ def _profile(rows: DataFrame, table: ShopTable) -> DataFrame:
 
     per_column = F.array(*(figures(field.name, field.dataType == TEXT) for field in table.schema))
     return rows.agg(per_column.alias("figures")).select(F.lit(table.name).alias("table_name"), F.inline("figures"))
-
-
-def _finding(rows: DataFrame, table: ShopTable, rule: str, column_name: Column, row_count: Column) -> DataFrame:
-    return rows.select(
-        F.lit(table.name).alias("table_name"),
-        F.lit(rule).alias("rule_name"),
-        column_name.alias("column_name"),
-        F.col("id").alias("row_id"),
-        row_count.alias("row_count"),
-    )

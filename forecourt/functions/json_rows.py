@@ -4,7 +4,8 @@ A field is null when it is missing or doesn't fit its type, and the others stand
 when the text isn't exactly one well-formed JSON object.
 """
 
-import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,5 +53,9 @@ def _as_date(days: Column) -> Column:
 
 def _quote_numbers_in_text_fields(text: Column, schema: StructType) -> Column:
     """Keep the digits of a number sent for a text field; the parser would turn ``1.50`` into ``1.5``."""
-    names = "|".join(re.escape(field.name) for field in schema if field.dataType == TEXT)
-    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_NUMBER})', '$1"$2"') if names else text
+    names = [field.name for field in schema if field.dataType == TEXT]
+    if not names:
+        return text
+    plainly_quoted = reduce(and_, (text.contains(f'"{name}":"') for name in names))
+    number_for_text = rf'''("(?:{"|".join(names)})"\s*:\s*)({_NUMBER})'''
+    return F.when(plainly_quoted, text).otherwise(F.regexp_replace(text, number_for_text, '$1"$2"'))

@@ -70,7 +70,7 @@ def _shop_calendar(past: DataFrame, selling_days: list[date], first_day: date) -
     expected = F.lit(1.0)
     if len(selling_days) >= _MIN_DAYS_FOR_CALENDAR:
         features = [
-            _age(first_day) / 365,
+            _age(first_day) / 20,
             F.datediff(F.last_day(day), day) < _MONTH_END_DAYS,
             *(F.weekday(day) == weekday for weekday in range(1, 7)),
         ]

@@ -13,14 +13,17 @@ def fit_linear_predictor(
 ) -> Column:
     """Fit ``label`` on non-null ``features`` and return the fitted value on the scale of the family's link.
 
-    Each iteration is one distributed pass that gathers a matrix of features by features, and a handful
-    suffice. A slight ridge keeps constant or repeated features from making that matrix singular.
+    Features are rounded to steps of 0.05 and equal rows merged into one weighted row. The iterations then
+    pass over a grid, whose size levels off however many rows there are. A slight ridge copes with constant
+    or repeated features.
     """
-    rows = training.select(
-        label.cast("double").alias("label"),
-        array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features"),
-        (F.lit(1.0) if weight is None else weight).alias("weight"),
-    ).persist()
+    point = F.array(*(F.rint(feature.cast("double") * 20) / 20 for feature in features))
+    rows = (
+        training.groupBy(label.cast("double").alias("label"), point.alias("point"))
+        .agg(F.sum(F.lit(1.0) if weight is None else weight).alias("weight"))
+        .select("label", "weight", array_to_vector(F.col("point")).alias("features"))
+        .persist()
+    )
     try:
         model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-3, maxIter=10).fit(rows)
     finally:

@@ -10,6 +10,7 @@ from forecourt.defaults import TRAINING_CUTOFF
 from forecourt.operators.keyed import top_per_group
 from forecourt.operators.ordered import position, running
 from forecourt.operators.sales import sale_lines
+from forecourt.session import shuffle_partitions
 from forecourt.sources.exports import open_shop
 from forecourt.sources.scratch import materialize, materialize_measured
 
@@ -42,13 +43,18 @@ def model_recommendations(spark: SparkSession, data_dir: str, *, cutoff: date =
     models = owned.groupBy("make", "model").agg(F.count("*").alias("buyers"))
     models = materialize(models.join(models.groupBy("make").agg(F.sum("buyers").alias("make_buyers")), "make"))
 
-    candidates = _leading_models(tastes, models, ["make"], picks).unionByName(_leading_models(tastes, models, [], picks))
-    taste = F.coalesce("purchases", F.lit(0)) + _PRIOR_PURCHASES * F.col("make_buyers") / measured["rows"]
+    # A buyer's rows are at most twice the catalogue, so the remaining steps can share one shuffle by buyer.
+    candidates = _leading_models(tastes, models, ["make"], picks).unionByName(
+        _leading_models(tastes.withColumn("purchases", F.lit(0)), models, [], picks)
+    )
+    taste = F.col("purchases") + _PRIOR_PURCHASES * F.col("make_buyers") / measured["rows"]
     scored = (
-        candidates.distinct()
-        .join(owned, ["user_id", "make", "model"], "left_anti")
-        .join(tastes, ["user_id", "make"], "left")
-        .withColumn("score", taste * F.col("buyers") / F.col("make_buyers"))
+        candidates.select("user_id", "make", "model", (taste * F.col("buyers") / F.col("make_buyers")).alias("score"))
+        .unionByName(owned.drop("purchases"), allowMissingColumns=True)
+        .repartition("user_id")
+        .groupBy("user_id", "make", "model")
+        .agg(F.max("score").alias("score"), F.some(F.col("score").isNull()).alias("is_owned"))
+        .where(~F.col("is_owned"))
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "make", "model"], picks, rank="pick_no")
     return best.select("user_id", "pick_no", "make", "model")
@@ -56,7 +62,11 @@ def model_recommendations(spark: SparkSession, data_dir: str, *, cutoff: date =
 
 def _leading_models(tastes: DataFrame, models: DataFrame, within: Sequence[str], picks: int) -> DataFrame:
     """Per buyer and ranking, as many of the most bought models as it takes to hold ``picks`` new ones."""
-    ranked = running(models, within, [-F.col("buyers"), "make", "model"], place=position())
-    depths = tastes.groupBy("user_id", *within).agg((F.sum("owned") + picks).alias("depth"))
-    wanted = depths.select("user_id", *within, F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
-    return wanted.join(ranked, [*within, "place"]).drop("place")
+    ranked = materialize(running(models, within, [-F.col("buyers"), "make", "model"], place=position()))
+    depths = tastes.groupBy("user_id", *within).agg(
+        (F.sum("owned") + picks).alias("depth"), F.sum("purchases").alias("purchases")
+    )
+    # Spread by buyer before the rows multiply; adaptive execution would size tasks by the few rows so far.
+    spread = depths.repartition(shuffle_partitions(tastes.sparkSession), "user_id")
+    wanted = spread.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
+    return wanted.join(ranked, [*within, "place"])

@@ -1,23 +1,25 @@
 """Running values over groups of any size.
 
 A window puts each group into one task, which fails when one buyer or product holds much of the data, or
-when the group is the whole table. ``running`` cuts the sorted rows into slices of about equal size and
-runs the window inside each slice. The few groups that a cut passes through are then corrected with one
-summary row per slice.
+when the group is the whole table. ``running`` finds such groups in a sample, cuts them into ordered slices
+of about equal size, and runs the window inside each slice. One summary row per slice then carries the
+values across the cuts.
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from forecourt.session import shuffle_partitions
 
+_TOO_FEW_TO_SLICE = 20_000
 _ROWS_PER_SLICE = 10_000_000
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
 _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
 
@@ -38,7 +40,7 @@ class Running:
 
 def position() -> Running:
     """The row's place in its group, from 1."""
-    return Running(lambda window: F.row_number().over(window), F.count("*"), F.sum, _add)
+    return Running(lambda window: F.row_number().over(window).cast("bigint"), F.count("*"), F.sum, _add)
 
 
 def total(value: Column | str) -> Running:
@@ -79,22 +81,22 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], *
     ``order`` must tell the rows of a group apart. ``rows`` is shuffled once but scanned several times, so
     materialize it first if it is costly or may change between scans.
     """
-    group = [F.xxhash64(*by)] if by else []
-    place = [F.col(part) if isinstance(part, str) else part for part in (*group, *order)]
-    placed = rows.withColumn("_place", F.struct(*(part.alias(f"_{index}") for index, part in enumerate(place))))
-    cuts, cut_count = _cut_points(placed.select("_place"))
-    slice_number = _count_up_to(cuts, cut_count, F.col("_place")).alias("_slice")
-
-    cut_through = placed.where(_holds(cuts["_0"], cut_count, F.col("_place._0"))) if by else placed
-    carries = _carries(cut_through.select("*", slice_number), by, values)
-    same_slice = F.struct("_slice", *by) == F.col("_carried_to")
-
-    window = Window.partitionBy("_slice", *by).orderBy(*order)
-    within = placed.select("*", slice_number).withColumns(
-        {f"_within_{name}": value.within(window) for name, value in values.items()}
-    )
-    # A cut passes through one group, so there are at most two carries per cut and _MAX_SLICES cuts.
-    return within.join(F.broadcast(carries), same_slice, "left").select(
+    group = [F.xxhash64(*by).alias("group")] if by else []
+    steps = [(F.col(part) if isinstance(part, str) else part).alias(f"order_{n}") for n, part in enumerate(order)]
+    placed = rows.withColumn("_place", F.struct(*group, *steps))
+    cuts = _cut_points(placed.select("_place"), grouped=bool(by))
+    if not cuts:
+        whole_group = Window.partitionBy(*by).orderBy(*order)
+        return rows.withColumns({name: value.combine(value.within(whole_group), F.lit(None)) for name, value in values.items()})
+
+    is_cut = F.expr(f"_place.group IN ({', '.join({str(cut.group) for cut in cuts})})") if by else F.lit(True)
+    carries = _carries(_with_slice(placed.where(is_cut), cuts), by, values)
+    one_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    within = _with_slice(placed, cuts).withColumns({f"_within_{name}": value.within(one_slice) for name, value in values.items()})
+
+    # Only groups that were cut have carries, so there are fewer than two for each of at most _MAX_SLICES cuts.
+    carried = within.join(F.broadcast(carries), F.struct("_slice", *by) == F.col("_carried_to"), "left")
+    return carried.select(
         *rows.columns,
         *(value.combine(F.col(f"_within_{name}"), F.col(f"_carry_{name}")).alias(name) for name, value in values.items()),
     )
@@ -116,34 +118,39 @@ def _carries(sliced: DataFrame, by: Sequence[str], values: dict[str, Running]) -
     )
 
 
-def _cut_points(places: DataFrame) -> tuple[Column, int]:
-    """A constant, sorted array of places that split the rows evenly, and its length.
+def _cut_points(places: DataFrame, grouped: bool) -> list[Row]:
+    """The places, ascending and as JSON, at which to cut the groups that are larger than a slice.
 
     They come from a sample of bounded size. The sample affects only the balance, never the result.
     """
     count = places.count()
+    if count == 0 or (grouped and count <= _TOO_FEW_TO_SLICE):
+        return []
     wanted = max(shuffle_partitions(places.sparkSession) * _SLICES_PER_TASK, math.ceil(count / _ROWS_PER_SLICE))
     slices = min(wanted, _MAX_SLICES)
-    sample = places.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(count, 1)), seed=0)
-    ordered = F.sort_array(F.collect_list("_place"))
-    step = F.ceil(F.size("sample") / slices)
-    cuts = F.filter("sample", lambda _, index: index % step == step - 1)
-    text, length = sample.agg(ordered.alias("sample")).select(F.to_json(cuts), F.size(cuts)).first()
-    return F.from_json(F.lit(text), ArrayType(places.schema["_place"].dataType)), length
-
-
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(length, 1).bit_length()))))
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(ascending, found + stride - 1) <= value, found + stride).otherwise(found),
+    sample = places.sample(min(1.0, slices * _SAMPLES_PER_SLICE / count), seed=0)
+    cuts = (
+        sample.agg(F.sort_array(F.collect_list("_place")).alias("sample"))
+        .select(F.posexplode("sample"), F.ceil(F.size("sample") / slices).alias("step"))
+        .where(F.col("pos") % F.col("step") == 0)
+        .select(F.to_json("col").alias("place"), (F.col("col.group") if grouped else F.lit(0)).alias("group"))
+        .collect()
     )
+    cuts_per_group = Counter(cut.group for cut in cuts)
+    return [cut for cut in cuts if cuts_per_group[cut.group] > 1]
+
 
+def _with_slice(placed: DataFrame, cuts: list[Row]) -> DataFrame:
+    """Add ``_slice``, the number of cuts up to the row's place.
 
-def _holds(ascending: Column, length: int, value: Column) -> Column:
-    return F.get(ascending, _count_up_to(ascending, length, value) - 1) == value
+    It is a binary search with one projection per step, because a lambda would not be compiled. The closing
+    generator keeps the optimizer from pasting the steps into each other.
+    """
+    as_json = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
+    search = placed.withColumns({"_cuts": F.from_json(as_json, ArrayType(placed.schema["_place"].dataType)), "_slice": F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        search = search.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {stride - 1}) <= _place, {stride}, 0)"))
+    return search.drop("_cuts").withColumn("_slice", F.explode_outer(F.array("_slice")))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

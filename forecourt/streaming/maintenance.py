@@ -16,17 +16,17 @@ from forecourt.functions.sales import sum_or_zero
 from forecourt.operators.changes import changes_of, row_changes
 from forecourt.operators.keyed import latest
 from forecourt.operators.messages import decode_messages
+from forecourt.operators.sales import stocked_products
 from forecourt.schemas import BIGINT, BOOLEAN, DATE, DETAILS, INT, ORDERS, TEXT, TIMESTAMP, ShopTable, columns
 from forecourt.sources.exports import open_shop, read_change_log
 from forecourt.sources.parquet import append_part, empty_frame
-from forecourt.sources.scratch import materialize_measured, scratch_folder
+from forecourt.sources.scratch import materialize, materialize_measured, scratch_folder
 from forecourt.sources.shop import Shop
 from forecourt.sources.topics import read_both_topics, split_topics
 from forecourt.sources.versioned import VersionedTable
 from forecourt.streaming.replay import REPLAY_BATCHES, replay
 from forecourt.streaming.runner import EVERY_FIVE_SECONDS, Trigger, start_batches
 from forecourt.streaming.state import add_to_sums
-from forecourt.operators.sales import stocked_products
 
 # One version of an order or of a detail. Of a row's versions, the greatest (sent_at, position) holds.
 _VERSION = columns(
@@ -116,7 +116,7 @@ def start_view_maintenance(
     return start_batches(orders.unionByName(details), sales.apply, folder, trigger)
 
 
-def stream_view_maintenance(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_view_maintenance(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
     """Replay the change log onto the daily product totals, and return those with a date and a product."""
     shop, folder = open_shop(spark, data_dir), scratch_folder(spark, "maintained-view")
     replay(
@@ -178,7 +178,7 @@ def _affected(known: DataFrame, batch: DataFrame) -> DataFrame:
     """
     orders, details = known.where("is_order"), known.where(~F.col("is_order"))
     of_changed_orders = _having(details, "order_id", [batch.where("is_order")])
-    details, _ = materialize_measured(_having(details, "id", [of_changed_orders, batch.where(~F.col("is_order"))]), n=F.count("*"))
+    details = materialize(_having(details, "id", [of_changed_orders, batch.where(~F.col("is_order"))]))
     return _having(orders, "order_id", [details]).unionByName(details)
 
 

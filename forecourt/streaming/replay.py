@@ -1,16 +1,25 @@
 """Running a live job over retained history, to backfill its output."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.session import session_settings
 from forecourt.sources import files
+from forecourt.sources.parquet import write_counted
 from forecourt.sources.scratch import scratch_folder, scratch_scope
 from forecourt.streaming.runner import WITHOUT_PAUSE, Trigger
 
-REPLAY_BATCHES = 3
+REPLAY_BATCHES = 2
+
+# Bounds the work that a failed batch has to repeat.
+_ROWS_PER_BATCH = 2_000_000_000
+
+# Between two ranges there is no point in running an empty batch just to move the watermark.
+_REPLAY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def replay(
@@ -18,20 +27,22 @@ def replay(
 ) -> None:
     """Feed all of ``history`` to the job that ``start`` launches, in order, and stop the job at the end.
 
-    The rows are cut into ``batches`` ranges of about equal size by the number or timestamp ``order_by``;
-    equal values stay together. A range is one micro-batch of any number of files, read in parallel, so
-    rows are in order between batches and not inside one.
+    The rows are cut by the number or timestamp ``order_by`` into ranges of about equal size: ``batches`` of
+    them, or more if the history is very long. Equal values stay together. A range is one micro-batch of any
+    number of files, read in parallel, so rows are in order between batches and not inside one.
     """
     spark, place = history.sparkSession, F.col(order_by).cast("double")
+    batches = max(batches, math.ceil(history.count() / _ROWS_PER_BATCH))
     shares = [number / batches for number in range(1, batches)]
-    cuts = history.select(place.alias("place")).approxQuantile("place", shares, 0.01)
-    batch_number = sum(((place > cut).cast("int") for cut in cuts), F.lit(0))
+    cuts = history.select(place.alias("place")).approxQuantile("place", shares, 0.05 / batches)
+    batch_number = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: place > cut))
 
     with scratch_scope():
         waiting, inbox = scratch_folder(spark, "replay"), scratch_folder(spark, "inbox")
-        history.withColumn("replay_batch", batch_number).write.mode("append").partitionBy("replay_batch").parquet(waiting)
+        write_counted(history.withColumn("replay_batch", batch_number), waiting, "replay_batch")
         stream = spark.readStream.schema(history.schema).option("recursiveFileLookup", "true").parquet(inbox)
-        query = start(stream, WITHOUT_PAUSE)
+        with session_settings(spark, _REPLAY_SETTINGS):
+            query = start(stream, WITHOUT_PAUSE)
         try:
             for number in files.numbered(spark, waiting, "replay_batch="):
                 files.move(spark, f"{waiting}/replay_batch={number}", f"{inbox}/{number}")

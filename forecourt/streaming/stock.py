@@ -44,7 +44,7 @@ def start_inventory_mirror(
     return start_batches(row_changes(change_log, INVENTORY), inventory_mirror(shop, folder).merge, folder, trigger)
 
 
-def stream_inventory_mirror(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_inventory_mirror(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
     """Replay the change log into a mirror of the stock table, and return the mirror."""
     shop, folder = open_shop(spark, data_dir), scratch_folder(spark, "inventory-mirror")
     replay(
