@@ -21,6 +21,8 @@ def stream_export(spark: SparkSession, data_dir: str, name: str, schema: StructT
 
     A file stream refuses the path of a single file, but takes a pattern that matches it.
     """
+    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no {name}.parquet")
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

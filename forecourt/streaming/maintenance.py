@@ -98,6 +98,15 @@ class MaintainedSales:
         )
 
 
+def changed_versions(change_log: DataFrame) -> DataFrame:
+    """The order and detail changes as versions for ``MaintainedSales``, aged by log position."""
+    orders, details = (
+        _as_versions(row_changes(change_log, table).withColumnRenamed("log_pos", "position"), table)
+        for table in (ORDERS, DETAILS)
+    )
+    return orders.unionByName(details)
+
+
 def maintained_product_totals(shop: Shop, folder: str) -> MaintainedSales:
     """Totals per order date and product, starting from the shop's tables."""
     return MaintainedSales(shop.spark, folder, columns(created_at=DATE, product_id=BIGINT), start=shop)
@@ -109,11 +118,7 @@ def start_view_maintenance(
     """Keep the daily product totals of ``shop``, a fixed snapshot, current under the changes that follow it."""
     sales = maintained_product_totals(shop, folder)
     sales.initialize()
-    orders, details = (
-        _as_versions(row_changes(change_log, table).withColumnRenamed("log_pos", "position"), table)
-        for table in (ORDERS, DETAILS)
-    )
-    return start_batches(orders.unionByName(details), sales.apply, folder, trigger)
+    return start_batches(changed_versions(change_log), sales.apply, folder, trigger)
 
 
 def stream_view_maintenance(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
