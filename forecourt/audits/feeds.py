@@ -1,19 +1,43 @@
 """Audits of change capture and the topics: what ingest misses, what got lost and what came late."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.clock import DAY, HOUR, MINUTE, utc_date
+from forecourt.audits.tables import all_tables
+from forecourt.defaults import RETENTION_START
+from forecourt.functions.clock import DAY, HOUR, MINUTE, plus_seconds, utc_date
 from forecourt.functions.json_rows import json_row
-from forecourt.operators.changes import DELETE, ID_ONLY, INSERT, UPDATE, changes_of, image, row_changes
+from forecourt.operators.changes import DELETE, ID_ONLY, INSERT, UPDATE, changed_table, changes_of, image, row_changes
 from forecourt.operators.keyed import latest
 from forecourt.operators.ordered import peak, previous, running
+from forecourt.operators.sales import sale_lines
+from forecourt.plans.speed_history import retained_messages
 from forecourt.schemas import SHOP_TABLES, ShopTable
 from forecourt.sources.exports import open_shop, read_change_log
 from forecourt.sources.scratch import materialize
-from forecourt.sources.topics import read_both_topics
+from forecourt.sources.topics import DETAIL_TOPIC, ORDER_TOPIC, read_both_topics
+
+_WAITS = (0, 5, MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY, 7 * DAY)
+
+
+def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table that has rows or changes: its high-water mark, and the new rows that wait above it."""
+    marks = all_tables(open_shop(spark, data_dir), ID_ONLY).groupBy("table_name").agg(F.max("id").alias("highest_id"))
+    changes = _identified_changes(spark, data_dir).select(changed_table().alias("table_name"), "row_id", "log_pos", "op")
+    live = latest(changes, ["table_name", "row_id"], ["log_pos"]).where(F.col("op") != DELETE)
+
+    # There is one mark for each of the six tables.
+    marks = materialize(marks)
+    waiting = live.join(F.broadcast(marks), "table_name", "left").where(~(F.col("row_id") <= F.col("highest_id")).eqNullSafe(True))
+    return (
+        marks.unionByName(waiting, allowMissingColumns=True)
+        .groupBy("table_name", "highest_id")
+        .agg(F.count("row_id").alias("waiting_rows"), F.max("row_id").alias("highest_waiting_id"))
+    )
 
 
 def ingest_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,19 +67,8 @@ def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Images are compared by SHA-256, so long addresses needn't be shuffled.
     """
-    changes = (
-        changes_of(read_change_log(spark, data_dir), *SHOP_TABLES)
-        .withColumn("row", json_row(image(), ID_ONLY))
-        .select(
-            "log_pos",
-            "source_table",
-            F.col("row.id").alias("row_id"),
-            "op",
-            *(F.unhex(F.sha2(name, 256)).alias(name) for name in ("before_row", "after_row")),
-        )
-        .dropna(subset="row_id")
-        .distinct()
-    )
+    digests = (F.unhex(F.sha2(name, 256)).alias(name) for name in ("before_row", "after_row"))
+    changes = _identified_changes(spark, data_dir).select("log_pos", "source_table", "row_id", "op", *digests).distinct()
     chained = running(
         materialize(changes), ["source_table", "row_id"], ["log_pos"], last=previous(F.struct("log_pos", "op", "after_row"))
     )
@@ -82,3 +95,52 @@ def topic_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.count_if(lateness_ms > seconds * 1000).alias(name) for name, seconds in limits.items()),
         F.max(lateness_ms).alias("max_lateness_ms"),
     )
+
+
+def payment_delay_profile(spark: SparkSession, data_dir: str, *, waits: Sequence[int] = _WAITS) -> DataFrame:
+    """For each wait in seconds, the share of orders whose first detail came within it of their first message.
+
+    It shows what a bounded join would lose, and how many alerts a deadline for payment would raise.
+    """
+    orders, details = retained_messages(spark, data_dir)
+    messages = orders.withColumnRenamed("msg_ts", "ordered_at").unionByName(
+        details.withColumnRenamed("msg_ts", "paid_at"), allowMissingColumns=True
+    )
+    firsts = messages.groupBy("order_id").agg(F.min("ordered_at").alias("ordered_at"), F.min("paid_at").alias("paid_at"))
+    figures = (
+        F.struct(
+            F.lit(wait).alias("wait_seconds"),
+            F.count("*").alias("order_count"),
+            F.count_if(F.col("paid_at") <= plus_seconds("ordered_at", wait)).alias("paid_in_time"),
+        )
+        for wait in waits
+    )
+    per_wait = firsts.dropna(subset=["order_id", "ordered_at"]).agg(F.array(*figures).alias("figures"))
+    return per_wait.select(F.inline("figures")).withColumn("share", F.try_divide("paid_in_time", "order_count"))
+
+
+def lost_message_audit(spark: SparkSession, data_dir: str, *, first_day: date = RETENTION_START) -> DataFrame:
+    """The ids on which tables and topics disagree, which explains why the two layers do.
+
+    ``no_message`` is an order dated from ``first_day`` on, or one of its details, that no readable message
+    names. ``no_row`` is an id on a topic that its table lacks, since deletes aren't sent.
+    """
+    shop = open_shop(spark, data_dir)
+    recent = shop.orders.where(F.col("order_date") >= first_day)
+    order_topic, detail_topic = retained_messages(spark, data_dir)
+
+    def compare(topic: str, key: str, **places: DataFrame) -> DataFrame:
+        ids = (rows.select(F.col(key).alias("row_id"), F.lit(place).alias("place")) for place, rows in places.items())
+        seen = reduce(DataFrame.union, ids).groupBy("row_id").agg(*(F.some(F.col("place") == place).alias(place) for place in places))
+        finding = F.when(F.col("expected") & ~F.col("sent"), "no_message").when(~F.col("stored"), "no_row")
+        return seen.select(F.lit(topic).alias("topic"), "row_id", finding.alias("finding")).dropna()
+
+    return compare(ORDER_TOPIC, "order_id", stored=shop.orders, expected=recent, sent=order_topic).union(
+        compare(DETAIL_TOPIC, "detail_id", stored=shop.details, expected=sale_lines(shop, recent), sent=detail_topic)
+    )
+
+
+def _identified_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes to the six tables whose image has a readable id, with that as ``row_id``."""
+    changes = changes_of(read_change_log(spark, data_dir), *SHOP_TABLES).withColumn("row", json_row(image(), ID_ONLY))
+    return changes.withColumn("row_id", F.col("row.id")).dropna(subset="row_id")

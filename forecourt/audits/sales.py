@@ -20,21 +20,24 @@ from forecourt.sources.scratch import materialize
 
 def dropped_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and details that fall out of the product view or the user view, each with its first reason."""
-    shop, found = open_shop(spark, data_dir), F.lit(True)
-    stock_rows = shop.inventory.select("inventory_id", found.alias("has_stock"))
-    products = shop.products.join(stock_rows, "inventory_id", "left").select("product_id", found.alias("has_product"), "has_stock")
-    profiled = shop.profiles.select("user_id", found.alias("has_profile")).distinct()
-    users = shop.users.join(profiled, "user_id", "left").select("user_id", found.alias("has_user"), "has_profile")
-    lines = lookup(shop.orders, products, "product_id", "left").join(lookup(shop.details, users, "user_id", "left"), "order_id", "full")
-
-    shared_reason = (
+    shop = open_shop(spark, data_dir)
+    products = _with_fault(shop.products, shop.inventory, "inventory_id", "no_inventory")
+    users = _with_fault(shop.users, shop.profiles.select("user_id").distinct(), "user_id", "no_profile")
+    orders = _with_fault(shop.orders, products, "product_id", "no_product").withColumnRenamed("fault", "product_fault")
+    details = _with_fault(shop.details.drop("payment"), users, "user_id", "no_user")
+
+    # Spark can split a much-paid order over tasks in a left join, but not in a full one.
+    unpaid = shop.orders.join(shop.details.groupBy("order_id").count(), "order_id", "left_anti")
+    lines = lookup(details, orders, "order_id", "left", keys_like=shop.details).unionByName(unpaid, allowMissingColumns=True)
+    in_both = (
         F.when(F.col("product_id").isNull(), "no_order")
         .when(F.col("detail_id").isNull(), "no_detail")
         .when(F.col("order_date").isNull(), "no_date")
     )
-    product_reason = shared_reason.when(F.col("has_product").isNull(), "no_product").when(F.col("has_stock").isNull(), "no_inventory")
-    user_reason = shared_reason.when(F.col("has_user").isNull(), "no_user").when(F.col("has_profile").isNull(), "no_profile")
-    reasons = {"product_view_reason": product_reason, "user_view_reason": user_reason}
+    reasons = {
+        "product_view_reason": F.coalesce(in_both, "product_fault"),
+        "user_view_reason": F.coalesce(in_both, "fault"),
+    }
     judged = lines.withColumns(reasons).select("order_id", "detail_id", "order_date", "total", *reasons)
     return judged.dropna(how="all", subset=list(reasons))
 
@@ -85,3 +88,11 @@ def speed_batch_reconciliation(
     return both.join(stocked_products(shop), "product_id", "left_semi").select(
         "view_date", "product_id", "batch_sold", "speed_sold", "batch_revenue", "speed_revenue", status.alias("status")
     )
+
+
+def _with_fault(rows: DataFrame, parents: DataFrame, key: str, if_missing: str) -> DataFrame:
+    """Add a ``fault``: ``if_missing`` for a row without a parent, else whatever fault its parent has."""
+    inherited = F.col("fault") if "fault" in parents.columns else F.lit(None).cast("string")
+    found = lookup(rows, parents.select(key, F.struct(inherited.alias("fault")).alias("parent")), key, "left")
+    fault = F.when(F.col("parent").isNull(), if_missing).otherwise(F.col("parent.fault"))
+    return found.select(*rows.columns, fault.alias("fault"))

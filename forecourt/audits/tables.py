@@ -4,13 +4,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.functions.json_rows import json_row, row_fields
-from forecourt.operators.changes import INSERT, changes_of
+from forecourt.operators.changes import ID_ONLY, INSERT, changed_table, changes_of
+from forecourt.operators.keyed import lookup
 from forecourt.operators.ordered import previous, running
 from forecourt.schemas import BIGINT, FOREIGN_KEYS, INT, SHOP_TABLES, TEXT, ShopTable, columns
 from forecourt.sources.exports import open_shop, read_change_log
 from forecourt.sources.scratch import materialize
+from forecourt.sources.shop import Shop
 
 # The columns, of any table, that some rule looks at.
 _CHECKED = columns(
@@ -21,6 +24,12 @@ _CHECKED = columns(
 _SKETCH_PRECISION = 14
 
 
+def all_tables(shop: Shop, schema: StructType) -> DataFrame:
+    """The rows of all six tables with their ``table_name``, in one schema; a column a table lacks is null."""
+    tables = (shop.read(table).to(schema).withColumn("table_name", F.lit(table.name)) for table in SHOP_TABLES)
+    return reduce(DataFrame.union, tables)
+
+
 def constraint_violations(rows: DataFrame) -> DataFrame:
     """Duplicate keys, missing required values and orphan references, counted per offending id.
 
@@ -42,7 +51,7 @@ def constraint_violations(rows: DataFrame) -> DataFrame:
 
     duplicates = bad_keys.where(F.col("holders") > 1).select("owner", F.lit("duplicate_key"), F.lit("id"), "key", "holders")
     references = mentions.where(F.col("column_name") != "id")
-    orphans = references.join(bad_keys.where(F.col("holders") == 0), ["owner", "key"], "left_semi")
+    orphans = lookup(references, bad_keys.where(F.col("holders") == 0), ["owner", "key"], "left_semi")
     missing = [F.when((table_name == table.name) & F.col(name).isNull(), name) for table in SHOP_TABLES for name in table.required]
     nulls = rows.where(F.coalesce(*missing).isNotNull()).withColumn("column_name", F.explode(F.array_compact(F.array(*missing))))
 
@@ -57,13 +66,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``constraint_violations`` that the tables would have if every captured insert were appended."""
     shop = open_shop(spark, data_dir)
     inserts = changes_of(read_change_log(spark, data_dir), *SHOP_TABLES).where(F.col("op") == INSERT)
-    table_name = F.coalesce(*(F.when(F.col("source_table") == table.source_name, table.name) for table in SHOP_TABLES))
-    pending = inserts.select(table_name.alias("table_name"), json_row(F.col("after_row"), _CHECKED).alias("row"))
-
-    rows = materialize(pending.select("table_name", *row_fields("row", _CHECKED)))
-    for table in SHOP_TABLES:
-        rows = rows.unionByName(shop.read(table).to(_CHECKED).withColumn("table_name", F.lit(table.name)))
-    return constraint_violations(rows)
+    pending = inserts.select(changed_table().alias("table_name"), json_row(F.col("after_row"), _CHECKED).alias("row"))
+    pending = materialize(pending.select("table_name", *row_fields("row", _CHECKED)))
+    return constraint_violations(all_tables(shop, _CHECKED).unionByName(pending))
 
 
 def lake_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +76,7 @@ def lake_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ids are packed into 64-bit masks before the shuffle, so a dense table sends a sixty-fourth of its rows.
     """
-    shop = open_shop(spark, data_dir)
-    ids = reduce(DataFrame.union, (shop.read(table).select(F.lit(table.name).alias("table_name"), "id") for table in SHOP_TABLES))
+    ids = all_tables(open_shop(spark, data_dir), ID_ONLY)
     words = ids.groupBy("table_name", F.col("id").bitwiseAND(~63).alias("base")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(id & 63))")).alias("mask"), F.max("id").alias("highest")
     )

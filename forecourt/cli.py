@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from forecourt.jobs import JOBS
+from forecourt.operators.changes import change_messages
 from forecourt.plans.dashboard import dashboard
 from forecourt.plans.loading import load_inventory, load_orders
 from forecourt.plans.refresh import refresh
@@ -18,14 +19,15 @@ from forecourt.plans.view_store import ServingDatabase, ViewFolder
 from forecourt.schemas import DETAILS, ORDERS, SHOP_TABLES, Stamp
 from forecourt.session import build_session
 from forecourt.sources.database import Database, ShopDatabase
-from forecourt.sources.exports import open_shop
+from forecourt.sources.exports import open_shop, stream_change_log
 from forecourt.sources.lake import Lake
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.shop import Shop
 from forecourt.sources.speed_table import SpeedDatabase
 from forecourt.sources.topics import DETAIL_TOPIC, ORDER_TOPIC, stream_kafka_topic, stream_topic, topic_name
 from forecourt.sources.uploads import read_upload_folder
-from forecourt.streaming.runner import EVERY_FIVE_SECONDS, UNTIL_CAUGHT_UP
+from forecourt.streaming.feeds import start_kafka_feed
+from forecourt.streaming.runner import EVERY_FIVE_SECONDS, UNTIL_CAUGHT_UP, Trigger, start_files
 from forecourt.streaming.speed import speed_table, start_speed_view
 
 _TABLES = {table.name: table for table in SHOP_TABLES}
@@ -47,16 +49,24 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(refresh(_shop(spark, args), Lake(spark, args.lake), output, args.day, stamp)))
 
 
+def _feed(spark: SparkSession, args: Namespace) -> None:
+    """Turn captured changes into flat messages, a topic per table."""
+    changes = stream_change_log(spark, args.changes)
+    if args.kafka:
+        query = start_kafka_feed(changes, args.kafka, args.folder, _trigger(args))
+    else:
+        query = start_files(change_messages(changes), args.folder, _trigger(args), "topic")
+    query.awaitTermination()
+
+
 def _speed(spark: SparkSession, args: Namespace) -> None:
     """Keep the speed view current from the order and detail topics."""
     if args.kafka:
         topics = [stream_kafka_topic(spark, args.kafka, topic_name(table)) for table in (ORDERS, DETAILS)]
     else:
         topics = [stream_topic(spark, args.topics, topic) for topic in (ORDER_TOPIC, DETAIL_TOPIC)]
-    database = args.serve and _connect(spark, args, args.serve)
-    trigger = UNTIL_CAUGHT_UP if args.once else EVERY_FIVE_SECONDS
-    sink = SpeedDatabase(database) if database else None
-    start_speed_view(*topics, _shop(spark, args), args.folder, trigger, sink).awaitTermination()
+    sink = SpeedDatabase(_connect(spark, args, args.serve)) if args.serve else None
+    start_speed_view(*topics, _shop(spark, args), args.folder, _trigger(args), sink).awaitTermination()
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -117,6 +127,12 @@ def _parser() -> ArgumentParser:
     command.add_argument("--day", type=date.fromisoformat, default=_today(), help="run date; today in UTC by default")
     command.add_argument("--keep-dates", action="store_true", help="keep the orders' own dates instead of the load date")
 
+    command = add("feed", _feed)
+    command.add_argument("--changes", required=True, metavar="FOLDER", help="data folder with the change log")
+    command.add_argument("--folder", required=True, help="holds the checkpoint and, without --kafka, the messages")
+    command.add_argument("--kafka", metavar="SERVERS")
+    command.add_argument("--once", action="store_true", help="stop when caught up")
+
     command = add("speed", _speed)
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS")
@@ -164,6 +180,10 @@ def _connect(spark: SparkSession, args: Namespace, url: str) -> Database:
     return Database(spark, url, options_by_url.get(url))
 
 
+def _trigger(args: Namespace) -> Trigger:
+    return UNTIL_CAUGHT_UP if args.once else EVERY_FIVE_SECONDS
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value

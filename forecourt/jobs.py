@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
         merges.merge_order_changes,
         merges.merge_buyer_profiles,
         merges.product_history,
+        merges.labels_at_sale,
         sale_facts.sale_facts,
         speed_history.speed_view_rebuild,
         speed_history.merged_sales_view,
@@ -57,9 +58,12 @@ JOBS: dict[str, Job] = {
         stock.stream_inventory_mirror,
         stock.speed_view_live_stock,
         stock.stream_stock_alerts,
+        feed_audits.ingest_backlog,
         feed_audits.ingest_drift_audit,
         feed_audits.change_chain_breaks,
         feed_audits.topic_lateness,
+        feed_audits.payment_delay_profile,
+        feed_audits.lost_message_audit,
         sales_audits.dropped_sales_audit,
         sales_audits.duplicate_charges,
         sales_audits.unit_price_outliers,
@@ -83,6 +87,7 @@ JOBS: dict[str, Job] = {
         stock_reports.running_stock,
         stock_reports.stock_cover,
         stock_reports.stock_at_sale,
+        stock_reports.stockout_periods,
         stock_reports.stock_allocation,
         anomalies.sale_anomaly_scores,
         demand.demand_forecast,

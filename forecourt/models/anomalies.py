@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.keyed import lookup
-from forecourt.operators.sales import buyer_countries
+from forecourt.operators.sales import buyer_countries, sale_lines
 from forecourt.sources.exports import open_shop
 from forecourt.sources.scratch import materialize, materialize_measured
 from forecourt.sources.shop import Shop
@@ -38,11 +38,14 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     quartiles = lines.groupBy("product_id").agg(F.percentile_approx("log_price", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
     histories = lines.groupBy("user_id").agg(F.count("*").alias("purchases"), F.sum("log_amount").alias("log_amounts"))
-    compared = (
-        lookup(materialize(lookup(lines, quartiles, "product_id")), histories, "user_id")
-        .join(_rarity(lines, "size_class", [], "quantity_score"), "size_class")
-        .join(_rarity(lines, "payment", ["country"], "payment_score"), ["country", "payment"])
-    )
+    compared = lines
+    for keys, norms in (
+        (["product_id"], quartiles),
+        (["user_id"], histories),
+        (["size_class"], _rarity(lines, "size_class", [], "quantity_score")),
+        (["country", "payment"], _rarity(lines, "payment", ["country"], "payment_score")),
+    ):
+        compared = lookup(compared, materialize(norms), keys, keys_like=lines)
 
     low, median, high = (F.col("quartiles")[index] for index in range(3))
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
@@ -78,7 +81,7 @@ def _described_lines(shop: Shop) -> DataFrame:
     paid = shop.details.groupBy("order_id").agg(F.sum("total").alias("amount"))
     details = lookup(shop.details, buyer_countries(shop), "user_id", "left").fillna({"country": ""})
     quantity = F.coalesce("quantity", F.lit(0)).cast("double")
-    return shop.orders.join(paid, "order_id").join(details, "order_id").withColumns(
+    return sale_lines(shop, shop.orders.join(paid, "order_id"), details).withColumns(
         {
             "log_price": F.log(F.try_divide("amount", "quantity")),
             "log_amount": F.log1p(F.abs("amount")),

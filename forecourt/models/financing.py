@@ -64,7 +64,7 @@ def _histories(lines: DataFrame, is_training: Column, countries: DataFrame) -> D
     per_country = buyers.groupBy("country").agg(
         F.sum("buyer_sales").alias("country_sales"), F.sum("buyer_financed").alias("country_financed")
     )
-    return buyers.join(per_country, "country").drop("country")
+    return lookup(buyers, per_country, "country").drop("country")
 
 
 def _smoothed(financed: Column, sales: Column, wider_rate: Column, prior_sales: int) -> Column:

@@ -48,8 +48,9 @@ def product_prices(products: DataFrame, training: DataFrame) -> DataFrame:
     mean_error = F.sum((F.col("log_price") - F.col("estimate")) * F.col("weight")) / (F.sum("weight") + _SHRINKAGE)
     for level in _LEVELS:
         grouped = rows.withColumn("group", F.struct(*level))
-        corrected = grouped.join(grouped.groupBy("group").agg(F.coalesce(mean_error, F.lit(0.0)).alias("correction")), "group")
-        rows = materialize(corrected.withColumn("estimate", F.col("estimate") + F.col("correction")).drop("group", "correction"))
+        corrections = grouped.groupBy("group").agg(F.coalesce(mean_error, F.lit(0.0)).alias("correction"))
+        corrected = lookup(grouped, corrections, "group").withColumn("estimate", F.expr("estimate + correction"))
+        rows = materialize(corrected.select(*rows.columns))
     return rows.select("product_id", F.exp("estimate").alias("predicted_price"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.defaults import TRAINING_CUTOFF
 from forecourt.operators.keyed import top_per_group
 from forecourt.operators.ordered import position, running
-from forecourt.operators.sales import sale_lines
+from forecourt.operators.sales import orders_with_product, sale_lines
 from forecourt.session import shuffle_partitions
 from forecourt.sources.exports import open_shop
 from forecourt.sources.scratch import materialize, materialize_measured
@@ -29,16 +29,9 @@ def model_recommendations(spark: SparkSession, data_dir: str, *, cutoff: date =
     those are scored, which gives the exact result without setting every buyer against every model.
     """
     shop = open_shop(spark, data_dir)
-    owned, measured = materialize_measured(
-        sale_lines(shop)
-        .where(F.col("order_date") < cutoff)
-        .groupBy("user_id", "product_id")
-        .count()
-        .join(shop.products.dropna(subset=["make", "model"]), "product_id")
-        .groupBy("user_id", "make", "model")
-        .agg(F.sum("count").alias("purchases")),
-        rows=F.count("*"),
-    )
+    orders = orders_with_product(shop, "make", "model").dropna(subset=["make", "model"])
+    bought = sale_lines(shop, orders.where(F.col("order_date") < cutoff)).groupBy("user_id", "make", "model")
+    owned, measured = materialize_measured(bought.agg(F.count("*").alias("purchases")), rows=F.count("*"))
     tastes = materialize(owned.groupBy("user_id", "make").agg(F.sum("purchases").alias("purchases"), F.count("*").alias("owned")))
     models = owned.groupBy("make", "model").agg(F.count("*").alias("buyers"))
     models = materialize(models.join(models.groupBy("make").agg(F.sum("buyers").alias("make_buyers")), "make"))

@@ -5,12 +5,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.keyed import top_per_group
+from forecourt.operators.keyed import lookup, top_per_group
 from forecourt.operators.ordered import running, total
 from forecourt.sources.scratch import materialize, materialize_measured
 
-# A stock row with at most this many units left can fill only a few thousand candidate orders.
-_SMALL_STOCK = 512
+# With at most this many units left, only a few hundred of a stock row's orders stand a chance.
+_SMALL_STOCK = 128
+
+_ORDER = ("order_id", "inventory_id", "quantity")
 
 
 def allocate(orders: DataFrame, small_stock: int = _SMALL_STOCK) -> DataFrame:
@@ -23,65 +25,68 @@ def allocate(orders: DataFrame, small_stock: int = _SMALL_STOCK) -> DataFrame:
     stocks are therefore worked down with running sums, each pass of which at least halves them. What is
     left of a stock can fill so few orders that they can be picked out and tried in turn.
     """
-    orders, largest = materialize_measured(orders, stock=F.max("stock"))
-    pending, fills = orders, []
+    decided = []
+    pending, largest = materialize_measured(orders, stock=F.max("stock"))
     while (largest["stock"] or 0) > small_stock:
-        filled, rest = _halve(pending)
+        settled, rest = _halve(pending)
+        decided.append(settled)
         pending, largest = materialize_measured(rest, stock=F.max("stock"))
-        fills.append(filled)
-    fills.append(_fill_from_small_stock(pending, small_stock))
-
-    filled_ids = reduce(DataFrame.union, fills).withColumn("filled", F.lit(True))
-    decided = materialize(orders.join(filled_ids, "order_id", "left").fillna({"filled": False}))
-    booked = running(decided, ["inventory_id"], ["order_id"], taken=total(F.when(F.col("filled"), F.col("quantity"))))
-    stock_after = (F.col("stock") - F.col("taken")).cast("int").alias("stock_after")
-    return booked.select("order_id", "inventory_id", "quantity", "filled", stock_after)
+    return reduce(DataFrame.union, decided, _serve_small_stock(pending, small_stock))
 
 
 def _halve(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decide orders until at most half of each stock is left. Return the filled ids and the open orders.
+    """Decide orders until at most half of each stock is left. Return those, and the rest with what is left.
 
     Call an order small if it wants at most half the stock. Small orders are filled and large ones passed
     over, up to the first exception: a small one that no longer fits, or a large one that does.
     """
-    quantity, stock = F.col("quantity"), F.col("stock")
-    is_small = quantity <= stock / 2
-    summed = running(pending, ["inventory_id"], ["order_id"], small_total=total(F.when(is_small, quantity)))
-    available = stock - F.col("small_total") + F.when(is_small, quantity).otherwise(0)
-    left_after = F.when(is_small, available).otherwise(available - quantity).cast("int")
-    exceptions = materialize(
-        summed.where(is_small != (quantity <= available))
+    quantity, available = F.col("quantity"), F.col("available")
+    is_small, fits = quantity <= F.col("stock") / 2, quantity <= available
+    stock_after = (available - F.when(fits, quantity).otherwise(0)).cast("int")
+
+    if_small = F.when(is_small, quantity).otherwise(0)
+    summed = running(pending, ["inventory_id"], ["order_id"], taken=total(if_small))
+    orders = materialize(summed.withColumn("available", F.col("stock") - F.col("taken") + if_small).drop("taken"))
+    exceptions = (
+        orders.where(is_small != fits)
         .groupBy("inventory_id")
-        .agg(F.min("order_id").alias("exception_id"), F.min_by(left_after, "order_id").alias("stock_left"))
+        .agg(F.min("order_id").alias("exception_id"), F.min_by(stock_after, "order_id").alias("stock_left"))
+    )
+    marked = lookup(orders, materialize(exceptions), "inventory_id", "left")
+    is_later = (F.col("order_id") > F.col("exception_id")).eqNullSafe(True)
+    return (
+        marked.where(~is_later).select(*_ORDER, fits.alias("filled"), stock_after.alias("stock_after")),
+        marked.where(is_later).select(*_ORDER, F.col("stock_left").alias("stock")),
     )
-
-    order_id, exception_id = F.col("order_id"), F.col("exception_id")
-    orders = pending.join(exceptions, "inventory_id", "left")
-    filled = orders.where(F.when(is_small, exception_id.isNull() | (order_id < exception_id)).otherwise(order_id == exception_id))
-    rest = orders.where((order_id > exception_id) & (quantity <= F.col("stock_left")))
-    return filled.select("order_id"), rest.select("order_id", "inventory_id", "quantity", F.col("stock_left").alias("stock"))
 
 
-def _fill_from_small_stock(pending: DataFrame, small_stock: int) -> DataFrame:
-    """The ids of the orders that stocks of at most ``small_stock`` units fill.
+def _serve_small_stock(pending: DataFrame, small_stock: int) -> DataFrame:
+    """Decide all the orders on stocks of at most ``small_stock`` units.
 
     Once an order is refused, so are all later ones of its size. Only the first stock / quantity orders of
     each quantity can therefore be filled, which is about stock × ln(stock) orders in all.
     """
-    first_of_size = top_per_group(
-        pending.where(F.col("quantity") <= F.col("stock")), ["inventory_id", "quantity"], ["order_id"], small_stock, rank="nth"
-    )
+    possible = pending.where(F.col("quantity") <= F.col("stock"))
     queues = (
-        first_of_size.where(F.col("nth") * F.col("quantity") <= F.col("stock"))
+        top_per_group(possible, ["inventory_id", "quantity"], ["order_id"], small_stock, rank="nth")
+        .where(F.col("nth") * F.col("quantity") <= F.col("stock"))
         .groupBy("inventory_id", "stock")
         .agg(F.sort_array(F.collect_list(F.struct("order_id", "quantity"))).alias("queue"))
     )
 
-    def serve(state: Column, order: Column) -> Column:
-        served = F.struct(
-            (state["stock"] - order["quantity"]).alias("stock"), F.array_append(state["ids"], order["order_id"]).alias("ids")
-        )
-        return F.when(order["quantity"] <= state["stock"], served).otherwise(state)
-
-    opening = F.struct("stock", F.array().alias("ids")).cast("struct<stock: int, ids: array<bigint>>")
-    return queues.select(F.explode(F.aggregate("queue", opening, serve)["ids"]).alias("order_id"))
+    def remaining(fills: Column) -> Column:
+        return F.coalesce(F.try_element_at(fills, F.lit(-1))["stock_after"], "stock")
+
+    def serve(fills: Column, order: Column) -> Column:
+        stock_after = remaining(fills) - order["quantity"]
+        fill = F.struct(order["order_id"].alias("order_id"), stock_after.alias("stock_after"))
+        return F.when(stock_after >= 0, F.array_append(fills, fill)).otherwise(fills)
+
+    no_fills = F.array().cast("array<struct<order_id: bigint, stock_after: int>>")
+    served = materialize(queues.select("inventory_id", F.aggregate("queue", no_fills, serve).alias("fills")))
+    fills_so_far = F.filter("fills", lambda fill: fill["order_id"] <= F.col("order_id"))
+    return lookup(pending, served, "inventory_id", "left").select(
+        *_ORDER,
+        F.array_contains("fills.order_id", F.col("order_id")).eqNullSafe(True).alias("filled"),
+        remaining(fills_so_far).alias("stock_after"),
+    )

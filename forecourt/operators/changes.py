@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.defaults import SHOP_DATABASE, TOPIC_PREFIX
 from forecourt.functions.json_rows import json_row, row_fields
-from forecourt.schemas import BIGINT, ShopTable, columns
+from forecourt.schemas import BIGINT, ORDERS, SHOP_TABLES, ShopTable, columns
 
 INSERT, UPDATE, DELETE = "c", "u", "d"
 
@@ -20,6 +20,11 @@ def changes_of(change_log: DataFrame, *tables: ShopTable, database: str = SHOP_D
     return change_log.where((F.col("source_db") == database) & F.col("source_table").isin(names))
 
 
+def changed_table() -> Column:
+    """This library's name for the shop table that a change is to."""
+    return F.coalesce(*(F.when(F.col("source_table") == table.source_name, table.name) for table in SHOP_TABLES))
+
+
 def image() -> Column:
     """The JSON of the row that a change is about: the old row for a delete, else the new one."""
     return F.when(F.col("op") == DELETE, F.col("before_row")).otherwise(F.col("after_row"))
@@ -37,6 +42,12 @@ def row_changes(change_log: DataFrame, table: ShopTable) -> DataFrame:
     return readable.select(*table.schema.names, "log_pos", "changed_at", "op", (F.col("op") == DELETE).alias("deleted"))
 
 
+def placed_orders(change_log: DataFrame) -> DataFrame:
+    """Each captured insert of an order, once: ``log_pos``, ``order_id``, ``product_id`` and ``quantity``."""
+    inserts = row_changes(change_log.where(F.col("op") == INSERT), ORDERS)
+    return inserts.select("log_pos", F.col("id").alias("order_id"), "product_id", "quantity").distinct()
+
+
 def unreadable_changes(change_log: DataFrame, table: ShopTable) -> DataFrame:
     """The changes that ``row_changes`` skips, as they were delivered."""
     return decode_changes(change_log, table).where(F.col("id").isNull()).select(*change_log.columns)

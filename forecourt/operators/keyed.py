@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from forecourt.session import shuffle_partitions
 
-_SALTED_KEYS = 32
-_KEY_SAMPLE = 0.01
+KEY_SAMPLE = 0.01
+
+_MIN_SAMPLED = 5
+_SALTS_PER_TASK = 4
 
 
 def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -16,7 +18,9 @@ def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFram
 
     It is an aggregate, not a window, so each task passes on only its own last row per group.
     """
-    return rows.groupBy(*by).agg(F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("_row")).select("_row.*")
+    others = F.struct(*(name for name in rows.columns if name not in by))
+    last = rows.groupBy(*by).agg(F.max_by(others, F.struct(*order)).alias("_row"))
+    return last.select(*by, "_row.*").select(*rows.columns)
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
@@ -28,20 +32,68 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     return numbered.where(F.col(rank) <= k)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Join a dimension to facts that must stay row by row; ``how`` is ``inner`` or any of the left joins.
 
-    Dimensions grow with the shop and can't be relied on to fit a broadcast. So the facts of the most
-    frequent keys, and of a null key, are salted over all tasks, and only those keys' dimension rows are
-    repeated. Finding them scans the key column of ``facts`` once more, so pass a plain scan. Where the
-    result is summed anyway, summing before an ordinary join is cheaper.
+    Dimensions grow with the shop. One that is known to be under the session's broadcast threshold is left
+    for Spark to broadcast, and any other gets a ``salted_join``. Finding the keys to salt evaluates
+    ``facts`` once more; if that is costly, pass ``keys_like``, a cheaper table with the same keys. Where the
+    result is summed anyway, summing before an ordinary join is better.
     """
-    sampled = facts.select(key).sample(_KEY_SAMPLE, seed=0).dropna()
-    frequent = [row[key] for row in sampled.groupBy(key).count().orderBy(F.desc("count")).take(_SALTED_KEYS)]
-    hot = F.col(key).isin(frequent)
-    salts = shuffle_partitions(facts.sparkSession)
-
-    salt = F.when(hot | F.col(key).isNull(), F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    joined = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
-    return joined.drop("_salt")
+    keys = [on] if isinstance(on, str) else list(on)
+    if _fits_a_broadcast(dimension):
+        return facts.join(dimension, keys, how)
+    sample = (facts if keys_like is None else keys_like).sample(KEY_SAMPLE, seed=0)
+    return salted_join(facts, dimension, keys, frequent_keys(sample, keys), how)
+
+
+def frequent_keys(sample: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that hold at least half of one task's fair share of a sample.
+
+    There can be only two such keys per task, which bounds the list.
+    """
+    most = 2 * shuffle_partitions(sample.sparkSession)
+    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").agg(F.count("*").alias("rows"))
+    top = dict(counts.where(F.col("rows") >= _MIN_SAMPLED).orderBy(F.desc("rows")).take(most + 1))
+    all_rows = top.pop(None, 0)
+    return [key for key, rows in top.items() if rows * most >= all_rows]
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot_left: Sequence[int],
+    how: str = "inner",
+    hot_right: Sequence[int] = (),
+) -> DataFrame:
+    """Join tables or streams so that some ``frequent_keys`` are spread over all tasks.
+
+    A key's rows on the side where it is hot are dealt out, and its rows on the other side are repeated.
+    Dealing goes by a row's 64-bit columns, which should include its id; unlike a random salt, that gives
+    the same result when a task is retried. Only inner joins can take ``hot_right``.
+    """
+    if not hot_left and not hot_right:
+        return left.join(right, list(keys), how)
+    key, salts = F.xxhash64(*keys), _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
+
+    def salted(rows: DataFrame, dealt: set[int], repeated: set[int]) -> DataFrame:
+        own_salt = F.pmod(F.hash(*(name for name, kind in rows.dtypes if kind == "bigint"), key), F.lit(salts))
+        one_salt = F.array(F.when(key.isin(dealt), own_salt).otherwise(0))
+        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+        return rows.withColumn("_salt", F.explode(F.when(key.isin(repeated), every_salt).otherwise(one_salt)))
+
+    on_left, on_right = set(hot_left), set(hot_right) - set(hot_left)
+    return salted(left, on_left, on_right).join(salted(right, on_right, on_left), [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -12,9 +12,13 @@ from forecourt.operators.keyed import latest, lookup
 from forecourt.sources.shop import Shop
 
 
-def sale_lines(shop: Shop) -> DataFrame:
-    """Every detail whose order exists, with that order."""
-    return shop.orders.join(shop.details, "order_id")
+def sale_lines(shop: Shop, orders: DataFrame | None = None, details: DataFrame | None = None) -> DataFrame:
+    """Every detail whose order exists, with that order, spread evenly even if one order has most details.
+
+    Either side may be given in a filtered or enriched form.
+    """
+    orders, details = shop.orders if orders is None else orders, shop.details if details is None else details
+    return lookup(details, orders, "order_id", keys_like=shop.details)
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def orders_with_product(shop: Shop, *attributes: str, how: str = "inner") -> Dat
 def car_models(shop: Shop) -> DataFrame:
     """The products that have a ``make`` and ``model``, with a ``model_id``: the lowest product id sharing both."""
     named = shop.products.select("product_id", "make", "model").dropna()
-    return named.join(named.groupBy("make", "model").agg(F.min("product_id").alias("model_id")), ["make", "model"])
+    return lookup(named, named.groupBy("make", "model").agg(F.min("product_id").alias("model_id")), ["make", "model"])
 
 
 def newest_profiles(profiles: DataFrame, *attributes: str) -> DataFrame:
@@ -55,9 +59,16 @@ def user_names(shop: Shop) -> DataFrame:
     return shop.users.select("user_id", full_name("firstname", "lastname").alias("fullname"))
 
 
-def buyers(shop: Shop) -> DataFrame:
-    """``fullname`` and ``country`` of the users that have a profile; one row each, so sums can't multiply."""
-    return user_names(shop).join(buyer_countries(shop), "user_id")
+def buyers(shop: Shop, among: DataFrame | None = None) -> DataFrame:
+    """``fullname`` and ``country`` of the users that have a profile; one row each, so sums can't multiply.
+
+    ``among`` narrows both tables to its ``user_id`` values before they are shuffled.
+    """
+    names, profiles = user_names(shop), shop.profiles
+    if among is not None:
+        wanted = among.select("user_id").distinct()
+        names, profiles = names.join(wanted, "user_id"), lookup(profiles, wanted, "user_id")
+    return names.join(newest_profiles(profiles, "country").drop("profile_id"), "user_id")
 
 
 def priced_orders(shop: Shop) -> DataFrame:

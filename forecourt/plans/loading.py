@@ -56,7 +56,9 @@ def check_order_upload(lines: DataFrame, shop: Shop) -> DataFrame:
         .when(F.col("order_exists").isNull() & ~F.col("order_id").between(F.col("first_id"), F.col("last_id")), "unknown_order")
         .otherwise("ok")
     )
-    looked_up = lookup(pairs, users, "user_id", "left").join(orders, "order_id", "left").join(own_ids, "load_id")
+    looked_up = pairs
+    for key, known in {"user_id": users, "order_id": orders, "load_id": own_ids}.items():
+        looked_up = lookup(looked_up, known, key, "left", keys_like=pairs)
     judged = materialize(
         looked_up.select(
             *_LINE,

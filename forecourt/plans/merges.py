@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import full_name
-from forecourt.operators.changes import row_changes, unreadable_changes
+from forecourt.operators.changes import placed_orders, row_changes, unreadable_changes
+from forecourt.operators.history import row_states, state_periods, with_state_as_of
 from forecourt.operators.mirror import Mirror
-from forecourt.operators.ordered import previous, running, total
 from forecourt.operators.sales import newest_profiles
 from forecourt.schemas import BIGINT, CHANGE, ORDERS, PRODUCTS, PROFILES, TEXT, USERS, columns
 from forecourt.sources.exports import open_shop, read_change_log
-from forecourt.sources.scratch import materialize, scratch_folder
+from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.versioned import VersionedTable
 
 BUYER = columns(user_id=BIGINT, email=TEXT, fullname=TEXT, profile_id=BIGINT, city=TEXT, country=TEXT)
@@ -60,33 +60,18 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A change that leaves the labels as they are opens no version. A starting version has a null
     ``valid_from``, and one that still holds a null ``valid_to``.
     """
-    labels = F.struct(*_PRODUCT_LABELS)
-    starts = open_shop(spark, data_dir).products.select("product_id", labels.alias("labels"))
-    changes = row_changes(read_change_log(spark, data_dir), PRODUCTS).select(
-        F.col("id").alias("product_id"), F.when(~F.col("deleted"), labels).alias("labels"), "log_pos", "changed_at"
-    )
-    states = materialize(starts.unionByName(changes.distinct(), allowMissingColumns=True))
-    compared = running(states, ["product_id"], ["log_pos"], old_labels=previous("labels"))
-    turns = materialize(compared.where(~F.col("labels").eqNullSafe(F.col("old_labels"))))
-
-    # A turn opens a version, closes the one before, or does both.
-    opens = F.col("labels").isNotNull().cast("int")
-    counted = running(turns, ["product_id"], ["log_pos"], opened=total(opens))
-    ends = F.array(
-        F.struct(F.when(opens == 1, F.col("opened")).alias("version_no"), F.lit(True).alias("is_start")),
-        F.struct(
-            F.when(F.col("old_labels").isNotNull(), F.col("opened") - opens).alias("version_no"),
-            F.lit(False).alias("is_start"),
-        ),
-    )
-    is_start = F.col("is_start")
-    return (
-        counted.select("product_id", "labels.*", "changed_at", F.inline(ends))
-        .dropna(subset="version_no")
-        .groupBy("product_id", F.col("version_no").cast("int").alias("version_no"))
-        .agg(
-            *(F.max(F.when(is_start, F.col(name))).alias(name) for name in _PRODUCT_LABELS),
-            F.max(F.when(is_start, F.col("changed_at"))).alias("valid_from"),
-            F.max(F.when(~is_start, F.col("changed_at"))).alias("valid_to"),
-        )
+    return state_periods(_product_states(spark, data_dir)).select(
+        F.col("id").alias("product_id"), F.col("period_no").alias("version_no"), "state.*", "valid_from", "valid_to"
     )
+
+
+def labels_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each captured order with the labels its product had at that moment; ``was_listed`` if it existed then."""
+    orders = placed_orders(read_change_log(spark, data_dir))
+    labelled = with_state_as_of(orders, "product_id", _product_states(spark, data_dir))
+    return labelled.select(*orders.columns, F.col("state").isNotNull().alias("was_listed"), "state.*")
+
+
+def _product_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes = row_changes(read_change_log(spark, data_dir), PRODUCTS)
+    return row_states(open_shop(spark, data_dir).read(PRODUCTS), changes, *_PRODUCT_LABELS)

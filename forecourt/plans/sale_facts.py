@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.clock import month_label
 from forecourt.operators.keyed import lookup
-from forecourt.operators.sales import buyer_countries, stocked_products, user_names
+from forecourt.operators.sales import buyer_countries, sale_lines, stocked_products, user_names
 from forecourt.schemas import BIGINT, DATE, INT, TEXT, columns
 from forecourt.sources.exports import open_shop
 from forecourt.sources.scratch import scratch_folder
@@ -41,5 +41,5 @@ def sale_facts(spark: SparkSession, data_dir: str, *, output: str | None = None)
     details = lookup(shop.details, people, "user_id", "left")
 
     table = sale_fact_table(spark, output or scratch_folder(spark, "sale-facts"))
-    table.overwrite(orders.join(details, "order_id").withColumn("order_month", month_label("order_date")))
+    table.overwrite(sale_lines(shop, orders, details).withColumn("order_month", month_label("order_date")))
     return table.read().drop("order_month")

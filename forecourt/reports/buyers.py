@@ -30,7 +30,7 @@ def buyer_activity(shop: Shop, as_of: date) -> DataFrame:
     """Per buyer: the days since their last order, their number of orders, and their spending."""
     paid = shop.details.groupBy("order_id", "user_id").agg(F.sum("total").alias("revenue"))
     return (
-        paid.join(shop.orders.where(F.col("order_date") <= as_of), "order_id")
+        sale_lines(shop, shop.orders.where(F.col("order_date") <= as_of), paid)
         .groupBy("user_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
@@ -83,7 +83,7 @@ def buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_buyer_sketches(shop: Shop) -> DataFrame:
     """Per known make and order date, the number of sale lines and a mergeable sketch of their buyers."""
-    lines = dated(orders_with_product(shop, "make")).dropna(subset="make").join(shop.details, "order_id")
+    lines = sale_lines(shop, dated(orders_with_product(shop, "make")).dropna(subset="make"))
     return lines.groupBy("make", "order_date").agg(
         F.count("*").alias("details"), F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("buyers")
     )
@@ -139,4 +139,5 @@ def _contacts(shop: Shop) -> DataFrame:
     homes = complete.select("user_id", F.array(*home).alias("parts"))
 
     digest = F.sha2(F.to_json("parts"), 256).alias("contact")
-    return emails.select("user_id", digest).union(homes.select("user_id", digest).join(shop.users, "user_id", "left_semi"))
+    known_homes = lookup(homes.select("user_id", digest), shop.users.select("user_id"), "user_id", keys_like=shop.profiles)
+    return emails.select("user_id", digest).union(known_homes)

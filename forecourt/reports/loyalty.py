@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.cooccurrence import shared_owners
 from forecourt.operators.graphs import page_rank
+from forecourt.operators.keyed import lookup
 from forecourt.operators.ordered import previous, running
 from forecourt.operators.sales import car_models, dated, orders_with_product, sale_lines
 from forecourt.sources.exports import open_shop
@@ -18,7 +19,7 @@ def purchase_moves(shop: Shop, orders: DataFrame, choice: str) -> DataFrame:
     A purchase is a dated order that the buyer paid for, in however many details.
     """
     payers = shop.details.select("order_id", "user_id").distinct()
-    purchases = materialize(dated(orders).join(payers, "order_id").select("user_id", "order_date", "order_id", choice))
+    purchases = materialize(sale_lines(shop, dated(orders), payers).select("user_id", "order_date", "order_id", choice))
     moves = running(purchases, ["user_id"], ["order_date", "order_id"], source=previous(choice))
     return moves.dropna(subset="source").select("user_id", "source", F.col(choice).alias("target"))
 
@@ -46,7 +47,7 @@ def models_bought_together(spark: SparkSession, data_dir: str, *, min_buyers: in
     """The pairs of car models that at least ``min_buyers`` buyers both own, and their lift over chance."""
     shop = open_shop(spark, data_dir)
     models = materialize(car_models(shop))
-    bought = sale_lines(shop).select("user_id", "product_id").join(models, "product_id")
+    bought = sale_lines(shop, lookup(shop.orders, models.select("product_id", "model_id"), "product_id"))
     owned = materialize(bought.select(F.col("user_id").alias("owner"), F.col("model_id").alias("item")).distinct())
     all_buyers = owned.agg(F.count_distinct("owner")).scalar()
 
@@ -54,7 +55,7 @@ def models_bought_together(spark: SparkSession, data_dir: str, *, min_buyers: in
     popular = owned.groupBy("item").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_buyers)
     described = materialize(popular.join(names, "item").select("item", F.struct("make", "model", "buyers").alias("car")))
 
-    pairs = shared_owners(owned.join(described, "item", "left_semi"), min_buyers)
+    pairs = shared_owners(lookup(owned, described.select("item"), "item"), min_buyers)
     for side in "ab":
         pairs = pairs.join(described.toDF(f"item_{side}", f"car_{side}"), f"item_{side}")
     a, b = F.least("car_a", "car_b"), F.greatest("car_a", "car_b")

@@ -26,14 +26,15 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop, dimensions = open_shop(spark, data_dir), ["order_month", "make", "category"]
     orders = orders_with_product(shop, "make", "category").withColumn("order_month", F.trunc("order_date", "month"))
-    first_details = shop.details.groupBy("order_id").agg(F.min("detail_id").alias("first_detail"))
+    # Each line counts as an order, and an order with several lines gets one more row that takes the surplus back.
+    surplus = shop.details.groupBy("order_id").agg((1 - F.count("*")).alias("orders")).where(F.col("orders") < 0)
+    lines = shop.details.withColumn("orders", F.lit(1)).unionByName(surplus, allowMissingColumns=True)
     per_buyer = (
-        orders.join(first_details, "order_id")
-        .join(shop.details, "order_id")
+        sale_lines(shop, orders, lines)
         .groupBy(*dimensions, "user_id")
         .agg(
-            F.count_if(F.col("detail_id") == F.col("first_detail")).alias("order_count"),
-            F.sum("quantity").alias("sold"),
+            F.sum("orders").alias("order_count"),
+            F.sum(F.when(F.col("orders") == 1, F.col("quantity"))).alias("sold"),
             F.sum("total").alias("revenue"),
         )
     )
@@ -67,7 +68,7 @@ def top_models_by_country(spark: SparkSession, data_dir: str, *, k: int = 5) ->
     orders = orders_with_product(shop, "make", "model").dropna(subset=["make", "model"])
     details = lookup(shop.details.select("order_id", "user_id", "total"), buyer_countries(shop).dropna(), "user_id")
     sums = (
-        orders.join(details, "order_id")
+        sale_lines(shop, orders, details)
         .groupBy("country", "make", "model")
         .agg(sum_or_zero("quantity").alias("sold"), F.sum("total").alias("revenue"))
     )
@@ -129,8 +130,7 @@ def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the amount paid, per category and payment method."""
     shop, quantiles = open_shop(spark, data_dir), {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     sketched = (
-        orders_with_product(shop, "category")
-        .join(shop.details, "order_id")
+        sale_lines(shop, orders_with_product(shop, "category"))
         .groupBy("category", "payment")
         .agg(
             F.count("*").alias("details"),

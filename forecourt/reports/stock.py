@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from forecourt.defaults import REPORT_DATE
 from forecourt.functions.sales import left_over, sum_or_zero
 from forecourt.operators.allocation import allocate
-from forecourt.operators.changes import INSERT, row_changes
+from forecourt.operators.changes import placed_orders, row_changes
+from forecourt.operators.history import row_states, state_periods, with_state_as_of
 from forecourt.operators.keyed import lookup
 from forecourt.operators.sales import dated, stocked_products
-from forecourt.operators.stock import with_stock_as_of
-from forecourt.schemas import INVENTORY, ORDERS
+from forecourt.schemas import INVENTORY
 from forecourt.sources.exports import open_shop, read_change_log
 from forecourt.sources.scratch import materialize
+from forecourt.sources.shop import Shop
 
 _DEMAND_DAYS = 28
 
@@ -64,14 +65,27 @@ def stock_cover(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE
 def stock_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock on hand when each captured order was placed, and whether the order exceeded it."""
     shop, change_log = open_shop(spark, data_dir), read_change_log(spark, data_dir)
-    placed = row_changes(change_log.where(F.col("op") == INSERT), ORDERS)
-    orders = materialize(placed.select("log_pos", F.col("id").alias("order_id"), "product_id", "quantity").distinct())
+    orders = materialize(placed_orders(change_log))
     events = lookup(orders, shop.products.select("product_id", "inventory_id"), "product_id", "left")
-    return with_stock_as_of(events, shop.read(INVENTORY), row_changes(change_log, INVENTORY)).select(
-        *orders.columns,
-        "inventory_id",
-        F.col("inv_quantity").alias("stock_before"),
-        (F.col("quantity") > F.col("inv_quantity")).alias("oversold"),
+    stock = F.col("state.quantity")
+    return with_state_as_of(events, "inventory_id", _stock_states(shop, change_log)).select(
+        *orders.columns, "inventory_id", stock.alias("stock_before"), (F.col("quantity") > stock).alias("oversold")
+    )
+
+
+def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each stock row stood at zero or below, by its captured changes.
+
+    ``started_at`` is null if the row was out before the log begins, and ``ended_at`` while it still is.
+    """
+    states = _stock_states(open_shop(spark, data_dir), read_change_log(spark, data_dir))
+    outages = states.withColumn("state", F.when(F.col("state.quantity") <= 0, True))
+    return state_periods(outages).select(
+        F.col("id").alias("inventory_id"),
+        "period_no",
+        F.col("valid_from").alias("started_at"),
+        F.col("valid_to").alias("ended_at"),
+        (F.unix_seconds("valid_to") - F.unix_seconds("valid_from")).alias("seconds_out"),
     )
 
 
@@ -81,3 +95,7 @@ def stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     stock = stocked_products(shop).select("product_id", "inventory_id", F.greatest("inv_quantity", F.lit(0)).alias("stock"))
     orders = shop.orders.where(F.col("quantity") > 0).drop("order_date")
     return allocate(lookup(orders, stock, "product_id").drop("product_id"))
+
+
+def _stock_states(shop: Shop, change_log: DataFrame) -> DataFrame:
+    return row_states(shop.read(INVENTORY), row_changes(change_log, INVENTORY), "quantity")

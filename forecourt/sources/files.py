@@ -43,11 +43,6 @@ def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(int(suffix) for suffix in suffixes(spark, folder, prefix) if suffix.isdigit())
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that isn't taken."""
     file_system, destination = _resolve(spark, target)
@@ -81,7 +76,8 @@ class OwnFolder:
     """A folder under a fresh random name. It is the only kind of path that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
 

@@ -1,11 +1,11 @@
 """A Parquet table whose partitions can be replaced together, without disturbing readers."""
 
 import json
+import time
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,18 +32,29 @@ class VersionedTable:
 
     Every write goes to a new folder and becomes visible when the next version file appears. A failed write
     is therefore never seen, a DataFrame keeps showing the version it was read from, and a job may replace
-    rows with something computed from them. Nothing is deleted; see ``unused_folders``. A table has one
-    writer at a time.
+    rows with something computed from them. A table has one writer at a time.
+
+    A writer that lives on, such as a stream, removes its own writes once they have been out of use for
+    ``keep_seconds``. Those of earlier runs are never removed; see ``unused_folders``.
 
     A version also carries ``notes``: small values, such as a stream's last batch id, that must change in
     the same step as the rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        keep_seconds: float = 3600,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.keep_seconds = keep_seconds
+        self._own_writes: dict[files.OwnFolder, float] = {}
 
     def exists(self) -> bool:
         return files.exists(self.spark, self._version_file(1))
@@ -86,14 +97,28 @@ class VersionedTable:
         return sorted(f"{self.path}/{folder}" for folder in written - set(self._current().folders.values()))
 
     def _write(self, current: _Version, rows: DataFrame, kept: dict[str, str], notes: dict[str, Any]) -> int:
-        write = f"write=v{current.number + 1}-{uuid4().hex}"
-        rows, folder = rows.to(self.schema), f"{self.path}/{write}"
-        written = write_balanced(rows, folder, self.partition_by) if self.partition_by else write_counted(rows, folder)
-        version = _Version(current.number + 1, kept | self._folders_of(write), current.notes | notes)
-        files.write_text(self.spark, f"{folder}/_version", json.dumps(asdict(version)))
-        files.move(self.spark, f"{folder}/_version", self._version_file(version.number))
+        write = files.OwnFolder(self.spark, self.path, f"write=v{current.number + 1}")
+        if self.partition_by:
+            written = write_balanced(rows.to(self.schema), write.path, self.partition_by)
+        else:
+            written = write_counted(rows.to(self.schema), write.path)
+        version = _Version(current.number + 1, kept | self._folders_of(write.name), current.notes | notes)
+        files.write_text(self.spark, f"{write.path}/_version", json.dumps(asdict(version)))
+        files.move(self.spark, f"{write.path}/_version", self._version_file(version.number))
+
+        self._own_writes[write] = time.monotonic()
+        self._expire_own_writes(in_use=(current, version))
         return written
 
+    def _expire_own_writes(self, in_use: Iterable[_Version]) -> None:
+        used = {folder.partition("/")[0] for version in in_use for folder in version.folders.values()}
+        for write, last_used in list(self._own_writes.items()):
+            if write.name in used:
+                self._own_writes[write] = time.monotonic()
+            elif time.monotonic() - last_used >= self.keep_seconds:
+                write.remove()
+                del self._own_writes[write]
+
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self.partition_by:
             return {_WHOLE_TABLE: write}

@@ -26,13 +26,14 @@ def live_user_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def start_user_view(detail_topic: DataFrame, shop: Shop, folder: str, trigger: Trigger = EVERY_FIVE_SECONDS) -> StreamingQuery:
-    """Upsert each batch's payments into the live user view. The days it touches get current names."""
+    """Upsert each batch's payments into the live user view. Only the batch's own buyers are looked up."""
     table, keys = live_user_table(shop.spark, folder), ["view_date", "user_id"]
 
     def save_batch(details: DataFrame, batch_id: int) -> None:
         paid = details.withColumn("view_date", utc_date("msg_ts")).groupBy(*keys)
-        changes = paid.agg(F.count("*").alias("details"), F.sum("total").alias("revenue"))
-        add_to_sums(table, changes, keys, batch_id, lambda sums: sums.join(buyers(shop), "user_id"))
+        sums = paid.agg(F.count("*").alias("details"), F.sum("total").alias("revenue"))
+        changes = sums.join(buyers(shop, among=details), "user_id")
+        add_to_sums(table, changes, keys, batch_id, labels=["fullname", "country"])
 
     return start_batches(_first_payments(detail_topic), save_batch, folder, trigger, "update")
 

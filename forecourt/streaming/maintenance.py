@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.sales import sum_or_zero
 from forecourt.operators.changes import changes_of, row_changes
-from forecourt.operators.keyed import latest
+from forecourt.operators.keyed import latest, lookup
 from forecourt.operators.messages import decode_messages
-from forecourt.operators.sales import stocked_products
+from forecourt.operators.sales import sale_lines, stocked_products
 from forecourt.schemas import BIGINT, BOOLEAN, DATE, DETAILS, INT, ORDERS, TEXT, TIMESTAMP, ShopTable, columns
 from forecourt.sources.exports import open_shop, read_change_log
 from forecourt.sources.parquet import append_part, empty_frame
@@ -64,8 +64,8 @@ class MaintainedSales:
     def initialize(self) -> None:
         """Store the totals of the starting tables, unless that was done before. They must not change later."""
         if self.start is not None and not self.totals.exists():
-            lines = self.start.read(ORDERS).withColumnRenamed("id", "order_id").join(self.start.details, "order_id")
-            self.totals.overwrite(self._sums(lines.withColumn("sign", F.lit(1))))
+            lines = sale_lines(self.start).withColumnRenamed("order_date", "created_at")
+            self.totals.overwrite(self._sums(lines.withColumn("lines", F.lit(1))))
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
         """Take in one batch of versions. A batch that was applied before changes nothing."""
@@ -89,12 +89,12 @@ class MaintainedSales:
         parts = [f"{self.journal}/batch_id={number}" for number in range(last_fold, batch_id)]
         return self.spark.read.schema(_VERSION).parquet(*parts)
 
-    def _sums(self, signed_lines: DataFrame) -> DataFrame:
-        sign = F.col("sign").cast("bigint")
-        return signed_lines.groupBy(*self.keys).agg(
-            F.sum(sign).alias("details"),
-            sum_or_zero(sign * F.col("quantity")).alias("sold"),
-            sum_or_zero(sign * F.col("total")).alias("revenue"),
+    def _sums(self, lines: DataFrame) -> DataFrame:
+        """Sum rows that each stand for ``lines`` sale lines of one order, with that ``total`` together."""
+        return lines.groupBy(*self.keys).agg(
+            F.sum("lines").alias("details"),
+            sum_or_zero(F.col("lines").cast("bigint") * F.col("quantity")).alias("sold"),
+            sum_or_zero("total").alias("revenue"),
         )
 
 
@@ -192,16 +192,20 @@ def _having(rows: DataFrame, column: str, wanted: Sequence[DataFrame]) -> DataFr
 
     Their range is pushed into the scan, so that recent changes skip the files of old rows.
     """
-    values = reduce(DataFrame.union, (frame.select(column) for frame in wanted))
+    values = reduce(DataFrame.union, (frame.select(column) for frame in wanted)).distinct()
     values, span = materialize_measured(values, lowest=F.min(column), highest=F.max(column))
-    return rows.where(F.col(column).between(span["lowest"], span["highest"])).join(values, column, "left_semi")
+    return lookup(rows.where(F.col(column).between(span["lowest"], span["highest"])), values, column, "left_semi")
 
 
 def _lines_before_and_after(versions: DataFrame) -> DataFrame:
-    """The sale lines without the batch, with ``sign`` -1, and with it, with ``sign`` 1."""
-    signs = F.when(F.col("is_old"), F.array(F.lit(-1), F.lit(1))).otherwise(F.array(F.lit(1)))
+    """Per order and payment method, the sale lines without the batch, negated, and those with it."""
+    signs = F.when(F.col("is_old"), F.lit([-1, 1])).otherwise(F.lit([1])).cast("array<bigint>")
     rows = latest(versions.withColumn("sign", F.explode(signs)), [*_ROW, "sign"], _AGE)
     live = rows.where(~F.col("deleted").eqNullSafe(True))
     orders = live.where("is_order").select("sign", "order_id", "created_at", "product_id", "quantity")
-    details = live.where(~F.col("is_order")).select("sign", "order_id", "payment", "total")
-    return orders.join(details, ["sign", "order_id"])
+    paid = (
+        live.where(~F.col("is_order"))
+        .groupBy("sign", "order_id", "payment")
+        .agg(F.sum("sign").alias("lines"), F.sum(F.col("sign") * F.col("total")).alias("total"))
+    )
+    return orders.join(paid, ["sign", "order_id"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.clock import HOUR, MINUTE, plus_seconds, slot_start, utc_date
+from forecourt.operators.keyed import KEY_SAMPLE
 from forecourt.operators.messages import detail_messages, order_messages
 from forecourt.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from forecourt.sources.exports import open_shop
@@ -17,7 +18,7 @@ from forecourt.sources.topics import ORDER_TOPIC, read_both_topics, read_topic,
 from forecourt.sources.versioned import VersionedTable
 from forecourt.streaming.replay import REPLAY_BATCHES, replay
 from forecourt.streaming.runner import EVERY_FIVE_SECONDS, UNTIL_CAUGHT_UP, Trigger, start_batches, start_files
-from forecourt.streaming.state import add_to_sums, first_messages
+from forecourt.streaming.state import BusyOrders, add_to_sums, first_messages
 
 TIMELY_PAIR = columns(
     order_offset=BIGINT,
@@ -34,41 +35,39 @@ TIMELY_PAIR = columns(
 UNPAID_ORDER = columns(order_id=BIGINT, product_id=BIGINT, quantity=INT, deadline=TIMESTAMP)
 
 
-def join_within(order_topic: DataFrame, detail_topic: DataFrame, max_delay: str = "1 hour", lateness: str = "4 days") -> DataFrame:
+def join_within(
+    order_topic: DataFrame,
+    detail_topic: DataFrame,
+    max_delay: str = "1 hour",
+    lateness: str = "4 days",
+    busy: BusyOrders = BusyOrders(),
+) -> DataFrame:
     """Pair the order and detail messages that were published at most ``max_delay`` apart.
 
     A message is forgotten once no partner can come any more. ``lateness`` is how far behind the newest
     message one may arrive and still count; ``topic_lateness`` measures what the topics need.
     """
-    orders = order_messages(order_topic).drop("order_date").withWatermark("msg_ts", lateness).alias("orders")
-    details = detail_messages(detail_topic).withWatermark("msg_ts", lateness).alias("details")
-    ordered_at, paid_at, delay = F.col("orders.msg_ts"), F.col("details.msg_ts"), F.expr(f"INTERVAL {max_delay}")
-    same_order = F.col("orders.order_id") == F.col("details.order_id")
-    return orders.join(details, same_order & (paid_at >= ordered_at - delay) & (paid_at <= ordered_at + delay)).select(
-        F.col("orders.msg_offset").alias("order_offset"),
-        F.col("details.msg_offset").alias("detail_offset"),
-        "orders.order_id",
-        "product_id",
-        "quantity",
-        "detail_id",
-        "payment",
-        "total",
-        "user_id",
-        F.greatest(ordered_at, paid_at).alias("paired_at"),
-    )
+    orders = order_messages(order_topic).withColumnsRenamed({"msg_offset": "order_offset", "msg_ts": "ordered_at"})
+    details = detail_messages(detail_topic).withColumnsRenamed({"msg_offset": "detail_offset", "msg_ts": "paid_at"})
+    orders, details = orders.withWatermark("ordered_at", lateness), details.withWatermark("paid_at", lateness)
+
+    ordered_at, delay = F.col("ordered_at"), F.expr(f"INTERVAL {max_delay}")
+    timely = busy.join(orders, details).where(F.col("paid_at").between(ordered_at - delay, ordered_at + delay))
+    return timely.withColumn("paired_at", F.greatest("ordered_at", "paid_at")).select(*TIMELY_PAIR.names)
 
 
 def stream_join_bounded(
     spark: SparkSession, data_dir: str, *, max_delay: str = "1 hour", batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the topics through ``join_within`` and return the pairs."""
-    folder = scratch_folder(spark, "bounded-join")
-    replay(
-        read_both_topics(spark, data_dir),
-        "msg_ts",
-        lambda stream, trigger: start_files(join_within(*split_topics(stream), max_delay), folder, trigger),
-        batches,
-    )
+    messages, folder = read_both_topics(spark, data_dir), scratch_folder(spark, "bounded-join")
+    sampled_orders, sampled_details = split_topics(messages.sample(KEY_SAMPLE, seed=0))
+    busy = BusyOrders.in_samples(order_messages(sampled_orders), detail_messages(sampled_details))
+
+    def start(stream: DataFrame, trigger: Trigger) -> StreamingQuery:
+        return start_files(join_within(*split_topics(stream), max_delay, "1 minute", busy), folder, trigger)
+
+    replay(messages, "msg_ts", start, batches)
     return read_folder(spark, f"{folder}/rows", TIMELY_PAIR)
 
 

@@ -1,11 +1,14 @@
-"""What the live jobs remember between batches: ids already seen, and sums so far."""
+"""What the live jobs remember between batches: ids already seen, sums so far and waiting messages."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import sum_or_zero
+from forecourt.operators.keyed import frequent_keys, salted_join
 from forecourt.sources.scratch import materialize_measured
 from forecourt.sources.versioned import VersionedTable
 
@@ -37,11 +40,13 @@ def add_to_sums(
     keys: Sequence[str],
     batch_id: int,
     finish: Callable[[DataFrame], DataFrame] = lambda sums: sums,
+    labels: Sequence[str] = (),
 ) -> None:
-    """Add a batch's amounts, the columns of ``changes`` other than ``keys``, to a table's sums, once.
+    """Upsert a batch's ``changes``, one row per key, into a table, once.
 
-    Only the partitions that the batch touches are read and rewritten; ``keys`` must include the partition
-    column. ``finish`` may filter their new rows or derive further columns.
+    ``labels`` are overwritten, and the columns that are neither keys nor labels are added to. Only the
+    partitions that the batch touches are read and rewritten, so ``keys`` must include the partition column.
+    ``finish`` may filter their new rows or derive further columns.
     """
     if table.has_batch(batch_id):
         return
@@ -49,6 +54,30 @@ def add_to_sums(
     changes, touched = materialize_measured(changes, partitions=F.collect_set(F.struct(table.partition_by)))
     partitions = [value for (value,) in touched["partitions"]]
 
-    amounts = [sum_or_zero(name).alias(name) for name in changes.columns if name not in keys]
-    sums = table.read(partitions).select(*changes.columns).unionByName(changes).groupBy(*keys).agg(*amounts)
+    stored = table.read(partitions).select(*changes.columns, F.lit(False).alias("_is_new"))
+    merged = (
+        (F.max_by(name, "_is_new") if name in labels else sum_or_zero(name)).alias(name)
+        for name in changes.columns
+        if name not in keys
+    )
+    sums = stored.unionByName(changes.withColumn("_is_new", F.lit(True))).groupBy(*keys).agg(*merged)
     table.replace(finish(sums), partitions, batch_id=batch_id)
+
+
+@dataclass(frozen=True)
+class BusyOrders:
+    """The ``frequent_keys`` among the order ids of each stream, for joins that must keep every message.
+
+    They decide where join state is kept, so they must stay the same for as long as a checkpoint is used.
+    """
+
+    much_sent: Sequence[int] = ()
+    much_paid: Sequence[int] = ()
+
+    @classmethod
+    def in_samples(cls, orders: DataFrame, details: DataFrame) -> Self:
+        return cls(frequent_keys(orders, ["order_id"]), frequent_keys(details, ["order_id"]))
+
+    def join(self, orders: DataFrame, details: DataFrame) -> DataFrame:
+        """Join two streams by ``order_id``, with the busy orders spread over all tasks."""
+        return salted_join(orders, details, ["order_id"], self.much_sent, hot_right=self.much_paid)

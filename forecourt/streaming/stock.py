@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.functions.clock import utc_date
 from forecourt.functions.sales import left_over, sum_or_zero
 from forecourt.operators.changes import change_messages, changes_of, row_changes
+from forecourt.operators.history import row_states, with_state_as_of
+from forecourt.operators.keyed import KEY_SAMPLE, lookup
 from forecourt.operators.messages import detail_messages, order_messages
 from forecourt.operators.mirror import Mirror
 from forecourt.operators.ordered import running, total
 from forecourt.operators.sales import stocked_products
-from forecourt.operators.stock import with_stock_as_of
-from forecourt.schemas import BIGINT, BOOLEAN, DATE, DETAILS, INVENTORY, ORDERS, TIMESTAMP, ShopTable, columns
+from forecourt.schemas import BIGINT, BOOLEAN, DATE, DETAILS, INVENTORY, ORDERS, TIMESTAMP, columns
 from forecourt.sources.exports import open_shop, read_change_log
 from forecourt.sources.parquet import append_part, read_folder
 from forecourt.sources.scratch import materialize, scratch_folder
@@ -24,7 +25,7 @@ from forecourt.sources.versioned import VersionedTable
 from forecourt.streaming.replay import REPLAY_BATCHES, replay
 from forecourt.streaming.runner import EVERY_FIVE_SECONDS, Trigger, start_batches
 from forecourt.streaming.speed import speed_table
-from forecourt.streaming.state import first_messages
+from forecourt.streaming.state import BusyOrders, first_messages
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,11 @@ def stream_inventory_mirror(spark: SparkSession, data_dir: str, *, batches: int
 
 
 def start_live_stock_view(
-    change_log: DataFrame, shop: Shop, folder: str, trigger: Trigger = EVERY_FIVE_SECONDS
+    change_log: DataFrame,
+    shop: Shop,
+    folder: str,
+    trigger: Trigger = EVERY_FIVE_SECONDS,
+    busy: BusyOrders = BusyOrders(),
 ) -> StreamingQuery:
     """Run the whole live branch from the change log, which must arrive in log order.
 
@@ -65,52 +70,37 @@ def start_live_stock_view(
     with the stock at its own log position, so the view doesn't depend on when a batch happens to run.
     """
     view, mirror = speed_table(shop.spark, folder), inventory_mirror(shop, folder)
-    orders = order_messages(_topic_of(change_log, ORDERS)).drop("order_date").alias("orders")
-    details = detail_messages(_topic_of(change_log, DETAILS)).drop("detail_id", "user_id").alias("details")
-    later = F.greatest(*(F.struct(f"{side}.msg_offset", f"{side}.msg_ts") for side in ("orders", "details")))
-    sale = F.struct(
-        later["msg_offset"].alias("log_pos"),
-        utc_date(later["msg_ts"]).alias("view_date"),
-        F.current_timestamp().alias("created_at"),
-        "product_id",
-        "payment",
-        "quantity",
-        "total",
-    )
-    sales = orders.join(details, "order_id").select(sale.alias("sale"))
-    stock_changes = row_changes(change_log, INVENTORY).select(F.struct("*").alias("stock_change"))
+    labels = ["product_id", "make", "model", "category"]
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
         # The mirror is written last: while it lacks the batch, it still shows the stock before it.
         if mirror.stored.has_batch(batch_id):
             return
-        changes = batch.dropna(subset="stock_change").select("stock_change.*")
-        sums = (
-            batch.dropna(subset="sale")
-            .select("sale.*")
-            .groupBy("log_pos", "view_date", "created_at", "product_id", "payment")
-            .agg(F.count("*").alias("pair_count"), F.sum("quantity").alias("sold"), F.sum("total").alias("revenue"))
-            .join(shop.products.select("product_id", "make", "model", "category", "inventory_id"), "product_id")
-        )
+        pairs, changes = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in ("pair", "stock_change"))
+        sales = lookup(pairs, shop.products.select(*labels, "inventory_id"), "product_id")
         rows = (
-            with_stock_as_of(sums, mirror.read(), changes)
-            .where("in_stock_table")
-            .groupBy("view_date", "created_at", "product_id", "make", "model", "category", "payment", "inv_quantity")
-            .agg(*(F.sum(name).alias(name) for name in ("pair_count", "sold", "revenue")))
+            with_state_as_of(sales, "inventory_id", row_states(mirror.read(), changes, "quantity"))
+            .dropna(subset="state")
+            .groupBy("view_date", "created_at", *labels, "payment", F.col("state.quantity").alias("inv_quantity"))
+            .agg(F.count("*").alias("pair_count"), F.sum("quantity").alias("sold"), F.sum("total").alias("revenue"))
         )
         log.info("live stock view: batch %d wrote %d rows", batch_id, view.append(rows, batch_id))
         mirror.merge(changes, batch_id)
 
-    return start_batches(sales.unionByName(stock_changes, allowMissingColumns=True), save_batch, folder, trigger)
+    pairs = _logged_pairs(change_log, busy).select(F.struct("*").alias("pair"))
+    stock_changes = row_changes(change_log, INVENTORY).select(F.struct("*").alias("stock_change"))
+    return start_batches(pairs.unionByName(stock_changes, allowMissingColumns=True), save_batch, folder, trigger)
 
 
 def speed_view_live_stock(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Replay the change log through the live branch; return sales per day, product and stock level."""
     shop, folder = open_shop(spark, data_dir), scratch_folder(spark, "live-stock")
+    changes = changes_of(read_change_log(spark, data_dir), ORDERS, DETAILS, INVENTORY)
+    busy = BusyOrders.in_samples(*_as_messages(changes.sample(KEY_SAMPLE, seed=0)))
     replay(
-        changes_of(read_change_log(spark, data_dir), ORDERS, DETAILS, INVENTORY),
+        changes,
         "log_pos",
-        lambda stream, trigger: start_live_stock_view(stream, shop, folder, trigger),
+        lambda stream, trigger: start_live_stock_view(stream, shop, folder, trigger, busy),
         batches,
     )
     return (
@@ -167,9 +157,25 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str, *, batches: int = RE
     return stock_alerts(spark, folder)
 
 
-def _topic_of(change_log: DataFrame, table: ShopTable) -> DataFrame:
-    """A table's changes as the messages of its topic, with the log position for an offset."""
-    return change_messages(changes_of(change_log, table)).withColumnRenamed("log_pos", "msg_offset")
+def _as_messages(change_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The decoded order and detail messages that the changes turn into, with log positions for offsets."""
+    orders, details = (
+        change_messages(changes_of(change_log, table)).withColumnRenamed("log_pos", "msg_offset")
+        for table in (ORDERS, DETAILS)
+    )
+    return order_messages(orders), detail_messages(details)
+
+
+def _logged_pairs(change_log: DataFrame, busy: BusyOrders) -> DataFrame:
+    """Every order message with every detail message of its order, at the ``log_pos`` of the later one."""
+    orders, details = _as_messages(change_log)
+    place = F.struct(F.col("msg_offset").alias("log_pos"), utc_date("msg_ts").alias("view_date"))
+    pairs = busy.join(
+        orders.select("order_id", "msg_offset", "product_id", "quantity", place.alias("ordered")),
+        details.select("order_id", "msg_offset", "payment", "total", place.alias("paid")),
+    ).withColumn("later", F.greatest("ordered", "paid"))
+    batch_time = F.current_timestamp().alias("created_at")
+    return pairs.select("later.*", batch_time, "product_id", "payment", "quantity", "total")
 
 
 def _sell_outs(orders: DataFrame, so_far: DataFrame, products: DataFrame) -> DataFrame:
@@ -187,7 +193,7 @@ def _sell_outs(orders: DataFrame, so_far: DataFrame, products: DataFrame) -> Dat
         .where(~F.col("alerted").eqNullSafe(True) & (F.col("demand") >= F.col("opening")))
         .select(*keys, "opening")
     )
-    sequence = running(materialize(orders.join(at_risk, keys)), keys, ["msg_ts", "msg_offset"], taken=total("quantity"))
+    sequence = running(materialize(lookup(orders, at_risk, keys)), keys, ["msg_ts", "msg_offset"], taken=total("quantity"))
     first = F.min(F.struct(F.col("msg_ts").alias("alerted_at"), "msg_offset", "order_id", "leftover"))
     sold_out = sequence.withColumn("leftover", left_over("opening", "taken")).where(F.col("leftover") <= 0)
     return sold_out.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*").select(*STOCK_ALERT.names)

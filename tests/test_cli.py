@@ -5,7 +5,7 @@ import json
 import pytest
 
 from forecourt.cli import main
-from tests.tables import TINY_SHOP, detail, message, order
+from tests.tables import TINY_SHOP, change, detail, message, order
 
 
 def test_refresh_load_compact_and_report(spark, make_data, tmp_path, capsys):
@@ -21,12 +21,22 @@ def test_refresh_load_compact_and_report(spark, make_data, tmp_path, capsys):
     (upload / "order.csv").write_text("product_id,quantity,created_at\n1,2,2024-07-01\n")
     (upload / "order_detail.csv").write_text("order_id,user_id,total,payment\n101,21,100,card\n")
     assert json.loads(run(f"load {upload} --shop {lake} --report {tmp_path}/report"))["refused_order_lines"] == 0
+    (upload / "order_detail.csv").write_text("order_id,user_id,total,payment\n101,999,100,card\n")
+    with pytest.raises(SystemExit, match="no orders were loaded"):
+        run(f"load {upload} --shop {lake} --report {tmp_path}/second-report")
+    capsys.readouterr()
     assert json.loads(run(f"compact car_orders --lake {lake}")) == {"car_orders": 7}
 
     run(f"run duplicate_charges --data {lake} --save {tmp_path}/copies")
     assert spark.read.parquet(f"{tmp_path}/copies").first()[:2] == (208, 201)
 
 
+def test_feed(spark, make_data, tmp_path):
+    data_dir = make_data(change_log=[change(1, "Orders", "c", order(7))])
+    main(f"feed --changes {data_dir} --folder {tmp_path} --once".split(), spark)
+    assert spark.read.parquet(f"{tmp_path}/rows").first().row_id == 7
+
+
 def test_speed_and_dashboard(spark, make_data, tmp_path, capsys):
     topics = {"order_topic": [message(0, order(1))], "detail_topic": [message(0, detail(1, order_id=1, total=4321))]}
     data_dir = make_data(**TINY_SHOP, **topics)

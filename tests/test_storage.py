@@ -51,6 +51,13 @@ def test_a_failed_write_leaves_a_versioned_table_as_it_was(spark, tmp_path):
     assert table.read().count() == 5
 
 
+def test_a_writer_expires_its_own_replaced_writes_and_no_others(spark, tmp_path):
+    earlier_run, this_run = (VersionedTable(spark, str(tmp_path), columns(id=BIGINT), keep_seconds=0) for _ in range(2))
+    for table in (earlier_run, this_run, this_run, this_run):
+        table.overwrite(spark.range(1))
+    assert sorted(path.name[:8] for path in tmp_path.glob("write=*")) == ["write=v1", "write=v3", "write=v4"]
+
+
 def test_a_part_is_appended_whole_and_once(spark, tmp_path):
     with pytest.raises(PySparkException, match="disk full"):
         append_part(failing(spark.range(10)), str(tmp_path), "batch_id=0")

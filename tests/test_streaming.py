@@ -12,6 +12,7 @@ from forecourt.sources.exports import open_shop
 from forecourt.sources.speed_table import SpeedDatabase, SpeedTable
 from forecourt.streaming import buyers, feeds, maintenance, orders, speed, stock
 from forecourt.streaming.runner import UNTIL_CAUGHT_UP, drain, start_batches, start_files
+from forecourt.streaming.state import BusyOrders
 from tests.comparison import rows_of
 from tests.tables import (
     MONDAY,
@@ -184,7 +185,8 @@ def test_a_stock_alert_counts_earlier_batches_and_is_never_repeated(spark, shop,
 
 
 def test_the_bounded_join_pairs_across_batches_and_forgets_old_messages(spark, order_feed, detail_feed, folder, run):
-    pairs = orders.join_within(order_feed.stream, detail_feed.stream, lateness="1 minute")
+    busy = BusyOrders.in_samples(frame(spark, [(8,)] * 9, "order_id long"), frame(spark, [(1,)] * 9, "order_id long"))
+    pairs = orders.join_within(order_feed.stream, detail_feed.stream, lateness="1 minute", busy=busy)
     order_feed.send(message(0, order(1)))
     run(start_files, pairs)
     detail_feed.send(message(60, detail(1, order_id=1)), message(60.01, detail(2, order_id=1)), message(600, detail(3, order_id=9)))
