@@ -27,12 +27,16 @@ _WAITS = (0, 5, MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY, 7 * DAY)
 def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table that has rows or changes: its high-water mark, and the new rows that wait above it."""
     marks = all_tables(open_shop(spark, data_dir), ID_ONLY).groupBy("table_name").agg(F.max("id").alias("highest_id"))
-    changes = _identified_changes(spark, data_dir).select(changed_table().alias("table_name"), "row_id", "log_pos", "op")
+    changes = _identified_changes(spark, data_dir).select(
+        changed_table().alias("table_name"), "row_id", "log_pos", "op"
+    )
     live = latest(changes, ["table_name", "row_id"], ["log_pos"]).where(F.col("op") != DELETE)
 
     # There is one mark for each of the six tables.
     marks = materialize(marks)
-    waiting = live.join(F.broadcast(marks), "table_name", "left").where(~(F.col("row_id") <= F.col("highest_id")).eqNullSafe(True))
+    waiting = live.join(F.broadcast(marks), "table_name", "left").where(
+        ~(F.col("row_id") <= F.col("highest_id")).eqNullSafe(True)
+    )
     return (
         marks.unionByName(waiting, allowMissingColumns=True)
         .groupBy("table_name", "highest_id")
@@ -50,7 +54,9 @@ def table_drift(lake_rows: DataFrame, change_log: DataFrame, table: ShopTable) -
     """The rows of one table that the next ingest would leave wrong, with the change that decides each."""
     whole_row = F.struct(*table.schema.names)
     changed = row_changes(change_log, table).select("id", "log_pos", "deleted", whole_row.alias("in_source"))
-    compared = latest(changed, ["id"], ["log_pos"]).join(lake_rows.select("id", whole_row.alias("in_lake")), "id", "left")
+    compared = latest(changed, ["id"], ["log_pos"]).join(
+        lake_rows.select("id", whole_row.alias("in_lake")), "id", "left"
+    )
 
     in_lake = F.col("in_lake").isNotNull()
     drift = (
@@ -58,7 +64,9 @@ def table_drift(lake_rows: DataFrame, change_log: DataFrame, table: ShopTable) -
         .when(in_lake, F.when(F.col("in_source") != F.col("in_lake"), "missed_update"))
         .when(F.col("id") < lake_rows.agg(F.max("id")).scalar(), "missed_insert")
     )
-    findings = compared.select(F.lit(table.name).alias("table_name"), F.col("id").alias("row_id"), drift.alias("drift"), "log_pos")
+    findings = compared.select(
+        F.lit(table.name).alias("table_name"), F.col("id").alias("row_id"), drift.alias("drift"), "log_pos"
+    )
     return findings.dropna(subset="drift")
 
 
@@ -68,10 +76,11 @@ def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     Images are compared by SHA-256, so long addresses needn't be shuffled.
     """
     digests = (F.unhex(F.sha2(name, 256)).alias(name) for name in ("before_row", "after_row"))
-    changes = _identified_changes(spark, data_dir).select("log_pos", "source_table", "row_id", "op", *digests).distinct()
-    chained = running(
-        materialize(changes), ["source_table", "row_id"], ["log_pos"], last=previous(F.struct("log_pos", "op", "after_row"))
+    changes = (
+        _identified_changes(spark, data_dir).select("log_pos", "source_table", "row_id", "op", *digests).distinct()
     )
+    change = F.struct("log_pos", "op", "after_row")
+    chained = running(materialize(changes), ["source_table", "row_id"], ["log_pos"], last=previous(change))
 
     was_deleted, needs_row = F.col("last.op") == DELETE, F.col("op").isin(UPDATE, DELETE)
     follows = (F.col("before_row") == F.col("last.after_row")).eqNullSafe(True)
@@ -80,7 +89,9 @@ def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(needs_row & was_deleted, "change_of_deleted_row")
         .when(needs_row & ~follows, "image_mismatch")
     )
-    findings = chained.select("log_pos", "source_table", "row_id", F.col("last.log_pos").alias("previous_pos"), problem.alias("problem"))
+    findings = chained.select(
+        "log_pos", "source_table", "row_id", F.col("last.log_pos").alias("previous_pos"), problem.alias("problem")
+    )
     return findings.dropna(subset=["previous_pos", "problem"])
 
 
@@ -106,7 +117,9 @@ def payment_delay_profile(spark: SparkSession, data_dir: str, *, waits: Sequence
     messages = orders.withColumnRenamed("msg_ts", "ordered_at").unionByName(
         details.withColumnRenamed("msg_ts", "paid_at"), allowMissingColumns=True
     )
-    firsts = messages.groupBy("order_id").agg(F.min("ordered_at").alias("ordered_at"), F.min("paid_at").alias("paid_at"))
+    firsts = messages.groupBy("order_id").agg(
+        F.min("ordered_at").alias("ordered_at"), F.min("paid_at").alias("paid_at")
+    )
     figures = (
         F.struct(
             F.lit(wait).alias("wait_seconds"),
@@ -131,7 +144,11 @@ def lost_message_audit(spark: SparkSession, data_dir: str, *, first_day: date =
 
     def compare(topic: str, key: str, **places: DataFrame) -> DataFrame:
         ids = (rows.select(F.col(key).alias("row_id"), F.lit(place).alias("place")) for place, rows in places.items())
-        seen = reduce(DataFrame.union, ids).groupBy("row_id").agg(*(F.some(F.col("place") == place).alias(place) for place in places))
+        seen = (
+            reduce(DataFrame.union, ids)
+            .groupBy("row_id")
+            .agg(*(F.some(F.col("place") == place).alias(place) for place in places))
+        )
         finding = F.when(F.col("expected") & ~F.col("sent"), "no_message").when(~F.col("stored"), "no_row")
         return seen.select(F.lit(topic).alias("topic"), "row_id", finding.alias("finding")).dropna()
 

@@ -28,7 +28,9 @@ def dropped_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Spark can split a much-paid order over tasks in a left join, but not in a full one.
     unpaid = shop.orders.join(shop.details.groupBy("order_id").count(), "order_id", "left_anti")
-    lines = lookup(details, orders, "order_id", "left", keys_like=shop.details).unionByName(unpaid, allowMissingColumns=True)
+    lines = lookup(details, orders, "order_id", "left", keys_like=shop.details).unionByName(
+        unpaid, allowMissingColumns=True
+    )
     in_both = (
         F.when(F.col("product_id").isNull(), "no_order")
         .when(F.col("detail_id").isNull(), "no_detail")
@@ -45,8 +47,12 @@ def dropped_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The details that repeat an earlier one in order, buyer, amount and method, and so inflate every view."""
     charge = ["order_id", "user_id", "payment", "total"]
-    numbered = running(open_shop(spark, data_dir).details, charge, ["detail_id"], copy_no=position(), original_id=lowest("detail_id"))
-    return numbered.where(F.col("copy_no") > 1).select("detail_id", "original_id", F.col("copy_no").cast("int"), *charge)
+    numbered = running(
+        open_shop(spark, data_dir).details, charge, ["detail_id"], copy_no=position(), original_id=lowest("detail_id")
+    )
+    return numbered.where(F.col("copy_no") > 1).select(
+        "detail_id", "original_id", F.col("copy_no").cast("int"), *charge
+    )
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str, *, factor: float = 3, min_orders: int = 5) -> DataFrame:
@@ -82,7 +88,9 @@ def speed_batch_reconciliation(
     status = (
         F.when(F.col("speed_sold").isNull(), "batch_only")
         .when(F.col("batch_sold").isNull(), "speed_only")
-        .when((F.col("batch_sold") == F.col("speed_sold")) & (F.col("batch_revenue") == F.col("speed_revenue")), "match")
+        .when(
+            (F.col("batch_sold") == F.col("speed_sold")) & (F.col("batch_revenue") == F.col("speed_revenue")), "match"
+        )
         .otherwise("differs")
     )
     return both.join(stocked_products(shop), "product_id", "left_semi").select(

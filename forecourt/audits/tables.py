@@ -40,7 +40,11 @@ def constraint_violations(rows: DataFrame) -> DataFrame:
     declared = (
         F.when(
             (table_name == key.table.name) & F.col(key.column).isNotNull(),
-            F.struct(F.lit(key.parent.name).alias("owner"), F.col(key.column).alias("key"), F.lit(key.column).alias("column_name")),
+            F.struct(
+                F.lit(key.parent.name).alias("owner"),
+                F.col(key.column).alias("key"),
+                F.lit(key.column).alias("column_name"),
+            ),
         )
         for key in FOREIGN_KEYS
     )
@@ -49,14 +53,24 @@ def constraint_violations(rows: DataFrame) -> DataFrame:
     holders = mentions.groupBy("owner", "key").agg(F.count_if(F.col("column_name") == "id").alias("holders"))
     bad_keys = materialize(holders.where(F.col("holders") != 1))
 
-    duplicates = bad_keys.where(F.col("holders") > 1).select("owner", F.lit("duplicate_key"), F.lit("id"), "key", "holders")
+    duplicates = bad_keys.where(F.col("holders") > 1).select(
+        "owner", F.lit("duplicate_key"), F.lit("id"), "key", "holders"
+    )
     references = mentions.where(F.col("column_name") != "id")
     orphans = lookup(references, bad_keys.where(F.col("holders") == 0), ["owner", "key"], "left_semi")
-    missing = [F.when((table_name == table.name) & F.col(name).isNull(), name) for table in SHOP_TABLES for name in table.required]
-    nulls = rows.where(F.coalesce(*missing).isNotNull()).withColumn("column_name", F.explode(F.array_compact(F.array(*missing))))
+    missing = [
+        F.when((table_name == table.name) & F.col(name).isNull(), name)
+        for table in SHOP_TABLES
+        for name in table.required
+    ]
+    nulls = rows.where(F.coalesce(*missing).isNotNull()).withColumn(
+        "column_name", F.explode(F.array_compact(F.array(*missing)))
+    )
 
     def counted(offenders: DataFrame, rule: str) -> DataFrame:
-        per_id = offenders.groupBy("table_name", F.lit(rule).alias("rule_name"), "column_name", F.col("id").alias("row_id"))
+        per_id = offenders.groupBy(
+            "table_name", F.lit(rule).alias("rule_name"), "column_name", F.col("id").alias("row_id")
+        )
         return per_id.agg(F.count("*").alias("row_count"))
 
     return counted(nulls, "null_value").union(counted(orphans, "orphan")).union(duplicates)

@@ -112,7 +112,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="forecourt", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
     parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
-    parser.add_argument("--jdbc-options", type=Path, help="JSON file that maps each JDBC URL to its options, such as user and password")
+    parser.add_argument(
+        "--jdbc-options", type=Path, help="JSON file that maps each JDBC URL to its options, such as user and password"
+    )
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, handler: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
@@ -125,7 +127,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--lake", required=True)
     command.add_argument("--output", required=True, help="where the views are published")
     command.add_argument("--day", type=date.fromisoformat, default=_today(), help="run date; today in UTC by default")
-    command.add_argument("--keep-dates", action="store_true", help="keep the orders' own dates instead of the load date")
+    command.add_argument(
+        "--keep-dates", action="store_true", help="keep the orders' own dates instead of the load date"
+    )
 
     command = add("feed", _feed)
     command.add_argument("--changes", required=True, metavar="FOLDER", help="data folder with the change log")
@@ -153,7 +157,9 @@ def _parser() -> ArgumentParser:
     command = add("load", _load)
     command.add_argument("upload", help="folder with the CSV files")
     command.add_argument("--shop", required=True, help="the lake or database to append to")
-    command.add_argument("--report", required=True, help="a new folder for the verdicts; reuse it only to resume this load")
+    command.add_argument(
+        "--report", required=True, help="a new folder for the verdicts; reuse it only to resume this load"
+    )
 
     command = add("compact", _compact)
     command.add_argument("table", choices=_TABLES)
@@ -162,7 +168,9 @@ def _parser() -> ArgumentParser:
     command = add("run", _run)
     command.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     command.add_argument("--data", required=True, help="data folder, or a lake for jobs that read only the six tables")
-    command.add_argument("--save", metavar="NEW_FOLDER", help="write the whole result instead of printing its first rows")
+    command.add_argument(
+        "--save", metavar="NEW_FOLDER", help="write the whole result instead of printing its first rows"
+    )
     return parser
 
 

@@ -34,9 +34,13 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     the four are on one scale and can be added.
     """
     shop = open_shop(spark, data_dir)
-    lines, amounts = materialize_measured(_described_lines(shop), mean=F.avg("log_amount"), spread=F.stddev_pop("log_amount"))
+    lines, amounts = materialize_measured(
+        _described_lines(shop), mean=F.avg("log_amount"), spread=F.stddev_pop("log_amount")
+    )
 
-    quartiles = lines.groupBy("product_id").agg(F.percentile_approx("log_price", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
+    quartiles = lines.groupBy("product_id").agg(
+        F.percentile_approx("log_price", [0.25, 0.5, 0.75], 1000).alias("quartiles")
+    )
     histories = lines.groupBy("user_id").agg(F.count("*").alias("purchases"), F.sum("log_amount").alias("log_amounts"))
     compared = lines
     for keys, norms in (
@@ -61,7 +65,9 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     scores = {signal: F.col(f"{signal}_score") for signal in SIGNALS}
-    strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(signal).alias("signal")) for signal, score in scores.items()))
+    strongest = F.greatest(
+        *(F.struct(score.alias("score"), F.lit(signal).alias("signal")) for signal, score in scores.items())
+    )
     return scored.select(
         "detail_id",
         "order_id",

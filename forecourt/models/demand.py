@@ -74,7 +74,9 @@ def _shop_calendar(past: DataFrame, selling_days: list[date], first_day: date) -
             F.datediff(F.last_day(day), day) < _MONTH_END_DAYS,
             *(F.weekday(day) == weekday for weekday in range(1, 7)),
         ]
-        expected = F.exp(fit_linear_predictor(days, F.coalesce("orders", F.lit(0)), features, "poisson", _recency(first_day)))
+        expected = F.exp(
+            fit_linear_predictor(days, F.coalesce("orders", F.lit(0)), features, "poisson", _recency(first_day))
+        )
     return expected, days.agg(F.sum(expected * _recency(first_day))).first()[0]
 
 

@@ -25,11 +25,9 @@ def financing_propensity(spark: SparkSession, data_dir: str, *, cutoff: date = T
     """
     shop = open_shop(spark, data_dir)
     is_training, financed = F.col("order_date") < cutoff, F.col("financed")
-    log_amount = F.log1p(F.abs(F.col("total").cast("double")))
+    labelled = dated(sale_lines(shop)).withColumn("financed", F.col("payment") == "financing")
     lines, seen = materialize_measured(
-        dated(sale_lines(shop)).select(
-            "detail_id", "order_date", "user_id", "quantity", "total", (F.col("payment") == "financing").alias("financed")
-        ),
+        labelled.select("detail_id", "order_date", "user_id", "quantity", "total", "financed"),
         sales=F.count_if(is_training),
         financed=F.count_if(is_training & financed),
     )
@@ -44,7 +42,7 @@ def financing_propensity(spark: SparkSession, data_dir: str, *, cutoff: date = T
     other_financed = F.col("buyer_financed") - (is_training & financed).cast("int")
     buyer_rate = _smoothed(other_financed, other_sales, country_rate, _BUYER_PRIOR)
     features = [
-        log_amount,
+        F.log1p(F.abs(F.col("total").cast("double"))),
         F.log(F.greatest("quantity", F.lit(1))),
         _log_odds(country_rate),
         _log_odds(buyer_rate) - _log_odds(country_rate),
@@ -57,7 +55,10 @@ def _histories(lines: DataFrame, is_training: Column, countries: DataFrame) -> D
     """For every buyer, the training sales and the financed ones among them: their own and their country's."""
     buyers = materialize(
         lines.groupBy("user_id")
-        .agg(F.count_if(is_training).alias("buyer_sales"), F.count_if(is_training & F.col("financed")).alias("buyer_financed"))
+        .agg(
+            F.count_if(is_training).alias("buyer_sales"),
+            F.count_if(is_training & F.col("financed")).alias("buyer_financed"),
+        )
         .join(countries, "user_id", "left")
         .fillna({"country": ""})
     )

@@ -24,8 +24,9 @@ def fit_linear_predictor(
         .select("label", "weight", array_to_vector(F.col("point")).alias("features"))
         .persist()
     )
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-3, maxIter=10)
     try:
-        model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-4, tol=1e-3, maxIter=10).fit(rows)
+        model = regression.fit(rows)
     finally:
         rows.unpersist()
     terms = (float(factor) * feature.cast("double") for factor, feature in zip(model.coefficients, features))

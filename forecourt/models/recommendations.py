@@ -18,7 +18,9 @@ from forecourt.sources.scratch import materialize, materialize_measured
 _PRIOR_PURCHASES = 3.0
 
 
-def model_recommendations(spark: SparkSession, data_dir: str, *, cutoff: date = TRAINING_CUTOFF, picks: int = 5) -> DataFrame:
+def model_recommendations(
+    spark: SparkSession, data_dir: str, *, cutoff: date = TRAINING_CUTOFF, picks: int = 5
+) -> DataFrame:
     """For each buyer, the best ``picks`` car models they hadn't bought before ``cutoff``.
 
     Buyers return to makes. A model's score is the buyer's taste for its make times the model's share of
@@ -32,7 +34,9 @@ def model_recommendations(spark: SparkSession, data_dir: str, *, cutoff: date =
     orders = orders_with_product(shop, "make", "model").dropna(subset=["make", "model"])
     bought = sale_lines(shop, orders.where(F.col("order_date") < cutoff)).groupBy("user_id", "make", "model")
     owned, measured = materialize_measured(bought.agg(F.count("*").alias("purchases")), rows=F.count("*"))
-    tastes = materialize(owned.groupBy("user_id", "make").agg(F.sum("purchases").alias("purchases"), F.count("*").alias("owned")))
+    tastes = materialize(
+        owned.groupBy("user_id", "make").agg(F.sum("purchases").alias("purchases"), F.count("*").alias("owned"))
+    )
     models = owned.groupBy("make", "model").agg(F.count("*").alias("buyers"))
     models = materialize(models.join(models.groupBy("make").agg(F.sum("buyers").alias("make_buyers")), "make"))
 

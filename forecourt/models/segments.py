@@ -30,11 +30,16 @@ def buyer_segments(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_D
         return activity.withColumn("segment", F.lit(0))
 
     point = [(value - spread[f"mean_{name}"]) / (spread[f"deviation_{name}"] or 1.0) for name, value in logs.items()]
-    model = KMeans(k=segments, seed=7, maxIter=40, tol=0.01).fit(activity.select(array_to_vector(F.array(*point)).alias("features")))
+    model = KMeans(k=segments, seed=7, maxIter=40, tol=0.01).fit(
+        activity.select(array_to_vector(F.array(*point)).alias("features"))
+    )
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[-1])
 
     candidates = (
-        F.struct(sum((own - other) ** 2 for own, other in zip(point, centre)).alias("distance"), F.lit(number).alias("segment"))
+        F.struct(
+            sum((own - other) ** 2 for own, other in zip(point, centre)).alias("distance"),
+            F.lit(number).alias("segment"),
+        )
         for number, centre in enumerate(centres)
     )
     return activity.withColumn("segment", F.array_min(F.array(*candidates))["segment"])

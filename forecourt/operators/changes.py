@@ -65,7 +65,9 @@ def change_messages(
     Nothing in a message tells an update from an insert; pass ``ops=[INSERT]`` to send new rows only.
     """
     sent = F.col("op") != DELETE if ops is None else F.col("op").isin(list(ops))
-    parsed = change_log.where((F.col("source_db") == database) & sent).withColumn("_row", json_row(F.col("after_row"), ID_ONLY))
+    parsed = change_log.where((F.col("source_db") == database) & sent).withColumn(
+        "_row", json_row(F.col("after_row"), ID_ONLY)
+    )
     return parsed.where(F.col("_row").isNotNull()).select(
         F.concat_ws(".", F.lit(prefix), "source_db", "source_table").alias("topic"),
         "log_pos",

@@ -34,9 +34,8 @@ def shared_owners(owned: DataFrame, min_owners: int, tile_items: int = _TILE_ITE
 def _tiled_pairs(owned: DataFrame, tile_items: int) -> DataFrame:
     """Each owner's pairs of items. An item goes to the row and the column of tiles of its own chunk."""
     chunks = F.ceil(F.col("items") / tile_items)
-    placed = owned.select(
-        "owner", "item", F.pmod(F.xxhash64("item"), chunks).alias("own"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other")
-    )
+    chunked = owned.withColumn("own", F.pmod(F.xxhash64("item"), chunks))
+    placed = chunked.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
     own, other = F.col("own"), F.col("other")
     tiles = placed.groupBy("owner", F.least(own, other).alias("row"), F.greatest(own, other).alias("column")).agg(
         F.collect_list(F.when(own <= other, F.col("item"))).alias("row_items"),

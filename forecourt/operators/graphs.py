@@ -21,7 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Neither step adds links, and a chain of n nodes takes about log n passes.
     """
-    links = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    links = links.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    )
     links = materialize(links.distinct())
     while True:
         unsettled, hubs = _inspect(links)
@@ -51,7 +53,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         steps, flows = range(first, min(first + _STEPS_PER_WRITE, iterations + 1)), []
         for step in steps:
             moved = shares.join(flow.hint("shuffle_hash"), "node")
-            flow = moved.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
+            flow = moved.groupBy(F.col("target").alias("node")).agg(
+                F.sum(F.col("amount") * F.col("share")).alias("amount")
+            )
             flows.append(flow.withColumn("step", F.lit(step)))
         stored.append(materialize(reduce(DataFrame.union, flows).where(F.col("node").isNotNull())))
         flow = stored[-1].where(F.col("step") == steps[-1]).drop("step")

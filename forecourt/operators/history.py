@@ -44,7 +44,10 @@ def state_periods(states: DataFrame) -> DataFrame:
     counted = running(turns, ["id"], ["log_pos"], opened=total(opens.cast("int")))
     borders = counted.unpivot(
         ["id", "state", "changed_at"],
-        [F.when(opens, F.col("opened")).alias("start"), F.when(closes, F.col("opened") - opens.cast("int")).alias("end")],
+        [
+            F.when(opens, F.col("opened")).alias("start"),
+            F.when(closes, F.col("opened") - opens.cast("int")).alias("end"),
+        ],
         "border",
         "period_no",
     )

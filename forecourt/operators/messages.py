@@ -11,7 +11,9 @@ def decode_messages(messages: DataFrame, table: ShopTable) -> DataFrame:
     """Add the table's columns, and ``is_object``: whether the value was one well-formed JSON object."""
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     parsed = messages.withColumn("_row", json_row(text, table.schema))
-    return parsed.select(*messages.columns, F.col("_row").isNotNull().alias("is_object"), *row_fields("_row", table.schema))
+    return parsed.select(
+        *messages.columns, F.col("_row").isNotNull().alias("is_object"), *row_fields("_row", table.schema)
+    )
 
 
 def order_messages(messages: DataFrame) -> DataFrame:

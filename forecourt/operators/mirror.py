@@ -42,7 +42,9 @@ class Mirror:
             return
         layout = self.stored.note("layout") or self._choose_layout()
         block = _id_block(**layout)
-        changes, touched = materialize_measured(latest(changes.to(self._row), ["id"], ["log_pos"]), blocks=F.collect_set(block))
+        changes, touched = materialize_measured(
+            latest(changes.to(self._row), ["id"], ["log_pos"]), blocks=F.collect_set(block)
+        )
         rows = self.stored.read(touched["blocks"]).drop("id_block") if self.stored.exists() else self._starting_rows()
 
         winners = latest(rows.join(changes, "id", "left_semi").unionByName(changes), ["id"], ["log_pos"])

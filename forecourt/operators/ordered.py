@@ -87,25 +87,32 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], *
     cuts = _cut_points(placed.select("_place"), grouped=bool(by))
     if not cuts:
         whole_group = Window.partitionBy(*by).orderBy(*order)
-        return rows.withColumns({name: value.combine(value.within(whole_group), F.lit(None)) for name, value in values.items()})
+        return rows.withColumns(
+            {name: value.combine(value.within(whole_group), F.lit(None)) for name, value in values.items()}
+        )
 
     is_cut = F.expr(f"_place.group IN ({', '.join({str(cut.group) for cut in cuts})})") if by else F.lit(True)
     carries = _carries(_with_slice(placed.where(is_cut), cuts), by, values)
     one_slice = Window.partitionBy("_slice", *by).orderBy(*order)
-    within = _with_slice(placed, cuts).withColumns({f"_within_{name}": value.within(one_slice) for name, value in values.items()})
+    within = _with_slice(placed, cuts).withColumns(
+        {f"_within_{name}": value.within(one_slice) for name, value in values.items()}
+    )
 
     # Only groups that were cut have carries, so there are fewer than two for each of at most _MAX_SLICES cuts.
     carried = within.join(F.broadcast(carries), F.struct("_slice", *by) == F.col("_carried_to"), "left")
     return carried.select(
         *rows.columns,
-        *(value.combine(F.col(f"_within_{name}"), F.col(f"_carry_{name}")).alias(name) for name, value in values.items()),
+        *(
+            value.combine(F.col(f"_within_{name}"), F.col(f"_carry_{name}")).alias(name)
+            for name, value in values.items()
+        ),
     )
 
 
 def assign_ids(rows: DataFrame, order: Sequence[Column | str], **highest: int | None) -> DataFrame:
     """Add id columns that count up, in ``order``, from one above each given highest id (None counts as 0)."""
-    numbered = running(rows, [], order, _number=position())
-    return numbered.withColumns({name: F.col("_number") + (mark or 0) for name, mark in highest.items()}).drop("_number")
+    ids = {name: F.col("_number") + (mark or 0) for name, mark in highest.items()}
+    return running(rows, [], order, _number=position()).withColumns(ids).drop("_number")
 
 
 def _carries(sliced: DataFrame, by: Sequence[str], values: dict[str, Running]) -> DataFrame:
@@ -147,9 +154,13 @@ def _with_slice(placed: DataFrame, cuts: list[Row]) -> DataFrame:
     generator keeps the optimizer from pasting the steps into each other.
     """
     as_json = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-    search = placed.withColumns({"_cuts": F.from_json(as_json, ArrayType(placed.schema["_place"].dataType)), "_slice": F.lit(0)})
+    search = placed.withColumns(
+        {"_cuts": F.from_json(as_json, ArrayType(placed.schema["_place"].dataType)), "_slice": F.lit(0)}
+    )
     for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        search = search.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {stride - 1}) <= _place, {stride}, 0)"))
+        search = search.withColumn(
+            "_slice", F.expr(f"_slice + if(get(_cuts, _slice + {stride - 1}) <= _place, {stride}, 0)")
+        )
     return search.drop("_cuts").withColumn("_slice", F.explode_outer(F.array("_slice")))
 
 

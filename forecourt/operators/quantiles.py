@@ -14,10 +14,11 @@ def value_ranks(rows: DataFrame, by: str, value: str) -> DataFrame:
     """
     histogram = materialize(rows.dropna(subset=value).groupBy(by, value).agg(F.count("*").alias("rows")))
     sizes = histogram.groupBy(by).agg(F.sum("rows").alias("size"))
-    ranked = running(
-        histogram.unionByName(sizes, allowMissingColumns=True), [by], [value], up_to=total("rows"), group_rows=total("size")
+    with_sizes = histogram.unionByName(sizes, allowMissingColumns=True)
+    ranked = running(with_sizes, [by], [value], up_to=total("rows"), group_rows=total("size"))
+    return ranked.dropna(subset=value).select(
+        by, value, "rows", (F.col("up_to") - F.col("rows")).alias("below"), "group_rows"
     )
-    return ranked.dropna(subset=value).select(by, value, "rows", (F.col("up_to") - F.col("rows")).alias("below"), "group_rows")
 
 
 def exact_medians(rows: DataFrame, by: str, value: str) -> DataFrame:

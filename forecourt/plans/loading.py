@@ -44,8 +44,12 @@ def check_order_upload(lines: DataFrame, shop: Shop) -> DataFrame:
     of an existing order or of one in the same upload. Lines without a partner are ignored.
     """
     pairs = materialize(_parsed(lines, "order.csv").join(_parsed(lines, "order_detail.csv"), _LINE))
-    pairs = materialize(assign_ids(pairs, _LINE, new_order_id=shop.highest_id(ORDERS), detail_id=shop.highest_id(DETAILS)))
-    own_ids = pairs.groupBy("load_id").agg(F.min("new_order_id").alias("first_id"), F.max("new_order_id").alias("last_id"))
+    pairs = materialize(
+        assign_ids(pairs, _LINE, new_order_id=shop.highest_id(ORDERS), detail_id=shop.highest_id(DETAILS))
+    )
+    own_ids = pairs.groupBy("load_id").agg(
+        F.min("new_order_id").alias("first_id"), F.max("new_order_id").alias("last_id")
+    )
 
     users = shop.users.select("user_id", F.lit(True).alias("user_exists"))
     orders = shop.orders.select("order_id", F.lit(True).alias("order_exists"))
@@ -53,7 +57,10 @@ def check_order_upload(lines: DataFrame, shop: Shop) -> DataFrame:
     status = (
         F.when(F.greatest(*(F.col(name).isNull() for name in fields)), "malformed")
         .when(F.col("user_exists").isNull(), "unknown_user")
-        .when(F.col("order_exists").isNull() & ~F.col("order_id").between(F.col("first_id"), F.col("last_id")), "unknown_order")
+        .when(
+            F.col("order_exists").isNull() & ~F.col("order_id").between(F.col("first_id"), F.col("last_id")),
+            "unknown_order",
+        )
         .otherwise("ok")
     )
     looked_up = pairs
@@ -99,7 +106,9 @@ def load_inventory(lines: DataFrame, shop: Shop, target: WritableShop, report_di
     report, valid = f"{report_dir}/lines", F.col("quantity").isNotNull()
     if not files.exists(shop.spark, report):
         body = _body(lines, "inventory.csv")
-        counts = materialize(body.select(*_LINE, "line_text", *csv_fields(F.col("text"), FILE_LAYOUTS["inventory.csv"])))
+        counts = materialize(
+            body.select(*_LINE, "line_text", *csv_fields(F.col("text"), FILE_LAYOUTS["inventory.csv"]))
+        )
         append_part(counts.where(~valid).drop("quantity"), report_dir, "rejected")
         numbered = running(counts.drop("line_text"), [], _LINE, accepted=total(valid.cast("int")))
         new_id = F.when(valid, F.col("accepted") + (shop.highest_id(INVENTORY) or 0))
@@ -138,13 +147,17 @@ def insert_rows(target: WritableShop, table: ShopTable, rows: Sequence[Mapping[s
 def bulk_load_orders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load a data folder's order uploads, each whole or not at all, into the lake ``<output>/lake``."""
     output = output or scratch_folder(spark, "order-load")
-    return load_orders(read_upload_lines(spark, data_dir), open_shop(spark, data_dir), Lake(spark, f"{output}/lake"), output)
+    return load_orders(
+        read_upload_lines(spark, data_dir), open_shop(spark, data_dir), Lake(spark, f"{output}/lake"), output
+    )
 
 
 def load_inventory_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load a data folder's uploaded stock counts, as new inventory rows, into the lake ``<output>/lake``."""
     output = output or scratch_folder(spark, "inventory-load")
-    return load_inventory(read_upload_lines(spark, data_dir), open_shop(spark, data_dir), Lake(spark, f"{output}/lake"), output)
+    return load_inventory(
+        read_upload_lines(spark, data_dir), open_shop(spark, data_dir), Lake(spark, f"{output}/lake"), output
+    )
 
 
 def _body(lines: DataFrame, file_name: str) -> DataFrame:

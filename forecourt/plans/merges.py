@@ -47,7 +47,9 @@ def merge_buyer_profiles(spark: SparkSession, data_dir: str, *, output: str | No
     for mirror in (users, profiles):
         mirror.merge(row_changes(change_log, mirror.table))
 
-    names = users.read().select(F.col("id").alias("user_id"), "email", full_name("firstname", "lastname").alias("fullname"))
+    names = users.read().select(
+        F.col("id").alias("user_id"), "email", full_name("firstname", "lastname").alias("fullname")
+    )
     addresses = newest_profiles(profiles.read().withColumnRenamed("id", "profile_id"), "city", "country")
     table = VersionedTable(spark, f"{output}/buyers", BUYER)
     table.overwrite(names.join(addresses, "user_id", "left"))

@@ -46,7 +46,11 @@ def buyer_scores(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAT
     The exact value at which each score begins is found first, so buyers are scored without being sorted.
     """
     activity = materialize(buyer_activity(open_shop(spark, data_dir), as_of))
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("order_count"), "revenue_score": F.col("revenue")}
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("order_count"),
+        "revenue_score": F.col("revenue"),
+    }
     ranks = value_ranks(activity.withColumns(merits).unpivot([], list(merits), "measure", "merit"), "measure", "merit")
     score = F.expr(f"int(1 + {_SCORES} * below div group_rows)").alias("score")
     borders = ranks.groupBy("measure", score).agg(F.min("merit").alias("begins_at")).collect()
@@ -67,7 +71,9 @@ def buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("user_id")))
     )
     months_since = (month_number("order_month") - month_number("cohort_month")).alias("months_since")
-    cells = monthly.groupBy("cohort_month", months_since).agg(F.count("*").alias("active_buyers"), F.sum("revenue").alias("revenue"))
+    cells = monthly.groupBy("cohort_month", months_since).agg(
+        F.count("*").alias("active_buyers"), F.sum("revenue").alias("revenue")
+    )
 
     # Every member buys in the cohort's first month, so no month has more active buyers.
     size = F.max("active_buyers").over(Window.partitionBy("cohort_month"))
@@ -112,7 +118,11 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = open_shop(spark, data_dir)
     contacts = materialize(_contacts(shop))
-    shared = contacts.groupBy("contact").agg(F.min("user_id").alias("b"), F.count("*").alias("holders")).where(F.col("holders") > 1)
+    shared = (
+        contacts.groupBy("contact")
+        .agg(F.min("user_id").alias("b"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
     roots = connected_components(lookup(contacts, shared, "contact").withColumnRenamed("user_id", "a"))
 
     members = materialize(
@@ -139,5 +149,7 @@ def _contacts(shop: Shop) -> DataFrame:
     homes = complete.select("user_id", F.array(*home).alias("parts"))
 
     digest = F.sha2(F.to_json("parts"), 256).alias("contact")
-    known_homes = lookup(homes.select("user_id", digest), shop.users.select("user_id"), "user_id", keys_like=shop.profiles)
+    known_homes = lookup(
+        homes.select("user_id", digest), shop.users.select("user_id"), "user_id", keys_like=shop.profiles
+    )
     return emails.select("user_id", digest).union(known_homes)

@@ -53,7 +53,9 @@ def models_bought_together(spark: SparkSession, data_dir: str, *, min_buyers: in
 
     names = models.select(F.col("product_id").alias("item"), "make", "model")
     popular = owned.groupBy("item").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_buyers)
-    described = materialize(popular.join(names, "item").select("item", F.struct("make", "model", "buyers").alias("car")))
+    described = materialize(
+        popular.join(names, "item").select("item", F.struct("make", "model", "buyers").alias("car"))
+    )
 
     pairs = shared_owners(lookup(owned, described.select("item"), "item"), min_buyers)
     for side in "ab":

@@ -59,7 +59,9 @@ def country_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("order_month", "country", "payment")
         .agg(F.sum("details").alias("details"), F.sum("revenue").alias("revenue"))
     )
-    return mix.withColumn("share", F.col("details") / F.sum("details").over(Window.partitionBy("order_month", "country")))
+    return mix.withColumn(
+        "share", F.col("details") / F.sum("details").over(Window.partitionBy("order_month", "country"))
+    )
 
 
 def top_models_by_country(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
@@ -110,8 +112,12 @@ def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by revenue: class A makes the first 80% of it, B the next 15% and C the rest."""
     shop = open_shop(spark, data_dir)
     sums = sale_lines(shop).groupBy("product_id").agg(F.sum("total").alias("revenue")).where(F.col("revenue") > 0)
-    earners, measured = materialize_measured(sums.join(shop.products.select("product_id"), "product_id"), whole=F.sum("revenue"))
-    ranked = running(earners, [], [-F.col("revenue"), "product_id"], revenue_rank=position(), cumulative=total("revenue"))
+    earners, measured = materialize_measured(
+        sums.join(shop.products.select("product_id"), "product_id"), whole=F.sum("revenue")
+    )
+    ranked = running(
+        earners, [], [-F.col("revenue"), "product_id"], revenue_rank=position(), cumulative=total("revenue")
+    )
 
     # Decimals keep the class borders exact where a percentage of the revenue would overflow or be inexact.
     whole = F.lit(measured["whole"]).cast("decimal(20,0)")
@@ -137,4 +143,7 @@ def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.percentile_approx("total", list(quantiles.values()), _QUANTILE_ACCURACY).alias("estimates"),
         )
     )
-    return sketched.withColumns({name: F.col("estimates")[index] for index, name in enumerate(quantiles)}).drop("estimates")
+    return (
+        sketched.withColumns({name: F.col("estimates")[index] for index, name in enumerate(quantiles)})
+        .drop("estimates")
+    )

@@ -56,7 +56,11 @@ def stock_cover(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE
     stock, units = F.col("stock"), F.col("units_28d")
     days_of_cover = F.when((stock > 0) & (units > 0), stock.cast("bigint") * _DEMAND_DAYS / units)
     status = (
-        F.when(stock.isNull(), "unknown").when(stock <= 0, "out").when(units <= 0, "idle").when(stock < units, "low").otherwise("ok")
+        F.when(stock.isNull(), "unknown")
+        .when(stock <= 0, "out")
+        .when(units <= 0, "idle")
+        .when(stock < units, "low")
+        .otherwise("ok")
     )
     rows = shop.inventory.withColumnRenamed("inv_quantity", "stock").join(demand, "inventory_id", "left")
     return rows.fillna({"units_28d": 0}).withColumns({"days_of_cover": days_of_cover, "status": status})
@@ -92,7 +96,9 @@ def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill orders from stock first come, first served. One that doesn't fit takes nothing and waits."""
     shop = open_shop(spark, data_dir)
-    stock = stocked_products(shop).select("product_id", "inventory_id", F.greatest("inv_quantity", F.lit(0)).alias("stock"))
+    stock = stocked_products(shop).select(
+        "product_id", "inventory_id", F.greatest("inv_quantity", F.lit(0)).alias("stock")
+    )
     orders = shop.orders.where(F.col("quantity") > 0).drop("order_date")
     return allocate(lookup(orders, stock, "product_id").drop("product_id"))
 

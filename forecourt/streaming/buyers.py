@@ -25,7 +25,9 @@ def live_user_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/users", schema, partition_by="view_date")
 
 
-def start_user_view(detail_topic: DataFrame, shop: Shop, folder: str, trigger: Trigger = EVERY_FIVE_SECONDS) -> StreamingQuery:
+def start_user_view(
+    detail_topic: DataFrame, shop: Shop, folder: str, trigger: Trigger = EVERY_FIVE_SECONDS
+) -> StreamingQuery:
     """Upsert each batch's payments into the live user view. Only the batch's own buyers are looked up."""
     table, keys = live_user_table(shop.spark, folder), ["view_date", "user_id"]
 
@@ -52,7 +54,9 @@ def stream_user_view(spark: SparkSession, data_dir: str, *, batches: int = REPLA
 
 def session_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Checkout sessions, open ones included, partitioned by the day of their last payment."""
-    schema = columns(user_id=BIGINT, started_at=TIMESTAMP, ended_at=TIMESTAMP, details=BIGINT, revenue=BIGINT, end_date=DATE)
+    schema = columns(
+        user_id=BIGINT, started_at=TIMESTAMP, ended_at=TIMESTAMP, details=BIGINT, revenue=BIGINT, end_date=DATE
+    )
     return VersionedTable(spark, f"{folder}/sessions", schema, partition_by="end_date")
 
 

@@ -39,16 +39,22 @@ def kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select("topic", key.alias("key"), F.col("msg_value").alias("value"))
 
 
-def start_kafka_feed(change_log: DataFrame, servers: str, folder: str, trigger: Trigger = EVERY_FIVE_SECONDS) -> StreamingQuery:
+def start_kafka_feed(
+    change_log: DataFrame, servers: str, folder: str, trigger: Trigger = EVERY_FIVE_SECONDS
+) -> StreamingQuery:
     """Publish a stream of changes to Kafka, a topic per table, at least once."""
     writer = kafka_records(change_messages(change_log)).writeStream.format("kafka")
     return start_writer(change_log.sparkSession, writer.option("kafka.bootstrap.servers", servers), folder, trigger)
 
 
-def decode_orders(spark: SparkSession, data_dir: str, *, start_date: date = REPORT_DATE, output: str | None = None) -> DataFrame:
+def decode_orders(
+    spark: SparkSession, data_dir: str, *, start_date: date = REPORT_DATE, output: str | None = None
+) -> DataFrame:
     """Stream the order topic into typed rows. Like ingest, it dates orders by the job, not by the message."""
     orders = order_messages(stream_topic(spark, data_dir, ORDER_TOPIC))
-    dated = orders.select("msg_offset", F.lit(start_date).alias("order_created_at"), "order_id", "product_id", "quantity")
+    dated = orders.select(
+        "msg_offset", F.lit(start_date).alias("order_created_at"), "order_id", "product_id", "quantity"
+    )
     return drain(dated, output)
 
 
@@ -57,7 +63,9 @@ def decode_order_details(spark: SparkSession, data_dir: str, *, output: str | No
     return drain(detail_messages(stream_topic(spark, data_dir, DETAIL_TOPIC)).drop("msg_ts"), output)
 
 
-def start_quarantine(topics: Mapping[str, DataFrame], folder: str, trigger: Trigger = EVERY_FIVE_SECONDS) -> StreamingQuery:
+def start_quarantine(
+    topics: Mapping[str, DataFrame], folder: str, trigger: Trigger = EVERY_FIVE_SECONDS
+) -> StreamingQuery:
     """Sort the streams of both topics, given by topic name, into faulty and usable messages.
 
     Faulty ones go to ``<folder>/quarantine`` with their original bytes and a reason. The others go on as

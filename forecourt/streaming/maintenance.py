@@ -53,7 +53,9 @@ class MaintainedSales:
     also takes over the parts before it, which bounds the number of parts that a batch has to search.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: StructType, start: Shop | None = None, fold_every: int = 25):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: StructType, start: Shop | None = None, fold_every: int = 25
+    ):
         self.spark = spark
         self.keys = keys.names
         self.start = start

@@ -105,11 +105,15 @@ def start_unpaid_alerts(
         # An older order whose deadline had passed before this batch was decided then.
         undecided = F.col("is_new") | (deadline >= then)
         unpaid = touched.where(undecided & ~(F.col("paid_at") <= F.col("deadline")).eqNullSafe(True))
-        still_open = waiting.read().join(touched, "order_id", "left_anti").unionByName(unpaid.select(*UNPAID_ORDER.names))
+        still_open = (
+            waiting.read().join(touched, "order_id", "left_anti").unionByName(unpaid.select(*UNPAID_ORDER.names))
+        )
         append_part(still_open.where(deadline < now), f"{folder}/alerts", f"batch_id={batch_id}")
         waiting.overwrite(still_open.where(deadline >= now), batch_id=batch_id, clock=now)
 
-    return start_batches(_payment_status(order_topic, detail_topic, grace_seconds), check_batch, folder, trigger, "update")
+    return start_batches(
+        _payment_status(order_topic, detail_topic, grace_seconds), check_batch, folder, trigger, "update"
+    )
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -186,7 +190,9 @@ def start_heavy_products(
 
     def save_batch(summary: DataFrame, batch_id: int) -> None:
         counts = summary.select("all_messages", F.inline("frequent").alias("product_id", "messages"))
-        table.overwrite(counts.where(F.col("messages") > F.col("all_messages") * (share - tolerance / 2)), batch_id=batch_id)
+        table.overwrite(
+            counts.where(F.col("messages") > F.col("all_messages") * (share - tolerance / 2)), batch_id=batch_id
+        )
 
     orders = order_messages(order_topic).dropna(subset="product_id")
     summary = orders.agg(sketch.alias("frequent"), F.count("*").alias("all_messages"))

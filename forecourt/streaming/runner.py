@@ -45,7 +45,9 @@ def start_batches(
             finally:
                 batch.unpersist()
 
-    return start_writer(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle_batch), folder, trigger)
+    return start_writer(
+        stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle_batch), folder, trigger
+    )
 
 
 def start_files(stream: DataFrame, folder: str, trigger: Trigger, *partition_by: str) -> StreamingQuery:

@@ -117,7 +117,9 @@ def stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder(spark, f"{folder}/alerts", STOCK_ALERT)
 
 
-def start_stock_alerts(order_topic: DataFrame, shop: Shop, folder: str, trigger: Trigger = EVERY_FIVE_SECONDS) -> StreamingQuery:
+def start_stock_alerts(
+    order_topic: DataFrame, shop: Shop, folder: str, trigger: Trigger = EVERY_FIVE_SECONDS
+) -> StreamingQuery:
     """Alert once per day and product, at the order after which no stock is left.
 
     As on the dashboard, each day starts from the full stock. A return doesn't withdraw an alert, and a
@@ -193,7 +195,9 @@ def _sell_outs(orders: DataFrame, so_far: DataFrame, products: DataFrame) -> Dat
         .where(~F.col("alerted").eqNullSafe(True) & (F.col("demand") >= F.col("opening")))
         .select(*keys, "opening")
     )
-    sequence = running(materialize(lookup(orders, at_risk, keys)), keys, ["msg_ts", "msg_offset"], taken=total("quantity"))
+    sequence = running(
+        materialize(lookup(orders, at_risk, keys)), keys, ["msg_ts", "msg_offset"], taken=total("quantity")
+    )
     first = F.min(F.struct(F.col("msg_ts").alias("alerted_at"), "msg_offset", "order_id", "leftover"))
     sold_out = sequence.withColumn("leftover", left_over("opening", "taken")).where(F.col("leftover") <= 0)
     return sold_out.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*").select(*STOCK_ALERT.names)

@@ -26,7 +26,15 @@ _VALUES = {
     "category": ["Saloon", "Saloon", "Roadster", "Crossover", "Roadster, Fastback", "saloon", ""],
     "make": ["Arvelo", "arvelo", "Arvelo ", "", "Ámbrel", "Ámbrel", "Ｚ", "\U0001f697", *"BCDEFGHIJ"],
     "model": ["Tessary", "Orlune", "Vantrel", "tessary", "", "long " * 90],
-    "email": [" Fleet@example.org", "fleet@example.org ", "É@example.org", "é@example.org", "", " ", *"abcdefghijklmnop"],
+    "email": [
+        " Fleet@example.org",
+        "fleet@example.org ",
+        "É@example.org",
+        "é@example.org",
+        "",
+        " ",
+        *"abcdefghijklmnop",
+    ],
     "firstname": ["Ada", " Bo", ""],
     "lastname": ["Quill", "Ørn", ""],
     "username": ["ada", "bo"],
@@ -40,7 +48,20 @@ _CSV_FIELDS = {
     "order_detail.csv": (DETAILS, ["order_id", "user_id", "total", "payment"]),
     "inventory.csv": (INVENTORY, ["quantity"]),
 }
-_BAD_CSV_FIELDS = ["", '""', " 1", "+1", "1.0", "1e3", "99999999999999999999", "2023-02-29", "2024-6-3", 'a"b', '"open', '"a"b']
+_BAD_CSV_FIELDS = [
+    "",
+    '""',
+    " 1",
+    "+1",
+    "1.0",
+    "1e3",
+    "99999999999999999999",
+    "2023-02-29",
+    "2024-6-3",
+    'a"b',
+    '"open',
+    '"a"b',
+]
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
@@ -127,7 +148,9 @@ class _OddShop:
         return b'{"id":1,"note":"\xff"}' if self._chance(0.01) else text.encode()
 
     def _json(self, row: dict) -> str | None:
-        fields = {name: (value - date(1970, 1, 1)).days if isinstance(value, date) else value for name, value in row.items()}
+        fields = {
+            name: (value - date(1970, 1, 1)).days if isinstance(value, date) else value for name, value in row.items()
+        }
         text = json.dumps(fields, separators=(",", ":"))
         if not self._chance(0.2):
             return text
@@ -135,7 +158,18 @@ class _OddShop:
         mistyped = [json.dumps(fields | {name: value}) for value in ("7", 1.5, True, 2**31, 2**63, [1], None)]
         missing = json.dumps({other: value for other, value in fields.items() if other != name})
         padded = json.dumps({"nested": {"id": 5}} | fields, indent=1, ensure_ascii=False)
-        not_objects = [None, "", " ", "null", "7", f"[{text}]", text[:-9], text + "x", text + text, text.replace('"', "'")]
+        not_objects = [
+            None,
+            "",
+            " ",
+            "null",
+            "7",
+            f"[{text}]",
+            text[:-9],
+            text + "x",
+            text + text,
+            text.replace('"', "'"),
+        ]
         return self.random.choice([*mistyped, missing, padded, text.replace(name, name.upper()), "{}", *not_objects])
 
     def _csv_line(self, table: ShopTable, names: Sequence[str], is_clean: bool) -> str:

@@ -45,7 +45,11 @@ def test_the_user_view_takes_the_newest_profile_and_the_old_key_does_not(spark,
         (22, None, "Veldoria", 3, 150, SUNDAY),
     ]
     by_profile_id = user_sales_view_by_detail_id(spark, tiny_dir).select("user_id", "fullname", "country")
-    assert rows_of(by_profile_id) == [(21, "Ada Quill", "Veldoria"), (22, "Ada Quill", "Lunmark"), (23, None, "Veldoria")]
+    assert rows_of(by_profile_id) == [
+        (21, "Ada Quill", "Veldoria"),
+        (22, "Ada Quill", "Lunmark"),
+        (23, None, "Veldoria"),
+    ]
 
 
 def test_a_rerun_replaces_its_day_even_with_nothing(spark, tiny_dir, empty_dir, tmp_path):
@@ -60,7 +64,9 @@ def test_a_rerun_replaces_its_day_even_with_nothing(spark, tiny_dir, empty_dir,
 def test_ingest_takes_only_higher_ids_and_zero_is_a_mark(spark, make_data, tmp_path):
     lake = Lake(spark, str(tmp_path))
     states = [[], [(-5, 1), (0, 1)], [(-5, 99), (-2, 1), (0, 1), (3, None)], [(3, None)], []]
-    assert [ingest(open_shop(spark, make_data(inventory=rows)), lake, INVENTORY, SUNDAY) for rows in states] == [0, 2, 1, 0, 0]
+    assert [
+        ingest(open_shop(spark, make_data(inventory=rows)), lake, INVENTORY, SUNDAY) for rows in states
+    ] == [0, 2, 1, 0, 0]
     assert rows_of(spark.read.parquet(f"{tmp_path}/inventory")) == [(-5, 1, 1), (0, 1, 1), (3, None, 2)]
 
 
@@ -82,19 +88,29 @@ def test_a_refresh_stops_at_a_failure_resumes_and_can_be_repeated(spark, tmp_pat
     with pytest.raises(RefreshFailed) as failure:
         refresh(source, lake, views, MONDAY)
     assert failure.value.stage == "car_orders"
-    assert sorted(path.name for path in (tmp_path / "lake").iterdir()) == ["inventory", "products", "userDetail", "users"]
+    assert sorted(path.name for path in (tmp_path / "lake").iterdir()) == [
+        "inventory",
+        "products",
+        "userDetail",
+        "users",
+    ]
     assert not (tmp_path / "views").exists()
 
     write_tables(tmp_path, TINY_SHOP)
     assert list(refresh(source, lake, views, MONDAY).values()) == [0, 0, 0, 0, 6, 7, 3, 2]
     assert list(refresh(source, lake, views, MONDAY).values()) == [0, 0, 0, 0, 0, 0, 3, 2]
-    assert rows_of(views.read(USER_VIEW)) == [(21, "Ada Quill", "Lunmark", 6, 1120, MONDAY), (22, None, "Veldoria", 10, 850, MONDAY)]
+    assert rows_of(views.read(USER_VIEW)) == [
+        (21, "Ada Quill", "Lunmark", 6, 1120, MONDAY),
+        (22, None, "Veldoria", 10, 850, MONDAY),
+    ]
     assert rows_of(product_sales_view(spark, lake.root, run_date=MONDAY)) == rows_of(views.read(PRODUCT_VIEW))
 
 
 def test_a_restatement_rewrites_only_the_days_that_late_details_touch(spark, make_data, tiny_dir):
     views = ViewFolder(spark)
-    rebuild_product_view(open_shop(spark, make_data(**TINY_SHOP | {"order_detail": TINY_SHOP["order_detail"][:2]})), views)
+    rebuild_product_view(
+        open_shop(spark, make_data(**TINY_SHOP | {"order_detail": TINY_SHOP["order_detail"][:2]})), views
+    )
     saturday_files = views.read(PRODUCT_VIEW, [SATURDAY]).inputFiles()
 
     assert rows_of(restate_product_view(open_shop(spark, tiny_dir), views, after_detail_id=202)) == [

@@ -14,7 +14,9 @@ def test_refresh_load_compact_and_report(spark, make_data, tmp_path, capsys):
         return capsys.readouterr().out
 
     lake, upload = tmp_path / "lake", tmp_path / "upload"
-    written = run(f"refresh --shop {make_data(**TINY_SHOP)} --lake {lake} --output {tmp_path}/views --day 2024-06-29 --keep-dates")
+    written = run(
+        f"refresh --shop {make_data(**TINY_SHOP)} --lake {lake} --output {tmp_path}/views --day 2024-06-29 --keep-dates"
+    )
     assert json.loads(written)["orderByProductView"] == 1
 
     upload.mkdir()

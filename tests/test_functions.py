@@ -23,7 +23,9 @@ def parse_json(spark, texts):
 
 def test_a_bad_json_field_is_null_and_the_others_stand(spark):
     expected = {
-        '{"id":9007199254740993,"count":-2,"label":"a\\u00e9\\n ","day":19904}': (2**53 + 1, -2, "aé\n ", date(2024, 6, 30)),
+        '{"id":9007199254740993,"count":-2,"label":"a\\u00e9\\n ","day":19904}': (
+            2**53 + 1, -2, "aé\n ", date(2024, 6, 30)
+        ),
         '{\n "other": {"id": 5},\n "count": 2,\n "id": 1\n}': (1, 2, None, None),
         '{"id":"1","count":2}': (None, 2, None, None),
         '{"id":1.0,"count":1e2,"label":"x"}': (None, None, "x", None),
@@ -43,7 +45,15 @@ def test_a_text_field_keeps_the_json_text_of_other_values(spark):
 
 def test_anything_but_one_json_object_gives_no_row(spark):
     texts = [None, "", " ", "null", "7", '"x"', "[]", '[{"id":1}]', '{"id":1', '{"id":1,"label":"ca', "{'id':1}"]
-    texts += ['{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}]', '{"id":1,}', '{"id":01}', '{"id":NaN}']
+    texts += [
+        '{"id":1} x',
+        '{"id":1}{"id":2}',
+        '{"id":1},{"id":2}',
+        '{"id":1}]',
+        '{"id":1,}',
+        '{"id":01}',
+        '{"id":NaN}',
+    ]
     assert parse_json(spark, texts) == dict.fromkeys(texts)
 
 
@@ -60,7 +70,9 @@ def test_csv_fields_are_read_strictly_and_by_position(spark):
         '1,2,"' + '""' * 50_000 + '"' + ",x" * 50_000: (True, 1, 2, '"' * 50_000, None),
     }
     line = without_carriage_return("text")
-    rows = frame(spark, [(text,) for text in expected], "text string").select("text", well_quoted(line), *csv_fields(line, FIELDS))
+    rows = frame(spark, [(text,) for text in expected], "text string").select(
+        "text", well_quoted(line), *csv_fields(line, FIELDS)
+    )
     assert {text: tuple(fields) for text, *fields in rows.collect()} == expected
 
 
@@ -75,5 +87,10 @@ def test_days_and_slots_go_by_utc_also_before_1970(spark):
 
 
 def test_full_name_and_left_over_are_null_when_a_part_is(spark):
-    rows = frame(spark, [("Ada ", "Quill", -(2**31), 1), ("Bo", None, None, 1)], "a string, b string, stock int, sold int")
-    assert rows_of(rows.select(full_name("a", "b"), left_over("stock", "sold"))) == [(None, None), ("Ada  Quill", -(2**31) - 1)]
+    rows = frame(
+        spark, [("Ada ", "Quill", -(2**31), 1), ("Bo", None, None, 1)], "a string, b string, stock int, sold int"
+    )
+    assert rows_of(rows.select(full_name("a", "b"), left_over("stock", "sold"))) == [
+        (None, None),
+        ("Ada  Quill", -(2**31) - 1),
+    ]

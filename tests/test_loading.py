@@ -52,7 +52,9 @@ def test_only_whole_uploads_load_and_an_interrupted_load_resumes(spark, tmp_path
 
 def test_stock_counts_are_appended_once_and_rejected_lines_kept(spark, tmp_path):
     lake = lake_with(spark, tmp_path, INVENTORY)
-    lines = frame(spark, upload(2, "inventory.csv", "5") + upload(1, "inventory.csv", '"-3"\r', " 4", "5,x"), UPLOAD_LINE)
+    lines = frame(
+        spark, upload(2, "inventory.csv", "5") + upload(1, "inventory.csv", '"-3"\r', " 4", "5,x"), UPLOAD_LINE
+    )
     for _ in range(2):
         load_inventory(lines, lake, lake, str(tmp_path))
     assert rows_of(lake.read(INVENTORY)) == [*TINY_SHOP["inventory"], (14, -3), (15, 5), (16, 5)]
@@ -63,14 +65,19 @@ def test_a_load_whose_ids_were_taken_meanwhile_is_refused(spark, tmp_path):
     checked_against, target = lake_with(spark, tmp_path / "a", INVENTORY), lake_with(spark, tmp_path / "b", INVENTORY)
     insert_rows(target, INVENTORY, [{"quantity": 1}])
     with pytest.raises(RuntimeError, match="taken the ids"):
-        load_inventory(frame(spark, upload(1, "inventory.csv", "5"), UPLOAD_LINE), checked_against, target, str(tmp_path))
+        load_inventory(
+            frame(spark, upload(1, "inventory.csv", "5"), UPLOAD_LINE), checked_against, target, str(tmp_path)
+        )
 
 
 def test_hand_written_rows_take_column_types_and_leave_old_files_alone(spark, tmp_path):
     lake = lake_with(spark, tmp_path, PROFILES)
     old_files = set(lake.read(PROFILES).inputFiles())
     assert insert_rows(lake, PROFILES, [{"postcode": 40417, "user_id": "21"}, {"postcode": "00912", "city": ""}]) == 2
-    assert rows_of(lake.read_above(PROFILES, 23)) == [(24, None, None, None, "40417", 21), (25, None, "", None, "00912", None)]
+    assert rows_of(lake.read_above(PROFILES, 23)) == [
+        (24, None, None, None, "40417", 21),
+        (25, None, "", None, "00912", None),
+    ]
     assert old_files < set(lake.read(PROFILES).inputFiles())
 
     assert insert_rows(lake, ORDERS, [{"product_id": 1, "created_at": MONDAY}]) == 1

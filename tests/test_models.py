@@ -44,9 +44,13 @@ def test_prices_halve_the_error_of_the_median_without_seeing_the_future(spark, m
     held_out = f"SELECT * EXCLUDE order_date FROM ({priced}) WHERE order_date >= '{TRAINING_CUTOFF}'"
     assert_matches_sql(result.drop("predicted_price"), medium_dir, held_out)
 
-    [(median,)] = rows_of(run_sql(medium_dir, f"SELECT median(unit_price) FROM ({priced}) WHERE order_date < '{TRAINING_CUTOFF}'"))
+    [(median,)] = rows_of(
+        run_sql(medium_dir, f"SELECT median(unit_price) FROM ({priced}) WHERE order_date < '{TRAINING_CUTOFF}'")
+    )
     orders = result.toPandas()
-    assert (orders.predicted_price / orders.unit_price - 1).abs().median() <= (median / orders.unit_price - 1).abs().median() / 2
+    assert (orders.predicted_price / orders.unit_price - 1).abs().median() <= (
+        median / orders.unit_price - 1
+    ).abs().median() / 2
     assert_same_rows(rows_of(price_model(spark, tampered_dir).drop("unit_price")), rows_of(result.drop("unit_price")))
 
 
@@ -54,13 +58,19 @@ def test_financing_is_ranked_and_calibrated_without_seeing_the_payments(spark, m
     result = financing_propensity(spark, medium_dir)
     sales = result.toPandas()
     financed, others = sales.financed.sum(), (~sales.financed).sum()
-    area_under_curve = (sales.probability.rank()[sales.financed].sum() - financed * (financed + 1) / 2) / (financed * others)
+    area_under_curve = (
+        sales.probability.rank()[sales.financed].sum() - financed * (financed + 1) / 2
+    ) / (financed * others)
     assert area_under_curve >= 0.62
     assert sales.probability.mean() == pytest.approx(sales.financed.mean(), abs=0.05)
 
     tables, held_out = {table.name: read_rows(medium_dir, table.name) for table in SHOP_TABLES}, set(sales.detail_id)
-    tables["order_detail"] = [(*row[:2], "cash", *row[3:]) if row[0] in held_out else row for row in tables["order_detail"]]
-    assert_same_rows(rows_of(financing_propensity(spark, make_data(**tables)).drop("financed")), rows_of(result.drop("financed")))
+    tables["order_detail"] = [
+        (*row[:2], "cash", *row[3:]) if row[0] in held_out else row for row in tables["order_detail"]
+    ]
+    assert_same_rows(
+        rows_of(financing_propensity(spark, make_data(**tables)).drop("financed")), rows_of(result.drop("financed"))
+    )
 
 
 @pytest.mark.parametrize("data", ["small_dir", "medium_dir"])
@@ -147,7 +157,9 @@ def test_planted_anomalies_get_the_highest_scores_for_the_right_reasons(spark, m
         (sale_anomaly_scores, "score", math.inf),
     ],
 )
-def test_models_give_finite_values_on_odd_tables_and_no_rows_on_empty_ones(spark, odd_dir, empty_dir, job, column, highest):
+def test_models_give_finite_values_on_odd_tables_and_no_rows_on_empty_ones(
+    spark, odd_dir, empty_dir, job, column, highest
+):
     values = [value for (value,) in rows_of(job(spark, odd_dir).select(column))]
     assert values and all(math.isfinite(value) and 0 <= value <= highest for value in values)
     assert job(spark, empty_dir).isEmpty()

@@ -89,7 +89,9 @@ def test_medians_are_exact_with_ties_and_a_hot_group(spark):
     random = Random(1)
     groups = {0: [random.random() for _ in range(25_000)], 1: [2.0], 2: [1.0, 1.0, 3.0, 3.0], 3: [1.0, 5.0, 5.0, 9.0]}
     groups |= {key: [float(random.randint(1, 4)) for _ in range(key)] for key in range(4, 30)}
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in [*values, None]], "key long, value double")
+    rows = frame(
+        spark, [(key, value) for key, values in groups.items() for value in [*values, None]], "key long, value double"
+    )
     expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
     assert rows_of(exact_medians(rows, "key", "value")) == expected
 
@@ -98,11 +100,15 @@ def test_allocation_equals_serving_orders_in_turn(spark):
     random = Random(2)
     stocks = {1: 300, 2: 0, 3: 7, 4: 2**31 - 1, 5: 90}
     orders = [(order_id, 1, random.choice([2, 3, 7, 160, 299, 400])) for order_id in range(0, 50_000, 2)]
-    orders += [(order_id, random.randint(2, 4), random.choice([1, 5, 2**30, 2**31 - 1])) for order_id in range(1, 200, 2)]
+    orders += [
+        (order_id, random.randint(2, 4), random.choice([1, 5, 2**30, 2**31 - 1])) for order_id in range(1, 200, 2)
+    ]
     # Every large order here just misses, which would take a pass each if passes stopped at the first refusal.
     orders += [(60_000 + turn, 5, 1 if turn % 2 == 0 else 90 - turn // 2) for turn in range(170)]
     rows = [(*row, stocks[row[1]]) for row in orders]
-    allocated = allocate(frame(spark, rows, "order_id long, inventory_id long, quantity int, stock int"), small_stock=16)
+    allocated = allocate(
+        frame(spark, rows, "order_id long, inventory_id long, quantity int, stock int"), small_stock=16
+    )
     assert rows_of(allocated) == serve_in_turn(rows)
 
 
@@ -127,6 +133,8 @@ def test_shared_owners_equal_counting_every_pair(spark, min_owners):
     random = Random(4)
     baskets = [random.sample(range(40), size) for size in [40, 35, 30, 30, 1, 1, *[2, 3, 5] * 8]]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    owned = frame(spark, [(owner, item) for owner, basket in enumerate(baskets) for item in basket], "owner long, item long")
+    owned = frame(
+        spark, [(owner, item) for owner, basket in enumerate(baskets) for item in basket], "owner long, item long"
+    )
     expected = sorted((*pair, owners) for pair, owners in counts.items() if owners >= min_owners)
     assert rows_of(shared_owners(owned, min_owners, tile_items=4)) == expected

@@ -19,7 +19,9 @@ def plan_of(spark, capsys):
     """The plan that Spark chooses when nothing is small enough to broadcast."""
 
     def explain(rows):
-        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with session_settings(
+            spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+        ):
             rows.explain()
         return capsys.readouterr().out
 
@@ -31,7 +33,8 @@ def test_a_day_reads_one_month_of_orders_and_one_id_range_of_details(spark, tmp_
     for table in (ORDERS, DETAILS):
         lake.append(table, frame(spark, TINY_SHOP[table.name], table.schema))
     plan = plan_of(lines_of_days(lake, [SUNDAY]))
-    assert "= 2024-06)" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
+    [order_scan] = [line for line in plan.splitlines() if "FileScan" in line and "order_month" in line]
+    assert "= 2024-06)" in order_scan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
     assert "GreaterThanOrEqual(order_id,102), LessThanOrEqual(order_id,105)" in plan
     assert "GreaterThan(id,204)" in plan_of(lake.read_above(DETAILS, 204))
 

@@ -39,7 +39,10 @@ def test_replacing_partitions_keeps_the_others_and_open_readers(spark, tmp_path)
     assert len(table.read([MONDAY]).inputFiles()) == 1
     assert opened_before.count() == 4
     assert table.has_batch(7) and not table.has_batch(8)
-    assert [Path(folder).name for folder in table.unused_folders()] == ["day=2024-06-30", "day=__HIVE_DEFAULT_PARTITION__"]
+    assert [Path(folder).name for folder in table.unused_folders()] == [
+        "day=2024-06-30",
+        "day=__HIVE_DEFAULT_PARTITION__",
+    ]
 
 
 def test_a_failed_write_leaves_a_versioned_table_as_it_was(spark, tmp_path):
@@ -97,7 +100,10 @@ def test_compaction_keeps_rows_and_later_loads_go_on_from_it(spark, tmp_path):
 
     assert lake.compact(ORDERS) == 6
     assert rows_of(lake.read(ORDERS)) == rows_of(opened_before) == orders
-    assert sorted(Path(file).parent.name for file in lake.read(ORDERS).inputFiles()) == ["order_month=2024-06", "order_month=unknown"]
+    assert sorted(Path(file).parent.name for file in lake.read(ORDERS).inputFiles()) == [
+        "order_month=2024-06",
+        "order_month=unknown",
+    ]
     assert lake.highest_id(ORDERS) == 106
 
     lake.append(ORDERS, frame(spark, [(107, MONDAY, 1, 1)], ORDERS.schema))

@@ -71,7 +71,9 @@ def run(tmp_path, folder):
 
 
 @pytest.mark.parametrize("kept_in", ["files", "database"])
-def test_the_speed_view_survives_a_crash_and_sees_current_stock(spark, tmp_path, shop, order_feed, detail_feed, folder, run, kept_in):
+def test_the_speed_view_survives_a_crash_and_sees_current_stock(
+    spark, tmp_path, shop, order_feed, detail_feed, folder, run, kept_in
+):
     store = speed.speed_table(spark, folder) if kept_in == "files" else SpeedDatabase(embedded_database(spark))
     # The unreadable message is made up for the test.
     order_feed.send(message(0, order(1, quantity=2)), message(0, order(1, quantity=2)), message(0, b"{not json"))
@@ -85,7 +87,10 @@ def test_the_speed_view_survives_a_crash_and_sees_current_stock(spark, tmp_path,
 
     stored = store.snapshot(SUNDAY)
     assert stored.columns[:9] == "product_id Make Model Category payment Sold Revenue inv_quantity created_at".split()
-    assert rows_of(stored.select("payment", "Sold", "Revenue", "inv_quantity")) == [("card", 4, 200, 10), ("cash", 3, 100, 6)]
+    assert rows_of(stored.select("payment", "Sold", "Revenue", "inv_quantity")) == [
+        ("card", 4, 200, 10),
+        ("cash", 3, 100, 6),
+    ]
     assert before_restart.count() == 1
     assert rows_of(dashboard(store, SUNDAY).where("panel = 'stock'").select("row_no", "leftover")) == [(1, 3), (2, 6)]
     assert rows_of(dashboard(store, MONDAY).select("panel", "sold", "revenue")) == [("totals", 0, 0)]
@@ -147,7 +152,9 @@ def test_quarantine_keeps_original_bytes_and_passes_the_rest_on(spark, order_fee
     run(feeds.start_quarantine, topics, crash=True)
     run(feeds.start_quarantine, topics)
 
-    assert rows_of(spark.read.parquet(f"{folder}/quarantine").select("msg_value", "reason")) == [(b"\xff\x00", "not_object")]
+    assert rows_of(spark.read.parquet(f"{folder}/quarantine").select("msg_value", "reason")) == [
+        (b"\xff\x00", "not_object")
+    ]
     assert rows_of(spark.read.parquet(f"{folder}/order_topic").select("id", "created_at")) == [(1, SUNDAY)]
     assert rows_of(spark.read.parquet(f"{folder}/detail_topic").select("id", "total")) == [(1, 100)]
 
@@ -179,7 +186,9 @@ def test_live_stock_follows_the_log_across_a_crash(spark, shop, change_feed, fol
 def test_a_stock_alert_counts_earlier_batches_and_is_never_repeated(spark, shop, order_feed, folder, run):
     order_feed.send(message(0, order(1, quantity=6)), message(1, order(2, product_id=2, quantity=2)))
     run(stock.start_stock_alerts, order_feed.stream, shop, crash=True)
-    order_feed.send(message(2, order(1, quantity=6)), message(3, order(3, quantity=5)), message(4, order(4, product_id=2)))
+    order_feed.send(
+        message(2, order(1, quantity=6)), message(3, order(3, quantity=5)), message(4, order(4, product_id=2))
+    )
     run(stock.start_stock_alerts, order_feed.stream, shop)
     assert rows_of(stock.stock_alerts(spark, folder)) == [(SUNDAY, 1, 3, at(3), -1), (SUNDAY, 2, 2, at(1), 0)]
 
@@ -189,7 +198,9 @@ def test_the_bounded_join_pairs_across_batches_and_forgets_old_messages(spark, o
     pairs = orders.join_within(order_feed.stream, detail_feed.stream, lateness="1 minute", busy=busy)
     order_feed.send(message(0, order(1)))
     run(start_files, pairs)
-    detail_feed.send(message(60, detail(1, order_id=1)), message(60.01, detail(2, order_id=1)), message(600, detail(3, order_id=9)))
+    detail_feed.send(
+        message(60, detail(1, order_id=1)), message(60.01, detail(2, order_id=1)), message(600, detail(3, order_id=9))
+    )
     order_feed.send(message(600, order(8)))
     run(start_files, pairs)
 
@@ -233,7 +244,9 @@ def test_a_late_payment_joins_two_sessions_across_midnight(spark, detail_feed, f
 def test_heavy_products_are_found_among_more_products_than_counters(spark, order_feed, folder, run):
     order_feed.send(*(message(0, order(1, product_id)) for product_id in [*[1] * 130, *range(10, 25_000), *[2] * 190]))
     run(orders.start_heavy_products, order_feed.stream, crash=True)
-    order_feed.send(*(message(0, order(1, product_id)) for product_id in [*range(25_000, 44_565), *[1] * 125, *[3] * 5000]))
+    order_feed.send(
+        *(message(0, order(1, product_id)) for product_id in [*range(25_000, 44_565), *[1] * 125, *[3] * 5000])
+    )
     run(orders.start_heavy_products, order_feed.stream)
     assert rows_of(orders.heavy_product_table(spark, folder).read()) == [
         (1, pytest.approx(255, abs=50), 50_000),
@@ -245,9 +258,13 @@ def test_maintenance_takes_back_what_no_longer_holds_and_leaves_other_days_alone
     sales = maintenance.maintained_product_totals(shop, folder)
     sales.initialize()
     saturday_files = sales.totals.read([SATURDAY]).inputFiles()
-    change_feed.send(change(7, "Orders", "u", order(102, quantity=5, day=MONDAY)), change(8, "Order_detail", "d", {"id": 204}))
+    change_feed.send(
+        change(7, "Orders", "u", order(102, quantity=5, day=MONDAY)), change(8, "Order_detail", "d", {"id": 204})
+    )
     run(maintenance.start_view_maintenance, change_feed.stream, shop, crash=True)
-    change_feed.send(change(3, "Orders", "d", order(102)), change(9, "Order_detail", "u", detail(205, order_id=105, total=1)))
+    change_feed.send(
+        change(3, "Orders", "d", order(102)), change(9, "Order_detail", "u", detail(205, order_id=105, total=1))
+    )
     run(maintenance.start_view_maintenance, change_feed.stream, shop)
 
     assert rows_of(sales.totals.read([SUNDAY, MONDAY])) == [(SUNDAY, 4, 2, 2, 71), (MONDAY, 1, 2, 10, 200)]
