@@ -5,15 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.keyed import lookup, salted_join
-from forecourt.sources.scratch import materialize, materialize_measured
+from forecourt.operators.keyed import HotKeys, hot_keys, key_sample, lookup, salted_join
+from forecourt.sources.scratch import materialize
 
 _STEPS_PER_WRITE = 5
 
-# The busiest nodes, from this many links on, have their links spread over all tasks.
-_HUB_LINKS = 500
-_MAX_HUBS = 256
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For the links between ``a`` and ``b``, each linked ``node`` but the lowest with its component's ``root``.
@@ -25,11 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
     links = materialize(links.distinct())
-    while True:
-        unsettled, hubs = _inspect(links)
-        if not unsettled:
-            return links
+    while not _are_stars(links):
+        hubs = hot_keys(_ends(key_sample(links)), ["id"])
         links = materialize(_small_star(_large_star(links, hubs), hubs))
+    return links
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -75,13 +70,13 @@ def _even_amounts(surviving: list[float]) -> list[float]:
     return amounts
 
 
-def _large_star(links: DataFrame, hubs: list[int]) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Relink every node's higher neighbours to its lowest neighbour, if it has a lower one."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
     return salted_join(links, lowest, ["root"], hubs, "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame, hubs: list[int]) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Relink every node and its lower neighbours to the lowest of those."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
@@ -89,14 +84,13 @@ def _small_star(links: DataFrame, hubs: list[int]) -> DataFrame:
     return relinked.distinct()
 
 
-def _inspect(links: DataFrame) -> tuple[int, list[int]]:
-    """Count the nodes that aren't yet the centre or a tip of a star, and find the hashes of the hubs."""
-    ends = links.unpivot([], ["node", "root"], "role", "id").groupBy("id")
-    degrees = ends.agg(F.count_if(F.col("role") == "node").alias("downward"), F.count("*").alias("links"))
-    centres, found = materialize_measured(
-        degrees.where(F.col("links") > 1), unsettled=F.count_if(F.col("downward") > 0), most_links=F.max("links")
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two links downward, or links both down and up."""
+    degrees = (
+        _ends(links).groupBy("id").agg(F.some(F.col("role") == "node").alias("links_down"), F.count("*").alias("links"))
     )
-    if not found["unsettled"] or found["most_links"] < _HUB_LINKS:
-        return found["unsettled"], []
-    hubs = centres.orderBy(F.desc("links")).select(F.xxhash64("id")).take(_MAX_HUBS)
-    return found["unsettled"], [hub for (hub,) in hubs]
+    return degrees.where(F.col("links_down") & (F.col("links") > 1)).isEmpty()
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.unpivot([], ["node", "root"], "role", "id")

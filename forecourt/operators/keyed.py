@@ -1,16 +1,20 @@
 """Per-key operations that a hot key can't bring down to one task."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.session import shuffle_partitions
 
-KEY_SAMPLE = 0.01
+# The hash of a key, and the number of salts to spread its rows over.
+HotKeys = Mapping[int, int]
 
+_KEY_SAMPLE = 0.01
 _MIN_SAMPLED = 5
-_SALTS_PER_TASK = 4
+_SALTS_PER_TASK = 16
 
 
 def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -49,48 +53,61 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if _fits_a_broadcast(dimension):
         return facts.join(dimension, keys, how)
-    sample = (facts if keys_like is None else keys_like).sample(KEY_SAMPLE, seed=0)
-    return salted_join(facts, dimension, keys, frequent_keys(sample, keys), how)
+    hot = hot_keys(key_sample(facts if keys_like is None else keys_like), keys)
+    return salted_join(facts, dimension, keys, hot, how)
 
 
-def frequent_keys(sample: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold at least half of one task's fair share of a sample.
+def key_sample(rows: DataFrame) -> DataFrame:
+    """Enough rows to find ``hot_keys`` in. They decide how work is spread, never what the result is."""
+    return rows.sample(_KEY_SAMPLE, seed=0)
 
-    There can be only two such keys per task, which bounds the list.
+
+def hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that hold at least half of one task's fair share of a sample, with salts to match their share.
+
+    There can be only two such keys per task, and a few salts per task for all of them together.
     """
-    most = 2 * shuffle_partitions(sample.sparkSession)
+    tasks = shuffle_partitions(sample.sparkSession)
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").agg(F.count("*").alias("rows"))
-    top = dict(counts.where(F.col("rows") >= _MIN_SAMPLED).orderBy(F.desc("rows")).take(most + 1))
-    all_rows = top.pop(None, 0)
-    return [key for key, rows in top.items() if rows * most >= all_rows]
+    top = dict(counts.where(F.col("rows") >= _MIN_SAMPLED).orderBy(F.desc("rows")).take(2 * tasks + 1))
+    fair_share = top.pop(None, 0) / tasks
+    return {key: math.ceil(_SALTS_PER_TASK * rows / fair_share) for key, rows in top.items() if 2 * rows >= fair_share}
 
 
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    hot_left: Sequence[int],
+    hot_left: HotKeys,
     how: str = "inner",
-    hot_right: Sequence[int] = (),
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
-    """Join tables or streams so that some ``frequent_keys`` are spread over all tasks.
+    """Join tables or streams so that the rows of some ``hot_keys`` are spread over many tasks.
 
     A key's rows on the side where it is hot are dealt out, and its rows on the other side are repeated.
     Dealing goes by a row's 64-bit columns, which should include its id; unlike a random salt, that gives
     the same result when a task is retried. Only inner joins can take ``hot_right``.
     """
-    if not hot_left and not hot_right:
+    hot = {**(hot_right or {}), **hot_left}
+    if not hot:
         return left.join(right, list(keys), how)
-    key, salts = F.xxhash64(*keys), _SALTS_PER_TASK * shuffle_partitions(left.sparkSession)
+    key = F.xxhash64(*keys)
+    salts, dealt_on_left = _salt_count(key, hot), key.isin(list(hot_left))
+
+    def salted(rows: DataFrame, is_dealt: Column) -> DataFrame:
+        own_salt = F.pmod(F.hash(key, *(name for name, kind in rows.dtypes if kind == "bigint")), salts)
+        every_salt = F.sequence(F.lit(0), salts - 1)
+        return rows.withColumn("_salt", F.explode_outer(F.when(is_dealt, F.array(own_salt)).otherwise(every_salt)))
+
+    return salted(left, dealt_on_left).join(salted(right, ~dealt_on_left), [*keys, "_salt"], how).drop("_salt")
 
-    def salted(rows: DataFrame, dealt: set[int], repeated: set[int]) -> DataFrame:
-        own_salt = F.pmod(F.hash(*(name for name, kind in rows.dtypes if kind == "bigint"), key), F.lit(salts))
-        one_salt = F.array(F.when(key.isin(dealt), own_salt).otherwise(0))
-        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        return rows.withColumn("_salt", F.explode(F.when(key.isin(repeated), every_salt).otherwise(one_salt)))
 
-    on_left, on_right = set(hot_left), set(hot_right) - set(hot_left)
-    return salted(left, on_left, on_right).join(salted(right, on_right, on_left), [*keys, "_salt"], how).drop("_salt")
+def _salt_count(key: Column, hot: HotKeys) -> Column:
+    """A key's salts, raised to a power of two so that a few set lookups find them; 1 for other keys."""
+    tiers = defaultdict(list)
+    for hot_key, salts in hot.items():
+        tiers[1 << (salts - 1).bit_length()].append(hot_key)
+    return F.coalesce(*(F.when(key.isin(members), salts) for salts, members in tiers.items()), F.lit(1))
 
 
 def _fits_a_broadcast(rows: DataFrame) -> bool:

@@ -93,7 +93,8 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], *
 
     is_cut = F.expr(f"_place.group IN ({', '.join({str(cut.group) for cut in cuts})})") if by else F.lit(True)
     carries = _carries(_with_slice(placed.where(is_cut), cuts), by, values)
-    one_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    # Spark's sort is fastest when the first key alone tells most rows apart.
+    one_slice = Window.partitionBy(F.xxhash64("_slice", *by), "_slice", *by).orderBy(*order)
     within = _with_slice(placed, cuts).withColumns(
         {f"_within_{name}": value.within(one_slice) for name, value in values.items()}
     )

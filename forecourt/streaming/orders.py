@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.clock import HOUR, MINUTE, plus_seconds, slot_start, utc_date
-from forecourt.operators.keyed import KEY_SAMPLE
+from forecourt.operators.keyed import key_sample
 from forecourt.operators.messages import detail_messages, order_messages
 from forecourt.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from forecourt.sources.exports import open_shop
@@ -61,7 +61,7 @@ def stream_join_bounded(
 ) -> DataFrame:
     """Replay the topics through ``join_within`` and return the pairs."""
     messages, folder = read_both_topics(spark, data_dir), scratch_folder(spark, "bounded-join")
-    sampled_orders, sampled_details = split_topics(messages.sample(KEY_SAMPLE, seed=0))
+    sampled_orders, sampled_details = split_topics(key_sample(messages))
     busy = BusyOrders.in_samples(order_messages(sampled_orders), detail_messages(sampled_details))
 
     def start(stream: DataFrame, trigger: Trigger) -> StreamingQuery:

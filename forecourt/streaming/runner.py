@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forecourt.session import session_settings
+from forecourt.session import is_local, session_settings
 from forecourt.sources.parquet import read_folder
 from forecourt.sources.scratch import scratch_folder, scratch_scope
 
@@ -58,7 +58,11 @@ def start_files(stream: DataFrame, folder: str, trigger: Trigger, *partition_by:
 
 def start_writer(spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger) -> StreamingQuery:
     """Start any sink with its checkpoint in ``<folder>/checkpoint``."""
-    defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    wanted = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Spark's default would open 200 state stores per operator on one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, defaults):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 

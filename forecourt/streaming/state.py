@@ -1,14 +1,14 @@
 """What the live jobs remember between batches: ids already seen, sums so far and waiting messages."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import sum_or_zero
-from forecourt.operators.keyed import frequent_keys, salted_join
+from forecourt.operators.keyed import HotKeys, hot_keys, salted_join
 from forecourt.sources.scratch import materialize_measured
 from forecourt.sources.versioned import VersionedTable
 
@@ -66,17 +66,17 @@ def add_to_sums(
 
 @dataclass(frozen=True)
 class BusyOrders:
-    """The ``frequent_keys`` among the order ids of each stream, for joins that must keep every message.
+    """The ``hot_keys`` among the order ids of each stream, for joins that must keep every message.
 
     They decide where join state is kept, so they must stay the same for as long as a checkpoint is used.
     """
 
-    much_sent: Sequence[int] = ()
-    much_paid: Sequence[int] = ()
+    much_sent: HotKeys = field(default_factory=dict)
+    much_paid: HotKeys = field(default_factory=dict)
 
     @classmethod
     def in_samples(cls, orders: DataFrame, details: DataFrame) -> Self:
-        return cls(frequent_keys(orders, ["order_id"]), frequent_keys(details, ["order_id"]))
+        return cls(hot_keys(orders, ["order_id"]), hot_keys(details, ["order_id"]))
 
     def join(self, orders: DataFrame, details: DataFrame) -> DataFrame:
         """Join two streams by ``order_id``, with the busy orders spread over all tasks."""

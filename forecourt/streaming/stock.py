@@ -10,7 +10,7 @@ from forecourt.functions.clock import utc_date
 from forecourt.functions.sales import left_over, sum_or_zero
 from forecourt.operators.changes import change_messages, changes_of, row_changes
 from forecourt.operators.history import row_states, with_state_as_of
-from forecourt.operators.keyed import KEY_SAMPLE, lookup
+from forecourt.operators.keyed import key_sample, lookup
 from forecourt.operators.messages import detail_messages, order_messages
 from forecourt.operators.mirror import Mirror
 from forecourt.operators.ordered import running, total
@@ -96,7 +96,7 @@ def speed_view_live_stock(spark: SparkSession, data_dir: str, *, batches: int =
     """Replay the change log through the live branch; return sales per day, product and stock level."""
     shop, folder = open_shop(spark, data_dir), scratch_folder(spark, "live-stock")
     changes = changes_of(read_change_log(spark, data_dir), ORDERS, DETAILS, INVENTORY)
-    busy = BusyOrders.in_samples(*_as_messages(changes.sample(KEY_SAMPLE, seed=0)))
+    busy = BusyOrders.in_samples(*_as_messages(key_sample(changes)))
     replay(
         changes,
         "log_pos",

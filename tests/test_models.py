@@ -32,6 +32,7 @@ def tampered_dir(medium_dir, make_data):
 
 def test_the_forecast_beats_a_flat_mean_without_seeing_the_future(spark, medium_dir, tampered_dir):
     result = demand_forecast(spark, medium_dir)
+    assert_matches_sql(result.drop("forecast"), medium_dir, plain_sql("demand_baseline"))
     days = result.toPandas()
     assert set(days.groupby("make").size()) == {28} and days.forecast.min() >= 0
     assert ((days.forecast - days.actual) ** 2).sum() < ((days.baseline - days.actual) ** 2).sum()

@@ -272,7 +272,7 @@ def test_maintenance_takes_back_what_no_longer_holds_and_leaves_other_days_alone
 
 
 def test_maintenance_remembers_versions_across_folds_of_its_journal(spark, change_feed, folder, run):
-    sales = maintenance.MaintainedSales(spark, folder, columns(created_at=DATE, product_id=BIGINT), fold_every=1)
+    sales = maintenance.MaintainedSales(spark, folder, columns(created_at=DATE, product_id=BIGINT), fan_in=2)
     changes = [change(5, "Orders", "u", order(1, quantity=3)), change(1, "Orders", "c", order(1))]
     for row in [*changes, change(2, "Order_detail", "c", detail(1, order_id=1))]:
         change_feed.send(row)
