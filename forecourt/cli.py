@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from forecourt.jobs import JOBS
 from forecourt.operators.changes import change_messages
 from forecourt.plans.dashboard import dashboard
+from forecourt.plans.ingest import ingest
 from forecourt.plans.loading import load_inventory, load_orders
 from forecourt.plans.refresh import refresh
 from forecourt.plans.view_store import ServingDatabase, ViewFolder
@@ -45,8 +46,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest the six tables, then publish the day's product and user views."""
     database = _database(spark, args, args.output)
     output = ServingDatabase(database) if database else ViewFolder(spark, args.output)
-    stamp = Stamp.NEVER if args.keep_dates else None
-    print(json.dumps(refresh(_shop(spark, args), Lake(spark, args.lake), output, args.day, stamp)))
+    print(json.dumps(refresh(_shop(spark, args), Lake(spark, args.lake), output, args.day, args.stamp)))
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Copy one table's new rows into the lake."""
+    written = ingest(_shop(spark, args), Lake(spark, args.lake), _TABLES[args.table], args.day, args.stamp)
+    print(json.dumps({args.table: written}))
 
 
 def _feed(spark: SparkSession, args: Namespace) -> None:
@@ -122,14 +128,16 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=handler)
         return subparser
 
-    command = add("refresh", _refresh)
-    command.add_argument("--shop", required=True, help="the operational tables")
-    command.add_argument("--lake", required=True)
-    command.add_argument("--output", required=True, help="where the views are published")
-    command.add_argument("--day", type=date.fromisoformat, default=_today(), help="run date; today in UTC by default")
-    command.add_argument(
-        "--keep-dates", action="store_true", help="keep the orders' own dates instead of the load date"
-    )
+    refresh_command, ingest_command = add("refresh", _refresh), add("ingest", _ingest)
+    refresh_command.add_argument("--output", required=True, help="where the views are published")
+    ingest_command.add_argument("table", choices=_TABLES)
+    for command in (refresh_command, ingest_command):
+        command.add_argument("--shop", required=True, help="the operational tables")
+        command.add_argument("--lake", required=True)
+        command.add_argument("--day", type=date.fromisoformat, default=_today(), help="today in UTC by default")
+        command.add_argument(
+            "--keep-dates", dest="stamp", action="store_const", const=Stamp.NEVER, help="don't date rows by their load"
+        )
 
     command = add("feed", _feed)
     command.add_argument("--changes", required=True, metavar="FOLDER", help="data folder with the change log")

@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
         daily_views.user_view_backfill,
         daily_views.serving_database_publish,
         dashboard.sales_dashboard,
+        dashboard.daily_view_scan,
         dashboard.daily_sales_kpis,
         dashboard.daily_top_makes,
         dashboard.daily_payment_mix,

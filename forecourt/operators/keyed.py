@@ -45,16 +45,16 @@ def lookup(
 ) -> DataFrame:
     """Join a dimension to facts that must stay row by row; ``how`` is ``inner`` or any of the left joins.
 
-    Dimensions grow with the shop. One that is known to be under the session's broadcast threshold is left
-    for Spark to broadcast, and any other gets a ``salted_join``. Finding the keys to salt evaluates
-    ``facts`` once more; if that is costly, pass ``keys_like``, a cheaper table with the same keys. Where the
-    result is summed anyway, summing before an ordinary join is better.
+    Dimensions grow with the shop. If either side is known to be under the session's broadcast threshold,
+    the join is left to Spark; otherwise it is a ``salted_join``. Finding the keys to salt evaluates ``facts``
+    once more; if that is costly, pass ``keys_like``, a cheaper table with the same keys. Where the result is
+    summed anyway, summing before an ordinary join is better.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_a_broadcast(dimension):
+    keys_like = facts if keys_like is None else keys_like
+    if _fits_a_broadcast(keys_like) or _fits_a_broadcast(dimension):
         return facts.join(dimension, keys, how)
-    hot = hot_keys(key_sample(facts if keys_like is None else keys_like), keys)
-    return salted_join(facts, dimension, keys, hot, how)
+    return salted_join(facts, dimension, keys, hot_keys(key_sample(keys_like), keys), how)
 
 
 def key_sample(rows: DataFrame) -> DataFrame:

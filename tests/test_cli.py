@@ -33,6 +33,11 @@ def test_refresh_load_compact_and_report(spark, make_data, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/copies").first()[:2] == (208, 201)
 
 
+def test_ingest(spark, make_data, tmp_path, capsys):
+    main(f"ingest users --shop {make_data(**TINY_SHOP)} --lake {tmp_path}".split(), spark)
+    assert json.loads(capsys.readouterr().out) == {"users": 3}
+
+
 def test_feed(spark, make_data, tmp_path):
     data_dir = make_data(change_log=[change(1, "Orders", "c", order(7))])
     main(f"feed --changes {data_dir} --folder {tmp_path} --once".split(), spark)
