@@ -49,9 +49,9 @@ class ExportedShop(Shop):
 def open_shop(spark: SparkSession, path: str) -> Shop:
     """The shop at ``path``, which is either a data folder or the root of a lake."""
     exports = ",".join(table.name for table in SHOP_TABLES)
-    if files.any_match(spark, f"{path}/{{{exports}}}.parquet"):
+    if files.matches(spark, f"{path}/{{{exports}}}.parquet"):
         return ExportedShop(spark, path)
     datasets = ",".join(table.lake_folder for table in SHOP_TABLES)
-    if files.any_match(spark, f"{path}/{{{datasets}}}*"):
+    if files.matches(spark, f"{path}/{{{datasets}}}*"):
         return Lake(spark, path)
     raise FileNotFoundError(f"{path} holds neither exported shop tables nor a lake")

@@ -25,17 +25,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether some path matches a glob pattern."""
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
     file_system, location = _resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
 def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """What follows ``prefix`` in the names of a folder's entries, sorted. An absent folder has none."""
-    file_system, location = _resolve(spark, f"{folder}/{prefix}*")
-    entries = file_system.globStatus(location) or []
-    return sorted(entry.getPath().getName().removeprefix(prefix) for entry in entries)
+    return [path.rpartition("/")[2].removeprefix(prefix) for path in matches(spark, f"{folder}/{prefix}*")]
 
 
 def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:

@@ -45,7 +45,7 @@ class Lake(WritableShop):
         schema = columns(*table.schema, load_run=INT, **dict.fromkeys(_partition_columns(table), TEXT))
         reader = self.spark.read.schema(schema).option("basePath", folder)
         layouts = [
-            path for path in (f"{folder}/load_run=*", f"{folder}/*.parquet") if files.any_match(self.spark, path)
+            path for path in (f"{folder}/load_run=*", f"{folder}/*.parquet") if files.matches(self.spark, path)
         ]
         if not layouts:
             return empty_frame(self.spark, columns(*schema, file_path=TEXT))

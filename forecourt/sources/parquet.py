@@ -1,13 +1,13 @@
 """Writing Parquet so that readers see a write whole or not at all."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.session import session_settings
+from forecourt.session import session_settings, shuffle_partitions
 from forecourt.sources import files
 
 # Opening a file costs the same however few rows go into it, so small writes of many partitions are not
@@ -27,6 +27,16 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_subfolders(spark: SparkSession, root: str, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Read some of the folders under ``root``, with the partition columns that their paths name."""
+    if not paths:
+        return empty_frame(spark, schema)
+    # By default, each folder would be listed by a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+    with session_settings(spark, listing):
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
+
+
 def write_counted(rows: DataFrame, path: str, *partition_by: str) -> int:
     """Write rows as they are distributed, and return their number without a second pass."""
     written = Observation()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.sources import files
-from forecourt.sources.parquet import empty_frame, write_balanced, write_counted
+from forecourt.sources.parquet import read_subfolders, write_balanced, write_counted
 
 Partition = date | int | str | None
 
@@ -74,11 +74,8 @@ class VersionedTable:
         """The current rows, or only those of some partitions, whose neighbours aren't even listed."""
         folders = self._current().folders
         wanted = folders.keys() if partitions is None else folders.keys() & _labels(partitions)
-        if not wanted:
-            return empty_frame(self.spark, self.schema)
         paths = [f"{self.path}/{folders[label]}" for label in sorted(wanted)]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return read_subfolders(self.spark, self.path, paths, self.schema)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> int:
         """Make ``rows`` the whole table and return their number."""

@@ -58,10 +58,7 @@ def start_files(stream: DataFrame, folder: str, trigger: Trigger, *partition_by:
 
 def start_writer(spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger) -> StreamingQuery:
     """Start any sink with its checkpoint in ``<folder>/checkpoint``."""
-    wanted = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # Spark's default would open 200 state stores per operator on one machine.
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    wanted = _STATE_SETTINGS | (_local_settings(spark) if is_local(spark) else {})
     defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, defaults):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
@@ -73,3 +70,13 @@ def drain(stream: DataFrame, folder: str | None = None, *partition_by: str) -> D
     folder = folder or scratch_folder(spark, "stream")
     start_files(stream, folder, UNTIL_CAUGHT_UP, *partition_by).awaitTermination()
     return read_folder(spark, f"{folder}/rows", stream.schema)
+
+
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, Spark's defaults would open 200 state stores and start a process for every rename."""
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }

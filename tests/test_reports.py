@@ -7,11 +7,13 @@ from itertools import combinations, pairwise
 import pytest
 
 from forecourt.audits.tables import lake_profile
+from forecourt.plain_sql import plain_sql
 from forecourt.reports.buyers import approx_rolling_buyers, linked_accounts
 from forecourt.reports.loyalty import next_purchase_rank
 from forecourt.reports.sales import approx_total_quantiles
 from forecourt.reports.stock import stock_allocation
 from forecourt.schemas import SHOP_TABLES
+from forecourt.streaming.orders import stream_heavy_products
 from tests.brute_force import lowest_connected, power_iteration, serve_in_turn
 from tests.comparison import rows_of, run_sql
 from tests.tables import read_rows
@@ -89,6 +91,16 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
             assert below + values.count(estimate) >= (share - 0.005) * count - 1
 
 
+def test_heavy_products_are_all_found_and_closely_counted(spark, data_dir):
+    statement = f"SELECT product_id FROM ({plain_sql('order_messages')}) WHERE product_id NOT NULL"
+    counts = Counter(product_id for (product_id,) in rows_of(run_sql(data_dir, statement)))
+    reported, messages = rows_of(stream_heavy_products(spark, data_dir)), counts.total()
+    assert {row[0] for row in reported} >= {product for product, count in counts.items() if count > 0.005 * messages}
+    for product_id, estimate, all_messages in reported:
+        assert counts[product_id] >= 0.004 * messages and all_messages == messages
+        assert estimate == pytest.approx(counts[product_id], abs=0.001 * messages)
+
+
 def test_the_profile_counts_exactly_and_estimates_closely(spark, data_dir):
     expected = []
     for table in SHOP_TABLES:
