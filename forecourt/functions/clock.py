@@ -1,5 +1,8 @@
 """Days and time slots. All are in UTC, whatever the session's time zone."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,12 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / DAY).cast("int"))
 
 
+def on_days(column: str, days: Sequence[date]) -> Column:
+    """Whether a date column holds one of ``days``. They travel as text, which no calendar reform shifts."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({literals})") if days else F.lit(False)
+
+
 def slot_start(timestamp: Column | str, seconds: int) -> Column:
     """The start of the clock slot, ``seconds`` long, that holds an instant."""
     epoch = F.unix_seconds(timestamp)

@@ -22,17 +22,16 @@ def buyer_segments(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_D
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "order_count", "revenue")}
     activity, spread = materialize_measured(
         buyer_activity(open_shop(spark, data_dir), as_of),
-        buyers=F.count("*"),
         **{f"mean_{name}": F.avg(value) for name, value in logs.items()},
         **{f"deviation_{name}": F.stddev_pop(value) for name, value in logs.items()},
     )
-    if spread["buyers"] == 0:
+    if not any(spread[f"deviation_{name}"] for name in logs):
         return activity.withColumn("segment", F.lit(0))
 
     point = [(value - spread[f"mean_{name}"]) / (spread[f"deviation_{name}"] or 1.0) for name, value in logs.items()]
-    model = KMeans(k=segments, seed=7, maxIter=40, tol=0.01).fit(
-        activity.select(array_to_vector(F.array(*point)).alias("features"))
-    )
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=segments, seed=7, maxIter=40, tol=0.01, solver="row")
+    model = k_means.fit(activity.select(array_to_vector(F.array(*point)).alias("features")))
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[-1])
 
     candidates = (

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.clock import month_label
+from forecourt.functions.clock import month_label, on_days
 from forecourt.schemas import INT, ORDERS, TEXT, ShopTable, columns
 from forecourt.sources import files
 from forecourt.sources.parquet import empty_frame, staging_folder, write_counted
@@ -56,7 +56,7 @@ class Lake(WritableShop):
     def orders_of(self, days: Sequence[date]) -> DataFrame:
         months = sorted({day.isoformat()[:7] for day in days})
         wanted = F.col("order_month").isin(months) | F.col("order_month").isNull()
-        return self._as_orders(self.read_stored(ORDERS).where(wanted & F.col("created_at").isin(list(days))))
+        return self._as_orders(self.read_stored(ORDERS).where(wanted & on_days("created_at", days)))
 
     def highest_id(self, table: ShopTable) -> int | None:
         """Ids rise from load to load, so only the newest load is scanned."""

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.clock import on_days
 from forecourt.schemas import DETAILS, INVENTORY, ORDERS, PRODUCTS, PROFILES, USERS, ShopTable
 
 
@@ -35,7 +36,7 @@ class Shop(ABC):
 
     def orders_of(self, days: Sequence[date]) -> DataFrame:
         """The ``orders`` dated on one of ``days``."""
-        return self.orders.where(F.col("order_date").isin(list(days)))
+        return self.orders.where(on_days("order_date", days))
 
     @property
     def inventory(self) -> DataFrame:

@@ -45,7 +45,8 @@ def join_within(
     """Pair the order and detail messages that were published at most ``max_delay`` apart.
 
     A message is forgotten once no partner can come any more. ``lateness`` is how far behind the newest
-    message one may arrive and still count; ``topic_lateness`` measures what the topics need.
+    message one may arrive and still count; ``topic_lateness`` measures what the topics need. Spark's
+    watermark starts in 1970, so a message dated before that always counts as too late.
     """
     orders = order_messages(order_topic).withColumnsRenamed({"msg_offset": "order_offset", "msg_ts": "ordered_at"})
     details = detail_messages(detail_topic).withColumnsRenamed({"msg_offset": "detail_offset", "msg_ts": "paid_at"})

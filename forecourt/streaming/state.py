@@ -51,7 +51,8 @@ def add_to_sums(
     if table.has_batch(batch_id):
         return
     # Wrapped in a struct, because a set would drop a null partition.
-    changes, touched = materialize_measured(changes, partitions=F.collect_set(F.struct(table.partition_by)))
+    partition = F.struct(F.col(table.partition_by).cast("string"))
+    changes, touched = materialize_measured(changes, partitions=F.collect_set(partition))
     partitions = [value for (value,) in touched["partitions"]]
 
     stored = table.read(partitions).select(*changes.columns, F.lit(False).alias("_is_new"))

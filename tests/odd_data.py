@@ -16,7 +16,7 @@ INT_MAX = 2**31 - 1
 _SIZES = {INVENTORY: 14, PRODUCTS: 30, USERS: 40, PROFILES: 55, ORDERS: 330, DETAILS: 450}
 _PARENTS = {"inventory_id": INVENTORY, "product_id": PRODUCTS, "user_id": USERS, "order_id": ORDERS}
 _DAYS = [date(2024, 6, 30)] * 4 + [date(2024, 6, 29), date(2024, 6, 3), date(2024, 6, 2), date(2024, 7, 1)]
-_DAYS += [date(2024, 5, 31), date(2024, 5, 1), date(2024, 2, 29), date(2023, 7, 1), date(1969, 12, 31)]
+_DAYS += [date(2024, 5, 31), date(2024, 5, 1), date(2024, 2, 29), date(2023, 7, 1), date(1969, 12, 31), date(1, 1, 2)]
 _VALUES = {
     "quantity": [1, 1, 1, 2, 2, 3, 5, 0, -1, 40, 700, INT_MAX],
     "total": [100, 100, 100, 120, 250, 300, 9000, 0, -100, INT_MAX, -INT_MAX - 1],

@@ -89,6 +89,13 @@ def test_segments_are_tight_and_settled(request, spark, data):
     assert ((points - means[segments]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
+@pytest.mark.parametrize("details", [1, 3])
+def test_fewer_distinct_buyers_than_segments_get_one_each(spark, make_data, details):
+    data_dir = make_data(**TINY_SHOP | {"order_detail": TINY_SHOP["order_detail"][:details]})
+    segments = rows_of(buyer_segments(spark, data_dir).select("segment"))
+    assert segments == [(number,) for number in range(len(segments))]
+
+
 def purchases_of(data_dir):
     """Each buyer's purchases per car model, before the cutoff and from it on."""
     statement = """
