@@ -38,14 +38,23 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("total").alias("revenue"),
         )
     )
-    cube = per_buyer.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rollup_level"),
-        F.sum("order_count").alias("order_count"),
-        F.count_distinct("user_id").alias("buyers"),
-        sum_or_zero("sold").alias("sold"),
-        F.sum("revenue").alias("revenue"),
+    # ``cube`` would shuffle every row eight times. A buyer has one row per cell at most, so all of a buyer's
+    # subtotals can be formed in one place.
+    level = F.col("rollup_level")
+    return (
+        per_buyer.repartition("user_id")
+        .withColumn("rollup_level", F.explode(F.lit(list(range(8)))))
+        .withColumns(
+            {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(dimensions, (4, 2, 1))}
+        )
+        .groupBy(level, *dimensions)
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            F.count_distinct("user_id").alias("buyers"),
+            sum_or_zero("sold").alias("sold"),
+            F.sum("revenue").alias("revenue"),
+        )
     )
-    return cube.select("rollup_level", *dimensions, "order_count", "buyers", "sold", "revenue")
 
 
 def country_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:

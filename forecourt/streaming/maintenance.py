@@ -19,7 +19,7 @@ from forecourt.operators.messages import decode_messages
 from forecourt.operators.sales import sale_lines, stocked_products
 from forecourt.schemas import BIGINT, BOOLEAN, DATE, DETAILS, INT, ORDERS, TEXT, TIMESTAMP, ShopTable, columns
 from forecourt.sources.exports import open_shop, read_change_log
-from forecourt.sources.parquet import append_part, empty_frame
+from forecourt.sources.journal import Journal
 from forecourt.sources.scratch import materialize, materialize_measured, scratch_folder
 from forecourt.sources.shop import Shop
 from forecourt.sources.topics import read_both_topics, split_topics
@@ -46,45 +46,14 @@ _ROW, _AGE = ["is_order", "id"], ["sent_at", "position"]
 _AMOUNTS = {"details": BIGINT, "sold": BIGINT, "revenue": BIGINT}
 
 
-class _Journal:
-    """The versions received so far, with one part per batch.
-
-    Every ``fan_in``-th part also takes over the parts since the last such one, every ``fan_in``-th of those
-    does so again, and so on. Both the parts to search and the rewrites of a row grow only logarithmically.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, fan_in: int):
-        self.spark = spark
-        self.path = path
-        self.fan_in = fan_in
-
-    def read(self, first_batch: int, end_batch: int) -> DataFrame:
-        """The versions from ``first_batch``, which must begin a part, to just before ``end_batch``."""
-        parts = []
-        while end_batch > first_batch:
-            parts.append(f"{self.path}/batch_id={end_batch - 1}")
-            end_batch = self._first_batch_of(end_batch - 1)
-        return self.spark.read.schema(_VERSION).parquet(*parts) if parts else empty_frame(self.spark, _VERSION)
-
-    def record(self, versions: DataFrame, batch_id: int) -> None:
-        covered = self.read(self._first_batch_of(batch_id), batch_id).unionByName(versions)
-        append_part(latest(covered, _ROW, _AGE), self.path, f"batch_id={batch_id}")
-
-    def _first_batch_of(self, part: int) -> int:
-        batches = 1
-        while (part + 1) % (batches * self.fan_in) == 0:
-            batches *= self.fan_in
-        return part + 1 - batches
-
-
 class MaintainedSales:
     """``details``, ``sold`` and ``revenue`` per ``keys``, over the newest version of every order and detail."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: StructType, start: Shop | None = None, fan_in: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, keys: StructType, start: Shop | None = None):
         self.keys = keys.names
         self.start = start
         self.totals = VersionedTable(spark, f"{folder}/totals", columns(*keys, **_AMOUNTS), partition_by="created_at")
-        self._journal = _Journal(spark, f"{folder}/journal", fan_in)
+        self._journal = Journal(f"{folder}/journal", lambda versions: latest(versions, _ROW, _AGE))
 
     def initialize(self) -> None:
         """Store the totals of the starting tables, unless that was done before. They must not change later."""
@@ -96,9 +65,9 @@ class MaintainedSales:
         """Take in one batch of versions. A batch that was applied before changes nothing."""
         if self.totals.has_batch(batch_id):
             return
-        self._journal.record(versions, batch_id)
+        received = self._journal.record(versions, batch_id)
         starting = [_as_versions(self.start.read(table), table) for table in (ORDERS, DETAILS)] if self.start else []
-        old = reduce(DataFrame.unionByName, starting, self._journal.read(0, batch_id))
+        old = reduce(DataFrame.unionByName, starting, received)
         known = old.withColumn("is_old", F.lit(True)).unionByName(versions.withColumn("is_old", F.lit(False)))
         changes = self._sums(_lines_before_and_after(_affected(known, versions)))
         real_changes = changes.where(F.greatest(*(F.col(name) != 0 for name in _AMOUNTS)))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.clock import HOUR, MINUTE, plus_seconds, slot_start, utc_date
-from forecourt.operators.keyed import key_sample
 from forecourt.operators.messages import detail_messages, order_messages
 from forecourt.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from forecourt.sources.exports import open_shop
@@ -16,9 +15,10 @@ from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.shop import Shop
 from forecourt.sources.topics import ORDER_TOPIC, read_both_topics, read_topic, split_topics, stream_topic
 from forecourt.sources.versioned import VersionedTable
+from forecourt.streaming.pairs import BusyOrders
 from forecourt.streaming.replay import REPLAY_BATCHES, replay
 from forecourt.streaming.runner import EVERY_FIVE_SECONDS, UNTIL_CAUGHT_UP, Trigger, start_batches, start_files
-from forecourt.streaming.state import BusyOrders, add_to_sums, first_messages
+from forecourt.streaming.state import add_to_sums, first_messages
 
 TIMELY_PAIR = columns(
     order_offset=BIGINT,
@@ -62,8 +62,7 @@ def stream_join_bounded(
 ) -> DataFrame:
     """Replay the topics through ``join_within`` and return the pairs."""
     messages, folder = read_both_topics(spark, data_dir), scratch_folder(spark, "bounded-join")
-    sampled_orders, sampled_details = split_topics(key_sample(messages))
-    busy = BusyOrders.in_samples(order_messages(sampled_orders), detail_messages(sampled_details))
+    busy = BusyOrders.in_history(*split_topics(messages))
 
     def start(stream: DataFrame, trigger: Trigger) -> StreamingQuery:
         return start_files(join_within(*split_topics(stream), max_delay, "1 minute", busy), folder, trigger)

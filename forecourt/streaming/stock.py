@@ -10,10 +10,11 @@ from forecourt.functions.clock import utc_date
 from forecourt.functions.sales import left_over, sum_or_zero
 from forecourt.operators.changes import change_messages, changes_of, row_changes
 from forecourt.operators.history import row_states, with_state_as_of
-from forecourt.operators.keyed import key_sample, lookup
+from forecourt.operators.keyed import lookup
 from forecourt.operators.messages import detail_messages, order_messages
 from forecourt.operators.mirror import Mirror
 from forecourt.operators.ordered import running, total
+from forecourt.operators.pairing import detail_tallies, order_tallies
 from forecourt.operators.sales import stocked_products
 from forecourt.schemas import BIGINT, BOOLEAN, DATE, DETAILS, INVENTORY, ORDERS, TIMESTAMP, columns
 from forecourt.sources.exports import open_shop, read_change_log
@@ -22,10 +23,11 @@ from forecourt.sources.scratch import materialize, scratch_folder
 from forecourt.sources.shop import Shop
 from forecourt.sources.topics import ORDER_TOPIC, read_topic
 from forecourt.sources.versioned import VersionedTable
+from forecourt.streaming.pairs import BusyOrders, LivePairs
 from forecourt.streaming.replay import REPLAY_BATCHES, replay
 from forecourt.streaming.runner import EVERY_FIVE_SECONDS, Trigger, start_batches
 from forecourt.streaming.speed import speed_table
-from forecourt.streaming.state import BusyOrders, first_messages
+from forecourt.streaming.state import first_messages
 
 log = logging.getLogger(__name__)
 
@@ -69,34 +71,40 @@ def start_live_stock_view(
     Changes become order and detail messages, which are paired as in the speed view. Each pair is stored
     with the stock at its own log position, so the view doesn't depend on when a batch happens to run.
     """
-    view, mirror = speed_table(shop.spark, folder), inventory_mirror(shop, folder)
+    view, mirror, pairs = speed_table(shop.spark, folder), inventory_mirror(shop, folder), LivePairs(folder, busy)
     labels = ["product_id", "make", "model", "category"]
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
         # The mirror is written last: while it lacks the batch, it still shows the stock before it.
         if mirror.stored.has_batch(batch_id):
             return
-        pairs, changes = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in ("pair", "stock_change"))
-        sales = lookup(pairs, shop.products.select(*labels, "inventory_id"), "product_id")
+        changes = batch.dropna(subset="stock_change").select("stock_change.*")
+        sales = pairs.sales(batch, batch_id).select("*", "slot.*").drop("slot")
+        described = lookup(sales, shop.products.select(*labels, "inventory_id"), "product_id")
         rows = (
-            with_state_as_of(sales, "inventory_id", row_states(mirror.read(), changes, "quantity"))
+            with_state_as_of(described, "inventory_id", row_states(mirror.read(), changes, "quantity"))
             .dropna(subset="state")
-            .groupBy("view_date", "created_at", *labels, "payment", F.col("state.quantity").alias("inv_quantity"))
-            .agg(F.count("*").alias("pair_count"), F.sum("quantity").alias("sold"), F.sum("total").alias("revenue"))
+            .groupBy("view_date", *labels, "payment", F.col("state.quantity").alias("inv_quantity"))
+            .agg(*(F.sum(name).alias(name) for name in ("pair_count", "sold", "revenue")))
+            .withColumn("created_at", F.current_timestamp())
         )
         log.info("live stock view: batch %d wrote %d rows", batch_id, view.append(rows, batch_id))
         mirror.merge(changes, batch_id)
 
-    pairs = _logged_pairs(change_log, busy).select(F.struct("*").alias("pair"))
+    order_topic, detail_topic = _as_topics(change_log)
+    slot = F.struct(F.col("msg_offset").alias("log_pos"), utc_date("msg_ts").alias("view_date"))
+    paired = pairs.stream(
+        order_tallies(order_messages(order_topic), slot), detail_tallies(detail_messages(detail_topic), slot)
+    )
     stock_changes = row_changes(change_log, INVENTORY).select(F.struct("*").alias("stock_change"))
-    return start_batches(pairs.unionByName(stock_changes, allowMissingColumns=True), save_batch, folder, trigger)
+    return start_batches(paired.unionByName(stock_changes, allowMissingColumns=True), save_batch, folder, trigger)
 
 
 def speed_view_live_stock(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Replay the change log through the live branch; return sales per day, product and stock level."""
     shop, folder = open_shop(spark, data_dir), scratch_folder(spark, "live-stock")
     changes = changes_of(read_change_log(spark, data_dir), ORDERS, DETAILS, INVENTORY)
-    busy = BusyOrders.in_samples(*_as_messages(key_sample(changes)))
+    busy = BusyOrders.in_history(*_as_topics(changes))
     replay(
         changes,
         "log_pos",
@@ -159,25 +167,13 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str, *, batches: int = RE
     return stock_alerts(spark, folder)
 
 
-def _as_messages(change_log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The decoded order and detail messages that the changes turn into, with log positions for offsets."""
+def _as_topics(change_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The order and detail messages that the changes turn into, with log positions for offsets."""
     orders, details = (
         change_messages(changes_of(change_log, table)).withColumnRenamed("log_pos", "msg_offset")
         for table in (ORDERS, DETAILS)
     )
-    return order_messages(orders), detail_messages(details)
-
-
-def _logged_pairs(change_log: DataFrame, busy: BusyOrders) -> DataFrame:
-    """Every order message with every detail message of its order, at the ``log_pos`` of the later one."""
-    orders, details = _as_messages(change_log)
-    place = F.struct(F.col("msg_offset").alias("log_pos"), utc_date("msg_ts").alias("view_date"))
-    pairs = busy.join(
-        orders.select("order_id", "msg_offset", "product_id", "quantity", place.alias("ordered")),
-        details.select("order_id", "msg_offset", "payment", "total", place.alias("paid")),
-    ).withColumn("later", F.greatest("ordered", "paid"))
-    batch_time = F.current_timestamp().alias("created_at")
-    return pairs.select("later.*", batch_time, "product_id", "payment", "quantity", "total")
+    return orders, details
 
 
 def _sell_outs(orders: DataFrame, so_far: DataFrame, products: DataFrame) -> DataFrame:

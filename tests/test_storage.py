@@ -12,6 +12,7 @@ from forecourt.schemas import BIGINT, DATE, INVENTORY, MESSAGE, ORDERS, columns
 from forecourt.session import session_settings
 from forecourt.sources import lake as lake_module
 from forecourt.sources.exports import open_shop
+from forecourt.sources.journal import Journal
 from forecourt.sources.lake import Lake
 from forecourt.sources.parquet import append_part, read_folder, write_counted
 from forecourt.sources.scratch import scratch_folder, scratch_scope
@@ -69,6 +70,14 @@ def test_a_part_is_appended_whole_and_once(spark, tmp_path):
     assert read_folder(spark, str(tmp_path), columns(id=BIGINT)).count() == 3
 
 
+def test_a_journal_returns_each_earlier_batch_once_from_few_parts(spark, tmp_path):
+    journal = Journal(str(tmp_path), lambda rows: rows.coalesce(1), fan_in=2)
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6]:
+        earlier = journal.record(spark.range(batch_id, batch_id + 1), batch_id)
+        assert rows_of(earlier) == [(number,) for number in range(batch_id)]
+    assert len(earlier.inputFiles()) == 2
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     outside = Path(scratch_folder(spark, "outside"))
     with scratch_scope():

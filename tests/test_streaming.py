@@ -1,18 +1,18 @@
 """The live jobs across stops, crashes and late messages."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from forecourt.operators.changes import INSERT, change_messages
+from forecourt.operators.keyed import hot_keys
 from forecourt.plans.dashboard import dashboard
 from forecourt.plans.speed_history import speed_view_rebuild
-from forecourt.schemas import BIGINT, CHANGE, DATE, columns
+from forecourt.schemas import CHANGE
 from forecourt.sources.database import embedded_database
 from forecourt.sources.exports import open_shop
 from forecourt.sources.speed_table import SpeedDatabase, SpeedTable
 from forecourt.streaming import buyers, feeds, maintenance, orders, speed, stock
-from forecourt.streaming.runner import UNTIL_CAUGHT_UP, drain, start_batches, start_files
-from forecourt.streaming.state import BusyOrders
+from forecourt.streaming.pairs import BusyOrders
+from forecourt.streaming.runner import UNTIL_CAUGHT_UP, drain, start_files
 from tests.comparison import rows_of
 from tests.tables import (
     MONDAY,
@@ -106,6 +106,20 @@ def test_a_flood_for_one_order_is_summed_without_making_its_pairs(spark, make_da
         assert rows_of(job(spark, data_dir).select("sold", "revenue")) == [(20_000**2, 2 * 20_000**2)]
 
 
+def test_a_long_flood_on_both_topics_is_summed_without_making_its_pairs(spark, make_data):
+    count = 20_000
+    changes = [change(2 * number, "Orders", "u", order(1)) for number in range(count)]
+    changes += [change(2 * number + 1, "Order_detail", "u", detail(1, order_id=1, total=2)) for number in range(count)]
+    flood = {
+        "order_topic": [message(number / 4, order(1)) for number in range(count)],
+        "detail_topic": [message(number / 4, detail(1, order_id=1, total=2)) for number in range(count)],
+    }
+    data_dir = make_data(**TINY_SHOP, **flood, change_log=changes)
+    assert rows_of(stock.speed_view_live_stock(spark, data_dir).select("sold", "revenue")) == [(count**2, 2 * count**2)]
+    days = speed.stream_live_kpis(spark, data_dir).groupBy("view_date").max("sold")
+    assert sum(sold for _, sold in rows_of(days)) == count**2
+
+
 def test_a_rebuild_replaces_only_its_days_and_filters_match_whole_values(spark, make_data, folder):
     def rebuild(*minutes):
         placed = [message(minute, order(number, product_id=2)) for number, minute in enumerate(minutes)]
@@ -194,8 +208,8 @@ def test_a_stock_alert_counts_earlier_batches_and_is_never_repeated(spark, shop,
 
 
 def test_the_bounded_join_pairs_across_batches_and_forgets_old_messages(spark, order_feed, detail_feed, folder, run):
-    busy = BusyOrders.in_samples(frame(spark, [(8,)] * 9, "order_id long"), frame(spark, [(1,)] * 9, "order_id long"))
-    pairs = orders.join_within(order_feed.stream, detail_feed.stream, lateness="1 minute", busy=busy)
+    sent, paid = (hot_keys(frame(spark, [(order_id,)] * 9, "order_id long"), ["order_id"]) for order_id in (8, 1))
+    pairs = orders.join_within(order_feed.stream, detail_feed.stream, lateness="1 minute", busy=BusyOrders(sent, paid))
     order_feed.send(message(0, order(1)))
     run(start_files, pairs)
     detail_feed.send(
@@ -269,12 +283,3 @@ def test_maintenance_takes_back_what_no_longer_holds_and_leaves_other_days_alone
 
     assert rows_of(sales.totals.read([SUNDAY, MONDAY])) == [(SUNDAY, 4, 2, 2, 71), (MONDAY, 1, 2, 10, 200)]
     assert sales.totals.read([SATURDAY]).inputFiles() == saturday_files
-
-
-def test_maintenance_remembers_versions_across_folds_of_its_journal(spark, change_feed, folder, run):
-    sales = maintenance.MaintainedSales(spark, folder, columns(created_at=DATE, product_id=BIGINT), fan_in=2)
-    changes = [change(5, "Orders", "u", order(1, quantity=3)), change(1, "Orders", "c", order(1))]
-    for row in [*changes, change(2, "Order_detail", "c", detail(1, order_id=1))]:
-        change_feed.send(row)
-        run(start_batches, maintenance.changed_versions(change_feed.stream), sales.apply)
-    assert rows_of(sales.totals.read().select(F.sum("sold"))) == [(3,)]
