@@ -51,8 +51,8 @@ def check_order_upload(lines: DataFrame, shop: Shop) -> DataFrame:
         F.min("new_order_id").alias("first_id"), F.max("new_order_id").alias("last_id")
     )
 
-    users = shop.users.select("user_id", F.lit(True).alias("user_exists"))
-    orders = shop.orders.select("order_id", F.lit(True).alias("order_exists"))
+    users = _named_in(pairs, shop.users, "user_id").withColumn("user_exists", F.lit(True))
+    orders = _named_in(pairs, shop.orders, "order_id").withColumn("order_exists", F.lit(True))
     fields = FILE_LAYOUTS["order.csv"].names + FILE_LAYOUTS["order_detail.csv"].names
     status = (
         F.when(F.greatest(*(F.col(name).isNull() for name in fields)), "malformed")
@@ -171,6 +171,11 @@ def _parsed(lines: DataFrame, file_name: str) -> DataFrame:
     return readable.select(*_LINE, *csv_fields(F.col("text"), FILE_LAYOUTS[file_name]))
 
 
+def _named_in(pairs: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The table's keys that an upload names. For a small upload, this spares shuffling the whole table."""
+    return table.select(key).join(pairs.select(key).distinct(), key)
+
+
 def _append_missing(target: WritableShop, table: ShopTable, rows: DataFrame) -> None:
     """Append rows that already have their ids, unless an earlier attempt did."""
     rows, mark = rows.to(table.schema), target.highest_id(table)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.defaults import SHOP_DATABASE, TOPIC_PREFIX
 from forecourt.schemas import MESSAGE, ShopTable
+from forecourt.session import shuffle_partitions
 from forecourt.sources.exports import read_export, stream_export
 
 ORDER_TOPIC = "order_topic"
@@ -43,7 +44,13 @@ def stream_kafka_topic(spark: SparkSession, servers: str, topic: str, starting_o
 
     ``starting_offsets`` matters on the first start only; later ones go on from the checkpoint.
     """
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": starting_offsets}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        # Change capture often writes a single partition, which would be decoded by a single task.
+        "minPartitions": str(shuffle_partitions(spark)),
+    }
     return kafka_messages(spark.readStream.format("kafka").options(**options).load())
 
 
