@@ -11,6 +11,7 @@ from forecourt.audits.tables import all_tables
 from forecourt.defaults import RETENTION_START
 from forecourt.functions.clock import DAY, HOUR, MINUTE, plus_seconds, utc_date
 from forecourt.functions.json_rows import json_row
+from forecourt.functions.sales import is_true
 from forecourt.operators.changes import DELETE, ID_ONLY, INSERT, UPDATE, changed_table, changes_of, image, row_changes
 from forecourt.operators.keyed import latest
 from forecourt.operators.ordered import peak, previous, running
@@ -35,7 +36,7 @@ def ingest_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     # There is one mark for each of the six tables.
     marks = materialize(marks)
     waiting = live.join(F.broadcast(marks), "table_name", "left").where(
-        ~(F.col("row_id") <= F.col("highest_id")).eqNullSafe(True)
+        ~is_true(F.col("row_id") <= F.col("highest_id"))
     )
     return (
         marks.unionByName(waiting, allowMissingColumns=True)
@@ -83,7 +84,7 @@ def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     chained = running(materialize(changes), ["source_table", "row_id"], ["log_pos"], last=previous(change))
 
     was_deleted, needs_row = F.col("last.op") == DELETE, F.col("op").isin(UPDATE, DELETE)
-    follows = (F.col("before_row") == F.col("last.after_row")).eqNullSafe(True)
+    follows = is_true(F.col("before_row") == F.col("last.after_row"))
     problem = (
         F.when((F.col("op") == INSERT) & ~was_deleted, "insert_of_live_row")
         .when(needs_row & was_deleted, "change_of_deleted_row")

@@ -21,6 +21,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def is_true(condition: Column) -> Column:
+    """A condition with null read as false, so that negating it keeps the unknown cases."""
+    return condition.eqNullSafe(True)
+
+
 def chosen(column: str, values: Sequence[str]) -> Column:
     """A filter of exact, whole values in which choosing nothing keeps every row."""
     return F.col(column).isin(list(values)) if values else F.lit(True)

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.sales import is_true
 from forecourt.operators.keyed import lookup, top_per_group
 from forecourt.operators.ordered import running, total
 from forecourt.sources.scratch import materialize, materialize_measured
@@ -53,7 +54,7 @@ def _halve(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.min("order_id").alias("exception_id"), F.min_by(stock_after, "order_id").alias("stock_left"))
     )
     marked = lookup(orders, materialize(exceptions), "inventory_id", "left")
-    is_later = (F.col("order_id") > F.col("exception_id")).eqNullSafe(True)
+    is_later = is_true(F.col("order_id") > F.col("exception_id"))
     return (
         marked.where(~is_later).select(*_ORDER, fits.alias("filled"), stock_after.alias("stock_after")),
         marked.where(is_later).select(*_ORDER, F.col("stock_left").alias("stock")),
@@ -87,6 +88,6 @@ def _serve_small_stock(pending: DataFrame, small_stock: int) -> DataFrame:
     fills_so_far = F.filter("fills", lambda fill: fill["order_id"] <= F.col("order_id"))
     return lookup(pending, served, "inventory_id", "left").select(
         *_ORDER,
-        F.array_contains("fills.order_id", F.col("order_id")).eqNullSafe(True).alias("filled"),
+        is_true(F.array_contains("fills.order_id", F.col("order_id"))).alias("filled"),
         remaining(fills_so_far).alias("stock_after"),
     )

@@ -16,6 +16,9 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # A micro-batch compiles more classes than the default cache holds, and streams should share them.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )

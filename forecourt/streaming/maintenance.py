@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from forecourt.functions.sales import sum_or_zero
+from forecourt.functions.sales import is_true, sum_or_zero
 from forecourt.operators.changes import changes_of, row_changes
 from forecourt.operators.keyed import latest, lookup
 from forecourt.operators.messages import decode_messages
@@ -185,7 +185,7 @@ def _lines_before_and_after(versions: DataFrame) -> DataFrame:
     """Per order and payment method, the sale lines without the batch, negated, and those with it."""
     signs = F.when(F.col("is_old"), F.lit([-1, 1])).otherwise(F.lit([1])).cast("array<bigint>")
     rows = latest(versions.withColumn("sign", F.explode(signs)), [*_ROW, "sign"], _AGE)
-    live = rows.where(~F.col("deleted").eqNullSafe(True))
+    live = rows.where(~is_true(F.col("deleted")))
     orders = live.where("is_order").select("sign", "order_id", "created_at", "product_id", "quantity")
     paid = (
         live.where(~F.col("is_order"))

@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.clock import HOUR, MINUTE, plus_seconds, slot_start, utc_date
+from forecourt.functions.sales import is_true
 from forecourt.operators.messages import detail_messages, order_messages
 from forecourt.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from forecourt.sources.exports import open_shop
@@ -38,11 +39,11 @@ UNPAID_ORDER = columns(order_id=BIGINT, product_id=BIGINT, quantity=INT, deadlin
 def join_within(
     order_topic: DataFrame,
     detail_topic: DataFrame,
-    max_delay: str = "1 hour",
+    max_delay_seconds: int = HOUR,
     lateness: str = "4 days",
     busy: BusyOrders = BusyOrders(),
 ) -> DataFrame:
-    """Pair the order and detail messages that were published at most ``max_delay`` apart.
+    """Pair the order and detail messages that were published at most ``max_delay_seconds`` apart.
 
     A message is forgotten once no partner can come any more. ``lateness`` is how far behind the newest
     message one may arrive and still count; ``topic_lateness`` measures what the topics need. Spark's
@@ -50,22 +51,32 @@ def join_within(
     """
     orders = order_messages(order_topic).withColumnsRenamed({"msg_offset": "order_offset", "msg_ts": "ordered_at"})
     details = detail_messages(detail_topic).withColumnsRenamed({"msg_offset": "detail_offset", "msg_ts": "paid_at"})
-    orders, details = orders.withWatermark("ordered_at", lateness), details.withWatermark("paid_at", lateness)
 
-    ordered_at, delay = F.col("ordered_at"), F.expr(f"INTERVAL {max_delay}")
-    timely = busy.join(orders, details).where(F.col("paid_at").between(ordered_at - delay, ordered_at + delay))
+    # A flooded order is also joined by period, so that a detail meets only the orders near it in time.
+    def period(instant: Column | str) -> Column:
+        return F.when(busy.is_flooded(), F.unix_seconds(slot_start(instant, 2 * max_delay_seconds + 1))).otherwise(0)
+
+    reach = F.array(*(period(plus_seconds("ordered_at", sign * max_delay_seconds)) for sign in (-1, 1)))
+    pairs = busy.join(
+        orders.withColumn("period", F.explode(F.array_distinct(reach))).withWatermark("ordered_at", lateness),
+        details.withColumn("period", period("paid_at")).withWatermark("paid_at", lateness),
+        "period",
+    )
+    ordered_at, delay = F.col("ordered_at"), F.expr(f"INTERVAL {max_delay_seconds} SECONDS")
+    timely = pairs.where(F.col("paid_at").between(ordered_at - delay, ordered_at + delay))
     return timely.withColumn("paired_at", F.greatest("ordered_at", "paid_at")).select(*TIMELY_PAIR.names)
 
 
 def stream_join_bounded(
-    spark: SparkSession, data_dir: str, *, max_delay: str = "1 hour", batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, *, max_delay_seconds: int = HOUR, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the topics through ``join_within`` and return the pairs."""
     messages, folder = read_both_topics(spark, data_dir), scratch_folder(spark, "bounded-join")
     busy = BusyOrders.in_history(*split_topics(messages))
 
     def start(stream: DataFrame, trigger: Trigger) -> StreamingQuery:
-        return start_files(join_within(*split_topics(stream), max_delay, "1 minute", busy), folder, trigger)
+        # A replay is in order, so no message is late.
+        return start_files(join_within(*split_topics(stream), max_delay_seconds, "1 minute", busy), folder, trigger)
 
     replay(messages, "msg_ts", start, batches)
     return read_folder(spark, f"{folder}/rows", TIMELY_PAIR)
@@ -100,11 +111,12 @@ def start_unpaid_alerts(
         if newest is None or waiting.has_batch(batch_id):
             return
         then = waiting.note("clock")
-        now, deadline = newest if then is None else max(then, newest), F.unix_micros("deadline")
+        now = newest if then is None else max(then, newest)
+        deadline = F.unix_micros("deadline")
 
         # An older order whose deadline had passed before this batch was decided then.
         undecided = F.col("is_new") | (deadline >= then)
-        unpaid = touched.where(undecided & ~(F.col("paid_at") <= F.col("deadline")).eqNullSafe(True))
+        unpaid = touched.where(undecided & ~is_true(F.col("paid_at") <= F.col("deadline")))
         still_open = (
             waiting.read().join(touched, "order_id", "left_anti").unionByName(unpaid.select(*UNPAID_ORDER.names))
         )

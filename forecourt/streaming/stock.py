@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.clock import utc_date
-from forecourt.functions.sales import left_over, sum_or_zero
+from forecourt.functions.sales import is_true, left_over, sum_or_zero
 from forecourt.operators.changes import change_messages, changes_of, row_changes
 from forecourt.operators.history import row_states, with_state_as_of
 from forecourt.operators.keyed import lookup
@@ -188,7 +188,7 @@ def _sell_outs(orders: DataFrame, so_far: DataFrame, products: DataFrame) -> Dat
         .join(products, "product_id")
         .join(so_far, keys, "left")
         .withColumn("opening", F.col("inv_quantity") - F.coalesce("units", F.lit(0)))
-        .where(~F.col("alerted").eqNullSafe(True) & (F.col("demand") >= F.col("opening")))
+        .where(~is_true(F.col("alerted")) & (F.col("demand") >= F.col("opening")))
         .select(*keys, "opening")
     )
     sequence = running(

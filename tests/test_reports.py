@@ -1,7 +1,6 @@
 """The reports that SQL can't state, against brute force or their promised error bounds."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
 from itertools import combinations, pairwise
 
 import pytest
@@ -64,15 +63,16 @@ def test_next_purchase_rank(spark, data_dir):
 
 
 def test_rolling_buyers_are_close_to_the_true_counts(spark, data_dir):
-    buyers = defaultdict(list)
+    buyers = defaultdict(lambda: defaultdict(list))
     statement = f"SELECT make, o.created_at, user_id FROM {SALES} WHERE make NOT NULL AND o.created_at NOT NULL"
     for make, day, user_id in rows_of(run_sql(data_dir, statement)):
-        buyers[make, day].append(user_id)
+        buyers[make][day].append(user_id)
 
-    def distinct(make, day, days):
-        return roughly(len({user for back in range(days) for user in buyers.get((make, day - timedelta(back)), [])}))
-
-    expected = [(*key, len(users), distinct(*key, 1), distinct(*key, 28)) for key, users in buyers.items()]
+    expected = []
+    for make, by_day in buyers.items():
+        for day, users in by_day.items():
+            trailing = {user for other in by_day if 0 <= (day - other).days < 28 for user in by_day[other]}
+            expected.append((make, day, len(users), roughly(len(set(users))), roughly(len(trailing))))
     assert rows_of(approx_rolling_buyers(spark, data_dir)) == expected
 
 

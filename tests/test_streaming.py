@@ -223,6 +223,13 @@ def test_the_bounded_join_pairs_across_batches_and_forgets_old_messages(spark, o
     assert rows_of(waiting.select("value.order_id")) == [(8,)]
 
 
+def test_the_bounded_join_compares_a_flooded_order_only_with_its_neighbours_in_time(spark, make_data):
+    hours = range(10_000)
+    placed = [message(60 * hour, order(1)) for hour in hours]
+    paid = [message(60 * hour, detail(1, order_id=1)) for hour in hours]
+    assert orders.stream_join_bounded(spark, make_data(order_topic=placed, detail_topic=paid)).count() == 29_998
+
+
 def test_an_unpaid_order_is_alerted_once_when_its_deadline_passes(spark, order_feed, detail_feed, folder, run):
     order_feed.send(message(0, order(1)), message(50, order(2)), message(55, order(3)), message(70, order(4)))
     detail_feed.send(message(-5000, detail(1, order_id=5)))
