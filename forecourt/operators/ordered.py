@@ -117,7 +117,11 @@ def assign_ids(rows: DataFrame, order: Sequence[Column | str], **highest: int |
 
 
 def _carries(sliced: DataFrame, by: Sequence[str], values: dict[str, Running]) -> DataFrame:
-    """For each slice of a group, what its earlier slices add up to."""
+    """For each slice of a group, what its earlier slices add up to.
+
+    This window sees one row per slice, at most ``_MAX_SLICES``, so Spark's warning that it has no partition
+    is harmless.
+    """
     summaries = sliced.groupBy("_slice", *by).agg(*(value.summary.alias(name) for name, value in values.items()))
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return summaries.select(

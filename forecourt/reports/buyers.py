@@ -141,15 +141,15 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _contacts(shop: Shop) -> DataFrame:
     """Each known user's email and complete home addresses, as SHA-256 digests that keep the shuffles narrow."""
+
+    def digest(*parts: Column | str) -> Column:
+        return F.sha2(F.to_json(F.array(*parts)), 256).alias("contact")
+
     email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
-    emails = shop.users.where(email != "").select("user_id", F.array(email).alias("parts"))
+    emails = shop.users.where(email != "").select("user_id", digest(email))
 
     home = ["address", "postcode", "country"]
     complete = shop.profiles.dropna(subset=home).where(~F.array_contains(F.array(*home), ""))
-    homes = complete.select("user_id", F.array(*home).alias("parts"))
-
-    digest = F.sha2(F.to_json("parts"), 256).alias("contact")
-    known_homes = lookup(
-        homes.select("user_id", digest), shop.users.select("user_id"), "user_id", keys_like=shop.profiles
-    )
-    return emails.select("user_id", digest).union(known_homes)
+    homes = complete.select("profile_id", "user_id", digest(*home))
+    known_homes = lookup(homes, shop.users.select("user_id"), "user_id", keys_like=shop.profiles)
+    return emails.unionByName(known_homes.drop("profile_id").distinct())

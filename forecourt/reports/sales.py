@@ -77,7 +77,7 @@ def top_models_by_country(spark: SparkSession, data_dir: str, *, k: int = 5) ->
     """The ``k`` models with the most revenue in each country, ties going by name."""
     shop = open_shop(spark, data_dir)
     orders = orders_with_product(shop, "make", "model").dropna(subset=["make", "model"])
-    details = lookup(shop.details.select("order_id", "user_id", "total"), buyer_countries(shop).dropna(), "user_id")
+    details = lookup(shop.details, buyer_countries(shop).dropna(), "user_id")
     sums = (
         sale_lines(shop, orders, details)
         .groupBy("country", "make", "model")

@@ -58,10 +58,9 @@ def join_within(
 
     reach = F.array(*(period(plus_seconds("ordered_at", sign * max_delay_seconds)) for sign in (-1, 1)))
     pairs = busy.join(
-        orders.withColumn("period", F.explode(F.array_distinct(reach))).withWatermark("ordered_at", lateness),
+        orders.withColumn("reached", F.explode(F.array_distinct(reach))).withWatermark("ordered_at", lateness),
         details.withColumn("period", period("paid_at")).withWatermark("paid_at", lateness),
-        "period",
-    )
+    ).where(F.col("reached") == F.col("period"))
     ordered_at, delay = F.col("ordered_at"), F.expr(f"INTERVAL {max_delay_seconds} SECONDS")
     timely = pairs.where(F.col("paid_at").between(ordered_at - delay, ordered_at + delay))
     return timely.withColumn("paired_at", F.greatest("ordered_at", "paid_at")).select(*TIMELY_PAIR.names)

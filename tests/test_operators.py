@@ -15,10 +15,13 @@ from forecourt.operators.graphs import connected_components, page_rank
 from forecourt.operators.keyed import lookup
 from forecourt.operators.ordered import assign_ids, last_known, lowest, peak, position, previous, running, total
 from forecourt.operators.quantiles import exact_medians
+from forecourt.schemas import MESSAGE
 from forecourt.session import session_settings
+from forecourt.streaming.orders import join_within
+from forecourt.streaming.pairs import BusyOrders
 from tests.brute_force import lowest_connected, power_iteration, serve_in_turn
 from tests.comparison import rows_of
-from tests.tables import frame
+from tests.tables import detail, frame, message, order
 
 LIKE_A_CLUSTER = {
     "spark.sql.shuffle.partitions": "16",
@@ -85,6 +88,15 @@ def test_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, skewed, how):
         assert largest_task_share(salted) < 0.2
 
 
+def test_the_bounded_join_spreads_much_sent_and_much_paid_orders(spark):
+    placed = frame(spark, [message(0, order(order_id)) for order_id in [1] * 5000 + [2]], MESSAGE)
+    paid = frame(spark, [message(0, detail(7, order_id)) for order_id in [1] + [2] * 5000], MESSAGE)
+    with session_settings(spark, LIKE_A_CLUSTER):
+        pairs = join_within(placed, paid, busy=BusyOrders.in_history(placed, paid))
+        assert pairs.count() == 10_000
+        assert largest_task_share(pairs) < 0.2
+
+
 def test_medians_are_exact_with_ties_and_a_hot_group(spark):
     random = Random(1)
     groups = {0: [random.random() for _ in range(25_000)], 1: [2.0], 2: [1.0, 1.0, 3.0, 3.0], 3: [1.0, 5.0, 5.0, 9.0]}
