@@ -82,8 +82,9 @@ class Lake(WritableShop):
         rows, partition_by = self.read(table), _partition_columns(table)
         packed = _laid_out(table, rows).hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, "id")
         with staging_folder(self.spark, self.root) as staging:
-            written = write_counted(packed, f"{staging}/load_run={max(self._last_run(table), 1)}", *partition_by)
-            copy = self.spark.read.schema(table.schema).parquet(staging)
+            load = f"{staging}/load_run={max(self._last_run(table), 1)}"
+            written = write_counted(packed, load, *partition_by)
+            copy = self.spark.read.schema(table.schema).parquet(load)
             if _fingerprint(table, copy) != _fingerprint(table, self.read(table)):
                 raise RuntimeError(f"the compacted copy of {table.name} differs from the dataset, which stays in use")
             files.move(self.spark, staging, self._generation_folder(table, self._generation(table) + 1))
