@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.session import shuffle_partitions
+from forecourt.session import estimated_bytes, shuffle_partitions
 
 # The hash of a key, and the number of salts to spread its rows over.
 HotKeys = Mapping[int, int]
@@ -74,6 +74,13 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     return {key: math.ceil(_SALTS_PER_TASK * rows / fair_share) for key, rows in top.items() if 2 * rows >= fair_share}
 
 
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], rows: str, total: int) -> HotKeys:
+    """``hot_keys`` from a table that has, once for each key, how many ``rows`` of a ``total`` it holds."""
+    fair_share = max(total / shuffle_partitions(counts.sparkSession), 2 * _MIN_SAMPLED)
+    hot = counts.where(2 * F.col(rows) >= fair_share).select(F.xxhash64(*keys), rows).collect()
+    return {key: math.ceil(_SALTS_PER_TASK * size / fair_share) for key, size in hot}
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -113,4 +120,4 @@ def _salt_count(key: Column, hot: HotKeys) -> Column:
 def _fits_a_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold

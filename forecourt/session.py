@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -49,3 +49,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size. It is close for stored tables, and far too high after joins."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
