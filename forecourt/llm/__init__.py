@@ -3,5 +3,6 @@
 Unless its docstring says otherwise, an operator takes a DataFrame with an integer ``doc_id`` and a ``text``, and
 returns every row with more columns. Other columns pass through, whatever their names; one that is named like a
 result column is replaced. An empty table gives an empty result. Several operators scan their input more than once,
-so pass them a stored table rather than a costly query.
+so pass them a stored table rather than a costly query. Operators that work on characters read bytes that aren't
+valid UTF-8 as U+FFFD.
 """

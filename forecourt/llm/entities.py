@@ -195,7 +195,7 @@ PATTERNED_KINDS = (
     ),
     EntityKind(
         "secret",
-        rf"(?:{_SECRET_LABEL})(?=[^\s\"']{{0,200}}?\d)[\w+/!@#$%^&*.~-]{{5,4000}}\p{{Alnum}}"
+        rf"(?:{_SECRET_LABEL})(?:(?<=[=\"'])|(?=\S{{0,200}}?\d))[\w+/!@#$%^&*.~-]{{5,}}\p{{Alnum}}"
         rf"|(?:{_KEY_PREFIX})(?=[\w-]{{0,200}}?[\dA-Z])[\w-]{{15,200}}\p{{Alnum}}",
         _draw_code,
         prefix=f"(?:{_SECRET_LABEL})?(?:(?:{_KEY_PREFIX})(?=.{{16}}))?",

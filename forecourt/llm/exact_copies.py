@@ -66,7 +66,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
-    """Each ``fingerprint`` with its number of ``rows``, if above one. Copies add a counter, not rows, to the shuffle."""
+    """Each ``fingerprint`` with its number of ``rows``, if above one. A task shuffles its copies as one count."""
 
     def build_filters(batches: Batches) -> Iterator[list]:
         seen = np.sort(np.concatenate([np.empty(0, np.int64), *(batch[0].to_numpy() for batch in batches)]))

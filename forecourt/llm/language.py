@@ -93,8 +93,9 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = 2_000) ->
     sample = labelled.where(lot < documents_per_language).select(
         number.alias("language"), F.floor(lot / _DOCUMENTS_PER_COUNT).alias("part"), "text"
     )
+    sample = sample.distinct().withColumn("text", F.make_valid_utf8("text"))
     with scratch_scope():
-        counts = map_groups(sample.distinct(), ["language", "part"], _count_grams, "language int, gram long, n long")
+        counts = map_groups(sample, ["language", "part"], _count_grams, "language int, gram long, n long")
         counts = store(counts.groupBy("language", "gram").agg(F.sum("n").alias("n")))
         totals = dict(counts.groupBy("language").sum("n").collect())
         rate = F.col("n") / F.lit([totals.get(language, 1) for language in range(len(sizes))])[F.col("language")]
@@ -118,7 +119,7 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
             if len(texts):
                 yield list(zip(*(shared.value.predict(text.as_py()) for text in texts)))
 
-    return with_computed(spread(docs), F.col("text"), predict, "lang_pred string, score double")
+    return with_computed(spread(docs), F.make_valid_utf8("text"), predict, "lang_pred string, score double")
 
 
 def drop_unidentified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25) -> DataFrame:

@@ -28,6 +28,7 @@ _FRAGMENTS = {
     "license": "licen[cs]e",
     "v": "(?:version |ver |v ?)?",
     "gpl": "general public licen[cs]e",
+    "anygpl": "[al]?gpl(?:v[23])?",
     "fsf": "(?: as published by the free software foundation)?(?: either)?",
     "cc": "creative commons attribution",
     "nc": "non ?commercial",
@@ -39,9 +40,9 @@ _FRAGMENTS = {
 
 # Each line has a label, keywords separated by slashes, and a pattern.
 _DENIALS = """
--  not  not {under}(?: gnu)? (?:[al]?gpl(?:v[23])?|{gpl}|mit|bsd|apache|mpl)(?: {license})?(?: {v}[1-3](?: [01])?)?
--  longer  no longer {under}(?: gnu)? (?:[al]?gpl(?:v[23])?|{gpl}|mit|bsd|apache)(?: {license})?(?: {v}[1-3](?: 0)?)?
--  compatible/incompatible  (?:in)?compatible with(?: the)?(?: gnu)? (?:[al]?gpl(?:v[23])?|{gpl})(?: {v}[1-3](?: [01])?)?
+-  not  not {under}(?: gnu)? (?:{anygpl}|{gpl}|mit|bsd|apache|mpl)(?: {license})?(?: {v}[1-3](?: [01])?)?
+-  longer  no longer {under}(?: gnu)? (?:{anygpl}|{gpl}|mit|bsd|apache)(?: {license})?(?: {v}[1-3](?: 0)?)?
+-  compatible/incompatible  (?:in)?compatible with(?: the)?(?: gnu)? (?:{anygpl}|{gpl})(?: {v}[1-3](?: [01])?)?
 -  domain  not (?:yet )?in the public domain
 -  commons  not {under} creative commons(?: {license})?
 """

@@ -93,6 +93,7 @@ def _summary(n_words: Column, found: Column) -> Column:
 
     def fields(detections: Column) -> Column:
         reported = F.concat(base, detections)
+        located = F.transform(detections, lambda one: one.dropFields("longest_first", "priority", "is_base"))
         return F.struct(
             n_words.cast("long").alias("n_words"),
             F.size(base).cast("long").alias("n_base"),
@@ -101,7 +102,7 @@ def _summary(n_words: Column, found: Column) -> Column:
             listed(base["label"]).alias("base_labels"),
             listed(reported["label"]).alias("labels"),
             F.coalesce(F.array_max(reported["confidence"]), F.lit(0.0)).alias("score"),
-            F.transform(detections, lambda one: one.dropFields("longest_first", "priority", "is_base")).alias("detections"),
+            located.alias("detections"),
         )
 
     return let(_resolved(F.filter(found, lambda detection: ~detection["is_base"])), fields)

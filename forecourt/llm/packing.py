@@ -45,7 +45,8 @@ def cut_into_pieces(
                 yield [doc_ids.take(owners), *columns, *([ids] if with_ids else [])]
                 doc_ids = doc_ids[len(encoded) :]
 
-    texts = spread(docs).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+    texts = spread(docs).select(F.col("doc_id").cast("long"), text.alias("text"))
     return map_batches(texts, cut, f"{_PIECE}, ids array<int>" if with_ids else _PIECE)
 
 

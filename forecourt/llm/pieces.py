@@ -34,7 +34,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, with_decoded: bool = False
             yield [ids, decoder.decode(ids)] if with_decoded else [ids]
 
     schema = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    return with_computed(spread(docs), _normalized(F.col("text"), model), encode, schema)
+    return with_computed(spread(docs), _normalized(F.make_valid_utf8("text"), model), encode, schema)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

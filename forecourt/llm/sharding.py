@@ -56,7 +56,9 @@ class FeistelPermutation:
         return values.astype(np.int64)
 
 
-def assign_shards(rows: DataFrame, shards: int, order: Sequence[Column | str] = ("doc_id",), seed: int = 0) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, order: Sequence[Column | str] = ("doc_id",), seed: int = 0
+) -> DataFrame:
     """Add each row's ``shard`` and its gapless ``slot`` there. The shards' row counts are at most one apart.
 
     Rows are numbered in ``order``, nulls first, and those that tie by a hash of all their columns, so the result

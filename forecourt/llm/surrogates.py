@@ -39,7 +39,7 @@ def configured_key(spark: SparkSession) -> str:
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Replace the personal data in ``text``, and add ``n_mentions`` and the sorted distinct ``kinds`` of what was found.
+    """Replace the personal data in ``text``, and add its ``n_mentions`` and sorted distinct ``kinds``.
 
     It finds e-mail addresses, labelled secrets and API keys, IBANs, card, phone and social security numbers, network
     addresses, and names that follow a title or start with a known given name. A name that a document introduces in
@@ -82,13 +82,13 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     seed = _keyed_hash(key, F.concat_ws(":", "kind", "attempt", "identity"))
     extra = F.floor(F.col("attempt") / _ATTEMPTS_PER_LENGTH).cast("int")
-    drawn = _by_kind(lambda kind: kind.draw, "identity", "seed", "extra")
+    drawn = _by_kind(lambda kind: kind.draw, "identity", "seed", "extra").alias("surrogate")
     # Values that are taken have no identity, so they come first.
     is_first_claim = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("identity")) == 1
     waiting = entities.where(~is_given_name)
     for attempt in range(_MAX_ATTEMPTS):
         seeded = waiting.withColumn("attempt", F.lit(attempt)).withColumn("extra", extra)
-        claims = seeded.withColumn("seed", F.explode(F.array(seed))).select("kind", "identity", drawn.alias("surrogate"))
+        claims = seeded.withColumn("seed", F.explode(F.array(seed))).select("kind", "identity", drawn)
         taken = reduce(DataFrame.union, assigned, entities.withColumn("surrogate", F.col("identity")))
         judged = claims.union(taken.withColumn("identity", F.lit(None))).withColumn("granted", is_first_claim)
         judged, found = store_measured(judged.dropna(subset="identity"), collisions=F.count_if(~F.col("granted")))

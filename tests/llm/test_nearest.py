@@ -22,7 +22,8 @@ def best_by_brute_force(matrix: np.ndarray, queries: range, k: int) -> list[tupl
 
 
 def clustered(rng: np.random.Generator) -> np.ndarray:
-    return 1_000 * np.vstack([np.eye(6, dtype=int), -np.eye(6, dtype=int)]).repeat(60, 0) + rng.integers(-3, 4, (720, 6))
+    centres = 1_000 * np.vstack([np.eye(6, dtype=int), -np.eye(6, dtype=int)])
+    return centres.repeat(60, axis=0) + rng.integers(-3, 4, (720, 6))
 
 
 def with_a_hot_vector(rng: np.random.Generator) -> np.ndarray:
@@ -54,8 +55,8 @@ def test_clustered_data_goes_only_to_its_own_cluster(spark):
 
 def test_odd_rows_and_huge_scores(spark):
     huge = 2**31 + 1
-    rows = [(1, [huge, 1]), (2, [huge]), (2, [huge]), (3, []), (4, None), (None, [5, 5]), (5, [1, None]), (6, [-(2**62)])]
-    vectors = vector_frame(spark, rows)
+    rows = [(1, [huge, 1]), (2, [huge]), (2, [huge]), (3, []), (4, None), (None, [5, 5])]
+    vectors = vector_frame(spark, [*rows, (5, [1, None]), (6, [-(2**62)])])
     assert rows_of(top_inner_products(vectors.where("vec_id IN (1, 4)"), vectors, 20)) == [
         (1, 1, 2, huge * huge),
         (1, 2, 3, 0),

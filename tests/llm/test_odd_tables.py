@@ -38,6 +38,15 @@ def test_other_columns_pass_through_and_only_result_columns_are_replaced(spark,
     assert {column for row in rows for column in CLASHING_NAMES if row[column] != "mine"} == replaced
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
+    # The broken text is made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "CAST(X'6F6BFF' AS string) AS text", "'xx' AS lang")
+    assert identify_language(docs, learn_languages(docs)).first().lang_pred == "xx"
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL))
+    assert encode_pieces(docs, model, with_decoded=True).first().decoded == "ok\ufffd"
+    assert cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER)).first().length == 3
+
+
 def test_operators_with_their_own_rows_ignore_other_columns(spark):
     docs = with_clashing_columns(spark, ODD_ROWS)
     assert find_near_copies(docs).count() == len(ODD_ROWS)

@@ -25,8 +25,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     data_dir = write_corpus(tmp_path, clean + rejected + copies + personal)
 
     results = results_by_stage(spark, read_documents(spark, data_dir), data_dir)
-    left = {name: sorted(row["doc_id"] for row in rows)[20:] for name, rows in results.items()}
-    assert left == {"language_id": [23, 24, 25], "exact_dedup": [24, 25], "near_dedup": [25], "pii": [25], "packing": [25]}
+    left = [sorted(row["doc_id"] for row in rows) for rows in results.values()]
+    assert left == [[*range(20), *others] for others in ([23, 24, 25], [24, 25], [25], [25], [25])]
     texts = {row["doc_id"]: row["text"] for row in results["pii"]}
     assert "nobody" not in texts.pop(25) and texts == {doc_id: text for doc_id, text, _ in clean}
 

@@ -52,7 +52,8 @@ def test_many_passes_and_hot_anchors_change_nothing(spark, length):
     rng.shuffle(texts)
     budget = SortBudget(bucket_windows=2_000, fan_out=4, scans=2)
     found = records(remove_repeated_passages(frame(spark, list(enumerate(texts))), length, budget))
-    assert {row["doc_id"]: spans_and_rest(row) for row in found} == remove_by_brute_force(dict(enumerate(texts)), length)
+    expected = remove_by_brute_force(dict(enumerate(texts)), length)
+    assert {row["doc_id"]: spans_and_rest(row) for row in found} == expected
 
 
 def test_edges_of_the_rule_and_odd_ids(spark):
@@ -67,7 +68,8 @@ def test_edges_of_the_rule_and_odd_ids(spark):
 
 def test_a_hot_anchor_is_spread_over_the_buckets_and_copies_travel_once():
     rng, windows, keys = random.Random(0), Windows(50, 64), range(64)
-    texts = [rng.randbytes(30) + b"a line that all of them share, word for word" + rng.randbytes(30) for _ in range(300)]
+    line = b"a line that all of them share, word for word"
+    texts = [rng.randbytes(30) + line + rng.randbytes(30) for _ in range(300)]
     data = np.frombuffer(b"".join(texts * 2), np.uint8)
     edges = np.arange(0, len(data) + 1, len(texts[0]))
     cut = Snippets.cut(windows, data, edges, np.arange(600), range(len(data) - 49), keys)
