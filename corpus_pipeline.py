@@ -15,7 +15,8 @@ from forecourt.llm.near_copies import drop_near_copies
 from forecourt.llm.packing import cut_into_pieces, pack_pieces
 from forecourt.llm.queries import PACKING_TOKENIZER
 from forecourt.llm.surrogates import configured_key, replace_personal_data
-from forecourt.llm.tasks import store, with_same_columns
+from forecourt.llm.tasks import with_same_columns
+from forecourt.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +59,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a data folder's documents. Each one's result is written as Parquet and read again."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
