@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.keyed import lookup
-from forecourt.operators.sales import buyer_countries, sale_lines
+from forecourt.operators.sales import buyer_countries, orders_with_product, sale_lines
 from forecourt.sources.exports import open_shop
 from forecourt.sources.scratch import materialize, materialize_measured
 from forecourt.sources.shop import Shop
@@ -15,6 +15,12 @@ SIGNALS = ("price", "quantity", "payment", "history")
 _MIN_PRICE_SPREAD = 0.1
 _MIN_AMOUNT_SPREAD = 0.25
 
+# The groups whose prices a sale is compared with, from coarse to fine.
+_PRICE_LEVELS = (("make",), ("make", "model", "category"), ("product_id",))
+
+# A coarser group's usual price weighs as much as this many orders of the finer one.
+_PRIOR_ORDERS = 0.5
+
 # The shop's amounts weigh as much as this many purchases of the buyer's own.
 _PRIOR_PURCHASES = 3
 
@@ -25,7 +31,8 @@ _PRICELESS_SURPRISE = 8.0
 def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sale line, how surprising each of four signals is, their sum ``score`` and the ``main_reason``.
 
-    * ``price_score``: the order's price per unit, against the median and quartiles of its product.
+    * ``price_score``: the order's price per unit, against the other orders of its product or, where those
+      are few, of its model and make.
     * ``quantity_score``: how rare a quantity of that size is.
     * ``payment_score``: how rare the payment method is in the buyer's country.
     * ``history_score``: the amount, against the buyer's other purchases.
@@ -34,29 +41,28 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     the four are on one scale and can be added.
     """
     shop = open_shop(spark, data_dir)
-    lines, amounts = materialize_measured(
-        _described_lines(shop), mean=F.avg("log_amount"), spread=F.stddev_pop("log_amount")
+    lines, overall = materialize_measured(
+        _described_lines(shop),
+        amount=F.avg("log_amount"),
+        amount_spread=F.stddev_pop("log_amount"),
+        price=F.avg("log_price"),
+        price_spread=F.stddev_pop("log_price"),
     )
+    overall = {name: value or 0.0 for name, value in overall.items()}
 
-    quartiles = lines.groupBy("product_id").agg(
-        F.percentile_approx("log_price", [0.25, 0.5, 0.75], 1000).alias("quartiles")
-    )
     histories = lines.groupBy("user_id").agg(F.count("*").alias("purchases"), F.sum("log_amount").alias("log_amounts"))
-    compared = lines
+    compared = _with_price_norms(lines, overall["price"], overall["price_spread"])
     for keys, norms in (
-        (["product_id"], quartiles),
         (["user_id"], histories),
         (["size_class"], _rarity(lines, "size_class", [], "quantity_score")),
         (["country", "payment"], _rarity(lines, "payment", ["country"], "payment_score")),
     ):
         compared = lookup(compared, materialize(norms), keys, keys_like=lines)
 
-    low, median, high = (F.col("quartiles")[index] for index in range(3))
-    # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-    price_deviation = (F.col("log_price") - median) / F.greatest((high - low) / 1.349, F.lit(_MIN_PRICE_SPREAD))
-    other_amounts = F.col("log_amounts") - F.col("log_amount") + _PRIOR_PURCHASES * (amounts["mean"] or 0.0)
+    price_deviation = (F.col("log_price") - F.col("usual_price")) / F.greatest("spread", F.lit(_MIN_PRICE_SPREAD))
+    other_amounts = F.col("log_amounts") - F.col("log_amount") + _PRIOR_PURCHASES * overall["amount"]
     usual_amount = other_amounts / (F.col("purchases") - 1 + _PRIOR_PURCHASES)
-    amount_deviation = (F.col("log_amount") - usual_amount) / max(amounts["spread"] or 0.0, _MIN_AMOUNT_SPREAD)
+    amount_deviation = (F.col("log_amount") - usual_amount) / max(overall["amount_spread"], _MIN_AMOUNT_SPREAD)
     scored = compared.withColumns(
         {
             "price_score": F.coalesce(_surprise(price_deviation), F.lit(_PRICELESS_SURPRISE)),
@@ -84,10 +90,11 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _described_lines(shop: Shop) -> DataFrame:
     """Sale lines with what the signals look at. Prices use the whole order, so split payments look normal."""
-    paid = shop.details.groupBy("order_id").agg(F.sum("total").alias("amount"))
+    paid = shop.details.groupBy("order_id").agg(F.sum("total").alias("amount"), F.min("detail_id").alias("first_id"))
+    orders = orders_with_product(shop, "make", "model", "category", how="left").join(paid, "order_id")
     details = lookup(shop.details, buyer_countries(shop), "user_id", "left").fillna({"country": ""})
     quantity = F.coalesce("quantity", F.lit(0)).cast("double")
-    return sale_lines(shop, shop.orders.join(paid, "order_id"), details).withColumns(
+    return sale_lines(shop, orders, details).withColumns(
         {
             "log_price": F.log(F.try_divide("amount", "quantity")),
             "log_amount": F.log1p(F.abs("amount")),
@@ -97,6 +104,33 @@ def _described_lines(shop: Shop) -> DataFrame:
     )
 
 
+def _with_price_norms(lines: DataFrame, shop_price: float, shop_spread: float) -> DataFrame:
+    """Add the ``usual_price`` and its ``spread``, in logarithms, as the orders other than the line's own show them."""
+    price = F.when(F.col("detail_id") == F.col("first_id"), F.col("log_price"))
+    low, lower_middle, upper_middle, high = (F.col("quantiles")[index] for index in range(4))
+    median_of_others = F.when(F.col("log_price") >= upper_middle, lower_middle).otherwise(upper_middle)
+
+    def refined(coarse: str, fine: Column, evidence: Column) -> Column:
+        blend = (_PRIOR_ORDERS * F.col(coarse) + evidence * fine) / (_PRIOR_ORDERS + evidence)
+        return F.when(evidence > 0, blend).otherwise(F.col(coarse))
+
+    norms = {
+        "usual_price": refined("usual_price", median_of_others, F.col("orders") - 1),
+        # Normal quartiles lie 1.349 standard deviations apart. Among four orders, one outlier can be a quartile.
+        "spread": refined("spread", (high - low) / 1.349, F.col("orders") - 4),
+    }
+    compared = lines.withColumns({"usual_price": F.lit(shop_price), "spread": F.lit(shop_spread)})
+    for level in _PRICE_LEVELS:
+        grouped = lines.withColumn("group", F.struct(*level))
+        prices = grouped.groupBy("group").agg(
+            F.count(price).alias("orders"),
+            F.percentile_approx(price, [0.25, 0.499, 0.501, 0.75], 1000).alias("quantiles"),
+        )
+        found = lookup(compared.withColumn("group", F.struct(*level)), materialize(prices), "group", keys_like=grouped)
+        compared = found.withColumns(norms).drop(*prices.columns)
+    return compared
+
+
 def _rarity(lines: DataFrame, value: str, within: list[str], name: str) -> DataFrame:
     """The log of how many times more often a group's commonest value occurs than each value does."""
     counts = lines.groupBy(*within, value).count()

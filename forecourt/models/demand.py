@@ -15,10 +15,18 @@ from forecourt.sources.scratch import materialize, materialize_measured
 HORIZON_DAYS = 28
 
 _BASELINE_DAYS = 28
-_CALENDAR_DAYS = 730
 _HALF_LIFE_DAYS = 120
 _MONTH_END_DAYS = 3
-_MIN_DAYS_FOR_CALENDAR = 56
+
+# Days without any order count as zeros for this long. After that the shop is taken to have been closed.
+_QUIET_DAYS = 14
+
+# The trend levels off over about this many days into the past, so that ancient dates can't blow it up.
+_TREND_DAYS = 1000
+
+# With so many selling days, the weekly and monthly pattern and the trend are each believed by half.
+_DAYS_FOR_PATTERN = 7
+_DAYS_FOR_TREND = 90
 
 
 def demand_forecast(
@@ -31,12 +39,9 @@ def demand_forecast(
     dated on or after ``first_day`` is learned from.
     """
     day = F.col("order_date")
-    sales, history = materialize_measured(
-        daily_make_sales(open_shop(spark, data_dir)),
-        days=F.collect_set(F.when(_age(first_day).between(1, _CALENDAR_DAYS), day)),
-    )
+    sales = materialize(daily_make_sales(open_shop(spark, data_dir)))
     past = sales.where(day < first_day)
-    expected_orders, exposure = _shop_calendar(past, history["days"], first_day)
+    expected_orders, exposure = _shop_calendar(past, first_day)
 
     levels = past.groupBy("make").agg(
         (F.greatest(F.sum(F.col("units") * _recency(first_day)), F.lit(0.0)) / exposure).alias("level"),
@@ -56,28 +61,26 @@ def demand_forecast(
     )
 
 
-def _shop_calendar(past: DataFrame, selling_days: list[date], first_day: date) -> tuple[Column, float]:
-    """The shop's expected orders on ``order_date``, and their recency-weighted sum over the past.
+def _shop_calendar(past: DataFrame, first_day: date) -> tuple[Column, float]:
+    """The shop's expected orders on ``order_date``, and their recency-weighted sum over the whole past.
 
     They come from a Poisson model of trend, weekday and month end. It counts orders and not units, so that
-    a fleet order doesn't bend it. Too short a history gives a flat calendar.
+    a fleet order doesn't bend it. The shorter the history, the more its terms shrink toward a flat calendar.
     """
-    yesterday, day = first_day - timedelta(days=1), F.col("order_date")
-    every_day = F.explode(F.sequence(F.lit(min(selling_days, default=yesterday)), F.lit(yesterday)))
-    calendar = past.sparkSession.range(1).select(every_day.alias("order_date"))
-    days = materialize(calendar.join(past.groupBy(day).agg(F.sum("order_count").alias("orders")), "order_date", "left"))
-
-    expected = F.lit(1.0)
-    if len(selling_days) >= _MIN_DAYS_FOR_CALENDAR:
-        features = [
-            _age(first_day) / 20,
-            F.datediff(F.last_day(day), day) < _MONTH_END_DAYS,
-            *(F.weekday(day) == weekday for weekday in range(1, 7)),
-        ]
-        expected = F.exp(
-            fit_linear_predictor(days, F.coalesce("orders", F.lit(0)), features, "poisson", _recency(first_day))
-        )
-    return expected, days.agg(F.sum(expected * _recency(first_day))).first()[0]
+    day, yesterday = F.col("order_date"), F.lit(first_day - timedelta(days=1))
+    sold, history = materialize_measured(past.groupBy(day).agg(F.sum("order_count").alias("orders")), days=F.count("*"))
+    open_days = sold.select(F.explode(F.sequence(day, F.least(day + _QUIET_DAYS, yesterday))).alias("order_date"))
+    days = open_days.union(past.sparkSession.range(1).select(yesterday)).distinct().join(sold, "order_date", "left")
+
+    def belief(half_at: int) -> float:
+        return history["days"] ** 2 / (history["days"] ** 2 + half_at**2)
+
+    trend = F.tanh(_age(first_day) / _TREND_DAYS) * _TREND_DAYS / 20
+    pattern = [F.datediff(F.last_day(day), day) < _MONTH_END_DAYS, *(F.weekday(day) == n for n in range(1, 7))]
+    beliefs = [belief(_DAYS_FOR_TREND), *[belief(_DAYS_FOR_PATTERN)] * len(pattern)]
+    orders, weight = F.coalesce("orders", F.lit(0)), _recency(first_day)
+    expected = F.exp(fit_linear_predictor(days, orders, [trend, *pattern], "poisson", weight, beliefs))
+    return expected, days.agg(F.sum(expected * weight)).first()[0]
 
 
 def _age(first_day: date) -> Column:

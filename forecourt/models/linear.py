@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 
 def fit_linear_predictor(
-    training: DataFrame, label: Column, features: Sequence[Column], family: str, weight: Column | None = None
+    training: DataFrame,
+    label: Column,
+    features: Sequence[Column],
+    family: str,
+    weight: Column | None = None,
+    beliefs: Sequence[float] | float = 1.0,
 ) -> Column:
     """Fit ``label`` on non-null ``features`` and return the fitted value on the scale of the family's link.
 
     Features are rounded to steps of 0.05 and equal rows merged into one weighted row. The iterations then
     pass over a grid, whose size levels off however many rows there are. A slight ridge copes with constant
-    or repeated features.
+    or repeated features. ``beliefs`` from 0 to 1 shrink the fitted terms, feature by feature.
     """
     point = F.array(*(F.rint(feature.cast("double") * 20) / 20 for feature in features))
     rows = (
@@ -29,5 +34,6 @@ def fit_linear_predictor(
         model = regression.fit(rows)
     finally:
         rows.unpersist()
-    terms = (float(factor) * feature.cast("double") for factor, feature in zip(model.coefficients, features))
+    factors = model.coefficients.toArray() * beliefs
+    terms = (float(factor) * feature.cast("double") for factor, feature in zip(factors, features))
     return sum(terms, F.lit(model.intercept))

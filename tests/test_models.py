@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -39,6 +39,26 @@ def test_the_forecast_beats_a_flat_mean_without_seeing_the_future(spark, medium_
     assert_same_rows(rows_of(demand_forecast(spark, tampered_dir).drop("actual")), rows_of(result.drop("actual")))
 
 
+def weekly_shop(make_data, history_days, *more_orders):
+    """A shop that sells twice as much on Saturdays, from so many days before the forecast until its end."""
+    rng, days = np.random.default_rng(0), [date(2024, 6, 3) + timedelta(days=n) for n in range(-history_days, 28)]
+    sold = [(day, 1, 1) for day in days for _ in range(rng.poisson(80 if day.weekday() == 5 else 40))]
+    return make_data(**TINY_SHOP | {"car_orders": [(n, *order) for n, order in enumerate([*sold, *more_orders])]})
+
+
+@pytest.mark.parametrize("history_days", [35, 55])
+def test_the_forecast_beats_a_flat_mean_on_a_short_history(spark, make_data, history_days):
+    days = demand_forecast(spark, weekly_shop(make_data, history_days)).toPandas()
+    assert ((days.forecast - days.actual) ** 2).sum() < 0.5 * ((days.baseline - days.actual) ** 2).sum()
+
+
+def test_the_forecast_does_not_jump_as_history_ages(spark, make_data):
+    shops = (weekly_shop(make_data, 60, (date(2024, 6, 3) - timedelta(days=age), 1, 1)) for age in (730, 731))
+    before, after = (demand_forecast(spark, shop).toPandas().forecast.sum() for shop in shops)
+    assert after == pytest.approx(before, rel=0.01)
+    assert after == pytest.approx(4 * 320, rel=0.25)
+
+
 def test_prices_halve_the_error_of_the_median_without_seeing_the_future(spark, medium_dir, tampered_dir):
     result, priced = price_model(spark, medium_dir), plain_sql("priced_orders")
     priced = f"SELECT * FROM ({priced}) WHERE product_id IN (SELECT id FROM products)"
@@ -154,6 +174,17 @@ def test_planted_anomalies_get_the_highest_scores_for_the_right_reasons(spark, m
     assert rows_of(strangest) == [(400, "price"), (401, "quantity"), (402, "payment")]
 
 
+def test_a_products_only_sale_is_compared_with_its_model(spark, make_data):
+    products = [(number, "Saloon", None, 11, "Arvelo", "Tessary", 2020) for number in (1, 2, 3)]
+    # Made up for the test: product 2 is sold once, at a hundred times its model's price.
+    sales = [(2, 2_000_000), (3, 20_100), *((1, 20_000 + 10 * number) for number in range(40))]
+    orders = [(number, SUNDAY, product_id, 1) for number, (product_id, _) in enumerate(sales)]
+    details = [(number, number, "card", amount, 21) for number, (_, amount) in enumerate(sales)]
+    scores = sale_anomaly_scores(spark, make_data(products=products, car_orders=orders, order_detail=details))
+    mispriced, *others = (score for _, score in rows_of(scores.select("detail_id", "price_score")))
+    assert mispriced > 10 and max(others) < 0.5
+
+
 @pytest.mark.parametrize(
     ("job", "column", "highest"),
     [
