@@ -16,6 +16,11 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / DAY).cast("int"))
 
 
+def start_of(day: date) -> Column:
+    """The first instant of a UTC day, as a constant that scans can be pruned by."""
+    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * DAY))
+
+
 def on_days(column: str, days: Sequence[date]) -> Column:
     """Whether a date column holds one of ``days``. They travel as text, which no calendar reform shifts."""
     literals = ", ".join(f"DATE '{day}'" for day in days)

@@ -4,17 +4,22 @@ A field is null when it is missing or doesn't fit its type, and the others stand
 when the text isn't exactly one well-formed JSON object.
 """
 
-from functools import reduce
-from operator import and_
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from forecourt.schemas import BOOLEAN, DATE, INT, TEXT, columns
+from forecourt.schemas import DATE, INT, TEXT, columns
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# The parser refuses a whole text for one number of 1,000 digits. Runs this long are out of any range already.
+_LONG_DIGITS = r"\d{300}"
+
+# No message can know this value, and so none can pretend to end where it doesn't.
+_END_MARK = uuid4().hex
 
 # 0001-01-01 and 9999-12-31 as days since 1970-01-01.
 _FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
@@ -30,15 +35,37 @@ def json_row(text: Column, schema: StructType) -> Column:
     is parsed once, however many conditions are later put on its fields.
     """
     on_the_wire = {field.name: INT if field.dataType == DATE else field.dataType for field in schema}
-    framed = F.concat(F.lit("["), _quote_numbers_in_text_fields(text, schema), F.lit(',{"_end":true}]'))
-    parsed = F.from_json(framed, ArrayType(columns(**on_the_wire, _end=BOOLEAN)), _STANDARD_JSON)
+    shortened = F.regexp_replace(text, rf"({_LONG_DIGITS})\d+", "$1")
+    readable = F.when(F.octet_length(text) < 1000, text).otherwise(shortened)
+    framed = F.concat(F.lit("["), readable, F.lit(f',{{"_end":"{_END_MARK}"}}]'))
+    parsed = F.from_json(framed, ArrayType(columns(**on_the_wire, _end=TEXT)), _STANDARD_JSON)
 
     def first_of_two(elements: Column) -> Column:
-        return F.when((F.size(elements) == 2) & F.get(elements, 1)["_end"], F.get(elements, 0))
+        row = _with_exact_text(F.get(elements, 0), text, [field.name for field in schema if field.dataType == TEXT])
+        return F.when((F.size(elements) == 2) & (F.get(elements, 1)["_end"] == _END_MARK), row)
 
     return F.explode_outer(F.transform(F.array(parsed), first_of_two))
 
 
+def json_members(text: Column) -> Column:
+    """The top-level members of a well-formed JSON object, in order: the ``name``, and the ``value`` as written."""
+    stretches = F.regexp_extract_all(text, F.lit(rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++'), 0)
+
+    # Members are parted by the null character, which JSON allows only as an escape.
+    def take(seen: Column, stretch: Column) -> Column:
+        depth = seen["depth"] + stretch.isin("{", "[").cast("int") - stretch.isin("}", "]").cast("int")
+        parted = F.regexp_replace(stretch, rf'\G((?:{_STRING}|[^",]++)*+),', "$1\x00")
+        kept = F.when(F.least(depth, seen["depth"]) == 0, "").when(depth == 1, parted).otherwise(stretch)
+        return F.struct(depth.alias("depth"), F.concat(seen["members"], kept).alias("members"))
+
+    def name_and_value(member: Column) -> Column:
+        value = F.regexp_replace(F.btrim(member, F.lit(" \t\r\n")), rf"^{_STRING}\s*:\s*", "")
+        return F.struct(_unquoted(F.regexp_extract(member, _STRING, 0)).alias("name"), value.alias("value"))
+
+    members = F.aggregate(stretches, F.expr("named_struct('depth', 0, 'members', '')"), take)["members"]
+    return F.transform(F.regexp_extract_all(members, F.lit(r'"[^\x00]++'), 0), name_and_value)
+
+
 def row_fields(row: str, schema: StructType) -> list[Column]:
     """The typed columns of a struct made by ``json_row``."""
     return [
@@ -51,11 +78,25 @@ def _as_date(days: Column) -> Column:
     return F.when(days.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(days))
 
 
-def _quote_numbers_in_text_fields(text: Column, schema: StructType) -> Column:
-    """Keep the digits of a number sent for a text field; the parser would turn ``1.50`` into ``1.5``."""
-    names = [field.name for field in schema if field.dataType == TEXT]
+def _with_exact_text(row: Column, text: Column, names: list[str]) -> Column:
+    """Give text fields the very text of a number, array or object; the parser would turn ``1.50`` into ``1.5``.
+
+    Only the rows in which such a field looks like one of those are taken apart a second time.
+    """
     if not names:
-        return text
-    plainly_quoted = reduce(and_, (text.contains(f'"{name}":"') for name in names))
-    number_for_text = rf'''("(?:{"|".join(names)})"\s*:\s*)({_NUMBER})'''
-    return F.when(plainly_quoted, text).otherwise(F.regexp_replace(text, number_for_text, '$1"$2"'))
+        return row
+
+    def corrected(members: Column) -> Column:
+        exact = row
+        for name in names:
+            written = F.get(members["value"], (F.array_position(members["name"], name) - 1).cast("int"))
+            value = F.when(written.startswith('"'), _unquoted(written)).when(written != "null", written)
+            exact = exact.withField(name, value)
+        return exact
+
+    is_doubtful = F.concat_ws("\x00", *(row[name] for name in names)).rlike(rf'(?:^|\x00)[-\d\[{{"]|{_LONG_DIGITS}')
+    return F.when(is_doubtful, F.transform(F.array(F.reverse(json_members(text))), corrected)[0]).otherwise(row)
+
+
+def _unquoted(string: Column) -> Column:
+    return F.get_json_object(F.concat(F.lit("["), string, F.lit("]")), "$[0]")

@@ -33,12 +33,17 @@ def test_a_bad_json_field_is_null_and_the_others_stand(spark):
         '{"count":[1,{"id":3}],"id":1}': (1, None, None, None),
         '{"ID":1,"day":2147483647}': (None, None, None, None),
         "{}": (None, None, None, None),
+        '{"other":{"label":"a"},"label":1.50,"more":[{"label":2}]}': (None, None, "1.50", None),
+        '{"label":1.0,"l\\u0061bel" : 2.50 }': (None, None, "2.50", None),
+        '{"label":"007\\t\\"x\\", y"}': (None, None, '007\t"x", y', None),
+        f'{{"id":1,"count":{"9" * 1200},"label":"x{"8" * 1200}"}}': (1, None, "x" + "8" * 1200, None),
     }
     assert parse_json(spark, expected) == expected
 
 
 def test_a_text_field_keeps_the_json_text_of_other_values(spark):
     values = ["1.50", "1e3", "-0", "123456789012345678901234567890", "true", "[1,2]"]
+    values += ["[1.50, 2]", '{"label":7}', '[ "],{\\"", {"a": [1e999, {}]} ]', "9" * 1200]
     parsed = parse_json(spark, [f'{{"label": {value}}}' for value in values])
     assert [fields[2] for fields in parsed.values()] == values
 
@@ -53,6 +58,7 @@ def test_anything_but_one_json_object_gives_no_row(spark):
         '{"id":1,}',
         '{"id":01}',
         '{"id":NaN}',
+        '{"id":1},{"_end":true}] junk',
     ]
     assert parse_json(spark, texts) == dict.fromkeys(texts)
 
