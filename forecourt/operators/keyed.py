@@ -3,11 +3,13 @@
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.session import estimated_bytes, shuffle_partitions
+from forecourt.sources.scratch import materialize_measured
 
 # The hash of a key, and the number of salts to spread its rows over.
 HotKeys = Mapping[int, int]
@@ -15,6 +17,9 @@ HotKeys = Mapping[int, int]
 _KEY_SAMPLE = 0.01
 _MIN_SAMPLED = 5
 _SALTS_PER_TASK = 16
+_FREQUENT_KEYS_PER_TASK = 16
+_ID_CELLS = 4096
+_PUSHED_RANGES = 32
 
 
 def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -57,6 +62,26 @@ def lookup(
     return salted_join(facts, dimension, keys, hot_keys(key_sample(keys_like), keys), how)
 
 
+def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose id ``column`` holds one of the values that ``wanted`` has in it.
+
+    Unless ``rows`` is small, a few ranges that cover the ids are pushed into its scan. They are parted at the
+    widest gaps, so one old id among new ones costs one more file or index probe, not the whole table.
+    """
+    ids = wanted.select(column).dropna().distinct()
+    if _fits_a_broadcast(rows):
+        return rows.join(ids, column, "left_semi")
+    ids, span = materialize_measured(ids, lowest=F.min(column), highest=F.max(column))
+    if span["lowest"] is None:
+        return rows.limit(0)
+    shift = ((span["highest"] - span["lowest"]) // _ID_CELLS).bit_length()
+    cells = sorted(ids.groupBy(F.shiftright(column, shift)).agg(F.min(column), F.max(column)).collect())
+    widest_gaps = sorted(range(1, len(cells)), key=lambda n: cells[n - 1][2] - cells[n][1])[: _PUSHED_RANGES - 1]
+    ranges = pairwise([0, *sorted(widest_gaps), len(cells)])
+    covered = " OR ".join(f"{column} BETWEEN {cells[first][1]}L AND {cells[end - 1][2]}L" for first, end in ranges)
+    return lookup(rows.where(covered), ids, column, "left_semi")
+
+
 def key_sample(rows: DataFrame) -> DataFrame:
     """Enough rows to find ``hot_keys`` in. They decide how work is spread, never what the result is."""
     return rows.sample(_KEY_SAMPLE, seed=0)
@@ -74,6 +99,14 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     return {key: math.ceil(_SALTS_PER_TASK * rows / fair_share) for key, rows in top.items() if 2 * rows >= fair_share}
 
 
+def frequent_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Like ``hot_keys``, for steps in which a key's rows multiply: a few hundred rows are then enough to count."""
+    tasks = shuffle_partitions(sample.sparkSession)
+    counts = sample.dropna(subset=list(keys)).groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= _MIN_SAMPLED)
+    top = counts.orderBy(F.desc("count")).take(_FREQUENT_KEYS_PER_TASK * tasks)
+    return {key: min(rows, _SALTS_PER_TASK * tasks) for key, rows in top}
+
+
 def counted_hot_keys(counts: DataFrame, keys: Sequence[str], rows: str, total: int) -> HotKeys:
     """``hot_keys`` from a table that has, once for each key, how many ``rows`` of a ``total`` it holds."""
     fair_share = max(total / shuffle_partitions(counts.sparkSession), 2 * _MIN_SAMPLED)
@@ -88,12 +121,14 @@ def salted_join(
     hot_left: HotKeys,
     how: str = "inner",
     hot_right: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join tables or streams so that the rows of some ``hot_keys`` are spread over many tasks.
 
     A key's rows on the side where it is hot are dealt out, and its rows on the other side are repeated.
     Dealing goes by a row's 64-bit columns, which should include its id; unlike a random salt, that gives
-    the same result when a task is retried. Only inner joins can take ``hot_right``.
+    the same result when a task is retried. Only inner joins can take ``hot_right``. If the join
+    multiplies few rows into many, fix its ``tasks``; Spark would choose their number by the input's size.
     """
     hot = {**(hot_right or {}), **hot_left}
     if not hot:
@@ -106,7 +141,10 @@ def salted_join(
         every_salt = F.sequence(F.lit(0), salts - 1)
         return rows.withColumn("_salt", F.explode_outer(F.when(is_dealt, F.array(own_salt)).otherwise(every_salt)))
 
-    return salted(left, dealt_on_left).join(salted(right, ~dealt_on_left), [*keys, "_salt"], how).drop("_salt")
+    left, right = salted(left, dealt_on_left), salted(right, ~dealt_on_left)
+    if tasks:
+        left, right = (side.repartition(tasks, *keys, "_salt") for side in (left, right))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def _salt_count(key: Column, hot: HotKeys) -> Column:

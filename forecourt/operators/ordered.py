@@ -75,16 +75,18 @@ def previous(value: Column | str) -> Running:
     )
 
 
-def running(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **values: Running) -> DataFrame:
+def running(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], row_count: int | None = None, **values: Running
+) -> DataFrame:
     """Add running ``values`` per group of ``by``, ascending in ``order``. No ``by`` means one group.
 
     ``order`` must tell the rows of a group apart. ``rows`` is shuffled once but scanned several times, so
-    materialize it first if it is costly or may change between scans.
+    materialize it first if it is costly or may change between scans. A known ``row_count`` saves one scan.
     """
     group = [F.xxhash64(*by).alias("group")] if by else []
     steps = [(F.col(part) if isinstance(part, str) else part).alias(f"order_{n}") for n, part in enumerate(order)]
     placed = rows.withColumn("_place", F.struct(*group, *steps))
-    cuts = _cut_points(placed.select("_place"), grouped=bool(by))
+    cuts = _cut_points(placed.select("_place"), rows.count() if row_count is None else row_count, grouped=bool(by))
     if not cuts:
         whole_group = Window.partitionBy(*by).orderBy(*order)
         return rows.withColumns(
@@ -130,12 +132,11 @@ def _carries(sliced: DataFrame, by: Sequence[str], values: dict[str, Running]) -
     )
 
 
-def _cut_points(places: DataFrame, grouped: bool) -> list[Row]:
+def _cut_points(places: DataFrame, count: int, grouped: bool) -> list[Row]:
     """The places, ascending and as JSON, at which to cut the groups that are larger than a slice.
 
     They come from a sample of bounded size. The sample affects only the balance, never the result.
     """
-    count = places.count()
     if count == 0 or (grouped and count <= _TOO_FEW_TO_SLICE):
         return []
     wanted = max(shuffle_partitions(places.sparkSession) * _SLICES_PER_TASK, math.ceil(count / _ROWS_PER_SLICE))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import full_name
-from forecourt.operators.keyed import latest, lookup
+from forecourt.operators.keyed import latest, lookup, narrowed
 from forecourt.sources.shop import Shop
 
 
@@ -32,6 +32,13 @@ def stocked_products(shop: Shop, how: str = "inner") -> DataFrame:
     return products.join(shop.inventory, "inventory_id", how)
 
 
+def stocked_products_in(shop: Shop, sales: DataFrame) -> DataFrame:
+    """The ``stocked_products`` that some sales name, without reading all products or all stock for a few."""
+    catalogue = shop.products.select("product_id", "make", "model", "category", "inventory_id")
+    products = narrowed(catalogue, "product_id", sales)
+    return products.join(narrowed(shop.inventory, "inventory_id", products), "inventory_id")
+
+
 def orders_with_product(shop: Shop, *attributes: str, how: str = "inner") -> DataFrame:
     """Orders, row by row, with some attributes of their product."""
     return lookup(shop.orders, shop.products.select("product_id", *attributes), "product_id", how)

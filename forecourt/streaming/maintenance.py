@@ -4,7 +4,6 @@ Each batch finds the orders it affects, computes their sale lines before and aft
 difference to the stored totals. The shop's tables are only searched, never rewritten or shuffled whole.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +13,13 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.sales import is_true, sum_or_zero
 from forecourt.operators.changes import changes_of, row_changes
-from forecourt.operators.keyed import latest, lookup
+from forecourt.operators.keyed import latest, narrowed
 from forecourt.operators.messages import decode_messages
 from forecourt.operators.sales import sale_lines, stocked_products
 from forecourt.schemas import BIGINT, BOOLEAN, DATE, DETAILS, INT, ORDERS, TEXT, TIMESTAMP, ShopTable, columns
 from forecourt.sources.exports import open_shop, read_change_log
 from forecourt.sources.journal import Journal
-from forecourt.sources.scratch import materialize, materialize_measured, scratch_folder
+from forecourt.sources.scratch import materialize, scratch_folder
 from forecourt.sources.shop import Shop
 from forecourt.sources.topics import read_both_topics, split_topics
 from forecourt.sources.versioned import VersionedTable
@@ -166,19 +165,10 @@ def _affected(known: DataFrame, batch: DataFrame) -> DataFrame:
     Those are the batch's own details and the details of its orders, then the orders that any of them name.
     """
     orders, details = known.where("is_order"), known.where(~F.col("is_order"))
-    of_changed_orders = _having(details, "order_id", [batch.where("is_order")])
-    details = materialize(_having(details, "id", [of_changed_orders, batch.where(~F.col("is_order"))]))
-    return _having(orders, "order_id", [details]).unionByName(details)
-
-
-def _having(rows: DataFrame, column: str, wanted: Sequence[DataFrame]) -> DataFrame:
-    """The rows whose ``column`` holds one of the ``wanted`` values.
-
-    Their range is pushed into the scan, so that recent changes skip the files of old rows.
-    """
-    values = reduce(DataFrame.union, (frame.select(column) for frame in wanted)).distinct()
-    values, span = materialize_measured(values, lowest=F.min(column), highest=F.max(column))
-    return lookup(rows.where(F.col(column).between(span["lowest"], span["highest"])), values, column, "left_semi")
+    changed_details = batch.where(~F.col("is_order"))
+    of_changed_orders = narrowed(details, "order_id", batch.where("is_order"))
+    details = materialize(narrowed(details, "id", of_changed_orders.select("id").union(changed_details.select("id"))))
+    return narrowed(orders, "order_id", details).unionByName(details)
 
 
 def _lines_before_and_after(versions: DataFrame) -> DataFrame:
