@@ -10,26 +10,34 @@ from forecourt.schemas import DETAILS, ORDERS, ShopTable
 def decode_messages(messages: DataFrame, table: ShopTable) -> DataFrame:
     """Add the table's columns, and ``is_object``: whether the value was one well-formed JSON object."""
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    partition = F.col("msg_partition") if "msg_partition" in messages.columns else F.lit(None)
+    messages = messages.withColumn("msg_partition", F.coalesce(partition, F.lit(0)))
     parsed = messages.withColumn("_row", json_row(text, table.schema))
     return parsed.select(
         *messages.columns, F.col("_row").isNotNull().alias("is_object"), *row_fields("_row", table.schema)
     )
 
 
-def order_messages(messages: DataFrame) -> DataFrame:
-    """One row per message of the order topic, named like ``Shop.orders``."""
-    return decode_messages(messages, ORDERS).select(
-        "msg_offset",
-        "msg_ts",
-        F.col("id").alias("order_id"),
-        F.col("created_at").alias("order_date"),
-        "product_id",
-        "quantity",
+def order_messages(messages: DataFrame, *more: str) -> DataFrame:
+    """One row per message of the order topic, named like ``Shop.orders``, with any ``more`` of its columns."""
+    return decode_messages(messages, ORDERS).selectExpr(
+        "msg_offset", "msg_ts", "id AS order_id", "created_at AS order_date", "product_id", "quantity", *more
     )
 
 
-def detail_messages(messages: DataFrame) -> DataFrame:
-    """One row per message of the detail topic, named like ``Shop.details``."""
-    return decode_messages(messages, DETAILS).select(
-        "msg_offset", "msg_ts", F.col("id").alias("detail_id"), "order_id", "payment", "total", "user_id"
+def detail_messages(messages: DataFrame, *more: str) -> DataFrame:
+    """One row per message of the detail topic, named like ``Shop.details``, with any ``more`` of its columns."""
+    return decode_messages(messages, DETAILS).selectExpr(
+        "msg_offset", "msg_ts", "id AS detail_id", "order_id", "payment", "total", "user_id", *more
     )
+
+
+def traceable_messages(order_topic: DataFrame, detail_topic: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both topics decoded, with each message's partition, offset and time under names that survive a join."""
+    orders = order_messages(order_topic, "msg_partition").withColumnsRenamed(
+        {"msg_partition": "order_partition", "msg_offset": "order_offset", "msg_ts": "ordered_at"}
+    )
+    details = detail_messages(detail_topic, "msg_partition").withColumnsRenamed(
+        {"msg_partition": "detail_partition", "msg_offset": "detail_offset", "msg_ts": "paid_at"}
+    )
+    return orders, details

@@ -4,7 +4,7 @@ New rows get consecutive ids above the table's highest, so nothing else may inse
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -87,6 +87,8 @@ def load_orders(lines: DataFrame, shop: Shop, target: WritableShop, report_dir:
     are stored in ``report_dir`` before anything is appended. Calling again with the same folder finishes
     an interrupted load with the same ids, and adds nothing to a finished one.
     """
+    target.require_own_ids(ORDERS)
+    target.require_own_ids(DETAILS)
     report = f"{report_dir}/pairs"
     if not files.exists(shop.spark, report):
         append_part(check_order_upload(lines, shop), report_dir, "pairs")
@@ -103,6 +105,7 @@ def load_inventory(lines: DataFrame, shop: Shop, target: WritableShop, report_di
     ``shop``, ``target`` and ``report_dir`` work as in ``load_orders``. Rejected lines are kept, with their
     text, in ``<report_dir>/rejected``.
     """
+    target.require_own_ids(INVENTORY)
     report, valid = f"{report_dir}/lines", F.col("quantity").isNotNull()
     if not files.exists(shop.spark, report):
         body = _body(lines, "inventory.csv")
@@ -125,6 +128,7 @@ def insert_rows(target: WritableShop, table: ShopTable, rows: Sequence[Mapping[s
     Values bind by column name and take the column's type; other columns are null. An unknown column, a
     value that doesn't fit or a missing required value raises ``ValueError``, and nothing is written.
     """
+    target.require_own_ids(table)
     settable = [name for name in table.schema.names if name != "id"]
     if unknown := sorted({name for row in rows for name in row} - set(settable)):
         raise ValueError(f"{table.name} has no settable column named {', '.join(unknown)}")
@@ -144,20 +148,29 @@ def insert_rows(target: WritableShop, table: ShopTable, rows: Sequence[Mapping[s
     return target.append(table, typed.coalesce(1))
 
 
-def bulk_load_orders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load a data folder's order uploads, each whole or not at all, into the lake ``<output>/lake``."""
-    output = output or scratch_folder(spark, "order-load")
-    return load_orders(
-        read_upload_lines(spark, data_dir), open_shop(spark, data_dir), Lake(spark, f"{output}/lake"), output
-    )
+def bulk_load_orders(
+    spark: SparkSession, data_dir: str, *, target: WritableShop | None = None, output: str | None = None
+) -> DataFrame:
+    """Load a data folder's order uploads into ``target``, each whole or not at all, with the verdicts in ``output``.
 
+    Without a target, the uploads are checked against the folder's own tables, and the new rows alone go to the
+    lake ``<output>/lake``.
+    """
+    return _load_folder(load_orders, spark, data_dir, target, output)
 
-def load_inventory_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load a data folder's uploaded stock counts, as new inventory rows, into the lake ``<output>/lake``."""
-    output = output or scratch_folder(spark, "inventory-load")
-    return load_inventory(
-        read_upload_lines(spark, data_dir), open_shop(spark, data_dir), Lake(spark, f"{output}/lake"), output
-    )
+
+def load_inventory_csv(
+    spark: SparkSession, data_dir: str, *, target: WritableShop | None = None, output: str | None = None
+) -> DataFrame:
+    """Load a data folder's uploaded stock counts as new inventory rows; see ``bulk_load_orders`` for where to."""
+    return _load_folder(load_inventory, spark, data_dir, target, output)
+
+
+def _load_folder(
+    load: Callable[..., DataFrame], spark: SparkSession, data_dir: str, target: WritableShop | None, output: str | None
+) -> DataFrame:
+    output, lines = output or scratch_folder(spark, "load"), read_upload_lines(spark, data_dir)
+    return load(lines, target or open_shop(spark, data_dir), target or Lake(spark, f"{output}/lake"), output)
 
 
 def _body(lines: DataFrame, file_name: str) -> DataFrame:

@@ -114,6 +114,8 @@ FOREIGN_KEYS = (
 )
 
 MESSAGE = columns(msg_offset=BIGINT, msg_key=BINARY, msg_value=BINARY, msg_ts=TIMESTAMP)
+# An offset is unique only within its partition. A topic that is stored without partitions has just number 0.
+PARTITIONED_MESSAGE = columns(*MESSAGE, msg_partition=INT)
 CHANGE = columns(
     log_pos=BIGINT,
     source_db=TEXT,

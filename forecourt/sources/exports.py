@@ -12,18 +12,18 @@ from forecourt.sources.shop import Shop
 _MAX_BATCH_BYTES = 256 * 2**30
 
 
-def read_export(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+def read_export(spark: SparkSession, data_dir: str, name: str, schema: StructType, **options: str) -> DataFrame:
+    return spark.read.schema(schema).options(**options).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_export(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+def stream_export(spark: SparkSession, data_dir: str, name: str, schema: StructType, **options: str) -> DataFrame:
     """Read an export as a stream that also picks up files added later.
 
     A file stream refuses the path of a single file, but takes a pattern that matches it.
     """
     if not files.exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no {name}.parquet")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=_MAX_BATCH_BYTES, **options)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 

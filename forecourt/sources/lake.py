@@ -4,13 +4,18 @@
     <root>/orders/load_run=2/order_month=2024-06/...
     <root>/orders.v1/...                  the orders after their first compaction
 
-Each folder is a plain Parquet dataset. Loads and compactions appear through a single rename, so the file
-system must rename folders atomically, as HDFS and object stores with a hierarchical namespace do.
+A table's current dataset is its folder with the highest version, which ``Lake.folder`` and the ``locate`` command
+name. It is plain Parquet. A superseded folder gets a notice that makes new readers fail and names its successor,
+rather than letting them read stale rows.
+
+Loads and compactions appear through a single rename, so the file system must rename folders atomically, as
+HDFS and object stores with a hierarchical namespace do.
 """
 
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +64,23 @@ class Lake(WritableShop):
         return self._as_orders(self.read_stored(ORDERS).where(wanted & on_days("created_at", days)))
 
     def highest_id(self, table: ShopTable) -> int | None:
-        """Ids rise from load to load, so only the newest load is scanned."""
-        last_run = self._last_run(table)
-        if last_run == 0:
-            return super().highest_id(table) if files.exists(self.spark, self.folder(table)) else None
-        newest = self.spark.read.schema(table.schema).parquet(f"{self.folder(table)}/load_run={last_run}")
-        return newest.agg(F.max("id")).first()[0]
+        """Ids rise from load to load, so only the newest load is scanned, and the files outside any load."""
+        folder, reader = self.folder(table), self.spark.read.schema(table.schema)
+        paths = [f"{folder}/load_run={self._last_run(table)}", f"{folder}/*.parquet"]
+        ids = [reader.parquet(path).select("id") for path in paths if files.matches(self.spark, path)]
+        return reduce(DataFrame.union, ids).agg(F.max("id")).first()[0] if ids else None
+
+    def follow_source(self, table: ShopTable) -> None:
+        """Record that the table's ids are given out by a source database."""
+        if not files.exists(self.spark, self._source_mark(table)):
+            files.write_text(self.spark, self._source_mark(table), "")
+
+    def require_own_ids(self, table: ShopTable) -> None:
+        if files.exists(self.spark, self._source_mark(table)):
+            raise ValueError(
+                f"{table.name} in {self.root} is fed by ingest, which would skip the source's rows with the ids"
+                " given out here; load into the source database instead"
+            )
 
     def append(self, table: ShopTable, rows: DataFrame) -> int:
         """Publish rows as the next ``load_run``, without a shuffle. No rows make no load."""
@@ -74,22 +90,35 @@ class Lake(WritableShop):
                 files.move(self.spark, staging, f"{self.folder(table)}/load_run={self._last_run(table) + 1}")
         return written
 
-    def compact(self, table: ShopTable) -> int:
+    def compact(self, table: ShopTable, corrected: DataFrame | None = None) -> int:
         """Rewrite a dataset into few large files, check the copy, and switch to it. Return its row count.
 
         The old folder stays for readers that are still on it. All rows take the number of the last load.
+        ``corrected`` rows, which must keep their ids, are written in place of the stored ones.
         """
-        rows, partition_by = self.read(table), _partition_columns(table)
+        rows, partition_by = self.read(table) if corrected is None else corrected, _partition_columns(table)
         packed = _laid_out(table, rows).hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, "id")
         with staging_folder(self.spark, self.root) as staging:
             load = f"{staging}/load_run={max(self._last_run(table), 1)}"
             written = write_counted(packed, load, *partition_by)
             copy = self.spark.read.schema(table.schema).parquet(load)
-            if _fingerprint(table, copy) != _fingerprint(table, self.read(table)):
+            if _fingerprint(table, copy) != _fingerprint(table, self.read(table) if corrected is None else corrected):
                 raise RuntimeError(f"the compacted copy of {table.name} differs from the dataset, which stays in use")
             files.move(self.spark, staging, self._generation_folder(table, self._generation(table) + 1))
+        for folder, successor in pairwise([*self.superseded_folders(table), self.folder(table)]):
+            notice = f"{folder}/superseded_by={successor.rpartition('/')[2]}/notice.parquet"
+            if not files.exists(self.spark, notice):
+                files.write_text(self.spark, notice, f"This dataset goes on in {successor}\n")
         return written
 
+    def superseded_folders(self, table: ShopTable) -> list[str]:
+        """The table's earlier datasets that still exist, for a retention job to remove."""
+        earlier = (self._generation_folder(table, generation) for generation in range(self._generation(table)))
+        return [folder for folder in earlier if files.exists(self.spark, folder)]
+
+    def _source_mark(self, table: ShopTable) -> str:
+        return f"{self.root}/_ingested/{table.lake_folder}"
+
     def _generation(self, table: ShopTable) -> int:
         return max(files.numbered(self.spark, self.root, f"{table.lake_folder}.v"), default=0)
 

@@ -81,3 +81,6 @@ class WritableShop(Shop):
     @abstractmethod
     def append(self, table: ShopTable, rows: DataFrame) -> int:
         """Add rows with ids above the table's highest, all or none, and return their number."""
+
+    def require_own_ids(self, table: ShopTable) -> None:
+        """Raise ``ValueError`` if the table's next ids aren't this copy's to give out."""

@@ -1,10 +1,10 @@
-"""Message topics, from Kafka or as retained in a data folder. All give the columns of ``MESSAGE``."""
+"""Message topics, from Kafka or as retained in a data folder. All give the columns of ``PARTITIONED_MESSAGE``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.defaults import SHOP_DATABASE, TOPIC_PREFIX
-from forecourt.schemas import MESSAGE, ShopTable
+from forecourt.schemas import PARTITIONED_MESSAGE, ShopTable
 from forecourt.session import shuffle_partitions
 from forecourt.sources.exports import read_export, stream_export
 
@@ -13,11 +13,11 @@ DETAIL_TOPIC = "detail_topic"
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return read_export(spark, data_dir, topic, MESSAGE)
+    return read_export(spark, data_dir, topic, PARTITIONED_MESSAGE, recursiveFileLookup="true")
 
 
 def stream_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return stream_export(spark, data_dir, topic, MESSAGE)
+    return stream_export(spark, data_dir, topic, PARTITIONED_MESSAGE, recursiveFileLookup="true")
 
 
 def read_both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,17 +44,21 @@ def stream_kafka_topic(spark: SparkSession, servers: str, topic: str, starting_o
 
     ``starting_offsets`` matters on the first start only; later ones go on from the checkpoint.
     """
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": starting_offsets,
-        # Change capture often writes a single partition, which would be decoded by a single task.
-        "minPartitions": str(shuffle_partitions(spark)),
-    }
-    return kafka_messages(spark.readStream.format("kafka").options(**options).load())
+    reader = spark.readStream.format("kafka").options(**_kafka_options(spark, servers, topic))
+    return kafka_messages(reader.option("startingOffsets", starting_offsets).load())
+
+
+def read_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """All the messages that Kafka still holds of a topic."""
+    return kafka_messages(spark.read.format("kafka").options(**_kafka_options(spark, servers, topic)).load())
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records under the column names that the jobs expect."""
     names = {"offset": "msg_offset", "key": "msg_key", "value": "msg_value", "timestamp": "msg_ts"}
-    return records.withColumnsRenamed(names).select(*MESSAGE.names)
+    return records.withColumnsRenamed(names | {"partition": "msg_partition"}).select(*PARTITIONED_MESSAGE.names)
+
+
+def _kafka_options(spark: SparkSession, servers: str, topic: str) -> dict[str, str]:
+    # Change capture often writes a single partition, which would be decoded by a single task.
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "minPartitions": str(shuffle_partitions(spark))}

@@ -3,21 +3,21 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.defaults import REPORT_DATE
 from forecourt.operators.changes import change_messages
 from forecourt.operators.messages import decode_messages, detail_messages, order_messages
-from forecourt.schemas import DETAILS, MESSAGE, ORDERS, TEXT, columns
+from forecourt.schemas import DETAILS, ORDERS, PARTITIONED_MESSAGE, TEXT, columns
 from forecourt.sources.exports import stream_change_log
 from forecourt.sources.parquet import append_part, read_folder
 from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.topics import DETAIL_TOPIC, ORDER_TOPIC, stream_topic
 from forecourt.streaming.runner import EVERY_FIVE_SECONDS, UNTIL_CAUGHT_UP, Trigger, drain, start_batches, start_writer
 
-QUARANTINED = columns(*MESSAGE, topic=TEXT, reason=TEXT, field_name=TEXT)
+QUARANTINED = columns(*PARTITIONED_MESSAGE, topic=TEXT, reason=TEXT, field_name=TEXT)
 
 _TOPIC_TABLES = {ORDER_TOPIC: ORDERS, DETAIL_TOPIC: DETAILS}
 
@@ -33,10 +33,14 @@ def change_capture_feed(spark: SparkSession, data_dir: str, *, output: str | Non
     return drain(change_messages(stream_change_log(spark, data_dir)), output, "topic")
 
 
+def message_key() -> Column:
+    """The key of one of the ``change_messages``, such as ``{"id":17}``; null if the row's id is unreadable."""
+    return F.when(F.col("row_id").isNotNull(), F.to_json(F.struct(F.col("row_id").alias("id"))))
+
+
 def kafka_records(messages: DataFrame) -> DataFrame:
     """``change_messages`` as Kafka records, keyed by row id so that a row's changes share a partition."""
-    key = F.when(F.col("row_id").isNotNull(), F.to_json(F.struct(F.col("row_id").alias("id"))))
-    return messages.select("topic", key.alias("key"), F.col("msg_value").alias("value"))
+    return messages.select("topic", message_key().alias("key"), F.col("msg_value").alias("value"))
 
 
 def start_kafka_feed(
@@ -78,7 +82,8 @@ def start_quarantine(
         append_part(batch.where(faulty).select(*QUARANTINED.names), f"{folder}/quarantine", part)
         for topic, table in _TOPIC_TABLES.items():
             usable = batch.where(~faulty & (F.col("topic") == topic))
-            append_part(usable.select("msg_offset", "msg_ts", *table.schema.names), f"{folder}/{topic}", part)
+            typed = usable.select("msg_partition", "msg_offset", "msg_ts", *table.schema.names)
+            append_part(typed, f"{folder}/{topic}", part)
 
     return start_batches(orders.unionByName(details, allowMissingColumns=True), sort_batch, folder, trigger)
 

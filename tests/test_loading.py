@@ -2,7 +2,7 @@
 
 import pytest
 
-from forecourt.plans.loading import insert_rows, load_inventory, load_orders
+from forecourt.plans.loading import insert_rows, load_inventory, load_inventory_csv, load_orders
 from forecourt.schemas import DETAILS, INVENTORY, ORDERS, PROFILES, UPLOAD_LINE, USERS
 from forecourt.sources.lake import Lake
 from tests.comparison import rows_of
@@ -93,3 +93,9 @@ def test_a_faulty_hand_written_row_stops_all_of_them(spark, tmp_path, fault):
     with pytest.raises(ValueError):
         insert_rows(Lake(spark, str(tmp_path)), ORDERS, [{"product_id": 1}, {"product_id": 1} | fault])
     assert not any(tmp_path.iterdir())
+
+
+def test_a_folders_uploads_can_go_into_a_real_target(spark, tmp_path, make_data):
+    lake = lake_with(spark, tmp_path, INVENTORY)
+    load_inventory_csv(spark, make_data(csv_lines=upload(1, "inventory.csv", "7")), target=lake)
+    assert rows_of(lake.read(INVENTORY)) == [*TINY_SHOP["inventory"], (14, 7)]
