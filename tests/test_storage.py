@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from forecourt.schemas import BIGINT, DATE, INVENTORY, MESSAGE, ORDERS, columns
+from forecourt.schemas import BIGINT, DATE, INVENTORY, ORDERS, PARTITIONED_MESSAGE, columns
 from forecourt.session import session_settings
 from forecourt.sources import lake as lake_module
 from forecourt.sources.exports import open_shop
@@ -16,6 +16,7 @@ from forecourt.sources.journal import Journal
 from forecourt.sources.lake import Lake
 from forecourt.sources.parquet import append_part, read_folder, write_counted
 from forecourt.sources.scratch import scratch_folder, scratch_scope
+from forecourt.sources.speed_table import SpeedTable
 from forecourt.sources.topics import kafka_messages, stream_kafka_topic, topic_name
 from forecourt.sources.uploads import read_upload_folder
 from forecourt.sources.versioned import VersionedTable
@@ -119,6 +120,30 @@ def test_compaction_keeps_rows_and_later_loads_go_on_from_it(spark, tmp_path):
     assert spark.read.parquet(lake.folder(ORDERS)).count() == 7
 
 
+def test_the_mark_covers_files_that_another_tool_appended_after_a_load(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.append(INVENTORY, frame(spark, TINY_SHOP["inventory"], INVENTORY.schema))
+    frame(spark, [(14, 1)], INVENTORY.schema).write.mode("append").parquet(lake.folder(INVENTORY))
+    assert lake.highest_id(INVENTORY) == 14
+
+
+def test_an_outside_reader_of_a_superseded_folder_is_sent_to_its_successor(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.append(INVENTORY, frame(spark, TINY_SHOP["inventory"], INVENTORY.schema))
+    lake.compact(INVENTORY)
+    with pytest.raises(Exception, match=r"superseded_by=inventory\.v1"):
+        spark.read.parquet(f"{tmp_path}/inventory").count()
+    assert spark.read.parquet(f"{tmp_path}/inventory.v1").count() == 3
+    assert lake.superseded_folders(INVENTORY) == [f"{tmp_path}/inventory"]
+
+
+def test_a_replayed_batch_reports_only_the_rows_that_it_adds(spark, tmp_path):
+    table, schema = SpeedTable(spark, str(tmp_path)), "product_id long, view_date date"
+    assert table.append(frame(spark, [(1, SUNDAY), (2, SUNDAY)], schema), batch_id=0) == 2
+    whole_batch = frame(spark, [(1, SUNDAY), (2, SUNDAY), (3, MONDAY)], schema)
+    assert [table.append(whole_batch, batch_id=0) for _ in range(2)] == [1, 0]
+
+
 def test_a_compaction_that_loses_a_row_is_not_switched_to(spark, tmp_path, monkeypatch):
     lake = Lake(spark, str(tmp_path))
     lake.append(INVENTORY, frame(spark, TINY_SHOP["inventory"], INVENTORY.schema))
@@ -144,8 +169,9 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
 
 def test_kafka_records_take_the_message_schema(spark):
     kafka_schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    records = frame(spark, [(b"k", b"v", topic_name(ORDERS), 0, 5, datetime(2024, 6, 30))], kafka_schema)
-    assert kafka_messages(records).schema == MESSAGE
+    records = frame(spark, [(b"k", b"v", topic_name(ORDERS), 3, 5, datetime(2024, 6, 30))], kafka_schema)
+    assert kafka_messages(records).schema == PARTITIONED_MESSAGE
+    assert rows_of(kafka_messages(records).select("msg_partition", "msg_offset")) == [(3, 5)]
     assert topic_name(ORDERS) == "dbserver1.myCompany.Orders"
 
 
