@@ -10,10 +10,9 @@ from forecourt.functions.clock import DAY, utc_date
 from forecourt.functions.sales import sum_or_zero
 from forecourt.operators.keyed import lookup
 from forecourt.operators.ordered import lowest, position, running
-from forecourt.operators.pairing import paired_sales
 from forecourt.operators.quantiles import exact_medians
 from forecourt.operators.sales import priced_orders, sale_lines, stocked_products
-from forecourt.plans.speed_history import retained_messages
+from forecourt.plans.speed_history import retained_sales
 from forecourt.sources.exports import open_shop
 from forecourt.sources.scratch import materialize
 
@@ -82,7 +81,7 @@ def speed_batch_reconciliation(
         )
 
     batch = sale_lines(shop).withColumnsRenamed({"order_date": "view_date", "quantity": "sold", "total": "revenue"})
-    speed = paired_sales(*retained_messages(spark, data_dir), DAY).withColumn("view_date", utc_date("slot"))
+    speed = retained_sales(spark, data_dir, DAY).withColumn("view_date", utc_date("slot"))
     both = daily_sums("batch", batch).join(daily_sums("speed", speed), ["view_date", "product_id"], "full")
 
     status = (

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.clock import HOUR, MINUTE, plus_seconds, slot_start, utc_date
+from forecourt.functions.clock import DAY, HOUR, MINUTE, plus_seconds, slot_start, utc_date
 from forecourt.functions.sales import is_true
-from forecourt.operators.messages import detail_messages, order_messages
+from forecourt.operators.messages import detail_messages, order_messages, traceable_messages
 from forecourt.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from forecourt.sources.exports import open_shop
 from forecourt.sources.parquet import append_part, read_folder
@@ -32,9 +32,14 @@ TIMELY_PAIR = columns(
     total=INT,
     user_id=BIGINT,
     paired_at=TIMESTAMP,
+    order_partition=INT,
+    detail_partition=INT,
 )
 UNPAID_ORDER = columns(order_id=BIGINT, product_id=BIGINT, quantity=INT, deadline=TIMESTAMP)
 
+# Spark's watermark starts in 1970 and takes anything older for late, so it is given a clock that runs ahead.
+_CLOCK_LEAD_SECONDS = 2000 * 365 * DAY
+
 
 def join_within(
     order_topic: DataFrame,
@@ -46,11 +51,12 @@ def join_within(
     """Pair the order and detail messages that were published at most ``max_delay_seconds`` apart.
 
     A message is forgotten once no partner can come any more. ``lateness`` is how far behind the newest
-    message one may arrive and still count; ``topic_lateness`` measures what the topics need. Spark's
-    watermark starts in 1970, so a message dated before that always counts as too late.
+    message one may arrive and still count; ``topic_lateness`` measures what the topics need. To run it with a
+    checkpoint, use ``start_bounded_join``.
     """
-    orders = order_messages(order_topic).withColumnsRenamed({"msg_offset": "order_offset", "msg_ts": "ordered_at"})
-    details = detail_messages(detail_topic).withColumnsRenamed({"msg_offset": "detail_offset", "msg_ts": "paid_at"})
+    orders, details = traceable_messages(order_topic, detail_topic)
+    orders = orders.withColumn("order_clock", plus_seconds("ordered_at", _CLOCK_LEAD_SECONDS))
+    details = details.withColumn("detail_clock", plus_seconds("paid_at", _CLOCK_LEAD_SECONDS))
 
     # A flooded order is also joined by period, so that a detail meets only the orders near it in time.
     def period(instant: Column | str) -> Column:
@@ -58,14 +64,28 @@ def join_within(
 
     reach = F.array(*(period(plus_seconds("ordered_at", sign * max_delay_seconds)) for sign in (-1, 1)))
     pairs = busy.join(
-        orders.withColumn("reached", F.explode(F.array_distinct(reach))).withWatermark("ordered_at", lateness),
-        details.withColumn("period", period("paid_at")).withWatermark("paid_at", lateness),
+        orders.withColumn("reached", F.explode(F.array_distinct(reach))).withWatermark("order_clock", lateness),
+        details.withColumn("period", period("paid_at")).withWatermark("detail_clock", lateness),
     ).where(F.col("reached") == F.col("period"))
-    ordered_at, delay = F.col("ordered_at"), F.expr(f"INTERVAL {max_delay_seconds} SECONDS")
-    timely = pairs.where(F.col("paid_at").between(ordered_at - delay, ordered_at + delay))
+    order_clock, delay = F.col("order_clock"), F.expr(f"INTERVAL {max_delay_seconds} SECONDS")
+    timely = pairs.where(F.col("detail_clock").between(order_clock - delay, order_clock + delay))
     return timely.withColumn("paired_at", F.greatest("ordered_at", "paid_at")).select(*TIMELY_PAIR.names)
 
 
+def start_bounded_join(
+    order_topic: DataFrame,
+    detail_topic: DataFrame,
+    folder: str,
+    trigger: Trigger = EVERY_FIVE_SECONDS,
+    max_delay_seconds: int = HOUR,
+    lateness: str = "4 days",
+    busy: BusyOrders = BusyOrders(),
+) -> StreamingQuery:
+    """Append the pairs of ``join_within`` to ``<folder>/rows``. ``busy`` counts on the first start only."""
+    busy = busy.pinned(order_topic.sparkSession, folder)
+    return start_files(join_within(order_topic, detail_topic, max_delay_seconds, lateness, busy), folder, trigger)
+
+
 def stream_join_bounded(
     spark: SparkSession, data_dir: str, *, max_delay_seconds: int = HOUR, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
@@ -75,10 +95,10 @@ def stream_join_bounded(
 
     def start(stream: DataFrame, trigger: Trigger) -> StreamingQuery:
         # A replay is in order, so no message is late.
-        return start_files(join_within(*split_topics(stream), max_delay_seconds, "1 minute", busy), folder, trigger)
+        return start_bounded_join(*split_topics(stream), folder, trigger, max_delay_seconds, "1 minute", busy)
 
     replay(messages, "msg_ts", start, batches)
-    return read_folder(spark, f"{folder}/rows", TIMELY_PAIR)
+    return read_folder(spark, f"{folder}/rows", TIMELY_PAIR).drop("order_partition", "detail_partition")
 
 
 def waiting_orders(spark: SparkSession, folder: str) -> VersionedTable:
@@ -105,8 +125,10 @@ def start_unpaid_alerts(
     """
     waiting = waiting_orders(order_topic.sparkSession, folder)
 
-    def check_batch(touched: DataFrame, batch_id: int) -> None:
-        newest = touched.agg(F.unix_micros(F.max("last_heard"))).first()[0]
+    def check_batch(batch: DataFrame, batch_id: int) -> None:
+        newcomers = batch.where("is_new").select("order_id", "is_new")
+        touched = batch.where(F.isnull("is_new")).drop("is_new").join(newcomers, "order_id", "left")
+        newest = batch.agg(F.unix_micros(F.max("last_heard"))).first()[0]
         if newest is None or waiting.has_batch(batch_id):
             return
         then = waiting.note("clock")
@@ -122,9 +144,11 @@ def start_unpaid_alerts(
         append_part(still_open.where(deadline < now), f"{folder}/alerts", f"batch_id={batch_id}")
         waiting.overwrite(still_open.where(deadline >= now), batch_id=batch_id, clock=now)
 
-    return start_batches(
-        _payment_status(order_topic, detail_topic, grace_seconds), check_batch, folder, trigger, "update"
+    first_heard = first_messages(order_messages(order_topic).select("order_id", "msg_ts", "msg_offset"), "order_id")
+    stream = _payment_status(order_topic, detail_topic, grace_seconds).unionByName(
+        first_heard.select("order_id", F.lit(True).alias("is_new")), allowMissingColumns=True
     )
+    return start_batches(stream, check_batch, folder, trigger, "update")
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -222,18 +246,15 @@ def _payment_status(order_topic: DataFrame, detail_topic: DataFrame, grace_secon
     placed = F.struct("msg_ts", "msg_offset", "product_id", "quantity")
     orders = order_messages(order_topic).select("order_id", "msg_ts", placed.alias("placed"))
     details = detail_messages(detail_topic).select("order_id", "msg_ts", F.col("msg_ts").alias("paid_at"))
-    placed_in = F.min(F.when(F.col("placed").isNotNull(), F.col("batch_time")))
     status = (
         orders.unionByName(details, allowMissingColumns=True)
         .dropna(subset="order_id")
-        .withColumn("batch_time", F.current_timestamp())
         .groupBy("order_id")
         .agg(
             F.min("placed").alias("first"),
             F.min("paid_at").alias("paid_at"),
             F.max("msg_ts").alias("last_heard"),
-            (placed_in == F.max("batch_time")).alias("is_new"),
         )
     )
     deadline = plus_seconds("first.msg_ts", grace_seconds).alias("deadline")
-    return status.select("order_id", "first.product_id", "first.quantity", deadline, "paid_at", "last_heard", "is_new")
+    return status.select("order_id", "first.product_id", "first.quantity", deadline, "paid_at", "last_heard")

@@ -13,22 +13,14 @@ from forecourt.sources.versioned import VersionedTable
 def first_messages(messages: DataFrame, key: str) -> DataFrame:
     """Keep, of a stream, the earliest message of each non-null ``key``. Run it in ``update`` mode.
 
-    ``dropDuplicates`` would keep an arbitrary message of the first batch, and shuffle every resend. This
-    aggregate keeps the earliest by time and offset, and shuffles one row per task and key. It emits a key
-    in every batch that has it; the batch clock, which a replay reproduces, tells the first from the rest.
+    ``dropDuplicates`` alone would keep an arbitrary message of the first batch, and shuffle every resend. The
+    aggregate before it keeps the earliest by time and offset, and shuffles one row per task and key.
     """
     others = [name for name in messages.columns if name not in (key, "msg_ts", "msg_offset")]
-    seen = (
-        messages.dropna(subset=key)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            F.min(F.struct("msg_ts", "msg_offset", *others)).alias("earliest"),
-            F.min("batch_time").alias("first_batch"),
-            F.max("batch_time").alias("last_batch"),
-        )
-    )
-    return seen.where(F.col("first_batch") == F.col("last_batch")).select(key, "earliest.*")
+    earliest = F.min(F.struct("msg_ts", "msg_offset", *others)).alias("earliest")
+    seen = messages.dropna(subset=key).groupBy(key).agg(earliest)
+    # Spark can't keep both states in one task. Boxing the key puts a shuffle between them.
+    return seen.withColumn("boxed", F.struct(key)).dropDuplicates(["boxed"]).select(key, "earliest.*")
 
 
 def add_to_sums(

@@ -15,7 +15,7 @@ from forecourt.operators.messages import detail_messages, order_messages
 from forecourt.operators.mirror import Mirror
 from forecourt.operators.ordered import running, total
 from forecourt.operators.pairing import detail_tallies, order_tallies
-from forecourt.operators.sales import stocked_products
+from forecourt.operators.sales import stocked_products_in
 from forecourt.schemas import BIGINT, BOOLEAN, DATE, DETAILS, INVENTORY, ORDERS, TIMESTAMP, columns
 from forecourt.sources.exports import open_shop, read_change_log
 from forecourt.sources.parquet import append_part, read_folder
@@ -71,8 +71,8 @@ def start_live_stock_view(
     Changes become order and detail messages, which are paired as in the speed view. Each pair is stored
     with the stock at its own log position, so the view doesn't depend on when a batch happens to run.
     """
-    view, mirror, pairs = speed_table(shop.spark, folder), inventory_mirror(shop, folder), LivePairs(folder, busy)
-    labels = ["product_id", "make", "model", "category"]
+    view, mirror = speed_table(shop.spark, folder), inventory_mirror(shop, folder)
+    pairs, labels = LivePairs(shop.spark, folder, busy), ["product_id", "make", "model", "category"]
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
         # The mirror is written last: while it lacks the batch, it still shows the stock before it.
@@ -141,7 +141,7 @@ def start_stock_alerts(
             return
         so_far = progress.read(orders.agg(F.collect_set("view_date")).first()[0])
         part = f"batch_id={batch_id}"
-        append_part(_sell_outs(orders, so_far, stocked_products(shop)), f"{folder}/alerts", part)
+        append_part(_sell_outs(orders, so_far, stocked_products_in(shop, orders)), f"{folder}/alerts", part)
 
         raised = read_folder(spark, f"{folder}/alerts/{part}", STOCK_ALERT).select(*keys, F.lit(True).alias("alerted"))
         sold = orders.select(*keys, F.col("quantity").alias("units"), F.lit(False).alias("alerted"))

@@ -2,15 +2,17 @@
 
 import pytest
 
+from forecourt.operators.keyed import narrowed
 from forecourt.operators.messages import detail_messages
 from forecourt.plans.daily_views import lines_of_days, sales_by_product
 from forecourt.plans.dashboard import daily_top_makes
-from forecourt.plans.speed_history import speed_rows
+from forecourt.plans.speed_history import speed_rows, speed_rows_of_day
 from forecourt.schemas import DETAILS, ORDERS
 from forecourt.session import session_settings
 from forecourt.sources.exports import open_shop
 from forecourt.sources.lake import Lake
 from forecourt.sources.topics import DETAIL_TOPIC, read_topic
+from tests.comparison import rows_of
 from tests.tables import SUNDAY, TINY_SHOP, frame
 
 
@@ -59,3 +61,20 @@ def test_pairing_messages_needs_neither_a_join_by_order_nor_python(spark, small_
 
 def test_top_makes_are_cut_to_ten_before_the_shuffle(spark, small_dir, plan_of):
     assert "10, Partial" in plan_of(daily_top_makes(spark, small_dir))
+
+
+def test_one_day_reads_no_later_message_and_pairs_only_its_own_orders(spark, small_dir, plan_of):
+    plan = plan_of(speed_rows_of_day(spark, small_dir, SUNDAY))
+    topic_scans = [line for line in plan.splitlines() if "FileScan" in line and "msg_value" in line]
+    assert len(topic_scans) == 2 and all("LessThan(msg_ts," in scan for scan in topic_scans)
+    assert plan.count("LeftSemi") == 2 and plan.rindex("Window") < plan.index("LeftSemi")
+
+
+def test_one_old_id_does_not_widen_a_scan_to_the_whole_table(spark, tmp_path, plan_of):
+    spark.range(1_000_000).write.parquet(f"{tmp_path}/rows")
+    ids = [(5,), *((number,) for number in range(999_000, 999_010))]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = narrowed(spark.read.parquet(f"{tmp_path}/rows"), "id", frame(spark, [*ids, (None,)], "id long"))
+    pushed = plan_of(found)
+    assert "LessThanOrEqual(id,5)" in pushed and "GreaterThanOrEqual(id,999000)" in pushed
+    assert rows_of(found) == ids
