@@ -1,16 +1,21 @@
 """The live jobs across stops, crashes and late messages."""
 
+from datetime import UTC, datetime
+from pathlib import Path
+
 import pytest
 
 from forecourt.operators.changes import INSERT, change_messages
 from forecourt.operators.keyed import hot_keys
+from forecourt.operators.messages import order_messages
 from forecourt.plans.dashboard import dashboard
 from forecourt.plans.speed_history import speed_view_rebuild
 from forecourt.schemas import CHANGE
 from forecourt.sources.database import embedded_database
 from forecourt.sources.exports import open_shop
 from forecourt.sources.speed_table import SpeedDatabase, SpeedTable
-from forecourt.streaming import buyers, feeds, maintenance, orders, speed, stock
+from forecourt.sources.topics import read_topic
+from forecourt.streaming import buyers, feeds, maintenance, orders, speed, stock, traced
 from forecourt.streaming.pairs import BusyOrders
 from forecourt.streaming.runner import UNTIL_CAUGHT_UP, drain, start_files
 from tests.comparison import rows_of
@@ -18,6 +23,7 @@ from tests.tables import (
     MONDAY,
     SATURDAY,
     SUNDAY,
+    SUNDAY_NOON,
     TINY_SHOP,
     Feed,
     at,
@@ -120,6 +126,54 @@ def test_a_long_flood_on_both_topics_is_summed_without_making_its_pairs(spark, m
     assert sum(sold for _, sold in rows_of(days)) == count**2
 
 
+@pytest.mark.parametrize("busy_at_first", [True, False])
+def test_a_restart_keeps_its_state_whatever_it_is_told_about_busy_orders(
+    spark, shop, order_feed, detail_feed, folder, run, busy_at_first
+):
+    hot = hot_keys(frame(spark, [(1,)] * 9, "order_id long"), ["order_id"])
+    first, second = BusyOrders(much_sent=hot if busy_at_first else {}), BusyOrders(much_paid=hot)
+    order_feed.send(*(message(-1440 * day, order(1)) for day in range(21)))
+    run(speed.start_speed_view, order_feed.stream, detail_feed.stream, shop, busy=first)
+    detail_feed.send(message(1, detail(1, order_id=1)))
+    started = datetime.now(UTC).replace(tzinfo=None)
+    run(speed.start_speed_view, order_feed.stream, detail_feed.stream, shop, busy=second)
+
+    [(pairs, batch_time)] = rows_of(speed.speed_table(spark, folder).read().select("pair_count", "created_at"))
+    assert pairs == 21
+    assert started < batch_time < datetime.now(UTC).replace(tzinfo=None)
+
+
+def test_a_catch_up_run_can_be_resumed_with_new_messages(spark, make_data, folder):
+    data_dir = make_data(**TINY_SHOP)
+    for topic in ("order_topic", "detail_topic"):
+        Path(data_dir, f"{topic}.parquet").unlink()
+    placed, paid = (Feed(spark, Path(data_dir, f"{topic}.parquet")) for topic in ("order_topic", "detail_topic"))
+    placed.send(message(0, order(1, quantity=3)))
+    assert speed.speed_view(spark, data_dir, output=folder).isEmpty()
+    paid.send(message(1, detail(1, order_id=1)))
+    assert rows_of(speed.speed_view(spark, data_dir, output=folder).select("sold", "revenue")) == [(3, 100)]
+
+
+def test_the_feed_numbers_each_partition_without_gaps_across_a_crash(spark, change_feed, folder, run):
+    change_feed.send(*(change(place, "Orders", "c", order(row_id)) for place, row_id in [(2, 5), (1, 1), (3, -2)]))
+    run(traced.start_topic_feed, change_feed.stream, crash=True)
+    change_feed.send(*[change(4, "Orders", "u", order(1))] * 2, change(5, "Orders", "c", {}))
+    run(traced.start_topic_feed, change_feed.stream)
+    sent = order_messages(read_topic(spark, folder, "order_topic"), "msg_partition")
+    assert rows_of(sent.select("msg_partition", "msg_offset", "order_id")) == [
+        (0, 0, None), (1, 0, 1), (1, 1, 5), (1, 2, 1), (1, 3, 1), (2, 0, -2)
+    ]
+
+
+def test_the_bounded_join_keeps_pairs_at_and_before_1970(spark, make_data):
+    epoch = -SUNDAY_NOON.timestamp() / 60
+    minutes = [epoch - 10**7, epoch, 0]
+    placed = [message(minute, order(number)) for number, minute in enumerate(minutes)]
+    paid = [message(minute, detail(number, order_id=number)) for number, minute in enumerate(minutes)]
+    pairs = orders.stream_join_bounded(spark, make_data(order_topic=placed, detail_topic=paid), batches=3)
+    assert rows_of(pairs.select("paired_at")) == [(at(minute),) for minute in minutes]
+
+
 def test_a_rebuild_replaces_only_its_days_and_filters_match_whole_values(spark, make_data, folder):
     def rebuild(*minutes):
         placed = [message(minute, order(number, product_id=2)) for number, minute in enumerate(minutes)]
