@@ -4,16 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.audits import drift
 from forecourt.audits import feeds as feed_audits
 from forecourt.audits import sales as sales_audits
 from forecourt.audits import tables as table_audits
 from forecourt.models import anomalies, demand, financing, prices, recommendations, segments
 from forecourt.plans import daily_views, dashboard, loading, merges, sale_facts, speed_history
+from forecourt.reports import bridge, loyalty
 from forecourt.reports import buyers as buyer_reports
-from forecourt.reports import loyalty
 from forecourt.reports import sales as sales_reports
 from forecourt.reports import stock as stock_reports
-from forecourt.streaming import buyers, feeds, maintenance, orders, speed, stock
+from forecourt.streaming import buyers, feeds, maintenance, orders, speed, stock, traced
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -55,7 +56,9 @@ JOBS: dict[str, Job] = {
         orders.stream_sliding_make_sales,
         orders.stream_heavy_products,
         speed.speed_view,
+        speed.speed_view_database_publish,
         speed.stream_live_kpis,
+        traced.partitioned_feed_to_speed,
         stock.stream_inventory_mirror,
         stock.speed_view_live_stock,
         stock.stream_stock_alerts,
@@ -65,6 +68,7 @@ JOBS: dict[str, Job] = {
         feed_audits.topic_lateness,
         feed_audits.payment_delay_profile,
         feed_audits.lost_message_audit,
+        drift.topic_schema_drift,
         sales_audits.dropped_sales_audit,
         sales_audits.duplicate_charges,
         sales_audits.unit_price_outliers,
@@ -85,6 +89,7 @@ JOBS: dict[str, Job] = {
         sales_reports.make_sales_trend,
         sales_reports.product_revenue_classes,
         sales_reports.approx_total_quantiles,
+        bridge.revenue_bridge,
         stock_reports.running_stock,
         stock_reports.stock_cover,
         stock_reports.stock_at_sale,
