@@ -6,13 +6,16 @@ import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from itertools import groupby, islice
+from operator import attrgetter
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs import JOBS
 from forecourt.operators.changes import change_messages
 from forecourt.plans.dashboard import dashboard
+from forecourt.plans.erasure import erase_deleted_accounts, retain_account_changes
 from forecourt.plans.ingest import ingest
 from forecourt.plans.loading import load_inventory, load_orders
 from forecourt.plans.refresh import refresh
@@ -20,16 +23,26 @@ from forecourt.plans.view_store import ServingDatabase, ViewFolder
 from forecourt.schemas import DETAILS, ORDERS, SHOP_TABLES, Stamp
 from forecourt.session import build_session
 from forecourt.sources.database import Database, ShopDatabase
-from forecourt.sources.exports import open_shop, stream_change_log
+from forecourt.sources.exports import open_shop, read_change_log, stream_change_log
 from forecourt.sources.lake import Lake
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.shop import Shop
 from forecourt.sources.speed_table import SpeedDatabase
-from forecourt.sources.topics import DETAIL_TOPIC, ORDER_TOPIC, stream_kafka_topic, stream_topic, topic_name
+from forecourt.sources.topics import (
+    DETAIL_TOPIC,
+    ORDER_TOPIC,
+    read_kafka_topic,
+    read_topic,
+    stream_kafka_topic,
+    stream_topic,
+    topic_name,
+)
 from forecourt.sources.uploads import read_upload_folder
 from forecourt.streaming.feeds import start_kafka_feed
+from forecourt.streaming.pairs import BusyOrders
 from forecourt.streaming.runner import EVERY_FIVE_SECONDS, UNTIL_CAUGHT_UP, Trigger, start_files
 from forecourt.streaming.speed import speed_table, start_speed_view
+from forecourt.streaming.traced import start_topic_feed
 
 _TABLES = {table.name: table for table in SHOP_TABLES}
 
@@ -60,6 +73,8 @@ def _feed(spark: SparkSession, args: Namespace) -> None:
     changes = stream_change_log(spark, args.changes)
     if args.kafka:
         query = start_kafka_feed(changes, args.kafka, args.folder, _trigger(args))
+    elif args.partitions:
+        query = start_topic_feed(changes, args.folder, _trigger(args), args.partitions)
     else:
         query = start_files(change_messages(changes), args.folder, _trigger(args), "topic")
     query.awaitTermination()
@@ -68,26 +83,39 @@ def _feed(spark: SparkSession, args: Namespace) -> None:
 def _speed(spark: SparkSession, args: Namespace) -> None:
     """Keep the speed view current from the order and detail topics."""
     if args.kafka:
-        topics = [stream_kafka_topic(spark, args.kafka, topic_name(table)) for table in (ORDERS, DETAILS)]
+        names, stream, read = (topic_name(ORDERS), topic_name(DETAILS)), stream_kafka_topic, read_kafka_topic
     else:
-        topics = [stream_topic(spark, args.topics, topic) for topic in (ORDER_TOPIC, DETAIL_TOPIC)]
+        names, stream, read = (ORDER_TOPIC, DETAIL_TOPIC), stream_topic, read_topic
+    place = args.kafka or args.topics
+    busy = BusyOrders.saved(spark, args.folder) or BusyOrders.in_history(*(read(spark, place, name) for name in names))
+    topics = [stream(spark, place, name) for name in names]
     sink = SpeedDatabase(_connect(spark, args, args.serve)) if args.serve else None
-    start_speed_view(*topics, _shop(spark, args), args.folder, _trigger(args), sink).awaitTermination()
+    start_speed_view(*topics, _shop(spark, args), args.folder, _trigger(args), sink, busy).awaitTermination()
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Print the panels of a day's speed view."""
+    """Print the panels of a day's speed view, and the models and categories to choose from."""
     database = _database(spark, args, args.view)
     store = SpeedDatabase(database) if database else speed_table(spark, args.view)
     while True:
         with scratch_scope():
-            panels = dashboard(store, args.day or _today(), args.model, args.category)
-            panels.where(panels.row_no <= args.rows).orderBy("panel", "row_no").show(4 * args.rows, truncate=False)
+            _print_panels(dashboard(store, args.day or _today(), args.model, args.category), args.rows)
         if not args.every:
             return
         time.sleep(args.every)
 
 
+def _print_panels(panels: DataFrame, most: int | None) -> None:
+    """Print row by row, since the stock table grows with the catalogue."""
+    for panel, rows in groupby(panels.orderBy("panel", "row_no").toLocalIterator(), attrgetter("panel")):
+        print(f"== {panel}")
+        for row in islice(rows, most):
+            filled = {name: value for name, value in row.asDict().items() if value is not None and name != "panel"}
+            print(json.dumps(filled, ensure_ascii=False))
+        if hidden := sum(1 for _ in rows):
+            print(f"... and {hidden} more")
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a folder's order.csv with order_detail.csv, and its inventory.csv."""
     database = _database(spark, args, args.shop)
@@ -105,6 +133,18 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({args.table: Lake(spark, args.lake).compact(_TABLES[args.table])}))
 
 
+def _locate(spark: SparkSession, args: Namespace) -> None:
+    """Print the folder of a lake table's current dataset, for other tools to read."""
+    print(Lake(spark, args.lake).folder(_TABLES[args.table]))
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the lake without the personal data of deleted accounts, and list the old folders to remove."""
+    lake = Lake(spark, args.lake)
+    retain_account_changes(read_change_log(spark, args.changes), lake)
+    print(json.dumps({"folders_to_remove": erase_deleted_accounts(lake)}))
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a report, audit, model or replay over a data folder."""
     result = JOBS[args.job](spark, args.data)
@@ -142,7 +182,9 @@ def _parser() -> ArgumentParser:
     command = add("feed", _feed)
     command.add_argument("--changes", required=True, metavar="FOLDER", help="data folder with the change log")
     command.add_argument("--folder", required=True, help="holds the checkpoint and, without --kafka, the messages")
-    command.add_argument("--kafka", metavar="SERVERS")
+    destination = command.add_mutually_exclusive_group()
+    destination.add_argument("--kafka", metavar="SERVERS")
+    destination.add_argument("--partitions", type=int, help="write the two topics that speed --topics reads")
     command.add_argument("--once", action="store_true", help="stop when caught up")
 
     command = add("speed", _speed)
@@ -159,18 +201,22 @@ def _parser() -> ArgumentParser:
     command.add_argument("--day", type=date.fromisoformat, help="today in UTC by default")
     command.add_argument("--model", action="append", default=[])
     command.add_argument("--category", action="append", default=[])
-    command.add_argument("--rows", type=int, default=20, help="rows printed per panel")
+    command.add_argument("--rows", type=int, help="rows printed per panel; all by default")
     command.add_argument("--every", type=float, metavar="SECONDS", help="refresh until interrupted")
 
     command = add("load", _load)
     command.add_argument("upload", help="folder with the CSV files")
-    command.add_argument("--shop", required=True, help="the lake or database to append to")
+    command.add_argument("--shop", required=True, help="the source database, or a lake that ingest doesn't feed")
     command.add_argument(
         "--report", required=True, help="a new folder for the verdicts; reuse it only to resume this load"
     )
 
-    command = add("compact", _compact)
-    command.add_argument("table", choices=_TABLES)
+    for command in (add("compact", _compact), add("locate", _locate)):
+        command.add_argument("table", choices=_TABLES)
+        command.add_argument("--lake", required=True)
+
+    command = add("erase", _erase)
+    command.add_argument("--changes", required=True, metavar="FOLDER", help="data folder with the change log")
     command.add_argument("--lake", required=True)
 
     command = add("run", _run)

@@ -5,29 +5,44 @@ import json
 import pytest
 
 from forecourt.cli import main
-from tests.tables import TINY_SHOP, change, detail, message, order
+from forecourt.plans.erasure import ACCOUNT_CHANGES
+from forecourt.schemas import PROFILES, SHOP_TABLES, USERS
+from forecourt.sources.database import ShopDatabase, embedded_database
+from forecourt.sources.lake import Lake
+from tests.comparison import rows_of
+from tests.tables import TINY_SHOP, change, detail, frame, message, order
 
 
-def test_refresh_load_compact_and_report(spark, make_data, tmp_path, capsys):
-    def run(command):
+@pytest.fixture
+def run(spark, capsys):
+    def run_command(command):
+        capsys.readouterr()
         main(command.split(), spark)
         return capsys.readouterr().out
 
-    lake, upload = tmp_path / "lake", tmp_path / "upload"
-    written = run(
-        f"refresh --shop {make_data(**TINY_SHOP)} --lake {lake} --output {tmp_path}/views --day 2024-06-29 --keep-dates"
-    )
-    assert json.loads(written)["orderByProductView"] == 1
+    return run_command
+
+
+def test_refresh_load_compact_and_report(spark, tmp_path, run):
+    source, lake, upload = ShopDatabase(embedded_database(spark)), tmp_path / "lake", tmp_path / "upload"
+    for table in SHOP_TABLES:
+        source.append(table, frame(spark, TINY_SHOP[table.name], table.schema))
+    shop = source.database.url
+    refresh = f"refresh --shop {shop} --lake {lake} --output {tmp_path}/views --day 2024-06-29 --keep-dates"
+    assert json.loads(run(refresh))["orderByProductView"] == 1
 
     upload.mkdir()
     (upload / "order.csv").write_text("product_id,quantity,created_at\n1,2,2024-07-01\n")
     (upload / "order_detail.csv").write_text("order_id,user_id,total,payment\n101,21,100,card\n")
-    assert json.loads(run(f"load {upload} --shop {lake} --report {tmp_path}/report"))["refused_order_lines"] == 0
+    with pytest.raises(ValueError, match="fed by ingest"):
+        run(f"load {upload} --shop {lake} --report {tmp_path}/report")
+    assert json.loads(run(f"load {upload} --shop {shop} --report {tmp_path}/report"))["refused_order_lines"] == 0
     (upload / "order_detail.csv").write_text("order_id,user_id,total,payment\n101,999,100,card\n")
     with pytest.raises(SystemExit, match="no orders were loaded"):
-        run(f"load {upload} --shop {lake} --report {tmp_path}/second-report")
-    capsys.readouterr()
+        run(f"load {upload} --shop {shop} --report {tmp_path}/second-report")
+    assert json.loads(run(refresh))["car_orders"] == 1
     assert json.loads(run(f"compact car_orders --lake {lake}")) == {"car_orders": 7}
+    assert spark.read.parquet(run(f"locate car_orders --lake {lake}").strip()).count() == 7
 
     run(f"run duplicate_charges --data {lake} --save {tmp_path}/copies")
     assert spark.read.parquet(f"{tmp_path}/copies").first()[:2] == (208, 201)
@@ -50,3 +65,39 @@ def test_speed_and_dashboard(spark, make_data, tmp_path, capsys):
     main(f"speed --topics {data_dir} --shop {data_dir} --folder {tmp_path} --once".split(), spark)
     main(f"dashboard --view {tmp_path} --day 2024-06-30 --category Saloon".split(), spark)
     assert "4321" in capsys.readouterr().out
+
+
+def test_the_feed_chains_into_the_speed_job_and_the_dashboard_shows_everything(make_data, tmp_path, run):
+    products = [(number, "Saloon", None, 11, "Arvelo", f"Model {number}", 2020) for number in range(30)]
+    changes = [change(number, "Orders", "c", order(number, product_id=number)) for number in range(30)]
+    changes += [change(100 + number, "Order_detail", "c", detail(number + 1, order_id=number)) for number in range(30)]
+    data_dir = make_data(**TINY_SHOP | {"products": products, "change_log": changes})
+    run(f"feed --changes {data_dir} --folder {tmp_path}/topics --partitions 3 --once")
+    run(f"speed --topics {tmp_path}/topics --shop {data_dir} --folder {tmp_path}/speed --once")
+
+    whole = run(f"dashboard --view {tmp_path}/speed --day 2024-06-30")
+    assert whole.count("leftover") == 30 and "== models" in whole and "== categories" in whole
+    assert "... and 25 more" in run(f"dashboard --view {tmp_path}/speed --day 2024-06-30 --rows 5")
+
+
+def test_erasure_blanks_deleted_accounts_only_and_can_be_repeated(spark, make_data, tmp_path, run):
+    changes = [
+        change(1, "User_detail", "u", {"id": 22, "user_id": 21, "city": "Zutarstad"}),
+        *[change(2, "Users", "d", {"id": 21, "email": "ada@example.org"})] * 2,
+        change(3, "Users", "d", {"id": 22}),
+        change(4, "Users", "c", {"id": 22}),
+    ]
+    data_dir, lake = make_data(**TINY_SHOP, change_log=changes), Lake(spark, str(tmp_path))
+    for table in ("users", "user_detail"):
+        run(f"ingest {table} --shop {data_dir} --lake {tmp_path}")
+    first, second = (json.loads(run(f"erase --changes {data_dir} --lake {tmp_path}")) for _ in range(2))
+
+    superseded = [f"{tmp_path}/{name}" for name in ("users", "userDetail", "accountChanges")]
+    assert first == second == {"folders_to_remove": superseded}
+    assert rows_of(lake.read(USERS)) == [(21, None, None, None, None), *TINY_SHOP["users"][1:]]
+    assert rows_of(lake.read(PROFILES).select("city", "user_id")) == [(None, 21), (None, 21), ("Norelwick", 22)]
+    assert rows_of(lake.read(ACCOUNT_CHANGES).dropna("all", subset=["before_row", "after_row"]).select("id")) == [
+        (3,),
+        (4,),
+    ]
+    assert json.loads(run(f"ingest users --shop {data_dir} --lake {tmp_path}")) == {"users": 0}
