@@ -85,7 +85,8 @@ def start_quarantine(
             typed = usable.select("msg_partition", "msg_offset", "msg_ts", *table.schema.names)
             append_part(typed, f"{folder}/{topic}", part)
 
-    return start_batches(orders.unionByName(details, allowMissingColumns=True), sort_batch, folder, trigger)
+    both = orders.unionByName(details, allowMissingColumns=True)
+    return start_batches(both, sort_batch, folder, trigger, has_state=False)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

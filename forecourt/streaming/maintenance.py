@@ -101,7 +101,7 @@ def start_view_maintenance(
     """Keep the daily product totals of ``shop``, a fixed snapshot, current under the changes that follow it."""
     sales = maintained_product_totals(shop, folder)
     sales.initialize()
-    return start_batches(changed_versions(change_log), sales.apply, folder, trigger)
+    return start_batches(changed_versions(change_log), sales.apply, folder, trigger, has_state=False)
 
 
 def stream_view_maintenance(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
@@ -133,7 +133,7 @@ def start_corrected_sales(
         for topic, table in ((order_topic, ORDERS), (detail_topic, DETAILS))
     )
     sales = _corrected_totals(order_topic.sparkSession, folder)
-    return start_batches(orders.unionByName(details), sales.apply, folder, trigger)
+    return start_batches(orders.unionByName(details), sales.apply, folder, trigger, has_state=False)
 
 
 def stream_corrected_sales(spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES) -> DataFrame:

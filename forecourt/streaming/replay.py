@@ -18,6 +18,9 @@ REPLAY_BATCHES = 2
 # Bounds the work that a failed batch has to repeat.
 _ROWS_PER_BATCH = 2_000_000_000
 
+# Batches are cut at some of this many quantiles, which one pass finds together with the size.
+_QUANTILES = 1200
+
 # Between two ranges there is no point in running an empty batch just to move the watermark.
 _REPLAY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -32,9 +35,10 @@ def replay(
     number of files, read in parallel, so rows are in order between batches and not inside one.
     """
     spark, place = history.sparkSession, F.col(order_by).cast("double")
-    batches = max(batches, math.ceil(history.count() / _ROWS_PER_BATCH))
-    shares = [number / batches for number in range(1, batches)]
-    cuts = history.select(place.alias("place")).approxQuantile("place", shares, 0.05 / batches)
+    shares = F.from_json(F.lit(str([step / _QUANTILES for step in range(_QUANTILES)])), "array<double>")
+    size, quantiles = history.agg(F.count("*"), F.percentile_approx(place, shares, 4 * _QUANTILES)).first()
+    batches = max(batches, math.ceil(size / _ROWS_PER_BATCH))
+    cuts = [quantiles[_QUANTILES * number // batches] for number in range(1, batches)] if quantiles else []
     batch_number = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: place > cut))
 
     with scratch_scope():

@@ -28,7 +28,7 @@ _STATE_SETTINGS = {
 
 
 def start_batches(
-    stream: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger, mode: str = "append"
+    stream: DataFrame, handle: BatchHandler, folder: str, trigger: Trigger, mode: str = "append", has_state: bool = True
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle``, saving progress in ``<folder>/checkpoint``.
 
@@ -39,8 +39,10 @@ def start_batches(
         # Stateful streams turn adaptive execution off, but the handler's queries are ordinary ones.
         with scratch_scope(), session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             try:
-                # State advances only when a batch is read in full, which a handler needn't do.
-                batch.persist().count()
+                batch.persist()
+                if has_state:
+                    # State advances only when a batch is read in full, which a handler needn't do.
+                    batch.count()
                 handle(batch, batch_id)
             finally:
                 batch.unpersist()

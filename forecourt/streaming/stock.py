@@ -44,7 +44,8 @@ def start_inventory_mirror(
     change_log: DataFrame, shop: Shop, folder: str, trigger: Trigger = EVERY_FIVE_SECONDS
 ) -> StreamingQuery:
     """Merge each batch of stock changes into the mirror. They may arrive in any order."""
-    return start_batches(row_changes(change_log, INVENTORY), inventory_mirror(shop, folder).merge, folder, trigger)
+    mirror = inventory_mirror(shop, folder)
+    return start_batches(row_changes(change_log, INVENTORY), mirror.merge, folder, trigger, has_state=False)
 
 
 def stream_inventory_mirror(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:

@@ -78,7 +78,7 @@ def start_topic_feed(
 
     partition = F.coalesce(F.pmod("row_id", F.lit(partitions)), F.lit(0)).cast("int")
     messages = change_messages(changes_of(change_log, *_TOPICS.values())).withColumn("msg_partition", partition)
-    return start_batches(messages, publish, folder, trigger)
+    return start_batches(messages, publish, folder, trigger, has_state=False)
 
 
 def traced_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,6 +89,7 @@ def test_a_refresh_stops_at_a_failure_resumes_and_can_be_repeated(spark, tmp_pat
         refresh(source, lake, views, MONDAY)
     assert failure.value.stage == "car_orders"
     assert sorted(path.name for path in (tmp_path / "lake").iterdir()) == [
+        "_ingested",
         "inventory",
         "products",
         "userDetail",
