@@ -4,6 +4,8 @@ A task gets a bounded block of members and returns a spanning forest, at most on
 too large for one block is dealt over several, which all share a few *pivots*. Members that their block connects to the
 group's most followed pivot are connected to each other, so they need no comparison; in a huge group of copies that is
 nearly everybody. Only the remaining *strays* are compared with the other blocks, tile by tile. No link is lost.
+
+Tiles cost the strays times the members, so the caller can bring another way for groups *crowded* with them.
 """
 
 from collections.abc import Callable
@@ -12,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.tasks import Columns, map_groups, store, store_measured
+from forecourt.llm.tasks import Columns, map_groups, store_measured
+from forecourt.operators.graphs import connected_components
 from forecourt.operators.keyed import lookup
 
 # From the members of a block, a function that tells for one of them which members it is related to.
@@ -20,6 +23,8 @@ Relation = Callable[[Columns], Callable[[int], np.ndarray]]
 
 # The pivots of a group together weigh about this part of a block.
 _PIVOT_SHARE = 1 / 32
+# A group with more blocks of strays than this is crowded.
+_FEW_STRAY_BLOCKS = 8
 
 
 def group_layout(weight: Column, block_weight: int) -> list[Column]:
@@ -28,10 +33,24 @@ def group_layout(weight: Column, block_weight: int) -> list[Column]:
     return [F.count("*").alias("members"), F.min("doc_id").alias("first_id"), blocks.alias("blocks")]
 
 
-def link_within_groups(members: DataFrame, relation: Relation, weight: Column, block_weight: int) -> DataFrame:
+def groups_of_links(links: DataFrame, member: str) -> DataFrame:
+    """Each linked id as ``member``, with the smallest id that it reaches as its ``group``."""
+    reached = connected_components(links)
+    return reached.select("node", "root").union(reached.select("root", "root").distinct()).toDF(member, "group")
+
+
+def link_within_groups(
+    members: DataFrame,
+    relation: Relation,
+    weight: Column,
+    block_weight: int,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links between ids ``a`` and ``b`` that connect just what ``relation`` connects inside each group.
 
     ``members`` has ``group``, ``doc_id``, ``size``, a binary ``content``, and its group's ``group_layout``.
+    ``link_crowds`` gives the links among the members of crowded groups. Those with the same ``follows`` are
+    connected already.
     """
 
     def link_block(block: Columns) -> list[np.ndarray]:
@@ -56,8 +75,17 @@ def link_within_groups(members: DataFrame, relation: Relation, weight: Column, b
     links = linked.where("doc_id <> root").select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
     if not found["split"]:
         return links
-    tiles = _stray_tiles(linked.dropna(subset="content"), weight, block_weight)
-    return links.union(map_groups(tiles, ["group", "block", "stray_block"], link_tile, "a long, b long"))
+    split = linked.dropna(subset="content")
+    is_crowded = (F.col("stray_blocks") > _FEW_STRAY_BLOCKS) & F.lit(link_crowds is not None)
+    groups, found = store_measured(
+        _groups_with_strays(split, weight, block_weight), crowded=F.count_if(is_crowded), others=F.count_if(~is_crowded)
+    )
+    if found["others"]:
+        tiles = _stray_tiles(lookup(split, groups.where(~is_crowded), "group"))
+        links = links.union(map_groups(tiles, ["group", "block", "stray_block"], link_tile, "a long, b long"))
+    if found["crowded"]:
+        links = links.union(link_crowds(lookup(split, groups.where(is_crowded), "group")))
+    return links
 
 
 def _dealt_into_blocks(members: DataFrame) -> DataFrame:
@@ -71,14 +99,17 @@ def _dealt_into_blocks(members: DataFrame) -> DataFrame:
     return dealt.select("group", "block", "blocks", "doc_id", "size", "content", *roles)
 
 
-def _stray_tiles(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
-    """Each block of a group's strays together with each block of all its members."""
+def _groups_with_strays(members: DataFrame, weight: Column, block_weight: int) -> DataFrame:
     followings = members.groupBy("group", "follows").agg(F.sum(weight).alias("weight"))
     groups = followings.groupBy("group").agg(
         F.max(F.struct("weight", "follows"))["follows"].alias("main_pivot"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("stray_blocks"),
     )
-    members = lookup(members, store(groups.where("stray_blocks > 0")), "group")
+    return groups.where("stray_blocks > 0")
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Each block of a group's strays together with each block of all its members."""
     strays = members.where("follows <> main_pivot").withColumns(
         {"stray_block": F.pmod(F.xxhash64("doc_id"), "stray_blocks"), "asks": F.lit(True)}
     )

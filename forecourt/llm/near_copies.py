@@ -4,7 +4,8 @@
 2. Inside the buckets, a likelihood test on the sketches links the texts that could be similar enough.
 3. Only the texts that those links join into clusters are read again, and compared on their full shingle sets.
 
-Steps 2 and 3 pass on spanning forests rather than pairs, so a group of n copies costs in proportion to n.
+Steps 2 and 3 pass on spanning forests rather than pairs, so a group of n copies costs in proportion to n. A bucket
+that is crowded with merely similar texts becomes one cluster untested, which ``prefix_filter`` then breaks up.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from forecourt.llm.arrays import GOLDEN, ranges, run_edges, slices_of
-from forecourt.llm.group_links import group_layout, link_within_groups
+from forecourt.llm.group_links import group_layout, groups_of_links, link_within_groups
+from forecourt.llm.prefix_filter import regroup_by_rare_elements
 from forecourt.llm.set_sketch import REGISTER, JointEstimate, sketch
 from forecourt.llm.tasks import Columns, spread, store, with_computed
 from forecourt.operators.graphs import connected_components
@@ -46,15 +48,19 @@ class Similarity:
     bands: int = 32
     registers_per_band: int = 5
 
-    def sketch_of(self, text: bytes) -> tuple[int, bytes]:
-        """The size of a text's set, and its registers."""
+    def shingles_of(self, text: bytes) -> np.ndarray:
+        """A text's set, as 64-bit hashes."""
         words = self._words_of(text)
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         shingles = hashes
         for place in range(1, self.words):
             shingles = shingles[:-1] * GOLDEN + hashes[place:]
         shingles = np.sort(shingles)
-        shingles = shingles[run_edges(shingles)[:-1]]
+        return shingles[run_edges(shingles)[:-1]]
+
+    def sketch_of(self, text: bytes) -> tuple[int, bytes]:
+        """The size of a text's set, and its registers."""
+        shingles = self.shingles_of(text)
         return len(shingles), sketch(shingles, self.bands * self.registers_per_band).tobytes()
 
     def by_sketches(self, members: Columns) -> Callable[[int], np.ndarray]:
@@ -104,7 +110,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("content"))
     sketches = store(_sketches(texts, similarity))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    clusters = connected_components(_likely_links(linkable, similarity))
+    clusters = groups_of_links(_likely_links(linkable, similarity), "doc_id")
     components = connected_components(_confirmed_links(clusters, linkable, texts, similarity))
 
     component = F.coalesce("root", "doc_id")
@@ -124,8 +130,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch_texts(batches: Iterator[pa.Array]) -> Iterator[list]:
-        for part in chain.from_iterable(slices_of(batch, _SLICE_BYTES) for batch in batches):
-            yield list(zip(*map(similarity.sketch_of, part.to_pylist())))
+        return (list(zip(*map(similarity.sketch_of, part))) for part in _in_parts(batches))
 
     return with_computed(spread(texts), F.col("content"), sketch_texts, "size long, registers binary").drop("content")
 
@@ -142,16 +147,36 @@ def _likely_links(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = store(latest(buckets, ["members", "first_id", "checksum"], ["group"]).drop("members", "checksum"))
     members = lookup(entries, buckets, "group").distinct()
     members = members.join(sketches.withColumnRenamed("registers", "content"), "doc_id")
-    return link_within_groups(members, similarity.by_sketches, F.lit(1), _SKETCHES_PER_BLOCK)
+
+    def link_all(crowd: DataFrame) -> DataFrame:
+        return crowd.select("doc_id", "main_pivot")
+
+    return link_within_groups(members, similarity.by_sketches, F.lit(1), _SKETCHES_PER_BLOCK, link_all)
 
 
 def _confirmed_links(clusters: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that hold on the full sets, between texts of one cluster."""
     weight = F.greatest("size", F.lit(_SHINGLES_PER_BLOCK // _TEXTS_PER_BLOCK))
-    members = clusters.select("node", "root").union(clusters.select("root", "root").distinct()).toDF("doc_id", "group")
+
+    def with_layout(members: DataFrame) -> DataFrame:
+        members = store(members)
+        return lookup(members, store(members.groupBy("group").agg(*group_layout(weight, _SHINGLES_PER_BLOCK))), "group")
+
+    def list_shingles(batches: Iterator[pa.Array]) -> Iterator[list]:
+        return ([[similarity.shingles_of(text).view(np.int64) for text in part]] for part in _in_parts(batches))
+
+    def link_crowds(crowd: DataFrame) -> DataFrame:
+        crowd = with_computed(crowd, F.col("content"), list_shingles, "elements array<long>")
+        crowd = store(crowd.withColumns({"row": F.monotonically_increasing_id(), "label": F.col("follows")}))
+        regrouped = regroup_by_rare_elements(crowd, similarity.percent)
+        members = with_layout(regrouped.join(crowd.select("row", "doc_id", "size", "content"), "row"))
+        return link_within_groups(members, similarity.by_full_sets, weight, _SHINGLES_PER_BLOCK)
+
     sizes = sketches.groupBy("doc_id").agg(F.sum("size").alias("size"))
-    members = store(members.join(sizes, "doc_id"))
-    groups = store(members.groupBy("group").agg(*group_layout(weight, _SHINGLES_PER_BLOCK)))
     with_words = texts.where(F.col("content").cast("string").rlike(r"[^\x20\x09-\x0D]"))
-    members = lookup(members, groups, "group").join(with_words, "doc_id")
-    return link_within_groups(members, similarity.by_full_sets, weight, _SHINGLES_PER_BLOCK)
+    members = with_layout(clusters.join(sizes, "doc_id")).join(with_words, "doc_id")
+    return link_within_groups(members, similarity.by_full_sets, weight, _SHINGLES_PER_BLOCK, link_crowds)
+
+
+def _in_parts(batches: Iterator[pa.Array]) -> Iterator[list[bytes]]:
+    return (part.to_pylist() for batch in batches for part in slices_of(batch, _SLICE_BYTES))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import group_links, near_copies
 from forecourt.llm.near_copies import Similarity, find_near_copies
+from forecourt.llm.prefix_filter import regroup_by_rare_elements
 from forecourt.llm.queries import near_copy_components
 from forecourt.llm.set_sketch import JointEstimate, merge, sketch
 from forecourt.plain_sql import plain_sql
@@ -36,7 +37,9 @@ def test_components_match_their_sql(spark, small_dir):
     assert_matches_sql(near_copy_components(spark, small_dir), small_dir, plain_sql("near_copy_components"))
 
 
-def test_no_link_is_lost_when_groups_are_split_into_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("few_stray_blocks", [0, 1_000])
+def test_no_link_is_lost_when_groups_are_split_into_blocks(spark, monkeypatch, few_stray_blocks):
+    monkeypatch.setattr(group_links, "_FEW_STRAY_BLOCKS", few_stray_blocks)
     monkeypatch.setattr(near_copies, "_SKETCHES_PER_BLOCK", 25)
     monkeypatch.setattr(near_copies, "_TEXTS_PER_BLOCK", 15)
     rng = random.Random(0)
@@ -79,6 +82,14 @@ def test_a_huge_group_costs_in_proportion_even_if_its_first_member_is_a_stranger
     assert comparisons.value < 10 * size
 
 
+def test_rare_elements_break_up_a_template_crowd_and_keep_its_true_pairs(spark):
+    sets = [(row, row, [*range(90), *range(1_000 * row, 1_000 * row + 10)]) for row in range(1, 300)]
+    # Row 300 is exactly 85% of row 1. Row 301 is a copy of row 2 that is known to be linked to it.
+    sets += [(300, 300, sets[0][2][15:]), (301, 2, sets[1][2])]
+    crowd = spark.createDataFrame(sets, "row long, label long, elements array<long>")
+    assert rows_of(regroup_by_rare_elements(crowd, 85)) == [(1, 1), (300, 1)]
+
+
 def test_sketches_merge_into_the_sketch_of_the_union():
     elements = np.random.default_rng(0).integers(0, 2**64, 5_000, np.uint64)
     for cut in (0, 1, 40, 2_500):
