@@ -1,31 +1,47 @@
-"""Token ids from a byte-level BPE file of the ``tokenizers`` library, encoding each distinct word once."""
+"""Token ids from a byte-level BPE file of the ``tokenizers`` library, encoding each distinct word once.
+
+Plain words are merged by ``tiktoken``, which is several times faster. It merges any two neighbours that together are
+a token, the lowest id first. That gives the same ids for a vocabulary in which ids follow the order of the merges and
+every token's own bytes merge into it, and loading checks both.
+"""
 
 import json
+import re
 import string
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import batched, pairwise
+from array import array
+from collections.abc import Callable
+from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 from forecourt.llm.segments import SegmentEncoder
 
-_SEGMENTS_PER_CALL = 500
+# How a byte-level tokenizer splits a text into words.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# A short stretch of ASCII, Latin, Greek or Cyrillic, which that pattern splits alike under any version of Unicode.
+_PLAIN_TEXT = "[\t\n\r -~¡-ɏΑ-ΡΣ-ώЀ-ҁ]{1,200}"
+
+# A byte-level vocabulary writes the bytes that are invisible in Latin-1 as the characters from U+0100 on.
+_BYTE_OF_CHARACTER = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], start=0x100))
 
 
 def load_byte_bpe(path: Path | str) -> str:
-    """The definition in a tokenizer file, which must split words by the plain byte-level pattern."""
+    """The definition in a tokenizer file, which must be a trained BPE on the plain byte-level pattern."""
     definition = Path(path).read_text(encoding="utf-8")
     settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
+    splitter, added = settings.get("pre_tokenizer") or {}, settings["added_tokens"]
     if (
         splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
         or any(settings.get(step) for step in ("normalizer", "truncation", "padding"))
-        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or not _merges_in_order_of_ids(Tokenizer.from_str(definition), settings["model"].get("merges", []))
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
@@ -33,36 +49,43 @@ def load_byte_bpe(path: Path | str) -> str:
 
 def byte_bpe_encoder(definition: str) -> SegmentEncoder:
     """An encoder that gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
-    tokenizer, token_bytes, can_cut = _prepared(definition)
+    can_cut, encode = _prepared(definition)
+    return SegmentEncoder(can_cut, partial(map, encode))
 
-    def encode(segments: list[str]) -> Iterator[bytes]:
-        for words in batched(segments, _SEGMENTS_PER_CALL):
-            [encoding] = tokenizer.encode_batch_fast([list(words)], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<i4")
-            word_ends = np.cumsum([0, *map(len, map(str.encode, words))])
-            edges, data = 4 * np.searchsorted(np.cumsum(token_bytes[ids]), word_ends, "right"), ids.tobytes()
-            yield from (data[start:end] for start, end in pairwise(edges.tolist()))
 
-    return SegmentEncoder(can_cut, encode)
+def _merges_in_order_of_ids(tokenizer: Tokenizer, merges: list) -> bool:
+    merged = [tokenizer.model.tokenize("".join(pair).replace(" ", "")) for pair in merges]
+    return set(map(len, merged)) == {1} and all(first.id < second.id for [first], [second] in pairwise(merged))
 
 
 @lru_cache(maxsize=1)
-def _prepared(definition: str) -> tuple[Tokenizer, np.ndarray, np.ndarray]:
-    """The tokenizer, the number of bytes behind each id, and the pairs of bytes at which its pattern always splits."""
+def _prepared(definition: str) -> tuple[np.ndarray, Callable[[str], bytes]]:
     tokenizer = Tokenizer.from_str(definition)
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    ranks = {
+        token.translate(_BYTE_OF_CHARACTER).encode("latin-1"): number
+        for token, number in tokenizer.get_vocab(with_added_tokens=False).items()
+        if [part.id for part in tokenizer.model.tokenize(token)] == [number]
+    }
+    merge = tiktoken.Encoding("plain", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    is_plain = re.compile("".join(f"(?!.*{re.escape(token)})" for token in added) + _PLAIN_TEXT, re.DOTALL).fullmatch
+
+    def encode(segment: str) -> bytes:
+        ids = merge(segment) if is_plain(segment) else tokenizer.encode(segment, add_special_tokens=False).ids
+        return array("i", ids).tobytes()
 
+    return _always_split(added), encode
+
+
+def _always_split(added_tokens: list[str]) -> np.ndarray:
+    """The pairs of bytes between which the pattern always splits: before white space, and before a sign."""
     alphanumeric, signs = list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode())
     space_endings = {character.encode()[-1] for character in map(chr, range(0x3001)) if character.isspace()}
     visible_endings = [*alphanumeric, *signs, *(set(range(0x80, 0xC0)) - space_endings)]
     can_cut = np.zeros((256, 256), bool)
     can_cut[np.ix_(visible_endings, list(b" \t\r\n"))] = True
     can_cut[np.ix_(alphanumeric, signs)] = True
-
-    for number, token in tokenizer.get_added_tokens_decoder().items():
-        token_bytes[number] = len(token.content.encode())
-        for pair in pairwise(token.content.encode()):
+    for token in added_tokens:
+        for pair in pairwise(token.encode()):
             can_cut[pair] = False
-    return tokenizer, token_bytes, can_cut
+    return can_cut

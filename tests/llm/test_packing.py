@@ -52,6 +52,7 @@ def test_encoding_by_segments_equals_encoding_whole_texts(tokenize, monkeypatch)
     rng = random.Random(0)
     parts = [*"aZ9 .'_\n\t\r\x1c\u0085  　àÅé家😀", "  ", "'s", "'ll", "<|endoftext|>", "text|", " the"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5_000)]
+    texts += [" the_s\n_s 1_1 ._. _  _".replace("_", chr(code)) for code in range(0x600)]
     encoder = byte_bpe_encoder(load_byte_bpe(tokenizer_file(PACKING_TOKENIZER)))
     encoded = encoder.encode_batches([pa.array(texts)[:2_000], pa.array(texts)[2_000:]])
     assert [ids for batch in encoded for ids in batch.to_pylist()] == list(map(tokenize, texts))
