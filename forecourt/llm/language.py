@@ -48,7 +48,7 @@ class LanguageFilters:
         """Interleave the packed bits of one filter per language."""
         planes, rates = np.zeros((-(-len(filters) // 8), 1 << _SLOT_BITS), np.uint8), []
         for number, packed in enumerate(filters.values()):
-            bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+            bits = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little")
             planes[number // 8] |= bits << (7 - number % 8)
             rates.append(bits.mean() ** _PROBES)
         return cls(tuple(filters), planes, np.array(rates))
@@ -101,9 +101,8 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = 2_000) ->
         rate = F.col("n") / F.lit([totals.get(language, 1) for language in range(len(sizes))])[F.col("language")]
         rated = counts.withColumns({"rate": rate, "top_rate": F.max(rate).over(Window.partitionBy("gram"))})
         typical = rated.where(F.col("rate") >= F.greatest(F.lit(_MIN_RATE), F.col("top_rate") / _FOREIGN_RATIO))
-        filters = map_groups(typical.select("language", "gram"), ["language"], _fill_filter, "n int, bits binary")
-        languages = list(sizes)
-        return LanguageFilters.from_filters({languages[n]: bits for n, bits in sorted(filters.collect())})
+        filters = zip(sizes, _fill_filters(typical, len(sizes)))
+        return LanguageFilters.from_filters({language: bits.tobytes() for language, bits in filters if bits.any()})
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -140,11 +139,15 @@ def _count_grams(group: Columns) -> list[np.ndarray]:
     return [np.full(len(grams), group["language"][0]), grams.view(np.int64), counts]
 
 
-def _fill_filter(group: Columns) -> list[np.ndarray]:
-    bits = np.zeros(1 << _SLOT_BITS, bool)
-    for slots in _slots(group["gram"].view(np.uint64)):
-        bits[slots] = True
-    return [group["language"][:1], np.array([np.packbits(bits).tobytes()], object)]
+def _fill_filters(grams: DataFrame, languages: int) -> np.ndarray:
+    """Each language's filter as 64-bit words. Only the words are collected, at most 256 KB of them per language."""
+    probes = [F.pmod(F.shiftright("gram", _SLOT_BITS * probe), F.lit(1 << _SLOT_BITS)) for probe in range(_PROBES)]
+    slots = grams.select("language", F.explode(F.array(*probes)).alias("slot"))
+    words = slots.groupBy("language", F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))"))
+    language, word, bits = (column.to_numpy() for column in words.toArrow().columns)
+    filters = np.zeros((languages, (1 << _SLOT_BITS) // 64), "<i8")
+    filters[language, word] = bits
+    return filters
 
 
 def _slots(grams: np.ndarray) -> list[np.ndarray]:

@@ -2,6 +2,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from forecourt.llm import language
@@ -50,12 +51,13 @@ def test_more_languages_than_one_mask_byte_and_a_bounded_sample(spark):
     assert drop_unidentified(frame(spark, unseen + foreign), filters).count() == len(unseen)
 
 
-def test_false_positives_of_a_crowded_filter_are_corrected():
+def test_false_positives_of_a_crowded_filter_are_corrected(spark):
     rng = np.random.default_rng(0)
     text = prose(random.Random(0), 3_000, list("abcdefghijklmnopqrstuvwxyz"))
     grams = np.concatenate(list(language._gram_hashes(text)))
     known = np.unique(grams)[::4]
-    [sparse] = language._fill_filter({"language": np.zeros(1), "gram": known})[1]
+    table = pa.table({"language": np.zeros(len(known), np.int32), "gram": known.view(np.int64)})
+    sparse = language._fill_filters(spark.createDataFrame(table), languages=1).tobytes()
     crowded = np.packbits(rng.random(8 * len(sparse)) < 0.85).tobytes()
     filters = LanguageFilters.from_filters({"crowded": crowded, "sparse": sparse})
     assert filters.false_positive_rates[0] > 0.6
