@@ -1,6 +1,8 @@
 """Decoding order and detail messages, from a table or a stream. A bad message gives nulls, never an error."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.json_rows import json_row, row_fields
@@ -9,10 +11,9 @@ from forecourt.schemas import DETAILS, ORDERS, ShopTable
 
 def decode_messages(messages: DataFrame, table: ShopTable) -> DataFrame:
     """Add the table's columns, and ``is_object``: whether the value was one well-formed JSON object."""
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     partition = F.col("msg_partition") if "msg_partition" in messages.columns else F.lit(None)
     messages = messages.withColumn("msg_partition", F.coalesce(partition, F.lit(0)))
-    parsed = messages.withColumn("_row", json_row(text, table.schema))
+    parsed = messages.withColumn("_row", _parsed_value(table))
     return parsed.select(
         *messages.columns, F.col("_row").isNotNull().alias("is_object"), *row_fields("_row", table.schema)
     )
@@ -41,3 +42,9 @@ def traceable_messages(order_topic: DataFrame, detail_topic: DataFrame) -> tuple
         {"msg_partition": "detail_partition", "msg_offset": "detail_offset", "msg_ts": "paid_at"}
     )
     return orders, details
+
+
+@cache
+def _parsed_value(table: ShopTable) -> Column:
+    """Built once, since that takes some thousand calls into the JVM."""
+    return json_row(F.try_validate_utf8(F.col("msg_value").cast("string")), table.schema)

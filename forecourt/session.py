@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_TOO_SMALL_TO_SPLIT = 32 * 2**20
+
 
 def build_session(
     app_name: str = "forecourt", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,6 +53,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a table that is too small to be split by its scan over all cores. A larger one isn't shuffled."""
+    if estimated_bytes(rows) > _TOO_SMALL_TO_SPLIT:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key).sortWithinPartitions(key)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of a table's size. It is close for stored tables, and far too high after joins."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
