@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.llm.arrays import run_edges
-from forecourt.session import estimated_bytes, is_local, session_settings
+from forecourt.session import is_local, over_all_cores, session_settings
 from forecourt.sources.scratch import materialize, materialize_measured
 
 Batches = Iterator[pa.RecordBatch]
@@ -23,7 +23,6 @@ Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, np.ndarray]
 
 _OUTPUT_ROWS = 10_000
-_SMALL_INPUT_BYTES = 32 * 2**20
 _STEP_SETTINGS = {
     # Once a step's result is on shared storage, nothing will read its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -44,10 +43,8 @@ def store_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, d
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal a table that is too small to be split by its scan over all cores. A larger one isn't shuffled."""
-    if estimated_bytes(docs) > _SMALL_INPUT_BYTES:
-        return docs
-    return docs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id").sortWithinPartitions("doc_id")
+    """Keep all cores busy on a small corpus. A large one isn't shuffled."""
+    return over_all_cores(docs, "doc_id")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
