@@ -23,6 +23,8 @@ KEY_SETTING = "spark.forecourt.surrogates.secret"
 
 _TRIAL_KEY = "public key for trials"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Nothing starts inside a word, at a space, or at a lower-case word that simply ends. That is nearly everywhere.
+_NOT_IN_PROSE = r"(?<![a-z])(?![ \n]|\p{Ll}++[.,]?\s[^\s=:])"
 _PATTERNED = "|".join(kind.pattern for kind in PATTERNED_KINDS)
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _GIVEN_NAMES = rf"(?:(?:{GIVEN_NAME.pattern}) ){{1,3}}(?:\p{{Lu}}\. )?"
@@ -164,7 +166,7 @@ def _keyed_hash(key: str, message: Column) -> Column:
 
 
 def _whole_words(pattern: str) -> str:
-    return f"{_WORD_START}(?:{pattern}){_WORD_END}"
+    return f"{_NOT_IN_PROSE}{_WORD_START}(?:{pattern}){_WORD_END}"
 
 
 def _words(words: tuple[str, ...]) -> Column:
