@@ -3,6 +3,7 @@
 Everything here is a column expression.
 """
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -31,6 +32,8 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος",
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Señorita Sr Sra Srta".split()
+# The small words that stand before a family name or the name of a street.
+PARTICLE = "(?:van|von|der|den|de|del|des|du|da|di|la) "
 
 # The ends of family names that tell their bearer's gender.
 _GENDERED_ENDING = r"(?<=\p{L}{2})(?:ova?|eva?|ová|sk[iay]|ова?|ева?|ина?|ская|ский|ος|ου|ης)$"
@@ -64,6 +67,27 @@ _SECRET_LABEL = (
     r"|Bearer "
 )
 _KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[rs]k_(?:live|test)_|sk-"
+_WEB_TOKEN = r"eyJ[\w-]{8,2000}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+"
+_PRIVATE_KEY_HEADER = r"BEGIN (?:[A-Z]{2,10} )?PRIVATE KEY-----"
+_URL_SCHEME = r"[a-z][a-z\d+]{1,30}+://"
+_LOGIN = r"[\w.~%+-]{0,64}+:(?=[^\s@]{0,127}?\p{Alnum})[\w.~%!$&*+=:^-]{1,128}+@"
+
+# The words for a street in English, French, Spanish and German, which each have their own place in an address.
+_STREET_AFTER_NAME = "Street|Avenue|Road|Boulevard|Lane|St|Ave|Rd|Blvd"
+_STREET_AFTER_NUMBER = "rue|avenue|boulevard|impasse|allée"
+_STREET_BEFORE_NAME = "Calle|Avenida|Paseo"
+_STREET_ENDING = "straße|strasse|gasse|allee"
+_PLACE_NAME = rf"(?:{PARTICLE}){{0,2}}\p{{Lu}}\p{{Ll}}{{1,40}}+(?:[ -]\p{{Lu}}\p{{Ll}}{{1,40}}+){{0,2}}"
+_HOUSE_NUMBER = rf"(?=[1-9])(?<!\d[.,:])(?!{_CARD})\d{{1,5}}+[A-Za-z]?+(?![.:]\d|-\d{{2,3}}[ .-]\d{{4}}(?!\d))"
+_STREET = (
+    rf"{_HOUSE_NUMBER}(?: {_PLACE_NAME} (?:{_STREET_AFTER_NAME})|,? (?:{_STREET_AFTER_NUMBER}) {_PLACE_NAME})"
+    rf"|(?:{_STREET_BEFORE_NAME}) {_PLACE_NAME},? {_HOUSE_NUMBER}"
+    rf"|\p{{Lu}}\p{{Ll}}{{6,40}}+(?= \d)(?<={_STREET_ENDING}) {_HOUSE_NUMBER}"
+)
+_STREET_WORDS = (
+    rf"(?i)(?<!\S)(?:{PARTICLE}|(?:{_STREET_AFTER_NAME}|{_STREET_AFTER_NUMBER}|{_STREET_BEFORE_NAME})(?!\S))"
+    rf"|(?:{_STREET_ENDING})(?!\S)"
+)
 
 
 def _substituted(value: Column, seed: Column, alphabets: dict[str, str] = _ALPHABETS) -> Column:
@@ -100,6 +124,20 @@ def _draw_code(identity: Column, seed: Column, extra: Column) -> Column:
     return F.when(is_hexadecimal, _substituted(code, seed, _HEX_ALPHABETS)).otherwise(_substituted(code, seed))
 
 
+def _draw_key_block(identity: Column, seed: Column, extra: Column) -> Column:
+    """Base64 of the same length, in which not even the case of the letters is the original's."""
+    return _substituted(_lengthened(identity, extra), seed, {r"\p{Alnum}": string.ascii_letters + string.digits})
+
+
+def _draw_street(identity: Column, seed: Column, extra: Column) -> Column:
+    """Another name and house number, around the same words for the street."""
+    own_parts = F.split(_lengthened(identity, extra), _STREET_WORDS)
+    drawn = F.transform(own_parts, lambda part, place: _substituted(part, F.xxhash64(seed, place)))
+    common_parts = F.regexp_extract_all(_lengthened(identity, extra), F.lit(_STREET_WORDS), 0)
+    address = F.array_join(F.zip_with(drawn, common_parts, lambda own, common: F.concat_ws("", own, common)), "")
+    return F.regexp_replace(address, r"(?<!\d)0", "1")
+
+
 def _draw_card(identity: Column, seed: Column, extra: Column) -> Column:
     """A number with the same first digit, which names the card network, and a valid Luhn check digit."""
 
@@ -141,6 +179,10 @@ def _draw_ipv4(identity: Column, seed: Column, extra: Column) -> Column:
     return F.array_join(F.transform(F.split(identity, r"\."), draw), ".")
 
 
+def _as_written(value: Column) -> Column:
+    return value
+
+
 def _letters_and_digits(value: Column) -> Column:
     return F.lower(F.regexp_replace(value, r"\P{Alnum}", ""))
 
@@ -171,7 +213,7 @@ def _character(text: Column, index: Column) -> Column:
 class EntityKind:
     name: str
     pattern: str
-    """What a mention looks like. It is only tried at the start of a word, and must end with one."""
+    """What a mention looks like. It is only tried at the start of a word, and must end with one or with "@"."""
     draw: Callable[[Column, Column, Column], Column] = _draw_alike
     """A surrogate from an identity, a seed, and how many more characters it may use because shorter ones are taken."""
     prefix: str = ""
@@ -196,11 +238,20 @@ PATTERNED_KINDS = (
     EntityKind(
         "secret",
         rf"(?:{_SECRET_LABEL})(?:(?<=[=\"'])|(?=\S{{0,200}}?\d))[\w+/!@#$%^&*.~-]{{5,}}\p{{Alnum}}"
-        rf"|(?:{_KEY_PREFIX})(?=[\w-]{{0,200}}?[\dA-Z])[\w-]{{15,200}}\p{{Alnum}}",
+        rf"|(?:{_KEY_PREFIX})(?=[\w-]{{0,200}}?[\dA-Z])[\w-]{{15,200}}\p{{Alnum}}|{_WEB_TOKEN}",
         _draw_code,
-        prefix=f"(?:{_SECRET_LABEL})?(?:(?:{_KEY_PREFIX})(?=.{{16}}))?",
-        identity=lambda value: value,
+        prefix=f"(?:{_SECRET_LABEL})?(?:(?:{_KEY_PREFIX}|eyJ)(?=.{{16}}))?",
+        identity=_as_written,
+    ),
+    EntityKind(
+        "private_key",
+        rf"{_PRIVATE_KEY_HEADER}[\p{{Alnum}}+/\s]{{40,}}\p{{Alnum}}",
+        _draw_key_block,
+        prefix=_PRIVATE_KEY_HEADER,
+        identity=_as_written,
+        render=lambda value, surrogate: surrogate,
     ),
+    EntityKind("login", _URL_SCHEME + _LOGIN, prefix=_URL_SCHEME, identity=_as_written),
     _number("iban", _IBAN, draw=_draw_iban),
     _number("card", _CARD, draw=_draw_card),
     _number("ssn", r"\d{3}-\d{2}-\d{4}"),
@@ -219,6 +270,7 @@ PATTERNED_KINDS = (
         r"|\+\d{8,15}",
         prefix=r"\+(?:1|\d{1,3}(?=\D))",
     ),
+    EntityKind("street", _STREET, _draw_street),
 )
 # These are known from the words around them.
 GIVEN_NAME = EntityKind("given_name", "|".join(name for names in GIVEN_NAMES.values() for name in names.split()))

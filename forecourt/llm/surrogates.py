@@ -9,26 +9,41 @@ Documents without personal data are never shuffled or stored.
 
 import hashlib
 import hmac
+import logging
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.entities import FAMILY_NAME, GIVEN_NAME, GIVEN_NAMES, KINDS, PATTERNED_KINDS, TITLES, EntityKind
+from forecourt.llm.entities import (
+    FAMILY_NAME,
+    GIVEN_NAME,
+    GIVEN_NAMES,
+    KINDS,
+    PARTICLE,
+    PATTERNED_KINDS,
+    TITLES,
+    EntityKind,
+)
 from forecourt.llm.tasks import spread, store, store_measured
 from forecourt.operators.keyed import lookup
 
+log = logging.getLogger(__name__)
+
 KEY_SETTING = "spark.forecourt.surrogates.secret"
 
 _TRIAL_KEY = "public key for trials"
-_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?!(?<!@)[\p{L}\p{N}])"
 # Nothing starts inside a word, at a space, or at a lower-case word that simply ends. That is nearly everywhere.
 _NOT_IN_PROSE = r"(?<![a-z])(?![ \n]|\p{Ll}++[.,]?\s[^\s=:])"
 _PATTERNED = "|".join(kind.pattern for kind in PATTERNED_KINDS)
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
-_GIVEN_NAMES = rf"(?:(?:{GIVEN_NAME.pattern}) ){{1,3}}(?:\p{{Lu}}\. )?"
-_PERSON = rf"(?=\p{{Lu}})(?:(?:{_TITLE}){{1,3}}+(?:{_GIVEN_NAMES})?|{_GIVEN_NAMES}){FAMILY_NAME.pattern}"
+_GIVEN_NAMES = rf"(?:(?:{GIVEN_NAME.pattern}) ){{1,3}}"
+# After a title, the given name needn't be a known one.
+_TITLED = rf"(?:{_TITLE}){{1,3}}+(?:{_GIVEN_NAMES}|{FAMILY_NAME.pattern} )?"
+_SURNAME = rf"(?:\p{{Lu}}\. ){{0,3}}(?:{PARTICLE}){{0,2}}(?!{_TITLE}){FAMILY_NAME.pattern}"
+_PERSON = rf"(?=\p{{Lu}})(?:{_TITLED}|{_GIVEN_NAMES}){_SURNAME}"
 
 # After so many collisions an entity's surrogate may be a character longer, so that even a crowded format has room.
 _ATTEMPTS_PER_LENGTH = 4
@@ -37,16 +52,20 @@ _MAX_ATTEMPTS = 100
 
 def configured_key(spark: SparkSession) -> str:
     """The key in the session's ``KEY_SETTING``. Without one, a public key is used, which is good for trials only."""
-    return spark.conf.get(KEY_SETTING, _TRIAL_KEY)
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    log.warning("%s is not set, so anybody can test guesses of the values behind the surrogates", KEY_SETTING)
+    return _TRIAL_KEY
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``, and add its ``n_mentions`` and sorted distinct ``kinds``.
 
-    It finds e-mail addresses, labelled secrets and API keys, IBANs, card, phone and social security numbers, network
-    addresses, and names that follow a title or start with a known given name. A name that a document introduces in
-    that way is also replaced where it stands alone. Everything else in a text stays byte for byte, and a null text
-    stays null. Ids play no part in the result, so repeated rows and null ids are like any other.
+    It finds e-mail, street and network addresses, labelled secrets, API keys, web tokens, private keys, logins in URLs,
+    IBANs, card, phone and social security numbers, and names that follow a title or start with a known given name. A
+    name that a document introduces in that way is also replaced where it stands alone. Everything else in a text stays
+    byte for byte, and a null text stays null. Ids play no part in the result, so repeated rows and null ids are like
+    any other.
 
     Whoever has ``key`` can test guesses of the original values, so keep it secret.
     """
@@ -107,7 +126,9 @@ def _cut_at_mentions(boxed: DataFrame) -> DataFrame:
     people = F.array_join(F.regexp_extract_all(text, F.lit(_whole_words(_PERSON)), 0), " ")
     names = F.regexp_extract_all(F.regexp_replace(people, _WORD_START + _TITLE, ""), F.lit(FAMILY_NAME.pattern), 0)
     before, _, after = _whole_words("*").partition("*")
-    pattern = F.concat(F.lit(before), F.concat_ws("|", F.lit(_PATTERNED), F.array_distinct(names)), F.lit(after))
+    # In descending order, a double name is tried before its first half.
+    names = F.sort_array(F.array_distinct(names), asc=False)
+    pattern = F.concat(F.lit(before), F.concat_ws("|", F.lit(_PATTERNED), names), F.lit(after))
     return boxed.withColumn("pattern", pattern).select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc").withField("text", F.lit("")).alias("doc"),
