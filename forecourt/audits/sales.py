@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.defaults import REPORT_DATE, RETENTION_START
-from forecourt.functions.clock import DAY, utc_date
+from forecourt.functions.clock import utc_date
 from forecourt.functions.sales import sum_or_zero
 from forecourt.operators.keyed import lookup
 from forecourt.operators.ordered import lowest, position, running
 from forecourt.operators.quantiles import exact_medians
 from forecourt.operators.sales import priced_orders, sale_lines, stocked_products
-from forecourt.plans.speed_history import retained_sales
+from forecourt.plans.speed_history import daily_sales
 from forecourt.sources.exports import open_shop
 from forecourt.sources.scratch import materialize
 
@@ -81,7 +81,7 @@ def speed_batch_reconciliation(
         )
 
     batch = sale_lines(shop).withColumnsRenamed({"order_date": "view_date", "quantity": "sold", "total": "revenue"})
-    speed = retained_sales(spark, data_dir, DAY).withColumn("view_date", utc_date("slot"))
+    speed = daily_sales(spark, data_dir).withColumn("view_date", utc_date("slot"))
     both = daily_sums("batch", batch).join(daily_sums("speed", speed), ["view_date", "product_id"], "full")
 
     status = (

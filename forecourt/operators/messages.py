@@ -1,12 +1,15 @@
 """Decoding order and detail messages, from a table or a stream. A bad message gives nulls, never an error."""
 
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.json_rows import json_row, row_fields
-from forecourt.schemas import DETAILS, ORDERS, ShopTable
+from forecourt.schemas import DETAILS, ORDERS, ShopTable, columns
+
+_DETAIL_TOTALS = replace(DETAILS, schema=columns(DETAILS.schema["order_id"], DETAILS.schema["total"]))
 
 
 def decode_messages(messages: DataFrame, table: ShopTable) -> DataFrame:
@@ -33,6 +36,12 @@ def detail_messages(messages: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def detail_totals(messages: DataFrame) -> DataFrame:
+    """Each detail message's ``order_id`` and ``total``, for sums over all methods. ``payment`` is always null."""
+    decoded = decode_messages(messages, _DETAIL_TOTALS)
+    return decoded.selectExpr("msg_ts", "order_id", "string(NULL) AS payment", "total")
+
+
 def traceable_messages(order_topic: DataFrame, detail_topic: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both topics decoded, with each message's partition, offset and time under names that survive a join."""
     orders = order_messages(order_topic, "msg_partition").withColumnsRenamed(

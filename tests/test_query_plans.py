@@ -6,7 +6,7 @@ from forecourt.operators.keyed import narrowed
 from forecourt.operators.messages import detail_messages
 from forecourt.plans.daily_views import lines_of_days, sales_by_product
 from forecourt.plans.dashboard import daily_top_makes
-from forecourt.plans.speed_history import speed_rows, speed_rows_of_day
+from forecourt.plans.speed_history import daily_rows, speed_rows, speed_rows_of_day
 from forecourt.schemas import DETAILS, ORDERS
 from forecourt.session import session_settings
 from forecourt.sources.exports import open_shop
@@ -59,6 +59,11 @@ def test_pairing_messages_needs_neither_a_join_by_order_nor_python(spark, small_
     assert "Join [order_id" not in plan and "Python" not in plan and "Arrow" not in plan
 
 
+def test_daily_sums_do_not_decode_payment_methods(spark, small_dir, plan_of):
+    assert "StructField(payment," in plan_of(speed_rows(spark, small_dir))
+    assert "StructField(payment," not in plan_of(daily_rows(spark, small_dir))
+
+
 def test_top_makes_are_cut_to_ten_before_the_shuffle(spark, small_dir, plan_of):
     assert "10, Partial" in plan_of(daily_top_makes(spark, small_dir))
 
