@@ -110,8 +110,10 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("content"))
     sketches = store(_sketches(texts, similarity))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    clusters = groups_of_links(_likely_links(linkable, similarity), "doc_id")
-    components = connected_components(_confirmed_links(clusters, linkable, texts, similarity))
+    if linkable.groupBy("doc_id").count().where("count > 1").isEmpty():
+        components = connected_components(_links(linkable, texts, similarity))
+    else:
+        components = connected_components(_links_of_repeated_ids(texts, similarity))
 
     component = F.coalesce("root", "doc_id")
     return lookup(sketches.drop("registers"), components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -135,6 +137,24 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return with_computed(spread(texts), F.col("content"), sketch_texts, "size long, registers binary").drop("content")
 
 
+def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The confirmed links among sketched texts, each of which has an id of its own."""
+    clusters = groups_of_links(_likely_links(sketches, similarity), "doc_id")
+    return _confirmed_links(clusters, sketches, texts, similarity)
+
+
+def _links_of_repeated_ids(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Blocks are dealt by id. So that no id overfills one, each of its distinct texts is linked under a new number."""
+    distinct = texts.dropna().distinct().withColumnRenamed("doc_id", "owner")
+    numbered = store(distinct.withColumn("doc_id", F.monotonically_increasing_id()))
+    texts = numbered.drop("owner")
+    links = _links(store(_sketches(texts, similarity)).where("size > 0"), texts, similarity)
+    for end in ("a", "b"):
+        owners = numbered.select(F.col("doc_id").alias(end), "owner")
+        links = lookup(store(links), owners, end).drop(end).withColumnRenamed("owner", end)
+    return links
+
+
 def _likely_links(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between texts that share a bucket and pass the likelihood test."""
     width = similarity.registers_per_band * REGISTER.itemsize

@@ -65,6 +65,20 @@ def test_the_threshold_itself_links_and_odd_ids_have_a_defined_result(spark):
     ]
 
 
+def test_an_id_with_thousands_of_rows_does_not_overfill_a_block(spark, monkeypatch):
+    def link_checked(members, *settings):
+        assert members.groupBy("group", "doc_id").count().where("count > 1").isEmpty()
+        return group_links.link_within_groups(members, *settings)
+
+    monkeypatch.setattr(near_copies, "link_within_groups", link_checked)
+    rng = random.Random(0)
+    repeated, *others = (prose(rng, 120) for _ in range(50))
+    rows = [(2, text) for text in [repeated] * 3_000 + others]
+    rows += [(1, edited(rng, repeated, 1)), (3, edited(rng, others[0], 1)), (4, prose(rng, 120))]
+    found = find_near_copies(frame(spark, rows)).groupBy("doc_id", "component_id").count()
+    assert rows_of(found) == [(1, 1, 1), (2, 1, 3_049), (3, 1, 1), (4, 4, 1)]
+
+
 def test_a_huge_group_costs_in_proportion_even_if_its_first_member_is_a_stranger(spark):
     size, block, comparisons = 20_000, 200, spark.sparkContext.accumulator(0)
 
