@@ -3,20 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.keyed import lookup
-from forecourt.operators.sales import buyer_countries, orders_with_product, sale_lines
+from forecourt.operators.keyed import lookup, with_group_values
+from forecourt.operators.sales import buyer_countries
 from forecourt.sources.exports import open_shop
 from forecourt.sources.scratch import materialize, materialize_measured
 from forecourt.sources.shop import Shop
 
 SIGNALS = ("price", "quantity", "payment", "history")
 
+_SALE = ("detail_id", "order_id", "user_id", "product_id", "quantity", "total", "payment")
+
 # A product's prices are taken to vary by at least about 10%, and a buyer's amounts by at least about 25%.
 _MIN_PRICE_SPREAD = 0.1
 _MIN_AMOUNT_SPREAD = 0.25
 
-# The groups whose prices a sale is compared with, from coarse to fine.
-_PRICE_LEVELS = (("make",), ("make", "model", "category"), ("product_id",))
+# The groups whose prices a sale is compared with, from coarse to fine. Its own product comes after them.
+_PRICE_LEVELS = {"make_id": ("make",), "model_id": ("make", "model", "category")}
 
 # A coarser group's usual price weighs as much as this many orders of the finer one.
 _PRIOR_ORDERS = 0.5
@@ -43,45 +45,42 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = open_shop(spark, data_dir)
     lines, overall = materialize_measured(
         _described_lines(shop),
-        amount=F.avg("log_amount"),
-        amount_spread=F.stddev_pop("log_amount"),
-        price=F.avg("log_price"),
-        price_spread=F.stddev_pop("log_price"),
+        amount=F.avg(_log_amount()),
+        amount_spread=F.stddev_pop(_log_amount()),
+        price=F.avg(_log_price()),
+        price_spread=F.stddev_pop(_log_price()),
     )
     overall = {name: value or 0.0 for name, value in overall.items()}
 
-    histories = lines.groupBy("user_id").agg(F.count("*").alias("purchases"), F.sum("log_amount").alias("log_amounts"))
-    compared = _with_price_norms(lines, overall["price"], overall["price_spread"])
-    for keys, norms in (
-        (["user_id"], histories),
-        (["size_class"], _rarity(lines, "size_class", [], "quantity_score")),
-        (["country", "payment"], _rarity(lines, "payment", ["country"], "payment_score")),
+    # Lines are shuffled by product and then by buyer. The price norms are boiled down to a score in between.
+    price_deviation = (_log_price() - F.col("usual_price")) / F.greatest("spread", F.lit(_MIN_PRICE_SPREAD))
+    priced = _with_price_norms(lines, overall["price"], overall["price_spread"]).select(
+        *_SALE, "amount", F.coalesce(_surprise(price_deviation), F.lit(_PRICELESS_SURPRISE)).alias("price_score")
+    )
+
+    countries, no_country = materialize(buyer_countries(shop)), {"country": ""}
+    history = {"purchases": F.count("*"), "log_amounts": F.sum(_log_amount())}
+    compared = with_group_values(priced, "user_id", history, countries, "left", groups_like=lines)
+    compared = compared.dropna(subset="user_id").fillna(no_country).withColumn("size_class", _size_class())
+    sizes = lines.select(_size_class().alias("size_class"))
+    payments = lookup(lines.select("detail_id", "user_id", "payment"), countries, "user_id", "left").fillna(no_country)
+    for keys, rows, norms in (
+        (["size_class"], sizes, _rarity(sizes, "size_class", [], "quantity_score")),
+        (["country", "payment"], payments, _rarity(payments, "payment", ["country"], "payment_score")),
     ):
-        compared = lookup(compared, materialize(norms), keys, keys_like=lines)
+        compared = lookup(compared, materialize(norms), keys, keys_like=rows)
 
-    price_deviation = (F.col("log_price") - F.col("usual_price")) / F.greatest("spread", F.lit(_MIN_PRICE_SPREAD))
-    other_amounts = F.col("log_amounts") - F.col("log_amount") + _PRIOR_PURCHASES * overall["amount"]
+    other_amounts = F.col("log_amounts") - _log_amount() + _PRIOR_PURCHASES * overall["amount"]
     usual_amount = other_amounts / (F.col("purchases") - 1 + _PRIOR_PURCHASES)
-    amount_deviation = (F.col("log_amount") - usual_amount) / max(overall["amount_spread"], _MIN_AMOUNT_SPREAD)
-    scored = compared.withColumns(
-        {
-            "price_score": F.coalesce(_surprise(price_deviation), F.lit(_PRICELESS_SURPRISE)),
-            "history_score": _surprise(amount_deviation),
-        }
-    )
+    amount_deviation = (_log_amount() - usual_amount) / max(overall["amount_spread"], _MIN_AMOUNT_SPREAD)
+    scored = compared.withColumn("history_score", _surprise(amount_deviation))
 
     scores = {signal: F.col(f"{signal}_score") for signal in SIGNALS}
     strongest = F.greatest(
         *(F.struct(score.alias("score"), F.lit(signal).alias("signal")) for signal, score in scores.items())
     )
     return scored.select(
-        "detail_id",
-        "order_id",
-        "user_id",
-        "product_id",
-        "quantity",
-        "total",
-        "payment",
+        *_SALE,
         *scores.values(),
         sum(scores.values()).alias("score"),
         strongest["signal"].alias("main_reason"),
@@ -89,26 +88,33 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _described_lines(shop: Shop) -> DataFrame:
-    """Sale lines with what the signals look at. Prices use the whole order, so split payments look normal."""
-    paid = shop.details.groupBy("order_id").agg(F.sum("total").alias("amount"), F.min("detail_id").alias("first_id"))
-    orders = orders_with_product(shop, "make", "model", "category", how="left").join(paid, "order_id")
-    details = lookup(shop.details, buyer_countries(shop), "user_id", "left").fillna({"country": ""})
-    quantity = F.coalesce("quantity", F.lit(0)).cast("double")
-    return sale_lines(shop, orders, details).withColumns(
-        {
-            "log_price": F.log(F.try_divide("amount", "quantity")),
-            "log_amount": F.log1p(F.abs("amount")),
-            # 0, 1, 2 to 3, 4 to 7 and so on, and likewise for returns.
-            "size_class": (F.signum(quantity) * F.ceil(F.log2(F.abs(quantity) + 1))).cast("int"),
-        }
+    """Sale lines with what the signals look at. Prices use the whole order, so split payments look normal.
+
+    They hold no labels and no logarithms, which would take more room in every shuffle than all the rest.
+    """
+    orders = lookup(shop.orders.drop("order_date"), _price_groups(shop), "product_id", "left")
+    paid = {"amount": F.sum("total"), "first_id": F.min("detail_id")}
+    return with_group_values(shop.details, "order_id", paid, orders).select(
+        *_SALE, *_PRICE_LEVELS, "amount", (F.col("detail_id") == F.col("first_id")).alias("is_first")
     )
 
 
+def _price_groups(shop: Shop) -> DataFrame:
+    """Each product's groups, named by their lowest product id. Without labels that is null, as for an unknown one."""
+    products = shop.products
+    for level, names in _PRICE_LEVELS.items():
+        labels = F.when(F.coalesce(*names).isNotNull(), F.struct(*names))
+        labelled = shop.products.withColumn("labels", labels)
+        groups = labelled.groupBy("labels").agg(F.min("product_id").alias(level))
+        products = lookup(products.withColumn("labels", labels), groups, "labels", "left", keys_like=labelled)
+    return materialize(products.select("product_id", *_PRICE_LEVELS))
+
+
 def _with_price_norms(lines: DataFrame, shop_price: float, shop_spread: float) -> DataFrame:
     """Add the ``usual_price`` and its ``spread``, in logarithms, as the orders other than the line's own show them."""
-    price = F.when(F.col("detail_id") == F.col("first_id"), F.col("log_price"))
+    price = F.when(F.col("is_first"), _log_price())
     low, lower_middle, upper_middle, high = (F.col("quantiles")[index] for index in range(4))
-    median_of_others = F.when(F.col("log_price") >= upper_middle, lower_middle).otherwise(upper_middle)
+    median_of_others = F.when(_log_price() >= upper_middle, lower_middle).otherwise(upper_middle)
 
     def refined(coarse: str, fine: Column, evidence: Column) -> Column:
         blend = (_PRIOR_ORDERS * F.col(coarse) + evidence * fine) / (_PRIOR_ORDERS + evidence)
@@ -119,16 +125,23 @@ def _with_price_norms(lines: DataFrame, shop_price: float, shop_spread: float) -
         # Normal quartiles lie 1.349 standard deviations apart. Among four orders, one outlier can be a quartile.
         "spread": refined("spread", (high - low) / 1.349, F.col("orders") - 4),
     }
-    compared = lines.withColumns({"usual_price": F.lit(shop_price), "spread": F.lit(shop_spread)})
+    quantiles = F.percentile_approx(price, [0.25, 0.499, 0.501, 0.75], 1000)
+    summary = (F.count(price).alias("orders"), quantiles.alias("quantiles"))
+
+    # The lines leave their coarser groups behind, and get them back with their product's prices.
+    by_product = lines.withColumn("product", F.struct("product_id")).drop("product_id")
+    own_prices = by_product.groupBy("product").agg(
+        F.struct(*summary).alias("own_prices"), *(F.min(level).alias(level) for level in _PRICE_LEVELS)
+    )
+    compared = lookup(by_product.drop(*_PRICE_LEVELS), materialize(own_prices), "product").withColumns(
+        {"usual_price": F.lit(shop_price), "spread": F.lit(shop_spread)}
+    )
     for level in _PRICE_LEVELS:
-        grouped = lines.withColumn("group", F.struct(*level))
-        prices = grouped.groupBy("group").agg(
-            F.count(price).alias("orders"),
-            F.percentile_approx(price, [0.25, 0.499, 0.501, 0.75], 1000).alias("quantiles"),
-        )
-        found = lookup(compared.withColumn("group", F.struct(*level)), materialize(prices), "group", keys_like=grouped)
+        grouped = lines.withColumn("group", F.struct(level))
+        prices = grouped.groupBy("group").agg(*summary)
+        found = lookup(compared.withColumn("group", F.struct(level)), materialize(prices), "group", keys_like=grouped)
         compared = found.withColumns(norms).drop(*prices.columns)
-    return compared
+    return compared.select("*", "product.*", "own_prices.*").withColumns(norms).select(*lines.columns, *norms)
 
 
 def _rarity(lines: DataFrame, value: str, within: list[str], name: str) -> DataFrame:
@@ -138,6 +151,20 @@ def _rarity(lines: DataFrame, value: str, within: list[str], name: str) -> DataF
     return counts.select(*within, value, F.log(commonest / F.col("count")).alias(name))
 
 
+def _log_price() -> Column:
+    return F.log(F.try_divide("amount", "quantity"))
+
+
+def _log_amount() -> Column:
+    return F.log1p(F.abs("amount"))
+
+
+def _size_class() -> Column:
+    """0, 1, 2 to 3, 4 to 7 and so on, and likewise for returns."""
+    quantity = F.coalesce("quantity", F.lit(0)).cast("double")
+    return (F.signum(quantity) * F.ceil(F.log2(F.abs(quantity) + 1))).cast("int")
+
+
 def _surprise(deviations: Column) -> Column:
     """Under Student's t with four degrees of freedom, whose heavy tails keep one signal from drowning the rest."""
     return 2.5 * F.log1p(deviations * deviations / 4)

@@ -62,6 +62,41 @@ def lookup(
     return salted_join(facts, dimension, keys, hot_keys(key_sample(keys_like), keys), how)
 
 
+def with_group_values(
+    facts: DataFrame,
+    by: str,
+    values: Mapping[str, Column],
+    dimension: DataFrame | None = None,
+    how: str = "inner",
+    groups_like: DataFrame | None = None,
+) -> DataFrame:
+    """Add aggregates of each row's group, and then look up a ``dimension`` of the same key, in a single shuffle.
+
+    Null is a group like any other. The rows of a hot key are dealt out, and its ``values`` are aggregated apart.
+    That evaluates ``facts`` twice more; if that is costly, pass ``groups_like``, a cheaper table of the same rows.
+    """
+    groups_like = facts if groups_like is None else groups_like
+    hot, key = hot_keys(key_sample(groups_like), [by]), F.xxhash64(by)
+    place = [by, "_salt"] if hot else [by]
+
+    def salted(rows: DataFrame, is_dealt: bool) -> DataFrame:
+        return _salted(rows, key, _salt_count(key, hot), F.lit(is_dealt)) if hot else rows
+
+    # Left to the window, the shuffle would carry the aggregates' computed arguments as well.
+    rows = salted(facts, True).repartition(*place)
+    rows = rows.withColumns({name: value.over(Window.partitionBy(*place)) for name, value in values.items()})
+    if dimension is not None:
+        rows = rows.join(salted(dimension, False), place, how)
+    if not hot:
+        return rows
+
+    together = F.struct(*(value.alias(name) for name, value in values.items())).alias("_whole")
+    hot_groups = groups_like.where(key.isin(list(hot))).groupBy(F.col(by).alias("_hot")).agg(together)
+    rows, whole = rows.join(F.broadcast(hot_groups), F.col(by).eqNullSafe(F.col("_hot")), "left"), F.col("_whole")
+    completed = {name: F.when(whole.isNull(), F.col(name)).otherwise(whole[name]) for name in values}
+    return rows.withColumns(completed).drop("_salt", *hot_groups.columns)
+
+
 def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """The rows whose id ``column`` holds one of the values that ``wanted`` has in it.
 
@@ -135,18 +170,19 @@ def salted_join(
         return left.join(right, list(keys), how)
     key = F.xxhash64(*keys)
     salts, dealt_on_left = _salt_count(key, hot), key.isin(list(hot_left))
-
-    def salted(rows: DataFrame, is_dealt: Column) -> DataFrame:
-        own_salt = F.pmod(F.hash(key, *(name for name, kind in rows.dtypes if kind == "bigint")), salts)
-        every_salt = F.sequence(F.lit(0), salts - 1)
-        return rows.withColumn("_salt", F.explode_outer(F.when(is_dealt, F.array(own_salt)).otherwise(every_salt)))
-
-    left, right = salted(left, dealt_on_left), salted(right, ~dealt_on_left)
+    left, right = _salted(left, key, salts, dealt_on_left), _salted(right, key, salts, ~dealt_on_left)
     if tasks:
         left, right = (side.repartition(tasks, *keys, "_salt") for side in (left, right))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salted(rows: DataFrame, key: Column, salts: Column, is_dealt: Column) -> DataFrame:
+    """Add a ``_salt``: one of its key's for a row that is dealt out, and each of them for a row that is repeated."""
+    own_salt = F.pmod(F.hash(key, *(name for name, kind in rows.dtypes if kind == "bigint")), salts)
+    every_salt = F.sequence(F.lit(0), salts - 1)
+    return rows.withColumn("_salt", F.explode_outer(F.when(is_dealt, F.array(own_salt)).otherwise(every_salt)))
+
+
 def _salt_count(key: Column, hot: HotKeys) -> Column:
     """A key's salts, raised to a power of two so that a few set lookups find them; 1 for other keys."""
     tiers = defaultdict(list)
