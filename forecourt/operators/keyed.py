@@ -20,6 +20,8 @@ _SALTS_PER_TASK = 16
 _FREQUENT_KEYS_PER_TASK = 16
 _ID_CELLS = 4096
 _PUSHED_RANGES = 32
+_MIN_ROWS_PER_TASK = 100_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 def latest(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,25 +43,47 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | s
     return numbered.where(F.col(rank) <= k)
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """Enough tasks for each to sort or hash its share of some stored tables' rows in little memory.
+
+    Spark sizes tasks by compressed bytes. A row of ids takes five of those, and twenty times as many in memory.
+    """
+    rows, cores = sum(table.count() for table in tables), tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, rows // _MIN_ROWS_PER_TASK), math.ceil(rows / _MAX_ROWS_PER_TASK))
+
+
+def key_counts(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """How many ``rows`` hold each value of a key that seldom repeats, counted in a fixed number of ``tasks``.
+
+    Only hot keys are counted before the shuffle. The others would fill a hash table as large as the scan's split.
+    """
+    keys = rows.select(key)
+    is_hot = F.xxhash64(key).isin(list(hot_keys(key_sample(keys), [key])))
+    counted = keys.where(is_hot).groupBy(key).agg(F.count("*").alias("rows"))
+    parts = counted.unionByName(keys.where(~is_hot).withColumn("rows", F.lit(1)))
+    return parts.repartition(tasks, key).groupBy(key).agg(F.sum("rows").alias("rows"))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join a dimension to facts that must stay row by row; ``how`` is ``inner`` or any of the left joins.
 
     Dimensions grow with the shop. If either side is known to be under the session's broadcast threshold,
     the join is left to Spark; otherwise it is a ``salted_join``. Finding the keys to salt evaluates ``facts``
     once more; if that is costly, pass ``keys_like``, a cheaper table with the same keys. Where the result is
-    summed anyway, summing before an ordinary join is better.
+    summed anyway, summing before an ordinary join is better. The salted join gets at least ``tasks`` tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
     keys_like = facts if keys_like is None else keys_like
     if _fits_a_broadcast(keys_like) or _fits_a_broadcast(dimension):
         return facts.join(dimension, keys, how)
-    return salted_join(facts, dimension, keys, hot_keys(key_sample(keys_like), keys), how)
+    return salted_join(facts, dimension, keys, hot_keys(key_sample(keys_like), keys), how, tasks=tasks)
 
 
 def with_group_values(
@@ -166,14 +190,14 @@ def salted_join(
     multiplies few rows into many, fix its ``tasks``; Spark would choose their number by the input's size.
     """
     hot = {**(hot_right or {}), **hot_left}
-    if not hot:
-        return left.join(right, list(keys), how)
-    key = F.xxhash64(*keys)
-    salts, dealt_on_left = _salt_count(key, hot), key.isin(list(hot_left))
-    left, right = _salted(left, key, salts, dealt_on_left), _salted(right, key, salts, ~dealt_on_left)
+    if hot:
+        key = F.xxhash64(*keys)
+        salts, dealt_on_left = _salt_count(key, hot), key.isin(list(hot_left))
+        left, right = _salted(left, key, salts, dealt_on_left), _salted(right, key, salts, ~dealt_on_left)
+        keys = [*keys, "_salt"]
     if tasks:
-        left, right = (side.repartition(tasks, *keys, "_salt") for side in (left, right))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+        left, right = (side.repartition(tasks, *keys) for side in (left, right))
+    return left.join(right, list(keys), how).drop("_salt")
 
 
 def _salted(rows: DataFrame, key: Column, salts: Column, is_dealt: Column) -> DataFrame:

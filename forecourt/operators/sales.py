@@ -12,13 +12,15 @@ from forecourt.operators.keyed import latest, lookup, narrowed
 from forecourt.sources.shop import Shop
 
 
-def sale_lines(shop: Shop, orders: DataFrame | None = None, details: DataFrame | None = None) -> DataFrame:
+def sale_lines(
+    shop: Shop, orders: DataFrame | None = None, details: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """Every detail whose order exists, with that order, spread evenly even if one order has most details.
 
-    Either side may be given in a filtered or enriched form.
+    Either side may be given in a filtered or enriched form. ``tasks`` is as for ``lookup``.
     """
     orders, details = shop.orders if orders is None else orders, shop.details if details is None else details
-    return lookup(details, orders, "order_id", keys_like=shop.details)
+    return lookup(details, orders, "order_id", keys_like=shop.details, tasks=tasks)
 
 
 def dated(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.defaults import REPORT_DATE, REPORT_YEAR_START
 from forecourt.functions.sales import sum_or_zero
-from forecourt.operators.keyed import lookup, top_per_group
+from forecourt.operators.keyed import key_counts, lookup, tasks_for, top_per_group
 from forecourt.operators.ordered import position, running, total
 from forecourt.operators.sales import buyer_countries, dated, orders_with_product, sale_lines
 from forecourt.sources.exports import open_shop
@@ -17,20 +17,25 @@ from forecourt.sources.shop import Shop
 # Quantile sketches are off by at most 1 / accuracy in rank.
 _QUANTILE_ACCURACY = 1000
 
+# The cube's dimensions, and what each adds to ``rollup_level`` when it is summed over.
+_CUBE_BITS = {"order_month": 4, "make": 2, "category": 1}
+_GRAND_TOTAL = sum(_CUBE_BITS.values())
+
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with all subtotals by month, make and category, and exact counts of orders and buyers.
 
     ``rollup_level`` adds 4, 2 and 1 for a month, make and category that is summed over. An order lies in
-    one cell, so order counts add up; only buyers need a distinct count, taken after summing per buyer.
+    one cell, so order counts add up. So do buyers, once each is counted in only one cell of every subtotal.
     """
-    shop, dimensions = open_shop(spark, data_dir), ["order_month", "make", "category"]
+    shop, dimensions = open_shop(spark, data_dir), list(_CUBE_BITS)
+    tasks = tasks_for(shop.orders, shop.details)
     orders = orders_with_product(shop, "make", "category").withColumn("order_month", F.trunc("order_date", "month"))
     # Each line counts as an order, and an order with several lines gets one more row that takes the surplus back.
-    surplus = shop.details.groupBy("order_id").agg((1 - F.count("*")).alias("orders")).where(F.col("orders") < 0)
+    surplus = key_counts(shop.details, "order_id", tasks).where("rows > 1").selectExpr("order_id", "1 - rows AS orders")
     lines = shop.details.withColumn("orders", F.lit(1)).unionByName(surplus, allowMissingColumns=True)
     per_buyer = (
-        sale_lines(shop, orders, lines)
+        sale_lines(shop, orders, lines, tasks)
         .groupBy(*dimensions, "user_id")
         .agg(
             F.sum("orders").alias("order_count"),
@@ -38,19 +43,20 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("total").alias("revenue"),
         )
     )
-    # ``cube`` would shuffle every row eight times. A buyer has one row per cell at most, so all of a buyer's
-    # subtotals can be formed in one place.
+    new_buyers = F.array(*(F.count_if(f"first_at_{level}") for level in range(_GRAND_TOTAL + 1)))
+    cells = (
+        _with_first_cells(per_buyer.repartition(tasks, "user_id"))
+        .groupBy(*dimensions)
+        .agg(*(F.sum(name).alias(name) for name in ("order_count", "sold", "revenue")), new_buyers.alias("new_buyers"))
+    )
     level = F.col("rollup_level")
     return (
-        per_buyer.repartition("user_id")
-        .withColumn("rollup_level", F.explode(F.lit(list(range(8)))))
-        .withColumns(
-            {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(dimensions, (4, 2, 1))}
-        )
+        cells.select("*", F.posexplode("new_buyers").alias("rollup_level", "buyers"))
+        .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_BITS.items()})
         .groupBy(level, *dimensions)
         .agg(
             F.sum("order_count").alias("order_count"),
-            F.count_distinct("user_id").alias("buyers"),
+            sum_or_zero("buyers").alias("buyers"),
             sum_or_zero("sold").alias("sold"),
             F.sum("revenue").alias("revenue"),
         )
@@ -156,3 +162,21 @@ def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         sketched.withColumns({name: F.col("estimates")[index] for index, name in enumerate(quantiles)})
         .drop("estimates")
     )
+
+
+def _with_first_cells(per_buyer: DataFrame) -> DataFrame:
+    """Add ``first_at_<level>`` for each rollup level: true for one of a buyer's cells in each of its subtotals.
+
+    A buyer has one row per cell at most. Any one or two of the three dimensions lead one of their rotations, so
+    three sorts put the cells of every subtotal side by side.
+    """
+    dimensions, is_buyer = list(_CUBE_BITS), F.col("user_id").isNotNull()
+    firsts = {0: F.lit(True)}
+    for leading in zip(dimensions, dimensions[1:] + dimensions[:1]):
+        in_order = Window.partitionBy("user_id").orderBy(*leading)
+        level, is_first = _GRAND_TOTAL, F.row_number().over(in_order) == 1
+        firsts.setdefault(level, is_first)
+        for name in leading:
+            level, is_first = level - _CUBE_BITS[name], is_first | ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+            firsts[level] = is_first
+    return per_buyer.withColumns({f"first_at_{level}": is_buyer & is_first for level, is_first in firsts.items()})

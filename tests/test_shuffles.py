@@ -1,6 +1,7 @@
 """What the jobs on all sale lines put into their shuffles, and how many rows one task gets."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from forecourt.models.anomalies import sale_anomaly_scores
 from forecourt.operators import keyed
+from forecourt.plain_sql import plain_sql
+from forecourt.reports.sales import sales_cube
 from forecourt.session import session_settings
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.tables import SUNDAY, TINY_SHOP, frame
 
 
@@ -31,6 +34,31 @@ def shuffles_of(capsys):
     return explain
 
 
+@pytest.fixture
+def tasks_by(shuffles_of, monkeypatch):
+    """The numbers of tasks that a plan fixes for its shuffles by a key, if one task can take only 100 rows."""
+    monkeypatch.setattr(keyed, "_MAX_ROWS_PER_TASK", 100, raising=False)
+
+    def fixed(rows, key):
+        pattern = rf"hashpartitioning\({key}#\w+, (?:_salt#\w+, )?(\d+)\), REPARTITION_BY_NUM"
+        return [int(found[1]) for _, dealing in shuffles_of(rows) if (found := re.match(pattern, dealing))]
+
+    return fixed
+
+
+@pytest.fixture
+def shop_with(make_data):
+    """A data folder with some number of orders and as many details. Every tenth order's goes to its neighbour."""
+
+    def write(count, **tables):
+        days = [None, date(2024, 4, 9), date(2024, 5, 31), SUNDAY]
+        orders = [(number, days[number // 7 % 4], number % 5 + 1, number % 3) for number in range(count)]
+        details = [(number, number + (number % 10 == 0), "card", number, 21 + number % 47) for number in range(count)]
+        return make_data(**TINY_SHOP | {"car_orders": orders, "order_detail": details} | tables)
+
+    return write
+
+
 @pytest.fixture
 def skewed_rows(spark, monkeypatch):
     """A third of the rows have key 7, a third have none, and the others come in pairs."""
@@ -67,3 +95,18 @@ def test_an_unknown_product_is_priced_like_those_without_labels(spark, make_data
     details = [(number, number, "card", amount, 21) for number, (_, amount) in enumerate(sales)]
     scores = sale_anomaly_scores(spark, make_data(products=products, car_orders=orders, order_detail=details))
     assert [score < 0.01 for (score,) in rows_of(scores.select("price_score"))] == [True] * 61
+
+
+def test_key_counts_are_exact_for_hot_rare_and_null_keys(skewed_rows):
+    counts = keyed.key_counts(skewed_rows, "key", 5)
+    assert rows_of(counts) == rows_of(skewed_rows.groupBy("key").count())
+    assert counts.select(F.spark_partition_id()).distinct().count() == 5
+
+
+@pytest.mark.parametrize(("orders", "tasks"), [(200, 4), (600, 12)])
+def test_the_cube_counts_buyers_in_tasks_that_follow_the_rows(spark, shop_with, tasks_by, orders, tasks):
+    data_dir = shop_with(orders)
+    cube = sales_cube(spark, data_dir)
+    assert tasks_by(cube, "user_id") == [tasks]
+    assert tasks_by(cube, "order_id") == [tasks] * 3
+    assert assert_matches_sql(cube, data_dir, plain_sql("sales_cube")) > 8
