@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.defaults import REPORT_DATE, RETENTION_START
 from forecourt.functions.clock import utc_date
 from forecourt.functions.sales import sum_or_zero
-from forecourt.operators.keyed import lookup
+from forecourt.operators.keyed import key_counts, lookup, tasks_for
 from forecourt.operators.ordered import lowest, position, running
 from forecourt.operators.quantiles import exact_medians
 from forecourt.operators.sales import priced_orders, sale_lines, stocked_products
@@ -25,9 +25,10 @@ def dropped_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _with_fault(shop.orders, products, "product_id", "no_product").withColumnRenamed("fault", "product_fault")
     details = _with_fault(shop.details.drop("payment"), users, "user_id", "no_user")
 
+    tasks = tasks_for(shop.orders, shop.details)
     # Spark can split a much-paid order over tasks in a left join, but not in a full one.
-    unpaid = shop.orders.join(shop.details.groupBy("order_id").count(), "order_id", "left_anti")
-    lines = lookup(details, orders, "order_id", "left", keys_like=shop.details).unionByName(
+    unpaid = shop.orders.join(key_counts(shop.details, "order_id", tasks), "order_id", "left_anti")
+    lines = lookup(details, orders, "order_id", "left", keys_like=shop.details, tasks=tasks).unionByName(
         unpaid, allowMissingColumns=True
     )
     in_both = (

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from forecourt.audits.sales import dropped_sales_audit
 from forecourt.models.anomalies import sale_anomaly_scores
 from forecourt.operators import keyed
 from forecourt.plain_sql import plain_sql
@@ -35,10 +36,14 @@ def shuffles_of(capsys):
 
 
 @pytest.fixture
-def tasks_by(shuffles_of, monkeypatch):
-    """The numbers of tasks that a plan fixes for its shuffles by a key, if one task can take only 100 rows."""
+def small_tasks(monkeypatch):
     monkeypatch.setattr(keyed, "_MAX_ROWS_PER_TASK", 100, raising=False)
 
+
+@pytest.fixture
+def tasks_by(shuffles_of, small_tasks):
+    """The numbers of tasks that a plan fixes for its shuffles by a key, if one task can take only 100 rows."""
+
     def fixed(rows, key):
         pattern = rf"hashpartitioning\({key}#\w+, (?:_salt#\w+, )?(\d+)\), REPARTITION_BY_NUM"
         return [int(found[1]) for _, dealing in shuffles_of(rows) if (found := re.match(pattern, dealing))]
@@ -110,3 +115,14 @@ def test_the_cube_counts_buyers_in_tasks_that_follow_the_rows(spark, shop_with,
     assert tasks_by(cube, "user_id") == [tasks]
     assert tasks_by(cube, "order_id") == [tasks] * 3
     assert assert_matches_sql(cube, data_dir, plain_sql("sales_cube")) > 8
+
+
+@pytest.mark.parametrize(("orders", "tasks"), [(200, 4), (600, 12)])
+@pytest.mark.usefixtures("small_tasks")
+def test_dropped_sales_are_found_in_tasks_that_follow_the_rows(spark, shop_with, shuffles_of, orders, tasks):
+    data_dir = shop_with(orders)
+    dropped = dropped_sales_audit(spark, data_dir)
+    by_order = [re.match(r"\w+\((?:order_)?id#\w+, (\d+)", dealing) for _, dealing in shuffles_of(dropped)]
+    assert [int(found[1]) for found in by_order if found] == [tasks] * 4
+    assert_matches_sql(dropped, data_dir, plain_sql("dropped_sales_audit"))
+    assert dropped.where("user_view_reason = 'no_detail'").count() == orders // 10
