@@ -13,7 +13,7 @@ from forecourt.functions.clock import DAY, HOUR, MINUTE, plus_seconds, utc_date
 from forecourt.functions.json_rows import json_row
 from forecourt.functions.sales import is_true
 from forecourt.operators.changes import DELETE, ID_ONLY, INSERT, UPDATE, changed_table, changes_of, image, row_changes
-from forecourt.operators.keyed import latest
+from forecourt.operators.keyed import key_counts, latest, tasks_for
 from forecourt.operators.ordered import peak, previous, running
 from forecourt.operators.sales import sale_lines
 from forecourt.plans.speed_history import retained_messages
@@ -142,11 +142,17 @@ def lost_message_audit(spark: SparkSession, data_dir: str, *, first_day: date =
     shop = open_shop(spark, data_dir)
     recent = shop.orders.where(F.col("order_date") >= first_day)
     order_topic, detail_topic = retained_messages(spark, data_dir)
+    recent_details = sale_lines(shop, recent, tasks=tasks_for(recent, shop.details))
 
-    def compare(topic: str, key: str, **places: DataFrame) -> DataFrame:
+    def compare(topic: str, key: str, stored: DataFrame, expected: DataFrame, sent: DataFrame) -> DataFrame:
+        sent = materialize(sent.select(key).dropna())
+        tasks = tasks_for(stored, recent, sent)
+        # A table holds an id once, but a topic may repeat it without limit.
+        places = {"stored": stored, "expected": expected, "sent": key_counts(sent, key, tasks)}
         ids = (rows.select(F.col(key).alias("row_id"), F.lit(place).alias("place")) for place, rows in places.items())
         seen = (
             reduce(DataFrame.union, ids)
+            .repartition(tasks, "row_id")
             .groupBy("row_id")
             .agg(*(F.some(F.col("place") == place).alias(place) for place in places))
         )
@@ -154,7 +160,7 @@ def lost_message_audit(spark: SparkSession, data_dir: str, *, first_day: date =
         return seen.select(F.lit(topic).alias("topic"), "row_id", finding.alias("finding")).dropna()
 
     return compare(ORDER_TOPIC, "order_id", stored=shop.orders, expected=recent, sent=order_topic).union(
-        compare(DETAIL_TOPIC, "detail_id", stored=shop.details, expected=sale_lines(shop, recent), sent=detail_topic)
+        compare(DETAIL_TOPIC, "detail_id", stored=shop.details, expected=recent_details, sent=detail_topic)
     )
 
 

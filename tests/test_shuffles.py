@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from forecourt.audits.feeds import lost_message_audit
 from forecourt.audits.sales import dropped_sales_audit
 from forecourt.models.anomalies import sale_anomaly_scores
 from forecourt.operators import keyed
@@ -14,7 +15,7 @@ from forecourt.plain_sql import plain_sql
 from forecourt.reports.sales import sales_cube
 from forecourt.session import session_settings
 from tests.comparison import assert_matches_sql, rows_of
-from tests.tables import SUNDAY, TINY_SHOP, frame
+from tests.tables import SUNDAY, TINY_SHOP, detail, frame, message, order
 
 
 @pytest.fixture(autouse=True)
@@ -126,3 +127,16 @@ def test_dropped_sales_are_found_in_tasks_that_follow_the_rows(spark, shop_with,
     assert [int(found[1]) for found in by_order if found] == [tasks] * 4
     assert_matches_sql(dropped, data_dir, plain_sql("dropped_sales_audit"))
     assert dropped.where("user_view_reason = 'no_detail'").count() == orders // 10
+
+
+@pytest.mark.parametrize("orders", [200, 1200])
+def test_lost_messages_are_found_in_tasks_that_follow_the_rows(spark, shop_with, tasks_by, orders):
+    # Made up for the test: a deleted order that floods its topic, and a message that was cut off.
+    placed = [message(0, order(number)) for number in [*range(150), *[-1] * 1000]] + [message(0, b'{"id":')]
+    paid = [message(0, detail(number, number)) for number in range(-2, 150)]
+    data_dir = shop_with(orders, order_topic=placed, detail_topic=paid)
+    lost = lost_message_audit(spark, data_dir)
+    per_topic = tasks_by(lost, "row_id")
+    assert len(per_topic) == 2 and min(per_topic) > orders / 100
+    assert_matches_sql(lost, data_dir, plain_sql("lost_message_audit"))
+    assert lost.where("finding = 'no_row'").count() == 3
